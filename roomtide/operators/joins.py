@@ -1,0 +1,17 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark narrow rows for broadcast if a count shows them to be few.
+
+    That spares the other side a shuffle where the planner cannot know the size, as after an
+    aggregation. More rows are joined by a shuffle, in which adaptive execution splits hot keys.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
