@@ -1,0 +1,394 @@
+"""The command line: ``python -m roomtide <command> ...``.
+
+The master, the shared folder and all other cluster settings come from Spark's own configuration.
+"""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+import os
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime, time
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
+
+from roomtide import schemas
+from roomtide.analytics.boards import CHAT_BOARDS, GIFT_BOARDS, WORDS, Boards
+from roomtide.analytics.log_health import latest_commits
+from roomtide.analytics.vehicles import RESET_TIME
+from roomtide.operators.decoding import encode_chats
+from roomtide.plans.catalog import QUERIES
+from roomtide.sources.database import Database
+from roomtide.sources.gift_dictionary import GiftDictionary
+from roomtide.sources.lexicon import Lexicon
+from roomtide.sources.message_log import from_offsets, open_log
+from roomtide.sources.tables import stream_parquet
+from roomtide.stores.offsets import OffsetStore
+from roomtide.stores.snapshots import SnapshotStore
+from roomtide.stores.topics import publish
+from roomtide.streaming import activity, archives, consumers, live, totals, windows
+from roomtide.streaming.job import StreamJob
+from roomtide.streaming.vehicles import StationSpeeds
+from roomtide.warehouse import members, schools, user_schools
+from roomtide.workspace import scratch_folder, shared_root
+
+PASSWORD_VARIABLE = "ROOMTIDE_DB_PASSWORD"
+
+_BOARDS = {board.name: board for board in (*CHAT_BOARDS, *GIFT_BOARDS)}
+
+
+def _topic_list(text: str) -> list[str]:
+    topics = [topic for topic in text.split(",") if topic]
+    if not topics:
+        raise argparse.ArgumentTypeError("name at least one topic")
+    return topics
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+_SETTINGS = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+_ARGUMENTS = {
+    "source": {"help": "kafka://host:port,... or a folder of Parquet files"},
+    "topics": {"help": "comma-separated topics", "type": _topic_list},
+    "group": {"help": "consumer group"},
+    "checkpoint": {"help": "shared folder from which the job resumes"},
+    "board": {"help": "the ranking to keep", "choices": _BOARDS},
+    "statement": {"help": "SQL statement"},
+    "folder": {"help": "input file or folder"},
+    "output": {"help": "folder for the result"},
+    "quarantine": {"help": "folder for the rows that are set aside"},
+    "target": {"help": "kafka://host:port,... or a folder"},
+    "topic": {"help": "topic to write to"},
+    "url": {"help": f"JDBC URL; the password is read from ${PASSWORD_VARIABLE}"},
+    "table": {"help": "database table"},
+    "member_table": {"help": "catalog table of members"},
+    "target_table": {"help": "catalog table to write"},
+    "snapshot": {"help": "name of a snapshot, such as wordsWindow"},
+    "query": {"help": "one of the names that 'queries' lists", "choices": QUERIES},
+    "lexicon": {"help": "Parquet table of dictionary words"},
+    "kv-store": {"help": "Parquet table that holds the gift dictionary"},
+    "snapshots": {"help": "folder of the snapshot store (default: within the checkpoint)"},
+    "offsets": {"help": "folder of the offset store (default: within the checkpoint)"},
+    "commits": {"help": "Parquet table of commits from which to start an unused offset store"},
+    "history": {"help": "Parquet table of archived chats"},
+    "chat-topic": {"help": "the topic that holds chats", "default": schemas.CHAT_TOPIC},
+    "gift-topic": {"help": "the topic that holds gifts", "default": schemas.GIFT_TOPIC},
+    "start": {"help": 'start offsets, such as {"chat": {"0": 1}}', "type": json.loads},
+    "switch_at": {"help": "time of the change, UTC by default", "type": datetime.fromisoformat},
+    "reset-at": {"help": "UTC time of day", "type": time.fromisoformat, "default": RESET_TIME},
+    "of": {"help": "the room or gift, for snapshots that have groups", "default": ""},
+    "parameter": {"help": "value for a :NAME marker", **_SETTINGS},
+    "property": {"help": "JDBC option, such as user=NAME", **_SETTINGS},
+    "replace": {"help": "replace the table if it exists", "action": "store_true"},
+    "once": {"help": "take what is there now, show the result and stop", "action": "store_true"},
+    "batch-size": {"help": "most records (Kafka) or files (folder) per batch", "type": int},
+}
+_STREAM = "--once --batch-size"
+
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+_COMMANDS: dict[str, tuple[Command, list[str]]] = {}
+
+
+def _command(name: str, arguments: str) -> Callable[[Command], Command]:
+    """Register a command. An argument is positional, ``--optional`` or ``--required!``."""
+
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = (run, arguments.split())
+        return run
+
+    return register
+
+
+def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
+def _lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
+    return Lexicon(_table(spark, args.lexicon, schemas.LEXICON))
+
+
+def _dictionary(spark: SparkSession, args: Namespace) -> GiftDictionary:
+    return GiftDictionary(_table(spark, args.kv_store, schemas.KEY_VALUE_ENTRIES))
+
+
+def _board(spark: SparkSession, args: Namespace) -> Boards:
+    board = _BOARDS[args.board]
+    if board is WORDS and not args.lexicon:
+        args.usage_error("this board needs --lexicon")
+    if board in GIFT_BOARDS and not args.kv_store:
+        args.usage_error("this board needs --kv-store")
+    return Boards(
+        [board],
+        _lexicon(spark, args) if args.lexicon else None,
+        _dictionary(spark, args) if args.kv_store else None,
+    )
+
+
+def _snapshots(spark: SparkSession, args: Namespace) -> SnapshotStore:
+    return SnapshotStore(spark, args.snapshots or f"{args.checkpoint}/snapshots")
+
+
+def _offsets(spark: SparkSession, args: Namespace) -> OffsetStore:
+    return OffsetStore(spark, args.offsets or f"{args.checkpoint}/offsets", args.group)
+
+
+def _run(job: StreamJob, args: Namespace, records: DataFrame | None = None) -> DataFrame | None:
+    """Run a job, by default over the source's topics, until it is stopped or has taken all."""
+    if records is None:
+        topics = getattr(args, "topics", None)
+        records = open_log(args.source, args.batch_size).stream(job.spark, topics)
+    if args.once:
+        return job.drain(records)
+    job.start(records).awaitTermination()
+    return None
+
+
+@_command(
+    "live-rankings",
+    "source topics group checkpoint --lexicon! --kv-store! --snapshots --offsets "
+    f"--chat-topic --gift-topic {_STREAM}",
+)
+def _live_rankings(spark, args):
+    """Keep nine rankings of words, rooms, users and gifts published."""
+    job = live.LiveRankings(
+        spark,
+        args.checkpoint,
+        _lexicon(spark, args),
+        _dictionary(spark, args),
+        _snapshots(spark, args),
+        _offsets(spark, args),
+        args.chat_topic,
+        args.gift_topic,
+    )
+    return _run(job, args)
+
+
+@_command(
+    "arrival-rankings", f"source topics checkpoint --lexicon! --snapshots --chat-topic {_STREAM}"
+)
+def _arrival_rankings(spark, args):
+    """Publish the top words, rooms and users of the last minute by the job's own clock."""
+    job = live.ArrivalRankings(
+        spark, args.checkpoint, _lexicon(spark, args), _snapshots(spark, args), args.chat_topic
+    )
+    return _run(job, args)
+
+
+@_command("snapshot", "folder snapshot --of")
+def _snapshot(spark, args):
+    """Print one JSON document from a snapshot store."""
+    document = SnapshotStore(spark, args.folder).get(args.snapshot, args.of)
+    if document is None:
+        raise SystemExit(f"No such snapshot has been published in {args.folder}.")
+    print(document)
+
+
+@_command("all-time", f"source topics checkpoint board --lexicon --kv-store {_STREAM}")
+def _all_time(spark, args):
+    """Keep one ranking over all messages so far."""
+    return _run(totals.AllTimeRankings(spark, args.checkpoint, _board(spark, args)), args)
+
+
+@_command("sliding", f"source topics checkpoint board --lexicon --kv-store {_STREAM}")
+def _sliding(spark, args):
+    """Keep one ranking for the last minute, every five seconds."""
+    if _BOARDS[args.board].group:
+        args.usage_error("a sliding ranking needs a board without groups")
+    return _run(windows.SlidingRanking(spark, args.checkpoint, _board(spark, args)), args)
+
+
+@_command("seeded-rankings", f"source topics checkpoint --history! --lexicon! {_STREAM}")
+def _seeded_rankings(spark, args):
+    """Keep the word and user rankings, starting from the chat archive."""
+    job = totals.SeededRankings(spark, args.checkpoint, _lexicon(spark, args))
+    log = open_log(args.source).read(spark, args.topics)
+    job.seed(_table(spark, args.history, schemas.CHATS), log)
+    return _run(job, args)
+
+
+@_command("gift-editions", f"source topics checkpoint switch_at --kv-store! {_STREAM}")
+def _gift_editions(spark, args):
+    """Keep gift totals that change to the next dictionary at a set time."""
+    job = totals.EditionGiftTotals(
+        spark,
+        args.checkpoint,
+        lambda: _table(spark, args.kv_store, schemas.KEY_VALUE_ENTRIES),
+        args.switch_at,
+    )
+    return _run(job, args)
+
+
+@_command("name-gifts", f"source topics checkpoint --kv-store! --output {_STREAM}")
+def _name_gifts(spark, args):
+    """Store every valid gift with its dictionary name."""
+    job = archives.NamedGifts(spark, args.checkpoint, _dictionary(spark, args), args.output)
+    return _run(job, args)
+
+
+@_command("archive-chats", f"source topics checkpoint --history --output {_STREAM}")
+def _archive_chats(spark, args):
+    """Merge valid chats into the day-partitioned archive."""
+    job = archives.ChatArchive(spark, args.checkpoint, args.output)
+    if args.history:
+        job.load_history(_table(spark, args.history, schemas.CHATS))
+    return _run(job, args)
+
+
+def _job_command(name: str, job_type: type[StreamJob], extra: str = "") -> None:
+    """Register a job that takes no more than an output folder or a lexicon."""
+
+    def run(spark, args):
+        more = {"output": args.output} if "output" in args else {}
+        more |= {"lexicon": _lexicon(spark, args)} if "lexicon" in args else {}
+        return _run(job_type(spark, args.checkpoint, **more), args)
+
+    run.__doc__ = job_type.__doc__.splitlines()[0]
+    _command(name, f"source topics checkpoint {extra} {_STREAM}")(run)
+
+
+_job_command("archive-topics", archives.TopicArchive, "--output")
+_job_command("quarantine", archives.PayloadQuarantine, "--output")
+_job_command("deduplicate", archives.DistinctMessages, "--output")
+_job_command("trending-words", windows.TrendingWords, "--lexicon!")
+_job_command("frequent-words", totals.FrequentWords, "--lexicon!")
+_job_command("nickname-counts", totals.NicknameCounts)
+_job_command("room-activity", activity.RoomActivity)
+_job_command("sessions", activity.ViewerSessions)
+_job_command("gift-reactions", activity.GiftReactions)
+_job_command("interval-counts", consumers.IntervalCounts)
+_job_command("key-registry", consumers.KeyRegistry)
+
+
+@_command("tail", f"source topics {_STREAM}")
+def _tail(spark, args):
+    """Follow topics on the console."""
+    _run(consumers.MessageTail(spark, scratch_folder(spark, "tail"), keep=False), args)
+
+
+@_command("monitor", f"source topics group --checkpoint --offsets {_STREAM}")
+def _monitor(spark, args):
+    """Log the offset ranges and row count of every batch, and commit progress."""
+    own_folder = f"{shared_root(spark)}/roomtide/monitor-of-{quote(args.group, safe='')}"
+    args.checkpoint = args.checkpoint or own_folder
+    return _run(consumers.ProgressMonitor(spark, args.checkpoint, _offsets(spark, args)), args)
+
+
+@_command("replay", f"source topics group checkpoint start --offsets --chat-topic {_STREAM}")
+def _replay(spark, args):
+    """Replay topics from given offsets and deliver the chat records."""
+    job = consumers.ChatReplay(spark, args.checkpoint, _offsets(spark, args), args.chat_topic)
+    messages = open_log(args.source, args.batch_size).stream(spark, args.topics)
+    return _run(job, args, from_offsets(messages, args.start))
+
+
+@_command("resume", f"source topics group checkpoint --offsets --commits {_STREAM}")
+def _resume(spark, args):
+    """Continue a consumer group from its stored offsets."""
+    offsets = _offsets(spark, args)
+    if args.commits:
+        offsets.copy_from(latest_commits(_table(spark, args.commits, schemas.OFFSET_COMMITS)))
+    job = consumers.ResumedConsumer(spark, args.checkpoint, offsets)
+    return _run(job, args, job.subscribe(open_log(args.source, args.batch_size), args.topics))
+
+
+@_command("stream-sql", f"source topics checkpoint statement --parameter --output {_STREAM}")
+def _stream_sql(spark, args):
+    """Run a SQL statement continuously on the view message_log."""
+    job = consumers.ContinuousSql(
+        spark, args.checkpoint, args.statement, dict(args.parameter), output=args.output
+    )
+    return _run(job, args)
+
+
+@_command("station-speeds", f"folder checkpoint --reset-at {_STREAM}")
+def _station_speeds(spark, args):
+    """Track each vehicle's distance, time and speed between arriving readings."""
+    readings = stream_parquet(spark, args.folder, schemas.STATION_READINGS, args.batch_size)
+    return _run(StationSpeeds(spark, args.checkpoint, args.reset_at), args, readings)
+
+
+@_command("publish", "folder target topic")
+def _publish(spark, args):
+    """Publish stored chats to a topic as keyed JSON messages."""
+    publish(encode_chats(_table(spark, args.folder, schemas.CHATS)), args.target, args.topic)
+
+
+@_command("load-users", "folder output quarantine")
+def _load_users(spark, args):
+    """Load user text files into typed rows, setting bad lines aside."""
+    return members.load_user_files(spark, args.folder, args.output, args.quarantine)
+
+
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    properties = dict(args.property)
+    if PASSWORD_VARIABLE in os.environ:
+        properties["password"] = os.environ[PASSWORD_VARIABLE]
+    return Database(spark, args.url, properties)
+
+
+@_command("user-schools", "url table member_table target_table --replace --property")
+def _user_schools(spark, args):
+    """Join members to a database's schools and store the result by province."""
+    return user_schools.build_user_school_table(
+        _database(spark, args), args.table, args.member_table, args.target_table, args.replace
+    )
+
+
+@_command("preview-schools", "url table --statement --parameter --property")
+def _preview_schools(spark, args):
+    """Answer a SQL statement on the view school; by default, show ten rows."""
+    rows = schools.read_schools(_database(spark, args), args.table)
+    return schools.query_schools(rows, args.statement or schools.FIRST_SCHOOLS, args.parameter)
+
+
+@_command("reload-schools", "folder url table quarantine --property")
+def _reload_schools(spark, args):
+    """Clear a database table of short text columns and reload the schools into it."""
+    rows = _table(spark, args.folder, schemas.SCHOOLS)
+    return schools.reload_schools(rows, _database(spark, args), args.table, args.quarantine)
+
+
+@_command("query", "query folder --output")
+def _query(spark, args):
+    """Run a ready-made query over a data folder; show the result, or write it as Parquet."""
+    result = QUERIES[args.query].run(spark, args.folder)
+    return result.write.parquet(args.output) if args.output else result
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="roomtide", description="Chat and gift analytics.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    commands.add_parser("queries", help="List the ready-made queries.")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run, usage_error=command.error)
+        for argument in arguments:
+            options = dict(_ARGUMENTS[argument.strip("-!")])
+            if argument.endswith("!"):
+                options["required"] = True
+            elif not argument.startswith("--"):
+                options["metavar"] = argument
+            command.add_argument(argument.rstrip("!"), **options)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    if args.command == "queries":
+        print("\n".join(f"{name}: {query.purpose}" for name, query in QUERIES.items()))
+        return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("roomtide").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName(f"roomtide {args.command}").getOrCreate()
+    result = args.run(spark, args)
+    if result is not None:
+        result.show(truncate=60)

@@ -103,14 +103,16 @@ def page_rank(
             )
         )
     )
-    # Whatever flows into a dead end also flows into the spare node.
+    # What flows into a dead end also flows into the spare node, which stays even if there is none.
     flows = materialize(
-        flows.join(outflow.withColumnRenamed("node", "target"), "target", "left").selectExpr(
+        flows.join(outflow.withColumnRenamed("node", "target"), "target", "left")
+        .selectExpr(
             "source AS node",
             f"explode(if(outflow IS NULL, array(target, {spare_id}), array(target))) AS target",
             "share",
             "base",
         )
+        .union(nodes.sparkSession.sql(f"SELECT {spare_id}, {spare_id}, 0D, 0D"))
     )
 
     start = F.when(F.col("target") == spare_id, dead_ends * even).otherwise(even)

@@ -30,13 +30,16 @@ _SHOWN_WIDTH = 120
 
 
 class MessageTail(StreamJob):
-    """Shows the head of each batch on the console and keeps every record, positions as text."""
+    """Shows the head of each batch on the console, with positions as text.
+
+    With ``keep``, every record is also stored for ``result``.
+    """
 
     batch_interval = "2 seconds"
 
-    def __init__(self, spark: SparkSession, checkpoint: str, shown: int = 20):
+    def __init__(self, spark: SparkSession, checkpoint: str, shown: int = 20, keep: bool = True):
         super().__init__(spark, checkpoint)
-        self._shown = shown
+        self._shown, self._keep = shown, keep
         self._records = self._table(
             "records",
             "msg_key string, msg_value string, topic string, "
@@ -54,7 +57,8 @@ class MessageTail(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         batch.show(self._shown, _SHOWN_WIDTH)
-        self._records.add(batch_id, batch)
+        if self._keep:
+            self._records.add(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self._records.read()

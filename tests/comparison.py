@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from datetime import datetime
+from collections import Counter
+from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
@@ -28,14 +29,22 @@ def run_sql(sql: str, folder: str):
 
 
 def as_tuples(table) -> list[tuple]:
-    """An Arrow table's rows in a fixed order, with times as naive UTC."""
-    columns = [
-        [v.replace(tzinfo=None) if isinstance(v, datetime) else v for v in column.to_pylist()]
-        for column in table.columns
-    ]
+    """An Arrow table's rows in a fixed order, with times in UTC."""
+    columns = [map(_in_utc, column.to_pylist()) for column in table.columns]
     return sorted(zip(*columns), key=lambda row: repr([v for v in row if not isinstance(v, float)]))
 
 
+def rows_of(result: DataFrame) -> Counter:
+    """A frame's rows as a multiset of tuples."""
+    return Counter(as_tuples(result.toArrow()))
+
+
+def _in_utc(value):
+    is_naive = isinstance(value, datetime) and value.tzinfo is None
+    value = value.replace(tzinfo=timezone.utc) if is_naive else value
+    return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     for got, wanted in zip(actual, expected):
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} is not {wanted}"
