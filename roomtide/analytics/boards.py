@@ -69,7 +69,11 @@ class Boards:
             raise ValueError("Ranking gifts needs a gift dictionary.")
 
     def log_entries(self, messages: DataFrame) -> DataFrame:
-        """``(board, grp, item, ts, msg_offset)`` from raw messages, decoding only what is used."""
+        """``(board, grp, item, ts, msg_offset)`` from raw messages."""
+        return self.decoded_entries(self.decode(messages))
+
+    def decode(self, messages: DataFrame) -> DataFrame:
+        """The first half of ``log_entries``: read only those payloads that the boards need."""
         kept = [*messages.columns, "in_chat_topic"]
         rows = self._own_topics(messages).withColumn(
             "in_chat_topic", F.col("topic") == self.chat_topic
@@ -88,7 +92,11 @@ class Boards:
                 "reason IS NULL AS is_gift",
             )
             rows = self.dictionary.with_names(rows)
-        return self._entries(rows, self.members, "ts", "msg_offset")
+        return rows.drop("msg_value")
+
+    def decoded_entries(self, decoded: DataFrame) -> DataFrame:
+        """The second half of ``log_entries``: cut the texts and list the entries."""
+        return self._entries(decoded, self.members, "ts", "msg_offset")
 
     def chat_entries(self, chats: DataFrame) -> DataFrame:
         """``(board, grp, item, ts)`` of the chat boards, from archived chats."""

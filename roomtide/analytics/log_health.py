@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from roomtide.functions.clock import SECOND_MICROS, slot_start
 from roomtide.functions.payloads import CHAT
 from roomtide.operators.decoding import valid_events, with_payload
-from roomtide.operators.joins import broadcast_if_few
 from roomtide.operators.ordered import KeyOrder, max_before, previous
+from roomtide.operators.skew import broadcast_if_few
 from roomtide.schemas import CHAT_TOPIC
 
 PARTITION = ["topic", "partition_id"]

@@ -27,7 +27,7 @@ def room_top_fans(chats: DataFrame, gifts: DataFrame, limit: int = TOP_FANS) ->
         .groupBy("rid", "uid")
         .agg(F.expr("sum(gifts) AS gifts"), F.expr("sum(chats) AS chats"))
     )
-    fans = top_per_group(totals, ["rid"], [F.desc("gifts"), F.desc("chats"), "uid"], limit)
+    fans = top_per_group(totals, ["rid"], ["gifts DESC", "chats DESC", "uid"], limit)
     return fans.select("rid", "rank", "uid", "gifts", "chats")
 
 

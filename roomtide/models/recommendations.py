@@ -9,6 +9,7 @@ from roomtide.analytics.rooms import room_visits
 from roomtide.operators.ordered import KeyOrder, running_sum
 from roomtide.operators.overlap import most_similar_rooms
 from roomtide.operators.ranking import top_per_group
+from roomtide.operators.skew import look_up
 from roomtide.workspace import materialize
 
 NEIGHBOURS = 10
@@ -28,13 +29,10 @@ def recommend_rooms(chats: DataFrame, cut: int, limit: int = 5) -> DataFrame:
     rooms = _by_popularity(visits)
 
     neighbours = materialize(most_similar_rooms(visits, NEIGHBOURS, min_shared=1))
-    voted = visits.join(neighbours, "rid").selectExpr("uid", "other_rid AS rid", "similarity")
+    voted = look_up(visits, neighbours, "rid").selectExpr("uid", "other_rid AS rid", "similarity")
     # A room without votes can only win if fewer than `limit` new rooms are more popular.
-    popular = (
-        users.selectExpr("uid", f"explode(sequence(1, visited + {limit})) AS place")
-        .join(rooms, "place")
-        .selectExpr("uid", "rid", "0D AS similarity")
-    )
+    places = users.selectExpr("uid", f"explode(sequence(1, visited + {limit})) AS place")
+    popular = look_up(places, rooms, "place").selectExpr("uid", "rid", "0D AS similarity")
     candidates = (
         voted.unionByName(popular)
         .unionByName(visits.selectExpr("*", "true AS is_visited"), allowMissingColumns=True)
@@ -45,11 +43,11 @@ def recommend_rooms(chats: DataFrame, cut: int, limit: int = 5) -> DataFrame:
     score = f"votes / visited + {POPULARITY_WEIGHT}D * audience / {user_count}"
     # Rounding keeps the order of a floating-point sum from deciding ties.
     scored = (
-        candidates.join(rooms, "rid")
+        look_up(candidates, rooms, "rid")
         .join(users, "uid")
         .selectExpr("uid", "rid", f"rint(({score}) * 1e12) / 1e12 AS score")
     )
-    best = top_per_group(scored, ["uid"], [F.desc("score"), "rid"], limit)
+    best = top_per_group(scored, ["uid"], ["score DESC", "rid"], limit)
     return best.select("uid", "rank", "rid", "score")
 
 

@@ -54,14 +54,7 @@ def valid_gifts(messages: DataFrame, topic: str = GIFT_TOPIC) -> DataFrame:
 
 def valid_events(messages: DataFrame) -> DataFrame:
     """Valid chats and gifts in one frame. ``gid`` and ``gift_type`` are null for chats."""
-    shared = ["topic", "partition_id", "msg_offset", "ts", "uid", "rid"]
-    chats = valid_chats(messages).selectExpr(
-        *shared, "true AS is_chat", "unix_millis(sent_at) AS sent_ms"
-    )
-    gifts = valid_gifts(messages).selectExpr(
-        *shared, "false AS is_chat", "sent_ms", "gid", "gift_type"
-    )
-    return chats.unionByName(gifts, allowMissingColumns=True)
+    return _with_either_payload(messages).where("reason IS NULL").drop("msg_key", "msg_value")
 
 
 def readable_chats(messages: DataFrame, topic: str = CHAT_TOPIC) -> DataFrame:
@@ -75,13 +68,26 @@ def readable_chats(messages: DataFrame, topic: str = CHAT_TOPIC) -> DataFrame:
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The chat and gift messages that strict decoding drops, each with its ``reason``."""
-    chats, gifts = (
-        with_payload(messages.where(F.col("topic") == topic), payload_format, topic)
-        .where("reason IS NOT NULL")
-        .select(*messages.columns, "reason")
-        for payload_format, topic in ((CHAT, CHAT_TOPIC), (GIFT, GIFT_TOPIC))
+    rejected = _with_either_payload(messages).where("reason IS NOT NULL")
+    return rejected.selectExpr(*messages.columns, "reason")
+
+
+def _with_either_payload(messages: DataFrame) -> DataFrame:
+    """Chat and gift messages with ``reason`` and the fields that both have, in one pass."""
+    both_topics = messages.where(F.col("topic").isin(CHAT_TOPIC, GIFT_TOPIC))
+    chats = with_payload(both_topics, CHAT, CHAT_TOPIC).selectExpr(
+        *messages.columns, *(f"{c} AS chat_{c}" for c in ("uid", "rid", "sent_at", "reason"))
+    )
+    return with_payload(chats, GIFT, GIFT_TOPIC).selectExpr(
+        *messages.columns,
+        f"topic = '{CHAT_TOPIC}' AS is_chat",
+        "coalesce(chat_uid, uid, 0) AS uid",
+        "coalesce(chat_rid, rid, 0) AS rid",
+        "coalesce(unix_millis(chat_sent_at), sent_ms) AS sent_ms",
+        "if(is_chat, NULL, coalesce(gid, 0)) AS gid",
+        "if(is_chat, NULL, coalesce(gift_type, 0)) AS gift_type",
+        "if(is_chat, chat_reason, reason) AS reason",
     )
-    return chats.unionByName(gifts)
 
 
 def unpack_chat_lists(messages: DataFrame, topic: str = BULK_TOPIC) -> DataFrame:

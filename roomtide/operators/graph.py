@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomtide.operators.skew import broadcast_if_few
 from roomtide.workspace import materialize
 
 _ITERATIONS_PER_PLAN = 5
@@ -117,12 +118,13 @@ def page_rank(
 
     start = F.when(F.col("target") == spare_id, dead_ends * even).otherwise(even)
     scores = flows.select(F.col("target").alias("node"), start.alias("score")).distinct()
+    flows = broadcast_if_few(flows)
     for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
         scores = (
             flows.join(scores, "node")
-            .groupBy(F.col("target").alias("node"))
+            .groupBy(F.expr("target AS node"))
             .agg(F.expr("sum(base + share * score) AS score"))
         )
     return scores.where(f"node <> {spare_id}")

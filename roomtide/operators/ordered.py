@@ -15,12 +15,10 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomtide.operators.skew import HOT_SAMPLES, sample_of
 from roomtide.workspace import constant
 
-_SAMPLES_PER_TASK = 32
-_MAX_SAMPLES = 1 << 16
 _SAMPLES_PER_SLICE = 4
-_HOT_SAMPLES = 16
 
 _UP_TO_HERE = "ROWS UNBOUNDED PRECEDING"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -112,7 +110,7 @@ class KeyOrder:
                 *(f"{m.combine(f'_own_{name}', 'NULL')} AS {name}" for name, m in measures.items()),
             )
         sliced = rows.withColumn("_slice", self.slice_number())
-        # One row per slice of a hot key, so fewer than _MAX_SAMPLES.
+        # One row per slice of a hot key, so fewer than the sample has.
         carried = F.broadcast(self._across_slices(sliced, measures))
         same_slice = " AND ".join(f"own.{c} <=> carried.{c}" for c in [*self._keys, "_slice"])
         return (
@@ -146,17 +144,11 @@ class KeyOrder:
         return F.expr(self._coordinates[0]).isin(sorted({cut[0] for cut in self._cuts}))
 
     def _sample_cuts(self, rows: DataFrame) -> list[tuple[int, ...]]:
-        """Keep the row with the least hash from each of a fixed number of hash buckets."""
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = min(tasks * _SAMPLES_PER_TASK, _MAX_SAMPLES)
-        draw = f"xxhash64({', '.join(self._keys + self._order)})"
-        sample = rows.groupBy(F.expr(f"pmod({draw}, {buckets})")).agg(
-            *(F.expr(f"min_by({coordinate}, {draw})") for coordinate in self._coordinates)
-        )
+        sample = sample_of(rows, self._coordinates, identity=self._keys + self._order)
         cuts = []
-        for _, of_key in groupby(sorted(row[1:] for row in sample.collect()), lambda p: p[0]):
+        for _, of_key in groupby(sorted(sample), lambda place: place[0]):
             places = list(of_key)
-            if len(places) >= _HOT_SAMPLES:
+            if len(places) >= HOT_SAMPLES:
                 cuts += places[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
         return cuts
 

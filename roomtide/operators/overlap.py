@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.operators.ranking import top_per_group
+from roomtide.operators.skew import spread_by
 from roomtide.workspace import constant
 
 ROOMS_PER_BLOCK = 128
@@ -65,7 +66,7 @@ def most_similar_rooms(
             "shared_users / (audience + other_audience - shared_users) AS similarity",
         )
     )
-    return top_per_group(similar, ["rid"], [F.desc("similarity"), "other_rid"], limit).select(
+    return top_per_group(similar, ["rid"], ["similarity DESC", "other_rid"], limit).select(
         "rid", "rank", "other_rid", "shared_users", "similarity"
     )
 
@@ -79,8 +80,7 @@ def _paired_blocks(visits: DataFrame, wide: DataFrame, rooms_per_block: int) ->
         .agg(F.collect_list("rid").alias("these"))
     )
     paired = blocks.join(blocks.toDF("uid", "other_block", "those"), "uid")
-    tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return paired.repartition(tasks, "uid", "block", "other_block")
+    return spread_by(paired, "uid", "block", "other_block")
 
 
 def _roamer_candidates(rooms: DataFrame, limit: int, min_shared: int) -> DataFrame:

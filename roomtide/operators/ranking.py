@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import slot_number
+from roomtide.operators.skew import spread_by
 
 WINDOW_SECONDS = 60
 SLIDE_SECONDS = 5
@@ -15,22 +16,21 @@ _BLOCK_STEPS = 64
 
 
 def top_per_group(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int | None
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], limit: int | None
 ) -> DataFrame:
-    """Add ``rank``, from 1 within each group, and keep the first ``limit`` rows.
+    """Add ``rank``, from 1 within each group by the SQL ``order``, and keep the first ``limit`` rows.
 
     Spark applies the limit within each task before it shuffles, so a huge group costs no more than
     a small one. Leave the limit out only for groups of bounded size.
     """
-    ranked = rows.withColumn(
-        "rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    )
+    window = f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)}"
+    ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS rank")
     return ranked if limit is None else ranked.where(f"rank <= {limit}")
 
 
 def top_counts(counts: DataFrame, groups: Sequence[str], item: str, limit: int | None) -> DataFrame:
     """Rank by ``cnt`` descending. Ties go to the lowest item, null first, so results repeat."""
-    return top_per_group(counts, groups, [F.desc("cnt"), item], limit)
+    return top_per_group(counts, groups, ["cnt DESC", item], limit)
 
 
 def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -69,14 +69,30 @@ def sliding_top(
 ) -> DataFrame:
     """From ``(pane, item, cnt)`` to ``(window_end, rank, item, cnt)`` for every non-empty window.
 
-    Panes are shuffled by item first and only then copied into their windows, so the copies never
-    cross the network. However hot an item is, it has one row per pane.
+    An item's count only changes when one of its panes enters or leaves the window, and holds for a
+    stretch of windows in between. Stretches with the same start and length compete in the same
+    windows, so only the best of them are copied into those. However hot an item is, it has at most
+    two rows per pane.
     """
-    reach = panes_per_window(size, slide) - 1
-    copies = pane_counts.repartition("item").selectExpr(
-        "item", "cnt", "pane", f"explode(sequence(0, {reach})) AS later"
+    panes = panes_per_window(size, slide)
+    changes = spread_by(pane_counts, "item").selectExpr(
+        "item", f"inline(array(struct(pane, cnt), struct(pane + {panes} AS pane, -cnt AS cnt)))"
+    )
+    in_time = "PARTITION BY item ORDER BY pane"
+    stretches = (
+        add_counts(changes, "item", "pane")
+        .selectExpr(
+            "item",
+            "pane",
+            f"sum(cnt) OVER ({in_time} ROWS UNBOUNDED PRECEDING) AS cnt",
+            f"lead(pane) OVER ({in_time}) - pane AS length",
+        )
+        .where("cnt > 0")
+    )
+    contenders = top_counts(stretches, [f"pane * {panes} + length"], "item", limit)
+    windows = spread_by(contenders, "pane").selectExpr(
+        "item", "cnt", "explode(sequence(pane, pane + length - 1)) AS last_pane"
     )
-    windows = add_counts(copies, "item", F.expr("pane + later AS last_pane"))
     return top_counts(windows, ["last_pane"], "item", limit).select(
         pane_end("last_pane", slide).alias("window_end"), "rank", "item", "cnt"
     )
@@ -94,7 +110,7 @@ def running_top(
     lists of ``limit`` entries instead of a grid of all panes by all items.
     """
     first, last = panes
-    totals = pane_counts.withColumn(
+    totals = spread_by(pane_counts, "item").withColumn(
         "cnt", F.sum("cnt").over(Window.partitionBy("item").orderBy("pane"))
     )
     movers = (
@@ -115,7 +131,7 @@ def running_top(
 
 def _with_leaders_before(steps: DataFrame, last_step: int, limit: int) -> DataFrame:
     """Add ``before``, the best movers of all earlier steps: within blocks, then over blocks."""
-    steps = steps.withColumn("block", F.expr(f"step div {_BLOCK_STEPS}"))
+    steps = spread_by(steps.selectExpr("*", f"step div {_BLOCK_STEPS} AS block"), "block")
     earlier = Window.partitionBy("block").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     scanned = steps.withColumn("before", F.flatten(F.collect_list("movers").over(earlier)))
     if last_step >= _BLOCK_STEPS:

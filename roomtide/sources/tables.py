@@ -10,6 +10,7 @@ from roomtide.sources.gift_dictionary import GiftDictionary
 from roomtide.sources.lexicon import Lexicon
 
 _MIN_SPLIT_BYTES = 4 << 20
+_SPREAD_COLUMNS = {"messages": "msg_offset", "chat_history": "sent_at"}
 
 
 def stream_parquet(
@@ -54,7 +55,7 @@ class DataFolder:
         return GiftDictionary(self.read("kv_store"))
 
     def _spread(self, table: str, rows: DataFrame) -> DataFrame:
-        """Deal out a table that is too small to give each core a split; never shuffle a larger one."""
+        """Deal out a table too small to give each core a split. A larger one is left as it is."""
         cores = self.spark.sparkContext.defaultParallelism
         is_small = Location(self.spark, self.path(table)).is_smaller_than(cores * _MIN_SPLIT_BYTES)
-        return rows.repartition(cores) if is_small else rows
+        return rows.repartition(cores, _SPREAD_COLUMNS[table]) if is_small else rows

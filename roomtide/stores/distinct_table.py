@@ -11,54 +11,63 @@ from pyspark.sql import functions as F
 
 from roomtide.filesystem import Location
 from roomtide.functions.clock import utc_date
-from roomtide.workspace import cached, constant_rows
+from roomtide.schemas import column_names
+from roomtide.workspace import cached, constant_rows, default_settings
 
 _MAX_LISTED_DAYS = 100
+# Spark's default encoding of timestamps has no minimum and maximum by which to skip files.
+_TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class DistinctTable:
     """Inserts only the records that it doesn't hold yet, so any insert can safely be repeated.
 
-    Records are equal if their ``identity`` columns are, null equal to null. The ``time`` column is
-    one of them, and its UTC date is the partition column ``day``. Copies therefore share a day and
-    a time, and an insert reads only that part of the table, however old the first copy is. No
-    state is kept on executors.
+    Records are equal if all columns of ``record`` are, null equal to null. ``time`` is one of them,
+    and its UTC date is the partition column ``day``. Copies therefore share a day and a time, and
+    an insert reads only that part of the table, however old the first copy is. No state is kept on
+    executors. ``labels`` are further text columns, which the insert that brings a record sets.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: str,
-        identity: Sequence[str],
+        record: str,
         time: str,
         day: str,
+        labels: Sequence[str] = (),
     ):
         self._spark, self._location = spark, Location(spark, path)
-        self._schema = f"{schema}, {day} date"
-        self._identity, self._time, self._day = list(identity), time, day
+        self._schema = ", ".join([record, *(f"{label} string" for label in labels), f"{day} date"])
+        self._identity, self._time, self._day = [*column_names(record), day], time, day
 
     def read(self) -> DataFrame:
         if not self._location.exists():
             return constant_rows(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(self._location.uri)
 
-    def insert(self, records: DataFrame) -> None:
-        """Add the new records. Copies among them must agree in their other columns too."""
+    def insert(self, records: DataFrame, many_days: bool = False, **labels: str) -> None:
+        """Add the new records. ``many_days`` spends a shuffle so that each day gets few files."""
         has_rows = self._location.exists()
         records = records.withColumn(self._day, utc_date(self._time))
         with cached(records) if has_rows else nullcontext():
-            fresh = records.distinct()
+            known = records.selectExpr(*self._identity, "false AS is_held")
             if has_rows:
-                held = self.read().where(self._may_hold_copies_of(records)).alias("held")
-                same = " AND ".join(f"fresh.{name} <=> held.{name}" for name in self._identity)
-                fresh = fresh.alias("fresh").join(held, F.expr(same), "left_anti")
-            # Under its own attempt id, a write cannot commit the task files of one that crashed.
-            (
-                fresh.hint("rebalance", self._day)
-                .write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-                .parquet(self._location.uri, mode="append", partitionBy=self._day)
+                held = self.read().where(self._may_hold_copies_of(records))
+                known = known.union(held.selectExpr(*self._identity, "true"))
+            fresh = (
+                known.groupBy(*self._identity)
+                .agg(F.expr("bool_or(is_held) AS is_held"))
+                .where("NOT is_held")
+                .select(*self._identity, *(F.lit(v).alias(name) for name, v in labels.items()))
             )
+            self._append(fresh.hint("rebalance", self._day) if many_days else fresh)
+
+    def _append(self, rows: DataFrame) -> None:
+        # Under its own attempt id, a write cannot commit the task files of one that crashed.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        with default_settings(rows.sparkSession, _TIMES_WITH_STATISTICS):
+            writer.parquet(self._location.uri, mode="append", partitionBy=self._day)
 
     def _may_hold_copies_of(self, records: DataFrame) -> Column:
         """A filter on days and their time ranges, by which the scan skips folders and files."""

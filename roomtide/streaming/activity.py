@@ -33,8 +33,8 @@ class RoomActivity(PartialsJob):
         "chats bigint, gifts bigint, broadcast_gifts bigint"
     )
 
-    def tally(self, batch: DataFrame) -> DataFrame:
-        events = valid_events(batch).withColumn("minute_start", slot_start("ts", 60))
+    def transform(self, records: DataFrame) -> DataFrame:
+        events = valid_events(records).withColumn("minute_start", slot_start("ts", 60))
         return events.selectExpr(
             "rid",
             "minute_start",
@@ -73,8 +73,8 @@ class ViewerSessions(PartialsJob):
         super().__init__(spark, checkpoint)
         self._gap = gap
 
-    def tally(self, batch: DataFrame) -> DataFrame:
-        events = valid_events(batch).where("uid <> 0")
+    def transform(self, records: DataFrame) -> DataFrame:
+        events = valid_events(records).where("uid <> 0")
         return events.withColumn("slot", slot_number("ts", self._gap)).selectExpr(
             "uid", "rid", "slot", "ts AS first_ts", "ts AS last_ts", *_ONE_OF_ITS_KIND
         )
@@ -115,8 +115,8 @@ class GiftReactions(PartialsJob):
         super().__init__(spark, checkpoint)
         self._micros = seconds * SECOND_MICROS
 
-    def tally(self, batch: DataFrame) -> DataFrame:
-        events = valid_events(batch).where(f"is_chat OR {_IS_BROADCAST}")
+    def transform(self, records: DataFrame) -> DataFrame:
+        events = valid_events(records).where(f"is_chat OR {_IS_BROADCAST}")
         return events.select("is_chat", "partition_id", "msg_offset", "rid", "gid", "ts")
 
     def merge(self, partials: DataFrame) -> DataFrame:

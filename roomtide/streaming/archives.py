@@ -77,7 +77,7 @@ class DistinctMessages(StreamJob):
         super().__init__(spark, checkpoint)
         self._columns = column_names(self._RECORD)
         path = output or f"{self.checkpoint}/output"
-        self._records = DistinctTable(spark, path, self._RECORD, self._columns, "ts", "log_day")
+        self._records = DistinctTable(spark, path, self._RECORD, "ts", "log_day")
 
     def transform(self, records: DataFrame) -> DataFrame:
         return records.selectExpr(*self._columns)
@@ -96,19 +96,17 @@ class ChatArchive(StreamJob):
         super().__init__(spark, checkpoint)
         self._columns = column_names(CHATS)
         path = output or f"{self.checkpoint}/output"
-        self._archive = DistinctTable(
-            spark, path, f"{CHATS}, origin string", self._columns, "sent_at", "sent_day"
-        )
+        self._archive = DistinctTable(spark, path, CHATS, "sent_at", "sent_day", ["origin"])
 
     def load_history(self, history: DataFrame) -> None:
         """Add typed chats from before the stream. Doing so again changes nothing."""
-        self._archive.insert(history.selectExpr(*self._columns, "'history' AS origin"))
+        self._archive.insert(history, many_days=True, origin="history")
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return valid_chats(records).selectExpr(*self._columns, "'stream' AS origin")
+        return valid_chats(records).selectExpr(*self._columns)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self._archive.insert(batch)
+        self._archive.insert(batch, origin="stream")
 
     def result(self) -> DataFrame:
         return self._archive.read().selectExpr(*self._columns, "sent_day", "origin")

@@ -178,9 +178,9 @@ class IntervalCounts(PartialsJob):
         super().__init__(spark, checkpoint)
         self._seconds = seconds
 
-    def tally(self, batch: DataFrame) -> DataFrame:
+    def transform(self, records: DataFrame) -> DataFrame:
         interval = slot_start("ts", self._seconds).alias("interval_start")
-        return batch.select("topic", interval, F.expr("1L AS records"))
+        return records.select("topic", interval, F.expr("1L AS records"))
 
     def merge(self, partials: DataFrame) -> DataFrame:
         return partials.groupBy("topic", "interval_start").agg(F.expr("sum(records) AS records"))

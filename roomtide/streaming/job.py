@@ -132,9 +132,9 @@ class PartialsJob(StreamJob):
         super().__init__(spark, checkpoint)
         self.partials = self._table("partials", self.schema, self.merge)
 
-    @abstractmethod
     def tally(self, batch: DataFrame) -> DataFrame:
-        """The batch's rows in the shape of ``schema``, not yet aggregated."""
+        """The batch's rows in the shape of ``schema``, unless ``transform`` has seen to that."""
+        return batch
 
     @abstractmethod
     def merge(self, partials: DataFrame) -> DataFrame:

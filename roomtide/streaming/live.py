@@ -26,9 +26,10 @@ from roomtide.operators.ranking import (
     panes_per_window,
     top_counts,
 )
-from roomtide.schemas import CHAT_TOPIC, GIFT_TOPIC
+from roomtide.schemas import CHAT_TOPIC, GIFT_TOPIC, MESSAGES, column_names
 from roomtide.sources.gift_dictionary import GiftDictionary
 from roomtide.sources.lexicon import Lexicon
+from roomtide.sources.message_log import subscribed
 from roomtide.stores.batch_table import BatchTable
 from roomtide.stores.offsets import OffsetStore
 from roomtide.stores.snapshots import SnapshotStore
@@ -37,6 +38,7 @@ from roomtide.workspace import cached
 
 # Partitions are counted like a board, so that their highest offsets come out with the batch.
 _PARTITIONS = Board("partitions", "true", "array(string(partition_id))", None, group="topic")
+_TOTALS = f"{BOARD_COUNTS}, last_offset bigint"
 
 
 class LastMinute:
@@ -51,28 +53,43 @@ class LastMinute:
         self._panes = BatchTable(spark, path, f"{BOARD_COUNTS}, pane bigint")
         self._reach = panes_per_window(WINDOW_SECONDS, SLIDE_SECONDS) - 1
 
-    def entries(self, messages: DataFrame) -> DataFrame:
-        """``(board, grp, item, cnt, pane)``, one row per occurrence."""
-        return self._boards.log_entries(messages).select(
-            F.expr("board || 'Window' AS board"), "grp", "item", F.expr("1L AS cnt"), pane_of("ts")
-        )
-
-    def advance(self, entries: DataFrame, batch_id: int) -> None:
-        """Take in a batch's entries, which are read twice."""
-        panes = self._panes.read().unionByName(entries)
-        newest = dict(panes.groupBy("board").agg(F.max("pane")).collect())
-        now = max(newest.values(), default=0)
-        in_window = " OR ".join(
-            f"(board = '{board}' AND pane >= {min(now - self._reach, own_newest)})"
-            for board, own_newest in newest.items()
-        )
-        current = add_counts(panes.where(in_window or "false"), *BOARD_KEY, "pane")
-        self._panes.replace(batch_id, current)
+    def advance(self, chats: DataFrame, batch_id: int) -> None:
+        """Take in a batch of raw messages of the chat topic, which is read more than once.
+
+        Only its last minute is decoded, unless a board has nothing in that minute and so may have
+        its newest entries among the older messages.
+        """
+        chats = chats.withColumn("pane", pane_of("ts"))
+        newest = chats.agg(F.max("pane")).first()[0]
+        if newest is None:
+            return
+        recent = newest - self._reach
+        for messages in (chats.where(f"pane >= {recent}"), chats):
+            with cached(self._panes_with(messages)) as panes:
+                last_panes = dict(panes.groupBy("board").agg(F.max("pane")).collect())
+                up_to_date = sum(pane >= recent for pane in last_panes.values())
+                if up_to_date == len(CHAT_BOARDS) or messages is chats:
+                    self._panes.replace(batch_id, panes.where(self._in_windows(last_panes)))
+                    return
 
     def leaders(self) -> DataFrame:
         counts = add_counts(self._panes.read(), *BOARD_KEY)
         return top_counts(counts, ["board", "grp"], "item", TOP_ITEMS).drop("rank")
 
+    def _panes_with(self, messages: DataFrame) -> DataFrame:
+        entries = self._boards.log_entries(messages).select(
+            F.expr("board || 'Window' AS board"), "grp", "item", F.expr("1L AS cnt"), pane_of("ts")
+        )
+        return add_counts(self._panes.read().unionByName(entries), *BOARD_KEY, "pane")
+
+    def _in_windows(self, last_panes: dict[str, int]) -> str:
+        """SQL for the panes of each board's window, which stops where it would become empty."""
+        first = max(last_panes.values()) - self._reach
+        return " OR ".join(
+            f"(board = '{board}' AND pane >= {min(first, own_last)})"
+            for board, own_last in last_panes.items()
+        )
+
 
 class LiveRankings(StreamJob):
     """Publishes nine snapshots after every batch.
@@ -100,7 +117,7 @@ class LiveRankings(StreamJob):
         members = (*CHAT_BOARDS, *GIFT_BOARDS, _PARTITIONS)
         self._boards = Boards(members, lexicon, dictionary, chat_topic, gift_topic)
         self._last_minute = LastMinute(spark, f"{self.checkpoint}/panes", self._boards)
-        self._leaders = self._table("leaders", f"{BOARD_COUNTS}, last_offset bigint")
+        self._leaders = self._table("leaders", _TOTALS)
         self._snapshots, self._offsets = snapshots, offsets
 
     def transform(self, records: DataFrame) -> DataFrame:
@@ -109,13 +126,17 @@ class LiveRankings(StreamJob):
             .groupBy(*BOARD_KEY)
             .agg(F.expr("count(*) AS cnt"), F.expr("max(msg_offset) AS last_offset"))
         )
-        # Panes go around the state store, from which only dropping late rows could clear them.
-        return totals.unionByName(self._last_minute.entries(records), allowMissingColumns=True)
+        # Chats also go around the state store, which could only forget old panes by dropping late
+        # rows. They are the rows without a board.
+        chats = subscribed(records, [self._boards.chat_topic])
+        return totals.unionByName(chats, allowMissingColumns=True)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self._last_minute.advance(batch.where("pane IS NOT NULL").drop("last_offset"), batch_id)
-            self._advance_leaders(batch.where("pane IS NULL").drop("pane"), batch_id)
+            chats = batch.where("board IS NULL").selectExpr(*column_names(MESSAGES))
+            self._last_minute.advance(chats, batch_id)
+            changes = batch.where("board IS NOT NULL").selectExpr(*column_names(_TOTALS))
+            self._advance_leaders(changes, batch_id)
 
         stored = self._leaders.read()
         is_partition = F.col("board") == _PARTITIONS.name
@@ -159,15 +180,13 @@ class ArrivalRankings(StreamJob):
         super().__init__(spark, checkpoint)
         boards = Boards(CHAT_BOARDS, lexicon, chat_topic=chat_topic)
         self._last_minute = LastMinute(spark, f"{self.checkpoint}/panes", boards)
-        self._snapshots = snapshots
+        self._snapshots, self._chat_topic = snapshots, chat_topic
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return records.withColumn("ts", F.current_timestamp())
+        return subscribed(records, [self._chat_topic]).withColumn("ts", F.current_timestamp())
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        counts = add_counts(self._last_minute.entries(batch), *BOARD_KEY, "pane")
-        with cached(counts):
-            self._last_minute.advance(counts, batch_id)
+        self._last_minute.advance(batch, batch_id)
         self._snapshots.upsert(to_documents(self._last_minute.leaders()))
 
     def result(self) -> DataFrame:

@@ -80,13 +80,19 @@ class SeededRankings(PartialsJob):
 
     def seed(self, history: DataFrame, log: DataFrame) -> None:
         """Count the archive up to the log's first chat, where the two overlap. Happens once."""
-        cut_over = log.where(F.col("topic") == CHAT_TOPIC).agg(F.unix_micros(F.min("ts"))).first()[0]
+        if self._seed.last_batch() >= 0:
+            return
+        chats = log.where(F.col("topic") == CHAT_TOPIC)
+        cut_over = chats.selectExpr("unix_micros(min(ts))").first()[0]
         earlier = "IS NOT NULL" if cut_over is None else f"< timestamp_micros({cut_over})"
         entries = self._boards.chat_entries(history.where(f"sent_at {earlier}"))
         self._seed.add(0, count_by(entries, *BOARD_KEY))
 
+    def transform(self, records: DataFrame) -> DataFrame:
+        return self._boards.decode(records)
+
     def tally(self, batch: DataFrame) -> DataFrame:
-        return self._boards.log_entries(batch).selectExpr(*BOARD_KEY, "1L AS cnt")
+        return self._boards.decoded_entries(batch).selectExpr(*BOARD_KEY, "1L AS cnt")
 
     def merge(self, partials: DataFrame) -> DataFrame:
         return add_counts(partials, *BOARD_KEY)
@@ -118,10 +124,12 @@ class EditionGiftTotals(PartialsJob):
         self._read_kv_store = read_kv_store
         self._switch_at = switch_at if switch_at.tzinfo else switch_at.replace(tzinfo=timezone.utc)
 
+    def transform(self, records: DataFrame) -> DataFrame:
+        is_before = F.col("ts") < F.lit(self._switch_at)
+        return valid_gifts(records).select("gid", is_before.alias("is_before"))
+
     def tally(self, batch: DataFrame) -> DataFrame:
-        kv_store = self._read_kv_store()
-        is_before = (F.col("ts") < F.lit(self._switch_at)).alias("is_before")
-        counts = count_by(valid_gifts(batch), "gid", is_before)
+        kv_store, counts = self._read_kv_store(), count_by(batch, "gid", "is_before")
         for edition, column in ((CURRENT_EDITION, "old_name"), (NEXT_EDITION, "new_name")):
             named = GiftDictionary(kv_store, edition).with_names(counts)
             counts = named.withColumnRenamed("gift_name", column)
@@ -155,8 +163,11 @@ class FrequentWords(StreamJob):
         self._share, self._capacity = share, int(4 / share)
         self.summary = self._table("summary", heavy_hitters.SUMMARY)
 
+    def transform(self, records: DataFrame) -> DataFrame:
+        return self._boards.decode(records)
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        words = self._boards.log_entries(batch)
+        words = self._boards.decoded_entries(batch)
         self.summary.replace(
             batch_id, heavy_hitters.absorb(self.summary.read(), words, self._capacity)
         )

@@ -31,8 +31,11 @@ class PaneCounts(PartialsJob):
         super().__init__(spark, checkpoint)
         self._board, self._pane_seconds = board, pane_seconds
 
+    def transform(self, records: DataFrame) -> DataFrame:
+        return self._board.decode(records)
+
     def tally(self, batch: DataFrame) -> DataFrame:
-        return self._board.log_entries(batch).select(
+        return self._board.decoded_entries(batch).select(
             pane_of("ts", self._pane_seconds), "item", F.expr("1L AS cnt")
         )
 

@@ -7,10 +7,10 @@ from itertools import pairwise, permutations
 import pytest
 
 from roomtide.operators.graph import connected_components
-from roomtide.operators.joins import broadcast_if_few
 from roomtide.operators.ordered import KeyOrder, following, max_before, previous, running_sum
 from roomtide.operators.overlap import most_similar_rooms
 from roomtide.operators.ranking import running_top, sliding_top
+from roomtide.operators.skew import broadcast_if_few, join_hot_keys_apart, look_up
 from roomtide.plans.rooms import room_flow_rank
 from roomtide.workspace import default_settings
 from tests.comparison import rows_of
@@ -109,6 +109,14 @@ def test_hot_keys_are_cut_into_slices_smaller_than_a_task(skewed):
     assert {row.name for row in sizes if row.slice is not None} == {None, "hot"}
 
 
+def test_joins_by_hot_keys_equal_plain_ones(skewed):
+    lookup = skewed.selectExpr("name", "id % 2 AS parity").distinct().where("name <> 'cold7'")
+    apart = join_hot_keys_apart(skewed, lookup, "name", "left")
+    assert rows_of(apart) == rows_of(skewed.join(lookup, "name", "left"))
+    too_large = look_up(skewed, lookup, "name", max_rows=10)
+    assert rows_of(too_large) == rows_of(skewed.join(lookup, "name"))
+
+
 def _visits(kind):
     rng = random.Random(11)
     visits = {(rng.randrange(150), rng.randrange(40)) for _ in range(150)}

@@ -25,7 +25,7 @@ def _counts_table(spark, path):
 
 
 def _distinct_table(spark, path):
-    return DistinctTable(spark, str(path), RECORDS, ["name", "ts"], "ts", "day")
+    return DistinctTable(spark, str(path), RECORDS, "ts", "day")
 
 
 def test_a_batch_counts_once_however_often_it_is_written(spark, tmp_path):

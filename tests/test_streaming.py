@@ -152,7 +152,7 @@ def test_a_quiet_board_keeps_its_last_window_and_still_takes_late_rows(spark, da
         [message(3, chat("tardy"), seconds=14), message(4, chat("stale"), seconds=9)],
     ]
     for batch_id, rows in enumerate(batches):
-        window.advance(window.entries(frame(spark, rows, MESSAGES)), batch_id)
+        window.advance(frame(spark, rows, MESSAGES), batch_id)
     assert rows_of(window.leaders().drop("grp")) == Counter(
         [
             ("wordsWindow", "later", 1),

@@ -138,17 +138,16 @@ def test_refreshing_a_province_touches_no_other_files(spark, data, joined, catal
 
 
 def test_a_hot_member_id_is_split_when_the_schools_are_too_large_to_broadcast(spark, data):
-    hot = spark.range(30_000).selectExpr("if(id % 3 = 0, 1, id) AS member_id", "uuid() member_name")
+    hot = spark.range(30_000).selectExpr("if(id % 3 = 0, 1, id) AS member_id", "'' AS member_name")
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with default_settings(spark, as_if_large):
         rows = user_schools.join_schools(hot, data.read("schools"))
-        assert len(rows.collect()) == 30_000
-        assert "skew=true" in _plan(rows)
+        places = rows_of(rows.selectExpr("member_id = 1", "spark_partition_id()", "school_id = 1"))
+    assert places.total() == 30_000
+    assert max(count for (is_hot, _, _), count in places.items() if is_hot) < 10_000 / 3
 
 
 def test_the_cached_view_is_released_even_after_an_error(spark, joined):
