@@ -122,16 +122,12 @@ class Boards:
         limits = {board.name: board.limit for board in self.members if board.limit}
         if not limits:
             return counts
-        is_limited = F.col("board").isin(list(limits))
-        own_limit = " ".join(f"WHEN '{name}' THEN {limit}" for name, limit in limits.items())
-        leaders = (
-            top_counts(counts.where(is_limited), ["board", "grp"], "item", max(limits.values()))
-            .where(f"rank <= CASE board {own_limit} END")
-            .drop("rank")
-        )
-        if len(limits) == len(self.members):
-            return leaders
-        return leaders.unionByName(counts.where(~is_limited))
+        listed = " ".join(f"WHEN '{name}' THEN {limit}" for name, limit in limits.items())
+        own_limit = f"CASE board {listed} END"
+        # On a board without a limit every item is a group of its own, and so comes first.
+        groups = ["board", "grp", f"if({own_limit} IS NULL, item, NULL)"]
+        ranked = top_counts(counts, groups, "item", max(limits.values()))
+        return ranked.where(f"rank <= coalesce({own_limit}, 1)").drop("rank")
 
     def _needs(self, condition: str) -> bool:
         return any(board.counts_when == condition for board in self.members)

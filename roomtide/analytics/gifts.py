@@ -51,7 +51,7 @@ def gift_combos(
     sends = gifts.where("uid <> 0 AND sent_ms IS NOT NULL").select(*stream, "sent_ms")
     order = KeyOrder(sends, stream, ["sent_ms"])
     runs = (
-        number_runs(order, sends.distinct(), "sent_ms", "sent_ms", gap_millis)
+        number_runs(order, sends, "sent_ms", "sent_ms", gap_millis)
         .groupBy(*stream, "run")
         .agg(
             F.expr("min(sent_ms) AS first_ms"),

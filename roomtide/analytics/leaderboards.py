@@ -8,7 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.analytics.boards import CHAT_BOARDS, GIFTS, ROOMS, TOP_ITEMS, Boards
+from roomtide.analytics.boards import (
+    BOARD_KEY,
+    CHAT_BOARDS,
+    GIFT_BOARDS,
+    GIFTS,
+    ROOMS,
+    TOP_ITEMS,
+    Boards,
+    to_documents,
+)
 from roomtide.functions.clock import DAY_SECONDS, utc_date
 from roomtide.operators.ordered import KeyOrder, previous
 from roomtide.operators.ranking import (
@@ -25,6 +34,14 @@ from roomtide.sources.lexicon import Lexicon
 _DAILY_RANKINGS = "board string, rank int, item string, cnt bigint, rank_day date"
 
 
+def all_time_documents(
+    messages: DataFrame, lexicon: Lexicon, dictionary: GiftDictionary
+) -> DataFrame:
+    """The JSON documents of the six all-time snapshots, in one pass over a stored log."""
+    boards = Boards([*CHAT_BOARDS, *GIFT_BOARDS], lexicon, dictionary)
+    return to_documents(boards.leaders(count_by(boards.log_entries(messages), *BOARD_KEY)))
+
+
 def _room_panes(messages: DataFrame) -> DataFrame:
     return Boards([ROOMS]).log_entries(messages).select(pane_of("ts"), "item")
 

@@ -95,11 +95,13 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two present ones."""
     set_bits = "filter(sequence(0, 63), place -> bit_get({}, place) = 1)"
-    run_starts = set_bits.format("bits & ~(bits << 1)")
-    run_ends = set_bits.format("bits & ~(bits >>> 1)")
+    run_starts = set_bits.format("bits & ~shiftleft(bits, 1)")
+    run_ends = set_bits.format("bits & ~shiftrightunsigned(bits, 1)")
+    full_word = "arrays_zip(array(0), array(63))"
+    borders = f"inline(if(bits = -1, {full_word}, arrays_zip({run_starts}, {run_ends}))) AS (a, z)"
     runs = (
         _offset_words(messages)
-        .selectExpr(*PARTITION, "word", f"inline(arrays_zip({run_starts}, {run_ends})) AS (a, z)")
+        .selectExpr(*PARTITION, "word", borders)
         .selectExpr(*PARTITION, "(word << 6) + a AS msg_offset", "(word << 6) + z AS run_end")
     )
     return (
@@ -130,7 +132,7 @@ def late_messages(messages: DataFrame, seconds: int = LATE_SECONDS) -> DataFrame
     behind = "(unix_micros(newest_before) - unix_micros(ts))"
     return (
         KeyOrder(records, PARTITION, ["msg_offset"])
-        .scan(records.distinct(), newest_before=max_before("ts"))
+        .scan(records, drop_copies=True, newest_before=max_before("ts"))
         .where(f"{behind} > {seconds * SECOND_MICROS}")
         .selectExpr("*", f"{behind} div 1000 AS late_ms")
     )

@@ -53,7 +53,7 @@ def room_flow_rank(chats: DataFrame, iterations: int = 20) -> DataFrame:
     order = KeyOrder(steps, ["uid"], ["sent_at", "rid"])
     # Stays and first chats are counted too, so that every room is somebody's target.
     arrivals = materialize(
-        count_by(order.scan(steps.distinct(), source=previous("rid")), "source", "rid")
+        count_by(order.scan(steps, drop_copies=True, source=previous("rid")), "source", "rid")
     )
     rooms = (
         arrivals.selectExpr("*", "if(source <> rid, cnt, 0) AS moves")

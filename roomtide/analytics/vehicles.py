@@ -37,10 +37,10 @@ def valid_readings(reports: DataFrame, reset_at: time = RESET_TIME) -> DataFrame
 def with_legs(order: KeyOrder, readings: DataFrame) -> DataFrame:
     """Add the distance, time and speed since the previous reading in the given order.
 
-    Speed is per whole hour, so it is null for a leg of less than one.
+    Speed is per whole hour, so it is null for a leg of less than one. Copies become one.
     """
-    paired = order.scan(readings, origin=previous("struct(distance_m, reached_at)"))
-    return paired.selectExpr(
+    origin = previous("struct(distance_m, reached_at)")
+    return order.scan(readings, drop_copies=True, origin=origin).selectExpr(
         "* EXCEPT (origin)",
         "distance_m - origin.distance_m AS delta_m",
         "unix_seconds(reached_at) - unix_seconds(origin.reached_at) AS gap_seconds",
@@ -53,7 +53,7 @@ def legs_in_time_order(reports: DataFrame) -> DataFrame:
     """Each vehicle's legs in the order in which it drove them, however the readings arrived."""
     readings = valid_readings(reports).drop("period_date")
     order = KeyOrder(readings, ["vehicle"], _TIME_ORDER)
-    return with_legs(order, readings.distinct()).drop("distance_m")
+    return with_legs(order, readings).drop("distance_m")
 
 
 def running_distances(reports: DataFrame, reset_at: time = RESET_TIME) -> DataFrame:
@@ -61,7 +61,7 @@ def running_distances(reports: DataFrame, reset_at: time = RESET_TIME) -> DataFr
     readings = valid_readings(reports, reset_at)
     order = KeyOrder(readings, ["vehicle", "period_date"], _TIME_ORDER)
     # Decimals add up to the same total wherever the slices fall; absurdly long steps stay doubles.
-    steps = order.scan(readings.distinct(), origin_m=previous("distance_m")).selectExpr(
+    steps = order.scan(readings, drop_copies=True, origin_m=previous("distance_m")).selectExpr(
         "*",
         "greatest(distance_m - origin_m, 0) AS step",
         "try_cast(step AS decimal(28, 12)) AS exact_step",

@@ -7,7 +7,7 @@ tokens, and each field's type decides which tokens it takes.
 
 Most payloads are *plain*: all fields in their usual order, with no escapes, spacing or quoted
 numbers. One pattern match proves such a payload valid, and only the fields that a query uses are
-then cut out of it, which is several times cheaper than parsing.
+then cut out of it, which is several times cheaper than the way through tokens.
 """
 
 from __future__ import annotations
@@ -97,7 +97,7 @@ def _tagged(payload: str) -> str:
 
 @dataclass(frozen=True)
 class PayloadFormat:
-    """The fields of one kind of payload, in the order in which producers write them.
+    """The fields of one kind of payload, in the producers' order; the last is a number.
 
     Parsing gives a *record*: a struct of ``fields``, each null if missing or not of its type, and
     ``reason``, which says why strict decoding rejects the payload and is null if it doesn't.
@@ -115,13 +115,16 @@ class PayloadFormat:
         return rf"{payload} RLIKE r'^\{{{members}\}}\z'"
 
     def plain_value(self, payload: str, field: Field) -> str:
-        """SQL for one field of a plain payload, which lies between its name and the next."""
-        rest = f"""substring_index({payload}, '"{field.name}":', -1)"""
+        """SQL for one field of a plain payload, searched for from the nearer end."""
+        place, name = self.fields.index(field), f"""'"{field.name}":'"""
+        from_name = f"substring_index({payload}, {name}, -1)"
         if field == self.fields[-1]:
-            text = f"btrim({rest}, '}}')"
+            text = f"substring_index({from_name}, '}}', 1)"
         else:
-            following = self.fields[self.fields.index(field) + 1]
-            text = f"""substring_index({rest}, ',"{following.name}":', 1)"""
+            next_name = f"""',"{self.fields[place + 1].name}":'"""
+            text = f"substring_index({from_name}, {next_name}, 1)"
+            if place < len(self.fields) // 2:
+                text = f"substring_index(substring_index({payload}, {next_name}, 1), {name}, -1)"
         return field.type.from_plain.replace("@", text)
 
     def parse_object(self, payload: str) -> str:

@@ -99,45 +99,39 @@ def best_reading(codes: np.ndarray, trie: WordTrie) -> Spans:
     quantities. Han, kana and Hangul characters that no chosen word covers stand alone.
     """
     text = codes.tobytes().decode("utf-32-le")
-    candidates = {match.span() for match in _COMPOUND.finditer(text)}
-    for match in _QUANTITY.finditer(text):
-        candidates.update((match.span(), match.span(1)))
-    for starts, ends in trie.matches(codes):
-        candidates.update(zip(starts.tolist(), ends.tolist()))
+    spans = [match.span() for match in _COMPOUND.finditer(text)]
+    spans += [match.span(part) for match in _QUANTITY.finditer(text) for part in (0, 1)]
+    starts, ends = np.hstack([np.array(spans, np.int64).reshape(-1, 2).T, *trie.matches(codes)])
+    order = np.lexsort((-ends, starts))
+    starts, ends = starts[order], ends[order]
+
+    # Candidates that overlap form a group. Mostly its first spans it all, and is the only choice.
+    reach = np.maximum.accumulate(ends)
+    borders = np.flatnonzero(np.append(starts, codes.size) >= np.append(0, reach))
+    firsts, stops = borders[:-1], borders[1:]
+    is_settled = ends[firsts] == reach[stops - 1]
+    chosen = [np.column_stack((starts, ends))[firsts[is_settled]]]
+    for first, stop in zip(firsts[~is_settled], stops[~is_settled]):
+        chosen.append(_choose(list(zip(starts[first:stop].tolist(), ends[first:stop].tolist()))))
+    starts, ends = np.vstack(chosen).T
 
-    opens_word = _within(codes, HAN_RANGE, *SYLLABLE_RANGES)
     end_of = np.arange(1, codes.size + 1)
-    for rivals in _overlapping(sorted(candidates)):
-        for start, end in _choose(rivals):
-            opens_word[start:end] = False
-            opens_word[start], end_of[start] = True, end
+    end_of[starts] = ends
+    is_uncovered = np.append(0, np.maximum.accumulate(end_of)[:-1]) == np.arange(codes.size)
+    opens_word = is_uncovered & _within(codes, HAN_RANGE, *SYLLABLE_RANGES)
+    opens_word[starts] = True
     return np.flatnonzero(opens_word), end_of[opens_word]
 
 
-def _overlapping(spans: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
-    group, reach = [], 0
-    for start, end in spans:
-        if group and start >= reach:
-            yield group
-            group = []
-        group.append((start, end))
-        reach = max(reach, end)
-    if group:
-        yield group
-
-
 def _choose(rivals: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The best selection without overlaps.
+    """The best selection without overlaps from spans in the order of their starts.
 
     It covers the most characters; then it has the fewest words, the widest extent, the latest end,
     the most even lengths, and its long words last.
     """
-    first, last = rivals[0][0], max(end for _, end in rivals)
-    if (first, last) in rivals:
-        return [(first, last)]
     # A selection is (covered, -words, -start, product of lengths, late weight, chain of spans).
     ending_at: dict[int, tuple] = {}
-    before, position = (), first
+    before, position = (), rivals[0][0]
     for start, end in rivals:
         while position < start:
             position += 1

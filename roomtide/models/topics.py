@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.analytics.vocabulary import room_word_counts
 from roomtide.operators.ranking import add_counts
 from roomtide.sources.lexicon import Lexicon
-from roomtide.workspace import cached, constant_rows, materialize
+from roomtide.workspace import constant_rows, materialize
 
 ROOM_TOPICS = "rid bigint, word_count bigint, cluster int, distance double"
 
@@ -29,12 +29,12 @@ def room_topics(
     ``min_words`` such words are left out.
     """
     counts = materialize(room_word_counts(chats, lexicon))
-    rooms = materialize(_room_vectors(counts, vocabulary_size, min_words))
+    sparse = _room_vectors(counts, vocabulary_size, min_words)
+    rooms = materialize(sparse.withColumn("features", _dense_vector(vocabulary_size)))
     if rooms.isEmpty():
         return constant_rows(chats.sparkSession, [], ROOM_TOPICS)
-    with cached(rooms.withColumn("features", _dense_vector(vocabulary_size))) as vectors:
-        model = KMeans(k=topics, seed=seed, predictionCol="cluster").fit(vectors)
-        return _with_distances(materialize(model.transform(vectors).drop("features")))
+    model = KMeans(k=topics, seed=seed, predictionCol="cluster").fit(rooms)
+    return _with_distances(materialize(model.transform(rooms).drop("features")))
 
 
 def _room_vectors(counts: DataFrame, vocabulary_size: int, min_words: int) -> DataFrame:
@@ -60,7 +60,7 @@ def _room_vectors(counts: DataFrame, vocabulary_size: int, min_words: int) -> Da
     )
 
 
-def _dense_vector(size: int):
+def _dense_vector(size: int) -> Column:
     """Each weight behind the zeros that precede it, and then the zeros after the last."""
     zeros_before = "array_repeat(0D, term - coalesce(get(terms, i - 1), -1) - 1)"
     filled = f"flatten(transform(terms, (term, i) -> concat({zeros_before}, array(weights[i]))))"

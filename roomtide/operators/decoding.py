@@ -20,8 +20,8 @@ def with_payload(messages: DataFrame, payload_format: PayloadFormat, topic: str)
     of other topics are not looked at and count as empty.
     """
     own_payload = F.when(F.col("topic") == topic, F.col("msg_value"))
-    parsed = f"""CASE WHEN NOT {payload_format.is_plain("_payload")}
-        THEN {payload_format.parse_object("_payload")} END"""
+    unusual = f"if({payload_format.is_plain('_payload')}, NULL, _payload) AS _unusual"
+    parsed = f"if(_unusual IS NULL, NULL, {payload_format.parse_object('_unusual')})"
     fields = [
         f"if(_record IS NULL, {payload_format.plain_value('_payload', field)}, "
         f"_record.fields.{field.column}) AS {field.column}"
@@ -31,8 +31,9 @@ def with_payload(messages: DataFrame, payload_format: PayloadFormat, topic: str)
     # Behind a generator the payload is parsed once, not again in every filter that uses a field.
     return (
         messages.withColumn("_payload", own_payload)
+        .selectExpr("*", unusual)
         .selectExpr("*", f"explode(array({parsed})) AS _record")
-        .selectExpr("* EXCEPT (_payload, _record)", *fields, reason)
+        .selectExpr("* EXCEPT (_payload, _unusual, _record)", *fields, reason)
     )
 
 

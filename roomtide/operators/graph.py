@@ -24,9 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("source <> target").selectExpr(
         "greatest(source, target) AS node", "least(source, target) AS root"
     )
-    links = materialize(_contract_batches(links))
+    links = materialize(_collapse_batches(links))
     while not _are_stars(links):
-        links = materialize(_contract_batches(_small_star(_large_star(links))))
+        links = materialize(_collapse_batches(_small_star(_large_star(links))))
     return links
 
 
@@ -56,10 +56,10 @@ def _are_stars(links: DataFrame) -> bool:
     return roles.where("unsettled").isEmpty()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _collapse_batches(links: DataFrame) -> DataFrame:
     """Turn the links of each Arrow batch into stars, which saves passes without a shuffle."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def find(node: int) -> int:
             while (above := parent.get(node, node)) != node:
                 parent[node] = parent.get(above, above)
@@ -75,7 +75,7 @@ def _contract_batches(links: DataFrame) -> DataFrame:
             nodes = list(parent)
             yield pa.record_batch([nodes, [find(node) for node in nodes]], schema=batch.schema)
 
-    return links.mapInArrow(contract, "node bigint, root bigint")
+    return links.mapInArrow(collapse, "node bigint, root bigint")
 
 
 def page_rank(

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.operators.skew import HOT_SAMPLES, sample_of
@@ -89,8 +89,8 @@ class KeyOrder:
     """An order of rows within keys, cut into slices where a key is hot.
 
     The ``order`` columns are non-null integers or timestamps that tell a key's rows apart. ``rows``
-    is only sampled, so it may be any frame with a like spread, such as the rows before
-    de-duplication: copies weigh as one row. Without keys, all rows are one hot key.
+    is only sampled, with copies weighing as one row, so the frames that are scanned need only have
+    a like spread. Without keys, all rows are one hot key.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -100,57 +100,58 @@ class KeyOrder:
             f"unix_micros({name})" if types[name] == "timestamp" else f"bigint({name})"
             for name in order
         ]
-        self._cuts = self._sample_cuts(rows)
-
-    def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure."""
-        if not self._cuts:
-            return self._within_slices(rows, self._keys, measures).selectExpr(
-                *rows.columns,
-                *(f"{m.combine(f'_own_{name}', 'NULL')} AS {name}" for name, m in measures.items()),
-            )
-        sliced = rows.withColumn("_slice", self.slice_number())
-        # One row per slice of a hot key, so fewer than the sample has.
-        carried = F.broadcast(self._across_slices(sliced, measures))
-        same_slice = " AND ".join(f"own.{c} <=> carried.{c}" for c in [*self._keys, "_slice"])
-        return (
-            self._within_slices(sliced, [*self._keys, "_slice"], measures)
-            .alias("own")
-            .join(carried.alias("carried"), F.expr(same_slice), "left")
-            .selectExpr(
-                *(f"own.{column}" for column in rows.columns),
-                *(
-                    f"{m.combine(f'_own_{name}', f'_carried_{name}')} AS {name}"
-                    for name, m in measures.items()
-                ),
-            )
+        sample = sample_of(rows, self._coordinates, identity=[*keys, *order])
+        self._cuts, self._has_hot_copies = _cuts_of(sample.values), sample.has_hot_copies
+
+    def scan(self, rows: DataFrame, drop_copies: bool = False, **measures: Measure) -> DataFrame:
+        """Add one column per measure. With ``drop_copies``, equal rows become one first."""
+        sliced = self.with_slices(rows) if self._cuts else rows
+        partition = [*self._keys, "_slice"] if self._cuts else self._keys
+        counted = self._distinct(sliced, partition) if drop_copies else sliced
+        scanned = self._within_slices(counted, partition, measures).alias("own")
+        carried = dict.fromkeys(measures, "NULL")
+        if self._cuts:
+            copies_matter = any(measure.function == "sum" for measure in measures.values())
+            # One row per slice of a hot key, so fewer than the sample has.
+            slices = self._across_slices(counted if copies_matter else sliced, measures)
+            same_slice = F.expr(" AND ".join(f"own.{c} <=> slices.{c}" for c in partition))
+            scanned = scanned.join(F.broadcast(slices).alias("slices"), same_slice, "left")
+            carried = {name: f"_carried_{name}" for name in measures}
+        return scanned.selectExpr(
+            *(f"own.{column}" for column in rows.columns),
+            *(f"{m.combine(f'_own_{n}', carried[n])} AS {n}" for n, m in measures.items()),
         )
 
-    def slice_number(self) -> Column:
-        """A hot row's slice, found by binary search among the cuts; null for all other rows."""
-        strides = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
-        cuts = constant(self._cuts, "array<array<bigint>>")
-        place = F.expr(f"array({', '.join(self._coordinates)})")
-        passed = F.aggregate(
-            constant(strides, "array<int>"),
-            F.lit(0),
-            lambda done, stride: F.when(
-                F.try_element_at(cuts, done + stride) <= place, done + stride
-            ).otherwise(done),
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: for a hot key's row the number of cuts up to it, else null.
+
+        The binary search is unrolled into one column per step, which Spark compiles.
+        """
+        place = f"struct<{', '.join(f'c{n} bigint' for n in range(len(self._coordinates)))}>"
+        cuts = [{f"c{n}": value for n, value in enumerate(cut)} for cut in self._cuts]
+        depth = len(cuts).bit_length()
+        steps = [
+            f"_at{bit + 1} + if(get(_cuts, _at{bit + 1} + {2**bit - 1}) <= _place, {2**bit}, 0) "
+            f"AS _at{bit}"
+            for bit in reversed(range(depth))
+        ]
+        start = rows.select(
+            "*",
+            constant(cuts, f"array<{place}>").alias("_cuts"),
+            F.expr(f"cast(struct({', '.join(self._coordinates)}) AS {place}) AS _place"),
+            F.expr(f"if({self._is_hot()}, 0, NULL) AS _at{depth}"),
         )
-        return F.when(self._is_hot(), passed)
+        return start.selectExpr("*", *steps).selectExpr(*rows.columns, "_at0 AS _slice")
 
-    def _is_hot(self) -> Column:
-        return F.expr(self._coordinates[0]).isin(sorted({cut[0] for cut in self._cuts}))
+    def _is_hot(self) -> str:
+        digests = sorted({f"{cut[0]}L" for cut in self._cuts})
+        return f"{self._coordinates[0]} IN ({', '.join(digests) or 'NULL'})"
 
-    def _sample_cuts(self, rows: DataFrame) -> list[tuple[int, ...]]:
-        sample = sample_of(rows, self._coordinates, identity=self._keys + self._order)
-        cuts = []
-        for _, of_key in groupby(sorted(sample), lambda place: place[0]):
-            places = list(of_key)
-            if len(places) >= HOT_SAMPLES:
-                cuts += places[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
-        return cuts
+    def _distinct(self, rows: DataFrame, partition: list[str]) -> DataFrame:
+        """Share the window's shuffle, unless a mass of copies must be combined ahead of it."""
+        if self._has_hot_copies or not partition:
+            return rows.distinct()
+        return rows.repartition(*partition).distinct()
 
     def _within_slices(
         self, rows: DataFrame, partition: list[str], measures: dict[str, Measure]
@@ -183,6 +184,16 @@ class KeyOrder:
         )
 
 
+def _cuts_of(sample: list[tuple]) -> list[tuple]:
+    """Every few sampled places of each hot key, in order. A place starts with its key's hash."""
+    cuts = []
+    for _, of_key in groupby(sorted(sample), lambda place: place[0]):
+        places = list(of_key)
+        if len(places) >= HOT_SAMPLES:
+            cuts += places[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+    return cuts
+
+
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:
     by_partition = f"PARTITION BY {', '.join(partition)} " if partition else ""
     return f"{by_partition}ORDER BY {', '.join(order)}"
@@ -191,8 +202,8 @@ def _window(partition: Sequence[str], order: Sequence[str]) -> str:
 def number_runs(order: KeyOrder, spans: DataFrame, start: str, end: str, gap: int) -> DataFrame:
     """Add ``run``, which rises when a span starts more than ``gap`` after the last one ended.
 
-    ``start`` and ``end`` are SQL for numbers; the spans of a key must not overlap.
+    ``start`` and ``end`` are SQL for numbers; a key's spans must not overlap. Copies become one.
     """
     opens_run = f"if(try_subtract({start}, _previous_end) <= {gap}, 0, 1)"
-    spans = order.scan(spans, _previous_end=previous(end))
+    spans = order.scan(spans, drop_copies=True, _previous_end=previous(end))
     return order.scan(spans, run=running_sum(opens_run)).drop("_previous_end")

@@ -18,7 +18,7 @@ _BLOCK_STEPS = 64
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], limit: int | None
 ) -> DataFrame:
-    """Add ``rank``, from 1 within each group by the SQL ``order``, and keep the first ``limit`` rows.
+    """Add ``rank``, from 1 within each group by the SQL ``order``; keep the first ``limit``.
 
     Spark applies the limit within each task before it shuffles, so a huge group costs no more than
     a small one. Leave the limit out only for groups of bounded size.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,17 @@ def shuffle_tasks(rows: DataFrame) -> int:
 
 
 def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
-    """Shuffle over all tasks. For rows that are about to multiply, whose size would mislead Spark."""
+    """Shuffle over all tasks, for rows whose small size hides how much work is to come."""
     return rows.repartition(shuffle_tasks(rows), *columns)
 
 
-def sample_of(rows: DataFrame, values: Sequence[str], identity: Sequence[str]) -> list[tuple]:
+class Sample(NamedTuple):
+    values: list[tuple]
+    has_hot_copies: bool
+    """Whether so many rows share one identity that they are as heavy as a hot key."""
+
+
+def sample_of(rows: DataFrame, values: Sequence[str], identity: Sequence[str]) -> Sample:
     """Some numeric ``values`` of an even sample of at most ``MAX_SAMPLES`` rows.
 
     Rows are hashed by ``identity`` into buckets, and each bucket keeps the row with the least hash.
@@ -34,9 +41,12 @@ def sample_of(rows: DataFrame, values: Sequence[str], identity: Sequence[str]) -
     sample = (
         rows.selectExpr("*", f"xxhash64({', '.join(identity)}) AS _draw")
         .groupBy(F.expr(f"pmod(_draw, {buckets})"))
-        .agg(*(F.expr(f"min_by({value}, _draw)") for value in values))
+        .agg(F.expr("count(*)"), *(F.expr(f"min_by({value}, _draw)") for value in values))
+        .collect()
     )
-    return [row[1:] for row in sample.collect()]
+    sizes = [row[1] for row in sample]
+    has_hot_copies = max(sizes, default=0) * buckets > sum(sizes) * HOT_SAMPLES
+    return Sample([row[2:] for row in sample], has_hot_copies)
 
 
 def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -55,8 +65,8 @@ def join_hot_keys_apart(rows: DataFrame, lookup: DataFrame, key: str, how: str)
     broadcast. Only the rest can be shuffled. ``key`` must have one type on both sides.
     """
     digest = f"xxhash64({key})"
-    sample = Counter(row[0] for row in sample_of(rows, [digest], ["monotonically_increasing_id()"]))
-    hot = [value for value, hits in sample.items() if hits >= HOT_SAMPLES]
+    sample = sample_of(rows, [digest], identity=["monotonically_increasing_id()"])
+    hot = [value for (value,), hits in Counter(sample.values).items() if hits >= HOT_SAMPLES]
     if not hot:
         return rows.join(lookup, key, how)
     is_hot = F.expr(digest).isin(hot)

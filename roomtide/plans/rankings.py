@@ -63,6 +63,23 @@ LIVE_RANKINGS_SQL = f"""{SHARED}
     UNION ALL SELECT 'giftall', '', * FROM ({ranked("named_gifts", "gift_name", None)})"""
 
 
+def snapshot_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refill a snapshot store with the six all-time JSON rankings, by a batch over the log."""
+    data, store = DataFolder(spark, data_dir), SnapshotStore(spark, scratch_folder(spark, "store"))
+    messages = data.read("messages", spread=True)
+    store.upsert(leaderboards.all_time_documents(messages, data.lexicon(), data.gift_dictionary()))
+    return store.read()
+
+
+SNAPSHOT_REBUILD_SQL = f"""
+    SELECT snapshot, grp, if(
+        starts_with(snapshot, 'giftBy'),
+        to_json({{'rid': grp, 'gifts': list({{'giftName': item, 'number': cnt}} ORDER BY rank)}}),
+        to_json(list({{'_1': item, '_2': cnt}} ORDER BY rank))
+    )::VARCHAR AS payload
+    FROM ({LIVE_RANKINGS_SQL}) WHERE NOT ends_with(snapshot, 'Window') GROUP BY snapshot, grp"""
+
+
 def arrival_time_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top words, rooms and users among the records that reached the job in its last minute."""
     data, work = DataFolder(spark, data_dir), scratch_folder(spark, "arrivals")

@@ -24,9 +24,8 @@ _SIMILAR_ROOMS = """
     ),
     similar_rooms AS (
         SELECT rid,
-               row_number() OVER (PARTITION BY rid ORDER BY similarity DESC, other_rid)::INT AS rank,
-               other_rid, shared_users, similarity
-        FROM pairs
+               (row_number() OVER best)::INTEGER AS rank, other_rid, shared_users, similarity
+        FROM pairs WINDOW best AS (PARTITION BY rid ORDER BY similarity DESC, other_rid)
     )"""
 
 
@@ -88,15 +87,16 @@ def province_top_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROVINCE_TOP_ROOMS_SQL = f"""
     WITH located AS (
-        SELECT rid, if(uid <> 0 AND uid IN (SELECT member_id FROM members), nullif(province, ''), NULL)
-            AS province
+        SELECT rid, CASE
+            WHEN uid <> 0 AND uid IN (SELECT member_id FROM members) THEN nullif(province, '')
+        END AS province
         FROM chat_history LEFT JOIN schools ON uid = school_id
     )
     {ranked("located", "rid", 10, "province")}"""
 
 
 def unique_chatters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of each room's distinct chatters per day and overall, from stored daily sketches."""
+    """Each room's distinct chatters per day and overall, estimated from stored daily sketches."""
     sketches = scratch_folder(spark, "sketches")
     rooms.append_chatter_sketches(DataFolder(spark, data_dir).read("chat_history"), sketches)
     return rooms.estimate_chatters(spark, sketches)

@@ -67,7 +67,7 @@ def checked(source: str, fields: dict[str, tuple[str, str]]) -> str:
         for name, (column, _) in fields.items()
     )
     typed = ", ".join(
-        f"{convert.replace('@', f'raw_{column}')} AS {column}" for column, convert in fields.values()
+        f"{sql.replace('@', f'raw_{column}')} AS {column}" for column, sql in fields.values()
     )
     bad = " OR ".join(f"(raw_{c} IS NOT NULL AND {c} IS NULL)" for c, _ in fields.values())
     return f"""

@@ -22,7 +22,7 @@ CHAT_TOKENS_SQL = f"{SHARED} SELECT uid, rid, sent_at, pos, word FROM history_wo
 
 
 def smart_word_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of every archived chat, with overlaps resolved and numbers kept with their units."""
+    """The words of every archived chat, with overlaps resolved and numbers joined to units."""
     data = DataFolder(spark, data_dir)
     return vocabulary.smart_chat_words(data.read("chat_history", spread=True), data.lexicon())
 

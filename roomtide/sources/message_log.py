@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.schemas import MESSAGES
+from roomtide.schemas import MESSAGES, column_names
 from roomtide.sources.tables import stream_parquet
 from roomtide.workspace import constant
 
@@ -35,14 +35,15 @@ def from_offsets(messages: DataFrame, start: Offsets) -> DataFrame:
 
 @dataclass(frozen=True)
 class FileLog:
-    """A log in Parquet files, which are read in the order in which they were written."""
+    """A log in Parquet files, such as a topic archive, read in the order they were written."""
 
     path: str
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         """The log as it is now. Without ``topics``, all of them."""
-        return subscribed(spark.read.schema(MESSAGES).parquet(self.path), topics)
+        files = spark.read.schema(MESSAGES).parquet(self.path)
+        return subscribed(files.selectExpr(*column_names(MESSAGES)), topics)
 
     def stream(
         self,
@@ -52,7 +53,7 @@ class FileLog:
     ) -> DataFrame:
         """The log from its earliest messages, or from ``start``, and as it grows."""
         files = stream_parquet(spark, self.path, MESSAGES, self.files_per_batch)
-        messages = subscribed(files, topics)
+        messages = subscribed(files.selectExpr(*column_names(MESSAGES)), topics)
         return from_offsets(messages, start) if start else messages
 
 

@@ -15,6 +15,8 @@ from roomtide.schemas import column_names
 from roomtide.workspace import constant_rows
 
 FOLD_EVERY = 8
+# No batch rewrites more than this many others, so a fold cannot stall the stream for long.
+MAX_FOLD = FOLD_EVERY**4
 
 
 class _Part(NamedTuple):
@@ -29,10 +31,10 @@ class BatchTable:
     Writing a batch id again does nothing, so a ``foreachBatch`` function may be replayed. Nothing
     is overwritten, so neither readers nor a crash ever see half a batch.
 
-    ``merge`` reduces the rows of several batches to one set of rows, for instance by adding up
-    counts; it must not depend on how batches are grouped. With it, every eighth batch folds the
-    seven before it into its own folder, every 64th the 63 before it, and so on, which keeps the
-    number of folders logarithmic.
+    Every eighth batch folds the seven before it into its own folder, every 64th the 63 before it,
+    and so on, which keeps folders few. ``merge`` reduces the rows of several batches on such folds
+    and on reads, for instance by adding up counts; it must not depend on how batches are grouped.
+    A table has one writer at a time.
     """
 
     def __init__(
@@ -42,7 +44,7 @@ class BatchTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        self._spark, self._schema, self._merge = spark, schema, merge
+        self._spark, self._schema, self._merge = spark, schema, merge or (lambda rows: rows)
         self._location = Location(spark, path)
         self._written: list[_Part] = []
 
@@ -53,7 +55,7 @@ class BatchTable:
     def read(self) -> DataFrame:
         parts = self._live_parts()
         rows = self._read(parts)
-        return self._merge(rows) if self._merge and len(parts) > 1 else rows
+        return self._merge(rows) if len(parts) > 1 else rows
 
     def add(self, batch_id: int, rows: DataFrame) -> bool:
         """Store a batch's rows, which are already merged among themselves. False if held before."""
@@ -61,7 +63,7 @@ class BatchTable:
         if parts and parts[-1].last >= batch_id:
             return False
         span = 1
-        while self._merge and (batch_id + 1) % (span * FOLD_EVERY) == 0:
+        while span < MAX_FOLD and (batch_id + 1) % (span * FOLD_EVERY) == 0:
             span *= FOLD_EVERY
         folded = [part for part in parts if part.first > batch_id - span]
         if folded:

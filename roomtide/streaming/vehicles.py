@@ -45,7 +45,7 @@ class StationSpeeds(StreamJob):
         with cached(batch):
             order = KeyOrder(batch, _TRIP, ["reading_id"])
             readings = self._with_context(batch)
-            legs = with_legs(order, readings.distinct()).where("NOT is_carried")
+            legs = with_legs(order, readings).where("NOT is_carried")
             self._legs.upsert(legs, batch_id)
             last = readings.groupBy(*_TRIP).agg(
                 F.expr("max(reading_id) AS reading_id"),

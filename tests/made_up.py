@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomtide.schemas import TABLES
 
 START = datetime(2025, 3, 14, 23, 50, tzinfo=timezone.utc)
-LEXICON = ["主播", "主播加油", "加油", "油菜花", "火箭", "超级火箭", "好厉害", "好", "abc", "厉害 ", ""]
+LEXICON = "主播,主播加油,加油,油菜花,火箭,超级火箭,好厉害,好,abc,厉害 ,".split(",")
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -25,8 +25,9 @@ _ARROW_TYPES = {
     "binary": pa.binary(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
-_PHRASES = [*LEXICON, "GoGo", "gg", "666", "加油菜花", "绝绝子", "é", "😂", '"', "\\", "\n", " ", "，"]
-_NICKNAMES = ["amy", "Amy", "amy ", "a,b", "", None, "阿花", "😂", "￥", *map("u{}".format, range(25))]
+_PHRASES = [*LEXICON, "GoGo", "gg", "666", "加油菜花", "绝绝子", *'é😂"\\\n ，']
+_NICKNAMES = ["amy", "Amy", "amy ", "a,b", "", None, "阿花", "😂", "￥"]
+_NICKNAMES += [f"u{number}" for number in range(25)]
 _BROKEN = [None, "", "null", "[]", "not json", '{"uid":1', '{"uid":1,"x":2}', '{"uid":"x"}']
 _UNUSUAL = ["{}", ' {"rid":"3","uid":2.9} tail', '{"uid":"x","uid":4}', '{"uid":null,"rid":-1}']
 
@@ -131,8 +132,9 @@ class _Maker(random.Random):
 
     def messages(self):
         rows, chats, offsets = [], [], {}
+        topics = ["chat", "gift", "bulk", "Chat", "", "007"]
         for number in range(700):
-            topic = self.choices(["chat", "gift", "bulk", "Chat", "", "007"], [60, 30, 4, 1, 1, 1])[0]
+            topic = self.choices(topics, [60, 30, 4, 1, 1, 1])[0]
             partition = self.choice([0, 0, 1, 3])
             position = offsets.get((topic, partition), -1) + self.choices([1, 2, 70], [40, 2, 1])[0]
             offsets[topic, partition] = position
@@ -144,7 +146,8 @@ class _Maker(random.Random):
             if self.random() < 0.12:
                 value = self.choice(_BROKEN + _UNUSUAL)
             elif topic == "gift":
-                value = gift(self.choice([1, 1, *range(8)]), nick, uid, rid, sent, self.randrange(4))
+                gid = self.choice([1, 1, *range(8)])
+                value = gift(gid, nick, uid, rid, sent, self.randrange(4))
             elif topic == "bulk":
                 value = f"[{value},{self.choice([value, value, '{}', 'null', '5', _BROKEN[-1]])}]"
             elif topic == "chat":
@@ -196,7 +199,10 @@ class _Maker(random.Random):
 
     def members(self):
         return [
-            (self.choice([1, None, self.randrange(60), self.randrange(60)]), self.choice(_NICKNAMES))
+            (
+                self.choice([1, None, self.randrange(60), self.randrange(60)]),
+                self.choice(_NICKNAMES),
+            )
             for _ in range(150)
         ]
 
@@ -205,7 +211,7 @@ class _Maker(random.Random):
         dates = ["2025-02-15", "2025-02-16", "2025-02-30", "2025-2-17", "", "2025-02-16,more"]
         rows = []
         for number in range(300):
-            user = self.choice(["1", "+1", "001", "-2147483648", *map(str, self.sample(range(70), 4))])
+            user = self.choice(["1", "+1", "001", "-2147483648", *self.sample(range(70), 4)])
             good = f"{user},{self.choice(['amy', '', ' Bo', '阿花'])},{self.choice(dates)}"
             rows.append((number, f"users-{number % 3}.txt", self.choice([good] * 30 + bad)))
         self.shuffle(rows)

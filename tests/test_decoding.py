@@ -164,7 +164,8 @@ def test_damaged_payloads_decode_as_the_standard_parser_reads_them(spark, seeds)
 
 
 def test_damaged_lists_are_unpacked_whole_or_not_at_all(spark, seeds):
-    payloads = list(_damaged([f"[{chat()},{seed},{{}}]" for seed in seeds] + ["[]", chat()], 10_000))
+    lists = [f"[{chat()},{seed},{{}}]" for seed in seeds]
+    payloads = list(_damaged([*lists, "[]", chat()], 10_000))
     expected = Counter()
     for offset, payload in enumerate(payloads):
         elements = _leading_json(payload)

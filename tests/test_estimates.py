@@ -66,7 +66,8 @@ def test_chatters_are_estimated_from_sketches_stored_at_different_times(spark, t
 
 
 def test_delay_quantiles_are_delays_at_nearly_the_right_place(spark):
-    rng, rows, delays = random.Random(6), [message(-1, "{}"), message(-2, "junk")], defaultdict(list)
+    rng, delays = random.Random(6), defaultdict(list)
+    rows = [message(-1, "{}"), message(-2, "junk")]
     for offset in range(30_001):
         topic, seconds = rng.choice(["chat", "gift"]), offset // 25
         delay = int(rng.expovariate(1 / 5000)) - 100

@@ -104,9 +104,9 @@ def test_sliced_windows_equal_plain_ones(skewed, keys):
 
 def test_hot_keys_are_cut_into_slices_smaller_than_a_task(skewed):
     order = KeyOrder(skewed, ["name"], ["moment", "id"])
-    sizes = skewed.groupBy("name", order.slice_number().alias("slice")).count().collect()
+    sizes = order.with_slices(skewed).groupBy("name", "_slice").count().collect()
     assert max(row["count"] for row in sizes) < 6000 / 8
-    assert {row.name for row in sizes if row.slice is not None} == {None, "hot"}
+    assert {row.name for row in sizes if row["_slice"] is not None} == {None, "hot"}
 
 
 def test_joins_by_hot_keys_equal_plain_ones(skewed):
@@ -137,8 +137,9 @@ def test_most_similar_rooms(spark, kind, min_shared):
         audiences[rid].add(uid)
     similar = defaultdict(list)
     for (rid, ours), (other, theirs) in permutations(audiences.items(), 2):
-        if len(ours & theirs) >= min_shared:
-            similar[rid].append((other, len(ours & theirs), len(ours & theirs) / len(ours | theirs)))
+        shared = len(ours & theirs)
+        if shared >= min_shared:
+            similar[rid].append((other, shared, shared / len(ours | theirs)))
     expected = Counter(
         (rid, rank, *entry)
         for rid, entries in similar.items()

@@ -1,9 +1,14 @@
 """Every ready-made query against its SQL, and on tables without rows."""
 
+import re
+from datetime import date
+
 import pytest
 
+from roomtide.analytics.leaderboards import daily_rankings, store_daily_rankings
 from roomtide.plans.catalog import QUERIES
-from tests.comparison import assert_matches_sql, data_dir
+from roomtide.sources.tables import DataFolder
+from tests.comparison import assert_matches_sql, data_dir, rows_of
 
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
@@ -44,5 +49,22 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name].run(spark, empty_dir).collect() == []
 
 
+def test_backfilling_a_day_replaces_only_that_day(spark, awkward_dir, tmp_path):
+    data, day = DataFolder(spark, awkward_dir), date(2025, 3, 13)
+    chats, gifts = data.read("chat_history"), data.read("gift_history")
+    dictionaries = data.lexicon(), data.gift_dictionary()
+    all_days = daily_rankings(chats, gifts, *dictionaries)
+    before = rows_of(store_daily_rankings(all_days, str(tmp_path)))
+    without_gifts = daily_rankings(chats, gifts.limit(0), *dictionaries, days=[day])
+    after = rows_of(store_daily_rankings(without_gifts, str(tmp_path)))
+    assert after < before and {row[:2] for row in before - after} == {(day, "giftall")}
+
+
+@pytest.mark.parametrize("name", ["room_top_words", "room_top_fans", "user_rank_window"])
+def test_rankings_are_cut_short_before_their_shuffle(spark, awkward_dir, name):
+    plan = QUERIES[name].run(spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"WindowGroupLimit .*, Partial", plan)
+
+
 def test_every_query_states_its_purpose():
     assert all(query.purpose for query in QUERIES.values())

@@ -29,7 +29,9 @@ def test_kafka_options():
 
 
 def test_kafka_records_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    )
     records = [("七".encode(), b"a\xff", "chat", 2, 5, START), (None, None, "chat", 0, 6, START)]
     messages = from_kafka_records(frame(spark, records, schema))
     assert messages.dtypes == frame(spark, [], MESSAGES).dtypes

@@ -37,8 +37,9 @@ def test_a_batch_counts_once_however_often_it_is_written(spark, tmp_path):
 
 def test_a_failed_write_is_not_seen_and_can_be_repeated(spark, tmp_path):
     table = _counts_table(spark, tmp_path)
+    failing = spark.range(4).selectExpr("'a' AS item", "if(id < 3, 1L, raise_error('x')) AS cnt")
     with pytest.raises(PySparkException):
-        table.add(0, spark.range(4).selectExpr("'a' AS item", "if(id < 3, 1L, raise_error('x')) cnt"))
+        table.add(0, failing)
     arrive(tmp_path / "batches-0-0-unfinished", [("a", 100)], COUNTS)
     assert table.read().isEmpty()
     assert table.add(0, frame(spark, [("a", 1)], COUNTS))

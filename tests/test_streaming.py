@@ -66,7 +66,9 @@ JOBS = {
     "gift_top_users": lambda data, work: totals.AllTimeRankings(
         data.spark, work, Boards([GIVERS_BY_GIFT], dictionary=data.gift_dictionary())
     ),
-    "room_rank_window": lambda data, work: windows.SlidingRanking(data.spark, work, Boards([ROOMS])),
+    "room_rank_window": lambda data, work: windows.SlidingRanking(
+        data.spark, work, Boards([ROOMS])
+    ),
     "trending_words": lambda data, work: windows.TrendingWords(data.spark, work, data.lexicon()),
     "running_counts_upsert": _plain(totals.NicknameCounts),
     "rankings_from_history": _seeded,
@@ -191,7 +193,8 @@ def test_one_batch_of_arrivals_ranks_like_all_time(spark, awkward_dir):
     all_time = f"""
         SELECT snapshot || 'Window' AS snapshot, rank, item, cnt
         FROM ({QUERIES["live_rankings"].sql}) WHERE snapshot IN ('words', 'room', 'liveUser')"""
-    assert_matches_sql(QUERIES["arrival_time_rankings"].run(spark, awkward_dir), all_time, awkward_dir)
+    result = QUERIES["arrival_time_rankings"].run(spark, awkward_dir)
+    assert_matches_sql(result, all_time, awkward_dir)
 
 
 def test_a_running_job_takes_up_a_new_dictionary_edition(spark, tmp_path):
@@ -256,6 +259,16 @@ def test_last_readings_carry_over_until_the_reset(spark, tmp_path):
     )
 
 
+def test_a_topic_archive_can_be_replayed_as_a_log(spark, data, tmp_path):
+    archive = FileLog(str(tmp_path / "archive"))
+    writer = archives.TopicArchive(spark, str(tmp_path / "write"), archive.path)
+    writer.drain(data.stream("messages"))
+    job = consumers.ContinuousSql(spark, str(tmp_path / "read"), parameters={"topic": "gift"})
+    gifts = rows_of(data.read("messages").where("topic = 'gift'"))
+    assert rows_of(job.drain(archive.stream(spark))) == gifts
+    assert rows_of(archive.read(spark, ["gift"])) == gifts
+
+
 def test_sql_parameters_are_values_not_text(spark, tmp_path):
     topic = "x' OR '1'='1"
     log = FileLog(arrive(tmp_path / "log", [message(0, "a"), message(1, "b", topic)]))

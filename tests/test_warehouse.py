@@ -78,7 +78,8 @@ def test_reloading_schools_keeps_each_once_and_sets_long_ones_aside(
     assert spark.read.parquet(str(tmp_path / "first")).count() == len(as_text) - len(fitting) > 0
 
     # Every row twice, as if each task had been retried after its insert went through.
-    stored = schools.reload_schools(rows.union(rows), database, "school_text", str(tmp_path / "next"))
+    doubled = rows.union(rows)
+    stored = schools.reload_schools(doubled, database, "school_text", str(tmp_path / "next"))
     assert rows_of(stored.drop("row_id")) == Counter(fitting)
     keys = {row.row_id for row in stored.collect()}
     assert len(keys) == len(fitting) and min(keys) > len(fitting)

@@ -85,7 +85,8 @@ def test_best_reading_beats_every_other_selection(text, lexicon):
             if all(left[1] <= right[0] for left, right in pairwise(spans))
         ]
         if rivals:
-            assert _merit([span for span in chosen if span in rivals]) == max(map(_merit, selections))
+            selected = [span for span in chosen if span in rivals]
+            assert _merit(selected) == max(map(_merit, selections))
 
 
 def test_best_reading_resolves_what_the_longest_match_gets_wrong():
