@@ -31,8 +31,6 @@ from roomtide.operators.ranking import (
 from roomtide.sources.gift_dictionary import GiftDictionary
 from roomtide.sources.lexicon import Lexicon
 
-_DAILY_RANKINGS = "board string, rank int, item string, cnt bigint, rank_day date"
-
 
 def all_time_documents(
     messages: DataFrame, lexicon: Lexicon, dictionary: GiftDictionary
@@ -104,15 +102,5 @@ def daily_rankings(
     counts = count_by(
         entries.where("ts IS NOT NULL"), utc_date("ts").alias("rank_day"), "board", "item"
     )
-    return top_counts(counts, ["rank_day", "board"], "item", TOP_ITEMS)
-
-
-def store_daily_rankings(rankings: DataFrame, path: str) -> DataFrame:
-    """Replace the given days of a day-partitioned table, leave the others, and read it back."""
-    (
-        rankings.write.option("partitionOverwriteMode", "dynamic")
-        .partitionBy("rank_day")
-        .parquet(path, mode="overwrite")
-    )
-    stored = rankings.sparkSession.read.schema(_DAILY_RANKINGS).parquet(path)
-    return stored.select("rank_day", "board", "rank", "item", "cnt")
+    rankings = top_counts(counts, ["rank_day", "board"], "item", TOP_ITEMS)
+    return rankings.select("rank_day", "board", "rank", "item", "cnt")

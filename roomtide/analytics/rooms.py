@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.analytics.boards import TOP_ITEMS
@@ -16,7 +16,6 @@ from roomtide.workspace import materialize
 UNKNOWN_ROOM = 0
 # 2 ** 13 registers: at most about 8 KB per room and day, and a standard error near 1 %.
 _SKETCH_BITS = 13
-_SKETCHES = "rid bigint, chat_day date, chats bigint, chatters binary"
 
 
 def room_visits(chats: DataFrame) -> DataFrame:
@@ -81,20 +80,18 @@ def province_top_rooms(
     return ranking.select("province", "rank", "rid", "cnt")
 
 
-def append_chatter_sketches(chats: DataFrame, path: str) -> None:
-    """Store a count and a HyperLogLog sketch of users per room and UTC day of these chats."""
+def chatter_sketches(chats: DataFrame) -> DataFrame:
+    """The number of chats and a HyperLogLog sketch of their users, per room and UTC day."""
     days = chats.where("uid <> 0 AND sent_at IS NOT NULL").groupBy(
         "rid", utc_date("sent_at").alias("chat_day")
     )
-    sketches = days.agg(
+    return days.agg(
         F.expr("count(*) AS chats"), F.hll_sketch_agg("uid", _SKETCH_BITS).alias("chatters")
     )
-    sketches.write.parquet(path, mode="append")
 
 
-def estimate_chatters(spark: SparkSession, path: str) -> DataFrame:
+def estimate_chatters(sketches: DataFrame) -> DataFrame:
     """Chats and distinct chatters per room and day, and overall (null day), from the sketches."""
-    sketches = spark.read.schema(_SKETCHES).parquet(path)
     return sketches.groupingSets([["rid", "chat_day"], ["rid"]], "rid", "chat_day").agg(
         F.expr("sum(chats) AS chats"),
         F.expr("hll_sketch_estimate(hll_union_agg(chatters)) AS est_chatters"),

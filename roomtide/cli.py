@@ -23,10 +23,11 @@ from roomtide.analytics.vehicles import RESET_TIME
 from roomtide.operators.decoding import encode_chats
 from roomtide.plans.catalog import QUERIES
 from roomtide.sources.database import Database
-from roomtide.sources.gift_dictionary import GiftDictionary
+from roomtide.sources.gift_dictionary import CURRENT_EDITION, NEXT_EDITION, GiftDictionary
 from roomtide.sources.lexicon import Lexicon
-from roomtide.sources.message_log import from_offsets, open_log
+from roomtide.sources.message_log import Offsets, from_offsets, open_log
 from roomtide.sources.tables import stream_parquet
+from roomtide.stores.key_value import REDIS_SCHEMES, KeyValueServer
 from roomtide.stores.offsets import OffsetStore
 from roomtide.stores.snapshots import SnapshotStore
 from roomtide.stores.topics import publish
@@ -48,6 +49,16 @@ def _topic_list(text: str) -> list[str]:
     return topics
 
 
+def _start_offsets(text: str) -> Offsets:
+    try:
+        return {
+            topic: {int(partition): int(offset) for partition, offset in partitions.items()}
+            for topic, partitions in json.loads(text).items()
+        }
+    except (AttributeError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError("expected an offset per topic and partition") from error
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -75,14 +86,16 @@ _ARGUMENTS = {
     "snapshot": {"help": "name of a snapshot, such as wordsWindow"},
     "query": {"help": "one of the names that 'queries' lists", "choices": QUERIES},
     "lexicon": {"help": "Parquet table of dictionary words"},
-    "kv-store": {"help": "Parquet table that holds the gift dictionary"},
+    "kv-store": {"help": "Parquet table or redis:// URL that holds the gift dictionary"},
+    "publish-to": {"help": "redis:// URL at which to set the snapshots as well"},
+    "key-prefix": {"help": "prefix of all keys on a redis:// server", "default": ""},
     "snapshots": {"help": "folder of the snapshot store (default: within the checkpoint)"},
     "offsets": {"help": "folder of the offset store (default: within the checkpoint)"},
     "commits": {"help": "Parquet table of commits from which to start an unused offset store"},
     "history": {"help": "Parquet table of archived chats"},
     "chat-topic": {"help": "the topic that holds chats", "default": schemas.CHAT_TOPIC},
     "gift-topic": {"help": "the topic that holds gifts", "default": schemas.GIFT_TOPIC},
-    "start": {"help": 'start offsets, such as {"chat": {"0": 1}}', "type": json.loads},
+    "start": {"help": 'start offsets, such as {"chat": {"0": 1}}', "type": _start_offsets},
     "switch_at": {"help": "time of the change, UTC by default", "type": datetime.fromisoformat},
     "reset-at": {"help": "UTC time of day", "type": time.fromisoformat, "default": RESET_TIME},
     "of": {"help": "the room or gift, for snapshots that have groups", "default": ""},
@@ -116,8 +129,15 @@ def _lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
     return Lexicon(_table(spark, args.lexicon, schemas.LEXICON))
 
 
+def _kv_store(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.kv_store.startswith(REDIS_SCHEMES):
+        server = KeyValueServer.at(args.kv_store, args.key_prefix)
+        return server.read_entries(spark, CURRENT_EDITION, NEXT_EDITION)
+    return _table(spark, args.kv_store, schemas.KEY_VALUE_ENTRIES)
+
+
 def _dictionary(spark: SparkSession, args: Namespace) -> GiftDictionary:
-    return GiftDictionary(_table(spark, args.kv_store, schemas.KEY_VALUE_ENTRIES))
+    return GiftDictionary(_kv_store(spark, args))
 
 
 def _board(spark: SparkSession, args: Namespace) -> Boards:
@@ -134,7 +154,8 @@ def _board(spark: SparkSession, args: Namespace) -> Boards:
 
 
 def _snapshots(spark: SparkSession, args: Namespace) -> SnapshotStore:
-    return SnapshotStore(spark, args.snapshots or f"{args.checkpoint}/snapshots")
+    server = KeyValueServer.at(args.publish_to, args.key_prefix) if args.publish_to else None
+    return SnapshotStore(spark, args.snapshots or f"{args.checkpoint}/snapshots", server)
 
 
 def _offsets(spark: SparkSession, args: Namespace) -> OffsetStore:
@@ -155,7 +176,7 @@ def _run(job: StreamJob, args: Namespace, records: DataFrame | None = None) -> D
 @_command(
     "live-rankings",
     "source topics group checkpoint --lexicon! --kv-store! --snapshots --offsets "
-    f"--chat-topic --gift-topic {_STREAM}",
+    f"--publish-to --key-prefix --chat-topic --gift-topic {_STREAM}",
 )
 def _live_rankings(spark, args):
     """Keep nine rankings of words, rooms, users and gifts published."""
@@ -173,7 +194,9 @@ def _live_rankings(spark, args):
 
 
 @_command(
-    "arrival-rankings", f"source topics checkpoint --lexicon! --snapshots --chat-topic {_STREAM}"
+    "arrival-rankings",
+    "source topics checkpoint --lexicon! --snapshots --publish-to --key-prefix "
+    f"--chat-topic {_STREAM}",
 )
 def _arrival_rankings(spark, args):
     """Publish the top words, rooms and users of the last minute by the job's own clock."""
@@ -192,13 +215,13 @@ def _snapshot(spark, args):
     print(document)
 
 
-@_command("all-time", f"source topics checkpoint board --lexicon --kv-store {_STREAM}")
+@_command("all-time", f"source topics checkpoint board --lexicon --kv-store --key-prefix {_STREAM}")
 def _all_time(spark, args):
     """Keep one ranking over all messages so far."""
     return _run(totals.AllTimeRankings(spark, args.checkpoint, _board(spark, args)), args)
 
 
-@_command("sliding", f"source topics checkpoint board --lexicon --kv-store {_STREAM}")
+@_command("sliding", f"source topics checkpoint board --lexicon --kv-store --key-prefix {_STREAM}")
 def _sliding(spark, args):
     """Keep one ranking for the last minute, every five seconds."""
     if _BOARDS[args.board].group:
@@ -215,19 +238,16 @@ def _seeded_rankings(spark, args):
     return _run(job, args)
 
 
-@_command("gift-editions", f"source topics checkpoint switch_at --kv-store! {_STREAM}")
+@_command("gift-editions", f"source topics checkpoint switch_at --kv-store! --key-prefix {_STREAM}")
 def _gift_editions(spark, args):
     """Keep gift totals that change to the next dictionary at a set time."""
     job = totals.EditionGiftTotals(
-        spark,
-        args.checkpoint,
-        lambda: _table(spark, args.kv_store, schemas.KEY_VALUE_ENTRIES),
-        args.switch_at,
+        spark, args.checkpoint, lambda: _kv_store(spark, args), args.switch_at
     )
     return _run(job, args)
 
 
-@_command("name-gifts", f"source topics checkpoint --kv-store! --output {_STREAM}")
+@_command("name-gifts", f"source topics checkpoint --kv-store! --key-prefix --output {_STREAM}")
 def _name_gifts(spark, args):
     """Store every valid gift with its dictionary name."""
     job = archives.NamedGifts(spark, args.checkpoint, _dictionary(spark, args), args.output)
@@ -302,7 +322,7 @@ def _resume(spark, args):
 
 @_command("stream-sql", f"source topics checkpoint statement --parameter --output {_STREAM}")
 def _stream_sql(spark, args):
-    """Run a SQL statement continuously on the view message_log."""
+    """Append the rows of a SQL statement on the view message_log, which must not aggregate."""
     job = consumers.ContinuousSql(
         spark, args.checkpoint, args.statement, dict(args.parameter), output=args.output
     )

@@ -9,7 +9,7 @@ HOUR_SECONDS = 3600
 DAY_SECONDS = 86400
 SECOND_MICROS = 1_000_000
 
-DATE_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_PATTERN = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 # The first and last epoch millisecond of the years 1 to 9999, the range of a timestamp.

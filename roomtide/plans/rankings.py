@@ -10,6 +10,7 @@ from roomtide.plans.shared_sql import SHARED, floored, ranked
 from roomtide.schemas import CHAT_TOPIC, GIFT_TOPIC
 from roomtide.sources.message_log import subscribed
 from roomtide.sources.tables import DataFolder
+from roomtide.stores.daily_table import replace_days
 from roomtide.stores.offsets import OffsetStore
 from roomtide.stores.snapshots import SnapshotStore
 from roomtide.streaming.live import ArrivalRankings, LiveRankings
@@ -220,7 +221,7 @@ def daily_rankings_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         data.lexicon(),
         data.gift_dictionary(),
     )
-    return leaderboards.store_daily_rankings(rankings, scratch_folder(spark, "daily"))
+    return replace_days(rankings, scratch_folder(spark, "daily"), "rank_day")
 
 
 DAILY_RANKINGS_BACKFILL_SQL = f"""{SHARED},

@@ -8,6 +8,7 @@ from roomtide.analytics import rooms, surges
 from roomtide.models.topics import room_topics
 from roomtide.plans.shared_sql import SHARED, floored, ranked
 from roomtide.sources.tables import DataFolder
+from roomtide.stores.daily_table import replace_days
 from roomtide.streaming.activity import GiftReactions, RoomActivity
 from roomtide.workspace import scratch_folder
 
@@ -97,9 +98,9 @@ PROVINCE_TOP_ROOMS_SQL = f"""
 
 def unique_chatters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's distinct chatters per day and overall, estimated from stored daily sketches."""
-    sketches = scratch_folder(spark, "sketches")
-    rooms.append_chatter_sketches(DataFolder(spark, data_dir).read("chat_history"), sketches)
-    return rooms.estimate_chatters(spark, sketches)
+    sketches = rooms.chatter_sketches(DataFolder(spark, data_dir).read("chat_history"))
+    stored = replace_days(sketches, scratch_folder(spark, "sketches"), "chat_day")
+    return rooms.estimate_chatters(stored)
 
 
 def room_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

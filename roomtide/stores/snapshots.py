@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.stores.batch_table import KeyedTable
+from roomtide.stores.key_value import KeyValueServer
 
 DOCUMENTS = "snapshot string, grp string, payload string"
 
@@ -14,11 +15,18 @@ class SnapshotStore(KeyedTable):
     """One document per snapshot and group, each standing until a newer one replaces it.
 
     An empty ranking makes no document, so it leaves the last non-empty one in place. Rankings per
-    room or gift are one document per group, as a single one would grow with the site.
+    room or gift are one document per group, as a single one would grow with the site. With a
+    ``server``, every document is also set there.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, server: KeyValueServer | None = None):
         super().__init__(spark, path, DOCUMENTS, keys=["snapshot", "grp"])
+        self._server = server
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> bool:
+        if self._server:
+            self._server.set_documents(rows)
+        return super().upsert(rows, batch_id)
 
     def get(self, snapshot: str, group: str = "") -> str | None:
         """One document, or None if it was never published."""

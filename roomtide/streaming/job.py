@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from roomtide.filesystem import Location
 from roomtide.schemas import column_names
 from roomtide.stores.batch_table import BatchTable
-from roomtide.workspace import constant_rows, default_settings
+from roomtide.workspace import constant_rows, default_settings, is_local
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 # State that outgrows the heap spills to RocksDB, and a batch uploads only its changes.
@@ -70,8 +70,7 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=self.batch_interval)
-        mounted = _MOUNTED_FOLDER_SETTINGS if self.checkpoint.startswith("file:") else {}
-        with default_settings(self.spark, _STATE_SETTINGS | mounted):
+        with default_settings(self.spark, self._settings()):
             return self._sink(writer).start()
 
     def drain(self, records: DataFrame) -> DataFrame:
@@ -79,6 +78,16 @@ class StreamJob(ABC):
         self.start(records, until_drained=True).awaitTermination()
         return self.result()
 
+    def _settings(self) -> dict[str, str]:
+        settings = dict(_STATE_SETTINGS)
+        if self.checkpoint.startswith("file:"):
+            settings |= _MOUNTED_FOLDER_SETTINGS
+        if is_local(self.spark):
+            # Each partition is a state store of its own, and one machine has no use for 200.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        return settings
+
     def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(self.handle)
 

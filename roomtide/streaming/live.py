@@ -57,7 +57,7 @@ class LastMinute:
         """Take in a batch of raw messages of the chat topic, which is read more than once.
 
         Only its last minute is decoded, unless a board has nothing in that minute and so may have
-        its newest entries among the older messages.
+        its newest entries among the older messages. A row without a topic only moves time on.
         """
         chats = chats.withColumn("pane", pane_of("ts"))
         newest = chats.agg(F.max("pane")).first()[0]
@@ -69,7 +69,7 @@ class LastMinute:
                 last_panes = dict(panes.groupBy("board").agg(F.max("pane")).collect())
                 up_to_date = sum(pane >= recent for pane in last_panes.values())
                 if up_to_date == len(CHAT_BOARDS) or messages is chats:
-                    self._panes.replace(batch_id, panes.where(self._in_windows(last_panes)))
+                    self._panes.replace(batch_id, panes.where(self._in_windows(last_panes, newest)))
                     return
 
     def leaders(self) -> DataFrame:
@@ -82,13 +82,11 @@ class LastMinute:
         )
         return add_counts(self._panes.read().unionByName(entries), *BOARD_KEY, "pane")
 
-    def _in_windows(self, last_panes: dict[str, int]) -> str:
+    def _in_windows(self, last_panes: dict[str, int], newest: int) -> str:
         """SQL for the panes of each board's window, which stops where it would become empty."""
-        first = max(last_panes.values()) - self._reach
-        return " OR ".join(
-            f"(board = '{board}' AND pane >= {min(first, own_last)})"
-            for board, own_last in last_panes.items()
-        )
+        first = max([newest, *last_panes.values()]) - self._reach
+        tests = [f"(board = '{b}' AND pane >= {min(first, own)})" for b, own in last_panes.items()]
+        return " OR ".join(tests) or "false"
 
 
 class LiveRankings(StreamJob):
@@ -183,7 +181,10 @@ class ArrivalRankings(StreamJob):
         self._snapshots, self._chat_topic = snapshots, chat_topic
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return subscribed(records, [self._chat_topic]).withColumn("ts", F.current_timestamp())
+        # A tick makes every trigger a batch, so the window also moves on while nothing arrives.
+        ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1).select()
+        chats = subscribed(records, [self._chat_topic]).unionByName(ticks, allowMissingColumns=True)
+        return chats.withColumn("ts", F.current_timestamp())
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self._last_minute.advance(batch, batch_id)

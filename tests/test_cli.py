@@ -32,6 +32,7 @@ def run(spark, awkward_dir, tmp_path, capsys):
         f"live-rankings {LOG} group {{work}}",
         f"all-time {LOG} {{work}} words",
         "tail folder ,",
+        f"""replay {LOG} group {{work}} '{{"chat": 5}}'""",
         "query no_such_query {data}",
     ],
 )

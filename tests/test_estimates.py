@@ -5,12 +5,13 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 from roomtide.analytics.log_health import delivery_delays
-from roomtide.analytics.rooms import append_chatter_sketches, estimate_chatters
+from roomtide.analytics.rooms import chatter_sketches, estimate_chatters
 from roomtide.plans.shared_sql import SHARED
 from roomtide.plans.words import word_heavy_hitters
 from roomtide.schemas import CHATS, MESSAGES
 from roomtide.sources.lexicon import Lexicon
 from roomtide.sources.message_log import FileLog
+from roomtide.stores.daily_table import replace_days
 from roomtide.streaming.totals import FrequentWords
 from tests.comparison import as_tuples, data_dir, rows_of, run_sql
 from tests.made_up import arrive, at, chat, frame, gift, message
@@ -50,14 +51,15 @@ def test_chatters_are_estimated_from_sketches_stored_at_different_times(spark, t
         (rng.randrange(30_000), None, None, at(rng.randrange(200_000)), rng.choice([0, n % 50]))
         for n in range(60_000)
     ] + [(0, None, None, at(0), 77), (5, None, None, None, 77)]
-    for part in (chats[::2], chats[1::2]):
-        append_chatter_sketches(frame(spark, part, CHATS), str(tmp_path / "sketches"))
+    for days in ({14, 15}, {15, 16, 17}):
+        part = frame(spark, [row for row in chats if not row[3] or row[3].day in days], CHATS)
+        stored = replace_days(chatter_sketches(part), str(tmp_path / "sketches"), "chat_day")
     users = defaultdict(list)
     for uid, _, _, sent, rid in chats:
         if uid and sent:
             users[rid, sent.date()].append(uid)
             users[rid, None].append(uid)
-    estimates = estimate_chatters(spark, str(tmp_path / "sketches")).collect()
+    estimates = estimate_chatters(stored).collect()
     assert len(estimates) == len(users)
     for rid, day, count, estimate in estimates:
         distinct = len(set(users[rid, day]))

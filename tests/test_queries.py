@@ -5,9 +5,10 @@ from datetime import date
 
 import pytest
 
-from roomtide.analytics.leaderboards import daily_rankings, store_daily_rankings
+from roomtide.analytics.leaderboards import daily_rankings
 from roomtide.plans.catalog import QUERIES
 from roomtide.sources.tables import DataFolder
+from roomtide.stores.daily_table import replace_days
 from tests.comparison import assert_matches_sql, data_dir, rows_of
 
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
@@ -54,9 +55,9 @@ def test_backfilling_a_day_replaces_only_that_day(spark, awkward_dir, tmp_path):
     chats, gifts = data.read("chat_history"), data.read("gift_history")
     dictionaries = data.lexicon(), data.gift_dictionary()
     all_days = daily_rankings(chats, gifts, *dictionaries)
-    before = rows_of(store_daily_rankings(all_days, str(tmp_path)))
+    before = rows_of(replace_days(all_days, str(tmp_path), "rank_day"))
     without_gifts = daily_rankings(chats, gifts.limit(0), *dictionaries, days=[day])
-    after = rows_of(store_daily_rankings(without_gifts, str(tmp_path)))
+    after = rows_of(replace_days(without_gifts, str(tmp_path), "rank_day"))
     assert after < before and {row[:2] for row in before - after} == {(day, "giftall")}
 
 

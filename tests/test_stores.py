@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from roomtide.operators.ranking import add_counts
 from roomtide.stores.batch_table import BatchTable
 from roomtide.stores.distinct_table import DistinctTable
+from roomtide.stores.key_value import KeyValueServer
 from roomtide.stores.offsets import OffsetStore
 from roomtide.stores.snapshots import DOCUMENTS, SnapshotStore
 from roomtide.workspace import default_settings, materialize, shared_root
@@ -79,6 +80,28 @@ def test_a_document_stands_until_it_is_replaced(spark, tmp_path):
     assert (store.get("words"), store.get("giftByRoom", "7")) == ("[2]", "{}")
 
 
+def test_a_key_value_server_gets_the_documents_and_gives_entries(spark, tmp_path):
+    class FolderClient:
+        """Stands in for a server's client, with a file per key."""
+
+        def get(self, key):
+            return (tmp_path / key).read_text() if (tmp_path / key).exists() else None
+
+        def mset(self, values):
+            for key, value in values.items():
+                (tmp_path / key).write_text(value)
+
+        def close(self):
+            pass
+
+    server = KeyValueServer(FolderClient, prefix="site_")
+    store = SnapshotStore(spark, str(tmp_path / "store"), server)
+    store.upsert(frame(spark, [("words", "", "[1]"), ("giftByRoom", "7", "{}")], DOCUMENTS))
+    assert store.get("words") == (tmp_path / "site_words").read_text() == "[1]"
+    entries = server.read_entries(spark, "giftByRoom:7", "missing")
+    assert rows_of(entries) == Counter([("giftByRoom:7", "{}")])
+
+
 def test_the_latest_commit_wins_and_groups_are_apart(spark, tmp_path):
     ranges = "topic string, partition_id bigint, until_offset bigint"
     ours, theirs = (OffsetStore(spark, str(tmp_path), group) for group in ("a/b", "a"))

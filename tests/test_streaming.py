@@ -168,25 +168,27 @@ def test_a_quiet_board_keeps_its_last_window_and_still_takes_late_rows(spark, da
 def test_arrival_rankings_go_by_the_clock_of_each_batch(spark, data, tmp_path):
     work = tmp_path / "work"
 
-    def run(*pieces):
+    def run(*pieces, seconds_ahead=0):
+        class Ahead(live.ArrivalRankings):
+            def transform(self, records):
+                later = f"ts + INTERVAL {seconds_ahead} SECONDS AS ts"
+                return super().transform(records).selectExpr("* EXCEPT (ts)", later)
+
         for piece in pieces:
             arrive(tmp_path / "log", piece)
         snapshots = SnapshotStore(spark, str(work / "snapshots"))
-        job = live.ArrivalRankings(spark, str(work), data.lexicon(), snapshots)
+        job = Ahead(spark, str(work), data.lexicon(), snapshots)
         result = job.drain(FileLog(str(tmp_path / "log"), 1).stream(spark))
         return dict(result.where("snapshot = 'wordsWindow'").select("item", "cnt").collect())
 
-    years_apart = [message(0, chat("old"), seconds=-1e8)], [message(1, chat("old new"))]
-    assert run(*years_apart) == {"old": 2, "new": 1}
-
-    class Later(live.ArrivalRankings):
-        def transform(self, records):
-            stamped = super().transform(records)
-            return stamped.selectExpr("* EXCEPT (ts)", "ts + INTERVAL 70 SECONDS AS ts")
+    assert run([message(0, chat("old"), seconds=-1e8)]) == {"old": 1}
+    _forget_commit(work, 0)
+    assert run() == {"old": 1}
+    assert run([message(1, chat("old new"))], seconds_ahead=10) == {"old": 2, "new": 1}
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(live, "ArrivalRankings", Later)
-        assert run([message(2, chat("new"), seconds=-1e8)]) == {"new": 1}
+    # With nothing new, the first batch leaves the window; the last non-empty ranking stands.
+    assert run(seconds_ahead=10_000) == {"old": 1, "new": 1}
+    assert run([message(2, chat("new"), seconds=-1e8)], seconds_ahead=10_000) == {"new": 1}
 
 
 def test_one_batch_of_arrivals_ranks_like_all_time(spark, awkward_dir):
