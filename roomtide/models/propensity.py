@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,22 +38,27 @@ def gifter_propensity(chats: DataFrame, gifts: DataFrame, cut: int) -> DataFrame
     """
     earlier_cut = cut - WEEK_SECONDS
     standings = materialize(_standings(user_events(chats, gifts), earlier_cut, cut))
-    standings = standings.withColumn(
-        "features", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
-    )
-    examples = standings.where(f"cut = {earlier_cut}").selectExpr(
-        "features", "double(gave) AS label"
+    intercept, *weights = _fit(standings.where(f"cut = {earlier_cut}"))
+    # Six decimals leave out the noise of summation order, so every run gives the same numbers.
+    terms = [f"{weight:.6f}D * {feature}" for weight, feature in zip(weights, _FEATURES)]
+    log_odds = " + ".join([f"{intercept:.6f}D", *terms])
+    return standings.where(f"cut = {cut}").selectExpr(
+        "uid", f"1 / (1 + exp(-({log_odds}))) AS probability", "gave"
     )
-    users = standings.where(f"cut = {cut}")
 
-    total, givers = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+
+def _fit(standings: DataFrame) -> list[float]:
+    """The intercept and the features' weights."""
+    total, givers = standings.selectExpr("count(*)", "count_if(gave)").first()
     if givers in (0, total):
-        # With one outcome or none there is nothing to fit; fall back to a smoothed base rate.
-        return users.select("uid", F.lit((givers + 1) / (total + 2)).alias("probability"), "gave")
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(examples)
-    return model.transform(users).select(
-        "uid", vector_to_array(F.col("probability"))[1].alias("probability"), "gave"
+        # With one outcome or none there is nothing to fit but a smoothed base rate.
+        return [math.log((givers + 1) / (total - givers + 1))]
+    examples = standings.select(
+        array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features"),
+        F.expr("double(gave) AS label"),
     )
+    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(examples)
+    return [model.intercept, *model.coefficients]
 
 
 def _standings(events: DataFrame, *cuts: int) -> DataFrame:

@@ -29,11 +29,13 @@ def room_topics(
     ``min_words`` such words are left out.
     """
     counts = materialize(room_word_counts(chats, lexicon))
-    sparse = _room_vectors(counts, vocabulary_size, min_words)
+    # The seed picks starting centres by position, so the rooms need a fixed order.
+    sparse = _room_vectors(counts, vocabulary_size, min_words).sortWithinPartitions("rid")
     rooms = materialize(sparse.withColumn("features", _dense_vector(vocabulary_size)))
     if rooms.isEmpty():
         return constant_rows(chats.sparkSession, [], ROOM_TOPICS)
-    model = KMeans(k=topics, seed=seed, predictionCol="cluster").fit(rooms)
+    # The default solver fails when there are fewer different rooms than topics.
+    model = KMeans(k=topics, seed=seed, solver="row", predictionCol="cluster").fit(rooms)
     return _with_distances(materialize(model.transform(rooms).drop("features")))
 
 

@@ -125,22 +125,25 @@ class KeyOrder:
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: for a hot key's row the number of cuts up to it, else null.
 
-        The binary search is unrolled into one column per step, which Spark compiles.
+        This is a binary search with one column per step, which Spark compiles. Each step finds one
+        bit of the number, and holds only the cuts that it can be asked about.
         """
         place = f"struct<{', '.join(f'c{n} bigint' for n in range(len(self._coordinates)))}>"
         cuts = [{f"c{n}": value for n, value in enumerate(cut)} for cut in self._cuts]
         depth = len(cuts).bit_length()
-        steps = [
-            f"_at{bit + 1} + if(get(_cuts, _at{bit + 1} + {2**bit - 1}) <= _place, {2**bit}, 0) "
-            f"AS _at{bit}"
-            for bit in reversed(range(depth))
-        ]
         start = rows.select(
             "*",
-            constant(cuts, f"array<{place}>").alias("_cuts"),
             F.expr(f"cast(struct({', '.join(self._coordinates)}) AS {place}) AS _place"),
             F.expr(f"if({self._is_hot()}, 0, NULL) AS _at{depth}"),
+            *(
+                constant(cuts[2**bit - 1 :: 2 * 2**bit], f"array<{place}>").alias(f"_cuts{bit}")
+                for bit in range(depth)
+            ),
         )
+        steps = [
+            f"2 * _at{bit + 1} + if(get(_cuts{bit}, _at{bit + 1}) <= _place, 1, 0) AS _at{bit}"
+            for bit in reversed(range(depth))
+        ]
         return start.selectExpr("*", *steps).selectExpr(*rows.columns, "_at0 AS _slice")
 
     def _is_hot(self) -> str:

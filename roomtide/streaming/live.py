@@ -34,7 +34,7 @@ from roomtide.stores.batch_table import BatchTable
 from roomtide.stores.offsets import OffsetStore
 from roomtide.stores.snapshots import SnapshotStore
 from roomtide.streaming.job import StreamJob
-from roomtide.workspace import cached
+from roomtide.workspace import cached, side_by_side
 
 # Partitions are counted like a board, so that their highest offsets come out with the batch.
 _PARTITIONS = Board("partitions", "true", "array(string(partition_id))", None, group="topic")
@@ -60,11 +60,12 @@ class LastMinute:
         its newest entries among the older messages. A row without a topic only moves time on.
         """
         chats = chats.withColumn("pane", pane_of("ts"))
-        newest = chats.agg(F.max("pane")).first()[0]
+        oldest, newest = chats.selectExpr("min(pane)", "max(pane)").first()
         if newest is None:
             return
         recent = newest - self._reach
-        for messages in (chats.where(f"pane >= {recent}"), chats):
+        attempts = [chats] if oldest >= recent else [chats.where(f"pane >= {recent}"), chats]
+        for messages in attempts:
             with cached(self._panes_with(messages)) as panes:
                 last_panes = dict(panes.groupBy("board").agg(F.max("pane")).collect())
                 up_to_date = sum(pane >= recent for pane in last_panes.values())
@@ -131,10 +132,15 @@ class LiveRankings(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            # Fill the cache first, so that the state store is updated once and not by both steps.
+            batch.count()
             chats = batch.where("board IS NULL").selectExpr(*column_names(MESSAGES))
-            self._last_minute.advance(chats, batch_id)
             changes = batch.where("board IS NOT NULL").selectExpr(*column_names(_TOTALS))
-            self._advance_leaders(changes, batch_id)
+            side_by_side(
+                self.spark,
+                lambda: self._last_minute.advance(chats, batch_id),
+                lambda: self._advance_leaders(changes, batch_id),
+            )
 
         stored = self._leaders.read()
         is_partition = F.col("board") == _PARTITIONS.name

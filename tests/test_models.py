@@ -14,7 +14,7 @@ from roomtide.plans.shared_sql import SHARED
 from roomtide.schemas import CHATS, GIFTS
 from roomtide.sources.tables import DataFolder
 from tests.comparison import data_dir, run_sql
-from tests.made_up import START, at, frame
+from tests.made_up import START, at, frame, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +86,7 @@ def test_propensity_sees_nothing_after_the_cut(spark):
         dict(gifter_propensity(*tables, cut).select("uid", "probability").collect())
         for tables in ((chats, gifts), past)
     )
-    assert blind == pytest.approx(full, abs=1e-9)
+    assert blind == full
 
 
 def test_propensity_with_nothing_to_learn_from(spark):
@@ -120,3 +120,9 @@ def test_topics_explain_part_of_the_spread(spark):
 
 def test_topics_of_awkward_rooms(spark, awkward_dir):
     assert _spread_left_by_topics(spark, awkward_dir) < 1
+
+
+def test_fewer_different_rooms_than_topics(spark, tmp_path):
+    texts = {1: "aaa " * 20, 2: "aaa " * 40, 3: "bbb " * 20, 4: "too few words"}
+    chats = [(1, None, text, None, rid) for rid, text in texts.items()]
+    assert _spread_left_by_topics(spark, write_folder(tmp_path, {"chat_history": chats})) == 0
