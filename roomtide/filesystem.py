@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,8 @@ class Location:
     """A file or folder on the file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_type(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
@@ -32,10 +35,17 @@ class Location:
             size -= files.next().getLen()
         return size > 0
 
-    def folders_holding(self, file_name: str) -> list[str]:
-        """Names of the direct subfolders that hold a file of the given name."""
-        found = self._fs.globStatus(self._path_type(self._path, f"*/{file_name}")) or []
-        return [status.getPath().getParent().getName() for status in found]
+    def names(self, pattern: str) -> list[str]:
+        """The entries of this folder whose names match a pattern without groups or commas."""
+        if not self.exists():
+            return []
+        # As one string, a long listing crosses over from the JVM in one call.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return re.findall(rf"/({pattern})(?=,|}}$)", listing)
+
+    def holds(self, relative_path: str) -> bool:
+        return self._fs.exists(self._path_type(self._path, relative_path))
 
     def remove_subfolder(self, name: str) -> None:
         self._fs.delete(self._path_type(self._path, name), True)

@@ -21,7 +21,7 @@ def with_payload(messages: DataFrame, payload_format: PayloadFormat, topic: str)
     """
     own_payload = F.when(F.col("topic") == topic, F.col("msg_value"))
     unusual = f"if({payload_format.is_plain('_payload')}, NULL, _payload) AS _unusual"
-    parsed = f"if(_unusual IS NULL, NULL, {payload_format.parse_object('_unusual')})"
+    parsed = f"if(_unusual IS NULL, NULL, array({payload_format.parse_object('_unusual')}))"
     fields = [
         f"if(_record IS NULL, {payload_format.plain_value('_payload', field)}, "
         f"_record.fields.{field.column}) AS {field.column}"
@@ -32,7 +32,7 @@ def with_payload(messages: DataFrame, payload_format: PayloadFormat, topic: str)
     return (
         messages.withColumn("_payload", own_payload)
         .selectExpr("*", unusual)
-        .selectExpr("*", f"explode(array({parsed})) AS _record")
+        .selectExpr("*", f"explode_outer({parsed}) AS _record")
         .selectExpr("* EXCEPT (_payload, _unusual, _record)", *fields, reason)
     )
 

@@ -19,11 +19,14 @@ def with_user_fields(lines: DataFrame) -> DataFrame:
     that fit 32 bits. Nothing is trimmed or unquoted, and further fields are ignored.
     """
     well_formed = r"line_text RLIKE r'^[-+]?[0-9]+,[^,]*,'"
-    return lines.selectExpr("*", "split(line_text, ',', 4) AS fields").selectExpr(
-        "* EXCEPT (fields)",
-        f"if({well_formed}, bigint(try_cast(fields[0] AS int)), NULL) AS user_id",
-        "get(fields, 1) AS username",
-        "get(fields, 2) AS date_text",
+    first, second, third = (
+        f"substring_index(substring_index(line_text, ',', {place}), ',', -1)" for place in (1, 2, 3)
+    )
+    return lines.selectExpr(
+        "*",
+        f"if({well_formed}, bigint(try_cast({first} AS int)), NULL) AS user_id",
+        f"{second} AS username",
+        f"{third} AS date_text",
     )
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import re
+import time
 import uuid
+from collections import deque
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ from roomtide.workspace import constant_rows
 FOLD_EVERY = 8
 # No batch rewrites more than this many others, so a fold cannot stall the stream for long.
 MAX_FOLD = FOLD_EVERY**4
+GRACE_SECONDS = 900
 
 
 class _Part(NamedTuple):
@@ -34,7 +36,9 @@ class BatchTable:
     Every eighth batch folds the seven before it into its own folder, every 64th the 63 before it,
     and so on, which keeps folders few. ``merge`` reduces the rows of several batches on such folds
     and on reads, for instance by adding up counts; it must not depend on how batches are grouped.
-    A table has one writer at a time.
+
+    A table has one writer at a time. That writer removes the folders which it wrote itself
+    ``grace_seconds`` after it has superseded them, so a read may take that long.
     """
 
     def __init__(
@@ -43,10 +47,13 @@ class BatchTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        grace_seconds: float = GRACE_SECONDS,
     ):
         self._spark, self._schema, self._merge = spark, schema, merge or (lambda rows: rows)
         self._location = Location(spark, path)
-        self._written: list[_Part] = []
+        self._grace_seconds = grace_seconds
+        self._own_live: set[_Part] = set()
+        self._own_superseded: deque[tuple[float, _Part]] = deque()
 
     def last_batch(self) -> int:
         """The highest batch id written, or -1."""
@@ -79,12 +86,14 @@ class BatchTable:
         return True
 
     def _live_parts(self) -> list[_Part]:
-        names = self._location.folders_holding("_SUCCESS")
-        found = filter(None, (re.fullmatch(r"batches-(\d+)-(\d+)-\w+", name) for name in names))
-        parts = [_Part(int(match[1]), int(match[2]), match[0]) for match in found]
+        """The complete folders that no wider one covers, in order."""
+        names = self._location.names(r"batches-\d+-\d+-\w+")
+        parts = [_Part(*map(int, name.split("-")[1:3]), name) for name in names]
         live: list[_Part] = []
         for part in sorted(parts, key=lambda part: (part.first, -part.last, part.name)):
-            if not live or part.first > live[-1].last:
+            if live and part.first <= live[-1].last:
+                continue
+            if part in self._own_live or self._location.holds(f"{part.name}/_SUCCESS"):
                 live.append(part)
         return live
 
@@ -101,16 +110,17 @@ class BatchTable:
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(f"{self._location.uri}/{part.name}")
         )
-        self._written.append(part)
-        self._retire_own_parts(superseded_by=last - FOLD_EVERY)
-
-    def _retire_own_parts(self, superseded_by: int) -> None:
-        """Remove folders that this object wrote, once readers have had time to leave them."""
-        settled = [part for part in self._written if part.last <= superseded_by]
-        for part in settled:
-            if any(other.first <= part.first and other.last > part.last for other in settled):
-                self._location.remove_subfolder(part.name)
-                self._written.remove(part)
+        self._retire_own_parts(covered_by=part)
+        self._own_live.add(part)
+
+    def _retire_own_parts(self, covered_by: _Part) -> None:
+        now = time.monotonic()
+        covered = {part for part in self._own_live if part.first >= covered_by.first}
+        self._own_live -= covered
+        self._own_superseded.extend((now + self._grace_seconds, part) for part in covered)
+        while self._own_superseded and self._own_superseded[0][0] <= now:
+            _, part = self._own_superseded.popleft()
+            self._location.remove_subfolder(part.name)
 
 
 class KeyedTable:

@@ -21,8 +21,8 @@ COUNTS = "item string, cnt bigint"
 RECORDS = "name string, ts timestamp"
 
 
-def _counts_table(spark, path):
-    return BatchTable(spark, str(path), COUNTS, lambda rows: add_counts(rows, "item"))
+def _counts_table(spark, path, **options):
+    return BatchTable(spark, str(path), COUNTS, lambda rows: add_counts(rows, "item"), **options)
 
 
 def _distinct_table(spark, path):
@@ -62,7 +62,7 @@ def test_a_retried_task_writes_its_rows_once(spark, tmp_path):
 def test_folding_keeps_the_total_and_removes_only_own_folders(spark, tmp_path):
     one = frame(spark, [("a", 1)], COUNTS)
     _counts_table(spark, tmp_path).add(0, one)
-    table = _counts_table(spark, tmp_path)
+    table = _counts_table(spark, tmp_path, grace_seconds=0)
     for batch in range(1, 18):
         table.add(batch, one)
     assert rows_of(table.read()) == Counter([("a", 18)])
@@ -71,6 +71,14 @@ def test_folding_keeps_the_total_and_removes_only_own_folders(spark, tmp_path):
     assert {span for span in spans if span[1] < 8} == {(0, 0), (0, 7)}
 
 
+def test_a_read_that_has_begun_outlives_later_writes(spark, tmp_path):
+    table = _counts_table(spark, tmp_path)
+    table.replace(0, frame(spark, [("a", 1)], COUNTS))
+    begun = table.read()
+    table.replace(1, frame(spark, [("b", 2)], COUNTS))
+    assert (rows_of(begun), rows_of(table.read())) == (Counter([("a", 1)]), Counter([("b", 2)]))
+
+
 def test_a_document_stands_until_it_is_replaced(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     assert store.get("words") is None
