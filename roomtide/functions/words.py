@@ -41,12 +41,16 @@ class WordTrie:
     _CHARACTER_BITS = 21
 
     def __init__(self, words: Iterable[str]):
-        words = set(words)
-        prefixes = list({word[:end] for word in words for end in range(1, len(word) + 1)})
-        node = {"": 0} | {prefix: number for number, prefix in enumerate(prefixes, 1)}
-        edges = [node[p[:-1]] << self._CHARACTER_BITS | ord(p[-1]) for p in prefixes]
-        self._edges = pd.Index(edges, dtype=np.int64)
-        self._ends_word = np.array([False] + [prefix in words for prefix in prefixes])
+        edges: dict[int, int] = {}
+        word_ends = []
+        for word in words:
+            node = 0
+            for character in word:
+                edge = node << self._CHARACTER_BITS | ord(character)
+                node = edges.setdefault(edge, len(edges) + 1)
+            word_ends.append(node)
+        self._edges = pd.Index(list(edges), dtype=np.int64)
+        self._ends_word = np.isin(np.arange(len(edges) + 1), word_ends)
 
     def matches(self, codes: np.ndarray) -> Iterator[Spans]:
         """All occurrences of the words, the shorter ones first."""

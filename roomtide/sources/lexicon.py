@@ -14,8 +14,7 @@ from roomtide.functions.words import HAN, Cutter, WordTrie, cut_texts, longest_m
 cloudpickle.register_pickle_by_value(words)
 
 RANKED_WORD_LENGTH = 3
-MAX_SHIPPED_WORDS = 1_000_000
-MAX_SHIPPED_LENGTH = 64
+MAX_SHIPPED_CHARACTERS = 5_000_000
 
 
 class Lexicon:
@@ -25,13 +24,14 @@ class Lexicon:
     joined to the texts instead, which works on batches and within ``foreachBatch``.
     """
 
-    def __init__(self, entries: DataFrame, max_shipped_words: int = MAX_SHIPPED_WORDS):
+    def __init__(self, entries: DataFrame, max_shipped_characters: int = MAX_SHIPPED_CHARACTERS):
         # Other entries cannot lie within a Han run, or cut it as it would be cut without them.
         self._entries = entries.where(F.col("word").rlike(rf"^{HAN}{{2,}}\z")).select("word")
-        probe = self._entries.select(F.when(F.length("word") <= MAX_SHIPPED_LENGTH, F.col("word")))
-        fetched = probe.limit(max_shipped_words + 1).toArrow().column(0)
-        fits = len(fetched) <= max_shipped_words and fetched.null_count == 0
-        self._trie = WordTrie(fetched.to_pylist()) if fits else None
+        characters, self._longest = self._entries.selectExpr(
+            "coalesce(sum(length(word)), 0)", "max(length(word))"
+        ).first()
+        fits = characters <= max_shipped_characters
+        self._trie = WordTrie(self._entries.toArrow()["word"].to_pylist()) if fits else None
 
     def with_words(
         self,
@@ -60,9 +60,8 @@ class Lexicon:
     ) -> DataFrame:
         if rows.isStreaming:
             raise ValueError("This lexicon is too large to ship; cut the stream batch by batch.")
-        longest = self._entries.agg(F.max(F.length("word"))).first()[0]
         rows = rows.withColumn("_digest", F.sha2(F.coalesce(text, F.lit("")), 256))
-        ahead = F.regexp_extract_all(text, F.lit(f"(?=({HAN}{{2,{longest}}}))"))
+        ahead = F.regexp_extract_all(text, F.lit(f"(?=({HAN}{{2,{self._longest}}}))"))
         occurring = (
             rows.select("_digest", F.explode(ahead).alias("ahead"))
             .distinct()

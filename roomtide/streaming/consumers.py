@@ -149,6 +149,9 @@ class ResumedConsumer(ProgressMonitor):
             start.setdefault(partition.topic, {})[partition.partition_id] = partition.start_offset
         return source.stream(self.spark, topics, start)
 
+    def transform(self, records: DataFrame) -> DataFrame:
+        return records.select(*PARTITION, "msg_offset")
+
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
         """Only the group's position moves on."""
 

@@ -4,17 +4,18 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
-from roomtide.analytics.log_health import delivery_delays
 from roomtide.analytics.rooms import chatter_sketches, estimate_chatters
+from roomtide.plans.log import delivery_delay_quantiles
+from roomtide.plans.rooms import unique_chatters_approx
 from roomtide.plans.shared_sql import SHARED
 from roomtide.plans.words import word_heavy_hitters
-from roomtide.schemas import CHATS, MESSAGES
+from roomtide.schemas import CHATS
 from roomtide.sources.lexicon import Lexicon
 from roomtide.sources.message_log import FileLog
 from roomtide.stores.daily_table import replace_days
 from roomtide.streaming.totals import FrequentWords
 from tests.comparison import as_tuples, data_dir, rows_of, run_sql
-from tests.made_up import arrive, at, chat, frame, gift, message
+from tests.made_up import arrive, at, chat, frame, gift, message, write_folder
 
 
 def _assert_heavy_hitters(reported, exact, share):
@@ -59,15 +60,17 @@ def test_chatters_are_estimated_from_sketches_stored_at_different_times(spark, t
         if uid and sent:
             users[rid, sent.date()].append(uid)
             users[rid, None].append(uid)
-    estimates = estimate_chatters(stored).collect()
-    assert len(estimates) == len(users)
-    for rid, day, count, estimate in estimates:
+    in_parts = estimate_chatters(stored).collect()
+    folder = write_folder(tmp_path / "data", {"chat_history": chats})
+    at_once = unique_chatters_approx(spark, folder).collect()
+    assert len(in_parts) == len(at_once) == len(users)
+    for rid, day, count, estimate in in_parts + at_once:
         distinct = len(set(users[rid, day]))
         assert count == len(users[rid, day])
         assert abs(estimate - distinct) <= max(1, 0.04 * distinct)
 
 
-def test_delay_quantiles_are_delays_at_nearly_the_right_place(spark):
+def test_delay_quantiles_are_delays_at_nearly_the_right_place(spark, tmp_path):
     rng, delays = random.Random(6), defaultdict(list)
     rows = [message(-1, "{}"), message(-2, "junk")]
     for offset in range(30_001):
@@ -76,7 +79,7 @@ def test_delay_quantiles_are_delays_at_nearly_the_right_place(spark):
         payload = (chat if topic == "chat" else gift)(sent=at(seconds - delay))
         rows.append(message(offset, payload, topic, seconds=seconds + 0.0009))
         delays[topic, at(seconds // 600 * 600)].append(delay * 1000)
-    slots = rows_of(delivery_delays(frame(spark, rows, MESSAGES)))
+    slots = rows_of(delivery_delay_quantiles(spark, write_folder(tmp_path, {"messages": rows})))
     assert len(slots) == len(delays)
     for topic, start, count, *quantiles in slots:
         exact = sorted(delays[topic, start])

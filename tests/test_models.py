@@ -1,5 +1,6 @@
 """The models against held-out data and exact recomputation. Built rows are made up."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,7 +15,7 @@ from roomtide.plans.shared_sql import SHARED
 from roomtide.schemas import CHATS, GIFTS
 from roomtide.sources.tables import DataFolder
 from tests.comparison import data_dir, run_sql
-from tests.made_up import START, at, frame, write_folder
+from tests.made_up import START, at, frame, millis, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +55,18 @@ def test_recommendations_beat_the_most_popular_rooms(spark, sample):
     assert hits > 1.3 * popular_hits
 
 
+def test_the_room_that_a_user_skipped_in_their_circle_comes_first(spark, tmp_path):
+    rows, skipped = [(0, None, None, START, 0), (1, None, None, None, 99)], {}
+    for uid in range(1, 61):
+        circle = [uid % 3 * 10 + room for room in range(1, 5)]
+        skipped[uid] = circle.pop(uid % 4)
+        rows += [(uid, None, None, at(-10 * 86400), room) for room in circle * 2]
+        rows.append((uid, None, None, START, skipped[uid]))
+    folder = write_folder(tmp_path, {"chat_history": rows})
+    recommended = _lists(viewers.room_recommendations(spark, folder))
+    assert {uid: best for uid, (best, *_) in recommended.items()} == skipped
+
+
 def test_users_get_all_new_rooms_if_there_are_fewer_than_five(spark):
     visits = [(1, 1), (1, 2), (1, 3), (2, 1), (2, 1), (2, 0), (0, 4), (3, 2), (3, 1)]
     rows = [(uid, None, None, at(-1), rid) for uid, rid in visits]
@@ -77,6 +90,19 @@ def test_propensity_ranks_and_matches_the_held_out_week(spark, sample):
     assert abs(users.probability.mean() - users.gave.mean()) <= 0.05
 
 
+def test_propensity_finds_habitual_givers(spark, tmp_path):
+    rng, chats, gifts = random.Random(8), [], [(1, 1, None, None, 1, None, 0, None, 3)]
+    for uid in range(300):
+        for day in range(-20, 1):
+            chats.append((uid, None, None, rng.choice([at(day * 86400), None]), 1))
+            if rng.random() < (0.4 if uid % 4 == 0 else 0.005):
+                gifts.append((uid, 1, None, None, 1, None, 0, millis(at(day * 86400)), 3))
+    folder = write_folder(tmp_path, {"chat_history": chats * 2, "gift_history": gifts})
+    users = viewers.gifter_propensity(spark, folder).collect()
+    assert len(users) == 299
+    assert sum((user.probability > 0.5) == user.gave for user in users) > 0.9 * len(users)
+
+
 def test_propensity_sees_nothing_after_the_cut(spark):
     data = DataFolder(spark, data_dir("sf0.01"))
     chats, gifts = data.read("chat_history"), data.read("gift_history")

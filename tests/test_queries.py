@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -29,10 +30,17 @@ DATA_DEPENDENT = [
 ]
 
 
+def _assert_documented(name, result):
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    columns = re.search(rf"\*\*{name}\*\*: .*\n.*\n  - Returns `(.*)`", guide)[1]
+    assert columns == ", ".join(f"{column} {kind}" for column, kind in result.dtypes)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
     result = QUERIES[name].run(spark, awkward_dir)
     assert assert_matches_sql(result, QUERIES[name].sql, awkward_dir) > 0
+    _assert_documented(name, result)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
@@ -47,7 +55,9 @@ def test_query_matches_its_sql_on_the_sample_tables(spark, name):
 
 @pytest.mark.parametrize("name", WITHOUT_SQL + DATA_DEPENDENT)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name].run(spark, empty_dir).collect() == []
+    result = QUERIES[name].run(spark, empty_dir)
+    assert result.collect() == []
+    _assert_documented(name, result)
 
 
 def test_backfilling_a_day_replaces_only_that_day(spark, awkward_dir, tmp_path):

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
+from roomtide.plans.warehouse import school_db_reload
 from roomtide.schemas import MEMBERS, SCHOOLS, USER_LINES
 from roomtide.sources.database import Database
 from roomtide.sources.tables import DataFolder
@@ -85,6 +86,14 @@ def test_reloading_schools_keeps_each_once_and_sets_long_ones_aside(
     assert len(keys) == len(fitting) and min(keys) > len(fitting)
 
 
+def test_school_db_reload_reads_back_the_schools_as_text(spark, awkward_dir):
+    expected = """
+        SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM schools)
+        WHERE coalesce(length(COLUMNS(*)), 0) <= 50"""
+    stored = school_db_reload(spark, awkward_dir)
+    assert assert_matches_sql(stored.drop("row_id"), expected, awkward_dir) > 0
+
+
 def test_a_failed_transaction_changes_nothing(database):
     with pytest.raises(Exception, match="MISSING"):
         database.execute("schools", "DELETE FROM schools", "DELETE FROM missing")
