@@ -83,9 +83,28 @@ def test_database_commands(spark, awkward_dir, run):
     statement = "--statement 'SELECT count(*) + :n FROM school' --parameter n=100"
     assert "145" in run(f"preview-schools {url} schools {statement}")
     assert "member_name" in run(f"user-schools {url} schools cli_members {target}")
+    before = spark.table(target).inputFiles()
+    run(f"refresh-province {{data}} {target} North")
+    assert spark.table(target).inputFiles() != before
     assert "row_id" in run(f"reload-schools {{data}}/schools.parquet {url} copies {{work}}/long")
 
 
+def test_warehouse_commands(spark, run):
+    catalog = scratch_database(spark)
+    assert "amy" in run(f"refill-members {{data}} {catalog}.members")
+    assert "updated" in run("merge-users {data} {work}/names")
+    assert "website" in run(f"export-user-schools {{data}} {catalog}.a {{work}}/out {catalog}.b")
+    assert "degree" in run(f"bucket-schools {{data}}/schools.parquet {catalog}.bucketed")
+
+
+def test_rebuilding_commands(run, tmp_path):
+    run("backfill {data} {work}/daily --day 2025-03-13 --day 2025-03-12")
+    days = sorted(folder.name for folder in (tmp_path / "daily").glob("rank_day=*"))
+    assert days == ["rank_day=2025-03-12", "rank_day=2025-03-13"]
+    run("rebuild-snapshots {data} {work}/snapshots")
+    assert run("snapshot {work}/snapshots words").startswith('[{"_1":"gogo","_2":')
+
+
 def test_file_commands(spark, run, tmp_path):
     (tmp_path / "users.txt").write_text("7,amy,2025-02-15\n")
     assert "amy" in run("load-users {work}/users.txt {work}/users {work}/bad")
