@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,9 @@ UNITS = (
 NUMBER = f"(?:[0-9]+(?:[.,][0-9]+)*|[{HAN_NUMERALS}]+)"
 UNIT = f"(?:{'|'.join(sorted(UNITS, key=len, reverse=True))})"
 
-_COMPOUND = re.compile(r"[a-z0-9]+(?:(?:[#&+.@_-]|(?<=[0-9]),(?=[0-9]))[a-z0-9]+)*[+#]*")
-_QUANTITY = re.compile(f"({NUMBER}){UNIT}?")
+_COMPOUND = r"[a-z0-9]+(?:(?:[#&+.@_-]|(?<=[0-9]),(?=[0-9]))[a-z0-9]+)*[+#]*"
+# One scan finds all three, so that a quantity never starts inside a Latin word.
+_NUMBER_OR_LATIN = re.compile(f"({NUMBER}){UNIT}|({_COMPOUND})|({NUMBER})")
 _CHUNK_CHARACTERS = 1 << 20
 
 
@@ -103,8 +105,7 @@ def best_reading(codes: np.ndarray, trie: WordTrie) -> Spans:
     quantities. Han, kana and Hangul characters that no chosen word covers stand alone.
     """
     text = codes.tobytes().decode("utf-32-le")
-    spans = [match.span() for match in _COMPOUND.finditer(text)]
-    spans += [match.span(part) for match in _QUANTITY.finditer(text) for part in (0, 1)]
+    spans = [m.span(part) for m in _NUMBER_OR_LATIN.finditer(text) for part in (0, m.lastindex)]
     starts, ends = np.hstack([np.array(spans, np.int64).reshape(-1, 2).T, *trie.matches(codes)])
     order = np.lexsort((-ends, starts))
     starts, ends = starts[order], ends[order]
@@ -127,29 +128,57 @@ def best_reading(codes: np.ndarray, trie: WordTrie) -> Spans:
     return np.flatnonzero(opens_word), end_of[opens_word]
 
 
+class _Selection(NamedTuple):
+    """Words without overlaps, as the last one and the selection before it."""
+
+    earlier: _Selection | None = None
+    last_word: tuple[int, int] = (0, 0)
+    start: int = 0
+    words: int = 0
+    covered: int = 0
+    evenness: int = 1
+    late_weight: int = 0
+
+    def followed_by(self, start: int, end: int) -> _Selection:
+        size, words = end - start, self.words + 1
+        return _Selection(
+            earlier=self,
+            last_word=(start, end),
+            start=self.start if self.words else start,
+            words=words,
+            covered=self.covered + size,
+            evenness=self.evenness * size,
+            late_weight=self.late_weight + size * words,
+        )
+
+    def merit(self) -> tuple:
+        """How good it is as a beginning, whatever follows."""
+        return self.covered, -self.words, -self.start, self.evenness, self.late_weight
+
+    def final_merit(self) -> tuple:
+        end = self.last_word[1]
+        return self.covered, -self.words, end - self.start, end
+
+
 def _choose(rivals: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The best selection without overlaps from spans in the order of their starts.
 
     It covers the most characters; then it has the fewest words, the widest extent, the latest end,
     the most even lengths, and its long words last.
     """
-    # A selection is (covered, -words, -start, product of lengths, late weight, chain of spans).
-    ending_at: dict[int, tuple] = {}
-    before, position = (), rivals[0][0]
+    ending_at: dict[int, _Selection] = {}
+    nothing = _Selection()
+    before, position = nothing, rivals[0][0]
     for start, end in rivals:
         while position < start:
             position += 1
-            before = max(before, ending_at.get(position, ()), key=lambda s: s[:5])
-        covered, words, opening, product, weight, chain = before or (0, 0, -start, 1, 0, None)
-        size = end - start
-        score = (covered + size, words - 1, opening, product * size, weight + size * (1 - words))
-        if score > ending_at.get(end, ())[:5]:
-            ending_at[end] = (*score, (start, end, chain))
-    _, best = max(ending_at.items(), key=lambda e: (*e[1][:2], e[0] + e[1][2], e[0]))
-    chosen, chain = [], best[-1]
-    while chain:
-        start, end, chain = chain
-        chosen.append((start, end))
+            before = max(before, ending_at.get(position, nothing), key=_Selection.merit)
+        extended = before.followed_by(start, end)
+        ending_at[end] = max(ending_at.get(end, nothing), extended, key=_Selection.merit)
+    best, chosen = max(ending_at.values(), key=_Selection.final_merit), []
+    while best.words:
+        chosen.append(best.last_word)
+        best = best.earlier
     return chosen
 
 

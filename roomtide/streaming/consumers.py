@@ -82,9 +82,8 @@ class ProgressMonitor(StreamJob):
             log.info("batch %d: %s/%d offsets %d until %d, %d records", batch_id, *span.values())
         log.info("batch %d: %d records", batch_id, sum(span["records"] for span in per_partition))
         self.deliver(batch, batch_id)
-        ranges = constant_rows(self.spark, per_partition, _RANGES)
-        self._ranges.add(batch_id, ranges)
-        self._offsets.commit(ranges)
+        self._ranges.add(batch_id, constant_rows(self.spark, per_partition, _RANGES))
+        self._offsets.commit(self.progress())
 
     def progress(self) -> DataFrame:
         """``(topic, partition_id, from_offset, until_offset, records)`` over all batches."""

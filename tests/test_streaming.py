@@ -245,6 +245,15 @@ def test_the_monitor_logs_ranges_and_shows_five_records(spark, tmp_path, caplog,
     assert capsys.readouterr().out.count("sample") == 5
 
 
+def test_a_redelivered_record_does_not_move_the_commit_back(spark, tmp_path):
+    for offsets_in_file in ([1, 2, 3], [1]):
+        folder = arrive(tmp_path / "log", [message(offset, "") for offset in offsets_in_file])
+    offsets = OffsetStore(spark, str(tmp_path / "offsets"), "monitor")
+    job = consumers.ProgressMonitor(spark, str(tmp_path / "work"), offsets)
+    job.drain(FileLog(folder, files_per_batch=1).stream(spark))
+    assert [row.next_offset for row in offsets.read().collect()] == [4]
+
+
 def test_last_readings_carry_over_until_the_reset(spark, tmp_path):
     readings = [
         (1, "bus", "0", "2025-03-10 03:00:00"),

@@ -89,6 +89,13 @@ def test_best_reading_beats_every_other_selection(text, lexicon):
             assert _merit(selected) == max(map(_merit, selections))
 
 
+@REPEATABLE
+@given(st.lists(st.sampled_from([*"甲乙a3十个人 ", "分钟"]), max_size=12).map("".join))
+def test_best_reading_loses_no_letter_digit_or_han_character(text):
+    words = _cut(text, best_reading, ["甲乙", "个人", "十分", "乙十", "钟甲"])
+    assert "".join(words) == text.replace(" ", "")
+
+
 def test_best_reading_resolves_what_the_longest_match_gets_wrong():
     lexicon = ["研究", "研究生", "生命", "起源"]
     assert _cut("研究生命起源", longest_match, lexicon) == ["研究生", "命", "起源"]
