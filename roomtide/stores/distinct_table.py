@@ -6,7 +6,7 @@ import secrets
 from collections.abc import Sequence
 from contextlib import nullcontext
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.filesystem import Location
@@ -15,6 +15,8 @@ from roomtide.schemas import column_names
 from roomtide.workspace import cached, constant_rows, default_settings
 
 _MAX_LISTED_DAYS = 100
+# The name that Spark gives the folder of a null partition value.
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 # Spark's default encoding of timestamps has no minimum and maximum by which to skip files.
 _TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -53,7 +55,7 @@ class DistinctTable:
         with cached(records) if has_rows else nullcontext():
             known = records.selectExpr(*self._identity, "false AS is_held")
             if has_rows:
-                held = self.read().where(self._may_hold_copies_of(records))
+                held = self._held_around(records)
                 known = known.union(held.selectExpr(*self._identity, "true"))
             fresh = (
                 known.groupBy(*self._identity)
@@ -69,21 +71,28 @@ class DistinctTable:
         with default_settings(rows.sparkSession, _TIMES_WITH_STATISTICS):
             writer.parquet(self._location.uri, mode="append", partitionBy=self._day)
 
-    def _may_hold_copies_of(self, records: DataFrame) -> Column:
-        """A filter on days and their time ranges, by which the scan skips folders and files."""
+    def _held_around(self, records: DataFrame) -> DataFrame:
+        """The stored rows on the records' days, within each day's range of times.
+
+        The days' folders are named outright, so the rest of the table is not even listed.
+        """
         day, time = self._day, self._time
         spans = (
-            records.groupBy(F.unix_date(day))
+            records.groupBy(F.expr(f"'{day}=' || coalesce(string({day}), '{_NULL_DAY}')"))
             .agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time)))
             .take(_MAX_LISTED_DAYS + 1)
         )
         if len(spans) > _MAX_LISTED_DAYS:
-            return F.lit(True)
-        tests = [
-            f"{day} IS NULL"
-            if number is None
-            else f"({day} = date_from_unix_date({number}) "
-            f"AND {time} >= timestamp_micros({first}) AND {time} <= timestamp_micros({last}))"
-            for number, first, last in spans
-        ]
-        return F.expr(" OR ".join(tests) or "false")
+            return self.read()
+        root = self._location
+        folders = [f"{root.uri}/{folder}" for folder, _, _ in spans if root.holds(folder)]
+        if not folders:
+            return constant_rows(self._spark, [], self._schema)
+        in_spans = " OR ".join(
+            f"{time} IS NULL"
+            if first is None
+            else f"({time} >= timestamp_micros({first}) AND {time} <= timestamp_micros({last}))"
+            for _, first, last in spans
+        )
+        reader = self._spark.read.schema(self._schema).option("basePath", root.uri)
+        return reader.parquet(*folders).where(in_spans)

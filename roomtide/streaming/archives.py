@@ -12,10 +12,14 @@ from roomtide.sources.gift_dictionary import GiftDictionary
 from roomtide.stores.distinct_table import DistinctTable
 from roomtide.streaming.job import AppendJob, StreamJob
 
+# Every batch adds files to an archive, so archives take batches less often than rankings do.
+ARCHIVE_INTERVAL = "1 minute"
+
 
 class TopicArchive(AppendJob):
     """Stores every message unchanged in folders by topic, UTC day and hour, for later replay."""
 
+    batch_interval = ARCHIVE_INTERVAL
     schema = f"{MESSAGES}, log_day date, log_hour int"
     partition_by = ("topic", "log_day", "log_hour")
 
@@ -71,6 +75,7 @@ class NamedGifts(AppendJob):
 class DistinctMessages(StreamJob):
     """Stores each record once, whether it was delivered twice or sent twice under two offsets."""
 
+    batch_interval = ARCHIVE_INTERVAL
     _RECORD = "topic string, ts timestamp, msg_key string, msg_value string"
 
     def __init__(self, spark: SparkSession, checkpoint: str, output: str | None = None):
@@ -92,6 +97,8 @@ class DistinctMessages(StreamJob):
 class ChatArchive(StreamJob):
     """Merges valid chats into the day-partitioned archive, without those it already holds."""
 
+    batch_interval = ARCHIVE_INTERVAL
+
     def __init__(self, spark: SparkSession, checkpoint: str, output: str | None = None):
         super().__init__(spark, checkpoint)
         self._columns = column_names(CHATS)

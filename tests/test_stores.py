@@ -130,6 +130,16 @@ def test_each_record_is_inserted_once(spark, tmp_path, days):
     assert rows_of(table.read().drop("day")) == Counter(set(second))
 
 
+def test_an_insert_does_not_look_at_other_days(spark, tmp_path):
+    table = _distinct_table(spark, tmp_path / "table")
+    table.insert(frame(spark, [("a", at(0))], RECORDS))
+    # A made-up stray folder, over which any listing of the whole table would fail.
+    arrive(tmp_path / "table/other=1", [("b", at(0))], RECORDS)
+    table.insert(frame(spark, [("a", at(0)), ("b", at(0))], RECORDS))
+    stored = spark.read.parquet(str(tmp_path / "table/day=2025-03-14"))
+    assert rows_of(stored) == Counter([("a", at(0)), ("b", at(0))])
+
+
 def test_files_of_a_crashed_insert_are_not_committed_by_the_next(spark, tmp_path):
     finished_task = tmp_path / "_temporary/0/task_202503140000_0001_m_000000"
     finished_task.mkdir(parents=True)

@@ -9,6 +9,7 @@ from datetime import time as clock_time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from roomtide.analytics.boards import CHAT_BOARDS, GIVERS_BY_GIFT, ROOMS, WORDS, Boards
 from roomtide.analytics.log_health import latest_commits
@@ -22,7 +23,7 @@ from roomtide.stores.snapshots import SnapshotStore
 from roomtide.streaming import activity, archives, consumers, live, totals, windows
 from roomtide.streaming.vehicles import StationSpeeds
 from tests.comparison import as_tuples, assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.made_up import arrive, chat, frame, gift, message
+from tests.made_up import arrive, at, chat, frame, gift, message
 
 
 @pytest.fixture(scope="module")
@@ -165,30 +166,41 @@ def test_a_quiet_board_keeps_its_last_window_and_still_takes_late_rows(spark, da
     )
 
 
-def test_arrival_rankings_go_by_the_clock_of_each_batch(spark, data, tmp_path):
-    work = tmp_path / "work"
+def test_arrivals_are_stamped_with_the_job_clock_also_in_a_replay(spark, data, tmp_path):
+    stamps, work = [], tmp_path / "work"
 
-    def run(*pieces, seconds_ahead=0):
-        class Ahead(live.ArrivalRankings):
+    class Watched(live.ArrivalRankings):
+        def handle(self, batch, batch_id):
+            stamps.extend(row[0] for row in rows_of(batch.where("topic = 'chat'").select("ts")))
+
+    log = FileLog(arrive(tmp_path / "log", [message(0, chat(), seconds=-1e8)]))
+    job = Watched(spark, str(work), data.lexicon(), SnapshotStore(spark, str(work / "snapshots")))
+    started = time.time()
+    job.drain(log.stream(spark))
+    assert started <= stamps[0].timestamp() <= time.time()
+    _forget_commit(work, 0)
+    job.drain(log.stream(spark))
+    assert stamps == [stamps[0]] * 2
+
+
+def test_arrival_rankings_follow_the_clock_even_when_nothing_arrives(spark, data, tmp_path):
+    def run(clock, *texts):
+        class AtSetTime(live.ArrivalRankings):
             def transform(self, records):
-                later = f"ts + INTERVAL {seconds_ahead} SECONDS AS ts"
-                return super().transform(records).selectExpr("* EXCEPT (ts)", later)
+                return super().transform(records).withColumn("ts", F.lit(at(clock)))
 
-        for piece in pieces:
-            arrive(tmp_path / "log", piece)
-        snapshots = SnapshotStore(spark, str(work / "snapshots"))
-        job = Ahead(spark, str(work), data.lexicon(), snapshots)
-        result = job.drain(FileLog(str(tmp_path / "log"), 1).stream(spark))
+        for text in texts:
+            arrive(tmp_path / "log", [message(clock, chat(text), seconds=-1e6 * clock)])
+        snapshots = SnapshotStore(spark, str(tmp_path / "snapshots"))
+        job = AtSetTime(spark, str(tmp_path / "work"), data.lexicon(), snapshots)
+        result = job.drain(FileLog(str(tmp_path / "log")).stream(spark))
         return dict(result.where("snapshot = 'wordsWindow'").select("item", "cnt").collect())
 
-    assert run([message(0, chat("old"), seconds=-1e8)]) == {"old": 1}
-    _forget_commit(work, 0)
-    assert run() == {"old": 1}
-    assert run([message(1, chat("old new"))], seconds_ahead=10) == {"old": 2, "new": 1}
-
-    # With nothing new, the first batch leaves the window; the last non-empty ranking stands.
-    assert run(seconds_ahead=10_000) == {"old": 1, "new": 1}
-    assert run([message(2, chat("new"), seconds=-1e8)], seconds_ahead=10_000) == {"new": 1}
+    assert run(0, "old") == {"old": 1}
+    assert run(55, "old new") == {"old": 2, "new": 1}
+    assert run(60) == {"old": 1, "new": 1}
+    assert run(500) == {"old": 1, "new": 1}
+    assert run(505, "new") == {"new": 1}
 
 
 def test_one_batch_of_arrivals_ranks_like_all_time(spark, awkward_dir):
