@@ -120,6 +120,16 @@ def test_bucketed_table_is_overwritten_and_totalled_without_a_shuffle(spark, dat
     assert layout == ["orc", "42", "[`headcount`]"]
 
 
+def test_buckets_written_in_several_files_are_not_read_by_one_task(spark, data, catalog):
+    whole = schools.store_bucketed(data.read("schools"), f"{catalog}.whole")
+    with default_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        split = schools.store_bucketed(data.read("schools"), f"{catalog}.split")
+    totals = schools.headcounts_by_name(split)
+    assert "Bucketed: false" in _plan(totals)
+    assert rows_of(totals) == rows_of(schools.headcounts_by_name(whole))
+    assert totals.dtypes == schools.headcounts_by_name(whole).dtypes
+
+
 def test_external_table_needs_a_new_folder_and_outlives_a_drop(spark, joined, catalog, tmp_path):
     managed, folder = f"{catalog}.managed", str(tmp_path / "it's here")
     user_schools.publish_external(joined, managed, str(tmp_path / "first"), f"{catalog}.first")
