@@ -11,6 +11,7 @@ from roomtide.operators.graph import connected_components, page_rank
 from roomtide.operators.ordered import KeyOrder, previous
 from roomtide.operators.overlap import most_similar_rooms
 from roomtide.operators.ranking import add_counts, count_by, top_counts
+from roomtide.operators.skew import join_hot_keys_apart
 from roomtide.workspace import materialize
 
 UNKNOWN_ROOM = 0
@@ -33,15 +34,15 @@ def room_communities(chats: DataFrame, links_per_room: int = 2) -> DataFrame:
     visits = room_visits(chats)
     links = most_similar_rooms(visits, links_per_room)
     members = connected_components(links.selectExpr("rid AS source", "other_rid AS target"))
-    sizes = members.groupBy(F.col("root").alias("community_id")).agg(F.expr("count(*) AS others"))
-    return (
+    rooms = materialize(
         visits.select("rid")
         .distinct()
         .join(members.withColumnRenamed("node", "rid"), "rid", "left")
         .selectExpr("rid", "coalesce(root, rid) AS community_id")
-        .join(sizes, "community_id", "left")
-        .selectExpr("rid", "community_id", "coalesce(others, 0) + 1 AS community_rooms")
     )
+    sizes = rooms.groupBy("community_id").agg(F.expr("count(*) AS community_rooms"))
+    sized = join_hot_keys_apart(rooms, sizes, "community_id", "inner")
+    return sized.select("rid", "community_id", "community_rooms")
 
 
 def room_flow_rank(chats: DataFrame, iterations: int = 20) -> DataFrame:

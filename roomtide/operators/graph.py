@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.operators.skew import broadcast_if_few
+from roomtide.operators.skew import broadcast_if_few, join_hot_keys_apart
 from roomtide.workspace import materialize
 
 _ITERATIONS_PER_PLAN = 5
+EDGES_PER_KEY = 256
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,14 +20,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves have no row. Edges are rewired until every component is a star around its root,
     which takes a logarithmic number of passes however long the chains are (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014).
+    "Connected Components in MapReduce and Beyond", 2014). The links of a hub, such as the root of a
+    giant component, stay spread over tasks.
     """
     links = edges.where("source <> target").selectExpr(
         "greatest(source, target) AS node", "least(source, target) AS root"
     )
     links = materialize(_collapse_batches(links))
     while not _are_stars(links):
-        links = materialize(_collapse_batches(_small_star(_large_star(links))))
+        links = materialize(_collapse_batches(_large_star(links)))
+        links = materialize(_collapse_batches(_small_star(links)))
     return links
 
 
@@ -37,13 +40,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that end's own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    moved = join_hot_keys_apart(links, onward, "root", "left")
+    return moved.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     return (
-        links.join(_lowest_neighbours(links), "node")
+        join_hot_keys_apart(links, _lowest_neighbours(links), "node", "inner")
         .selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
         .distinct()
     )
@@ -85,7 +89,8 @@ def page_rank(
 
     Nodes without edges out spread their score over all nodes. A spare node, whose id no real node
     has, tracks their joint score. So an iteration is one join and one sum, with no global total to
-    wait for. Both inputs are read several times, so pass them materialized.
+    wait for. A node with many edges out, above all the spare one, has them salted over as many
+    copies of its score. Both inputs are read several times, so pass them materialized.
     """
     outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
     nodes = nodes.join(outflow, "node", "left")
@@ -105,8 +110,9 @@ def page_rank(
         )
     )
     # What flows into a dead end also flows into the spare node, which stays even if there is none.
+    by_target = outflow.withColumnRenamed("node", "target")
     flows = materialize(
-        flows.join(outflow.withColumnRenamed("node", "target"), "target", "left")
+        flows.join(by_target, "target", "left")
         .selectExpr(
             "source AS node",
             f"explode(if(outflow IS NULL, array(target, {spare_id}), array(target))) AS target",
@@ -114,17 +120,40 @@ def page_rank(
             "base",
         )
         .union(nodes.sparkSession.sql(f"SELECT {spare_id}, {spare_id}, 0D, 0D"))
+        .groupBy("node", "target")
+        .agg(F.expr("sum(share) AS share"), F.expr("sum(base) AS base"))
     )
+    flows = materialize(salt_sources(flows))
+
+    def copied(scores: DataFrame) -> DataFrame:
+        return scores.selectExpr("target AS node", "score", "explode(sequence(1, copies)) AS salt")
 
     start = F.when(F.col("target") == spare_id, dead_ends * even).otherwise(even)
-    scores = flows.select(F.col("target").alias("node"), start.alias("score")).distinct()
+    scores = flows.select("target", "copies", start.alias("score")).distinct()
     flows = broadcast_if_few(flows)
     for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
         scores = (
-            flows.join(scores, "node")
-            .groupBy(F.expr("target AS node"))
+            flows.join(copied(scores), ["node", "salt"])
+            .groupBy("target", "copies")
             .agg(F.expr("sum(base + share * score) AS score"))
         )
-    return scores.where(f"node <> {spare_id}")
+    return scores.where(f"target <> {spare_id}").selectExpr("target AS node", "score")
+
+
+def salt_sources(edges: DataFrame) -> DataFrame:
+    """To ``(node, target)``, add ``salt`` and ``copies``, the number of salts that the target has.
+
+    About ``EDGES_PER_KEY`` edges at most share a node and a salt.
+    """
+    wide = materialize(
+        edges.groupBy("node")
+        .agg(F.expr(f"int(ceil(count(*) / {EDGES_PER_KEY})) AS copies"))
+        .where("copies > 1")
+    )
+    salted = join_hot_keys_apart(edges, wide, "node", "left").selectExpr(
+        *edges.columns, "1 + pmod(hash(target), coalesce(copies, 1)) AS salt"
+    )
+    by_target = wide.withColumnRenamed("node", "target")
+    return join_hot_keys_apart(salted, by_target, "target", "left").fillna({"copies": 1})

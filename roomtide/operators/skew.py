@@ -38,10 +38,12 @@ def sample_of(rows: DataFrame, values: Sequence[str], identity: Sequence[str]) -
     That takes one pass, needs no row count, and shuffles only the buckets.
     """
     buckets = min(shuffle_tasks(rows) * SAMPLES_PER_TASK, MAX_SAMPLES)
+    names = [f"value{place}" for place in range(len(values))]
     sample = (
-        rows.selectExpr("*", f"xxhash64({', '.join(identity)}) AS _draw")
-        .groupBy(F.expr(f"pmod(_draw, {buckets})"))
-        .agg(F.expr("count(*)"), *(F.expr(f"min_by({value}, _draw)") for value in values))
+        rows.selectExpr(f"xxhash64({', '.join(identity)})", *values)
+        .toDF("draw", *names)
+        .groupBy(F.expr(f"pmod(draw, {buckets})"))
+        .agg(F.expr("count(*)"), *(F.min_by(name, "draw") for name in names))
         .collect()
     )
     sizes = [row[1] for row in sample]
