@@ -8,6 +8,7 @@ identifiers that makes up a licence with ``=<licence>``.
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -58,17 +59,23 @@ def _normalise(sentence: Column) -> Column:
 
 
 def _identifiers(sentence: Column) -> Column:
-    """The identifiers in a normalised sentence, in their order; none if there are only names."""
+    """The identifiers of a normalised sentence: its clauses, then the names that it grants."""
+    granting = rf"\b(?:{rules.SENTENCES['grant']}|{rules.SENTENCES['offer']})\b.*"
+    granted = F.regexp_extract_all(sentence, F.lit(granting), 0)
+    names = F.flatten(F.transform(granted, lambda rest: _in_order(rest, rules.NAMES)))
+    return F.array_join(F.concat(_in_order(sentence, rules.SENTENCES), names), " ")
+
+
+def _in_order(text: Column, patterns: Mapping[str, str]) -> Column:
+    """The identifiers of those patterns that the text holds, by where each first stands."""
     places = [
         F.struct(
-            F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")).alias("place"),
+            F.regexp_instr(text, F.lit(rf"\b(?:{pattern})\b")).alias("place"),
             F.lit(identifier).alias("identifier"),
         )
-        for identifier, pattern in (rules.SENTENCES | rules.NAMES).items()
+        for identifier, pattern in patterns.items()
     ]
-    found = F.sort_array(F.filter(F.array(*places), lambda clause: clause["place"] > 0))
-    only_names = rf"^(?:(?:{'|'.join(rules.NAMES)})(?: |$))+$"
-    return F.regexp_replace(F.array_join(found["identifier"], " "), only_names, "")
+    return F.sort_array(F.filter(F.array(*places), lambda hit: hit["place"] > 0))["identifier"]
 
 
 def _rewrites() -> list[tuple[str, str]]:
