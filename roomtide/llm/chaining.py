@@ -142,7 +142,8 @@ def _bridge(
         source[passage.source_end : run.source_start + overlap].tolist(),
     )
     edits = passage.edits + gap_edits
-    if gap_edits > 2 * _EDITS_BEHIND or edits > max_edit_rate * (run.end - passage.start):
+    behind = gap_edits - max_edit_rate * (run.start + overlap - passage.end)
+    if behind > 2 * _EDITS_BEHIND or edits > max_edit_rate * (run.end - passage.start):
         return None
     return Match(passage.start, run.end, passage.source_start, run.source_end, edits)
 

@@ -78,7 +78,8 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
 def _chain(matches: DataFrame, seeding: Seeding) -> DataFrame:
     """Each chain with the ranges to fetch, and its anchors counted from the start of these."""
-    margin = seeding.min_words
+    # Edits may have spoilt all seeds for some way beyond either end of a chain.
+    margin = 3 * seeding.min_words
 
     def chains_of(anchors: list[list[int]]) -> Iterator[tuple]:
         matched = (Match(at, at + n, source_at, source_at + n) for at, source_at, n in anchors)
