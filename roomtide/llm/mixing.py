@@ -54,8 +54,8 @@ def mix(
 
     ``targets`` is as for ``calibrate``. Whether a row stays depends only on its id, its cell and
     the seed, so repeated rows stay or go together, as do a cell's rows without an id. Empty texts
-    weigh nothing and are drawn like the rest of their cell. If ``probability_column`` is given,
-    that column is added or replaced.
+    weigh nothing and are drawn like the rest of their cell; a class of only such texts is left out.
+    If ``probability_column`` is given, that column is added or replaced.
     """
     cell, chance = unused_name(documents, "cell"), unused_name(documents, "chance")
     chances = calibrate(documents, targets, fraction, tokens).select("cell", "probability")
