@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 import pyarrow as pa
+import pyarrow.dataset as ds
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomtide.filesystem import Location
 from roomtide.functions import words
 from roomtide.functions.words import HAN, Cutter, WordTrie, cut_texts, longest_match
+from roomtide.task_files import file_system_of
+from roomtide.workspace import scratch_folder
 
 # The cutters travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(words)
@@ -18,20 +25,24 @@ MAX_SHIPPED_CHARACTERS = 5_000_000
 
 
 class Lexicon:
-    """Cuts texts by the ``word`` column of a table, which is read once.
+    """Cuts texts by the ``word`` column of a table, as that is when the object is made.
 
-    A lexicon of checked size is sent to every task, and cutting needs no shuffle. A larger one is
-    joined to the texts instead, which works on batches and within ``foreachBatch``.
+    A lexicon of checked size is sent to every task. A larger one is copied to the shared folder,
+    where each batch of texts looks up just the words that it holds. Either way the words are the
+    same, no text is shuffled, and streams are cut like tables.
     """
 
     def __init__(self, entries: DataFrame, max_shipped_characters: int = MAX_SHIPPED_CHARACTERS):
         # Other entries cannot lie within a Han run, or cut it as it would be cut without them.
-        self._entries = entries.where(F.col("word").rlike(rf"^{HAN}{{2,}}\z")).select("word")
-        characters, self._longest = self._entries.selectExpr(
-            "coalesce(sum(length(word)), 0)", "max(length(word))"
+        entries = entries.where(F.col("word").rlike(rf"^{HAN}{{2,}}\z")).select("word")
+        characters, lengths = entries.selectExpr(
+            "coalesce(sum(length(word)), 0)", "collect_set(length(word))"
         ).first()
-        fits = characters <= max_shipped_characters
-        self._trie = WordTrie(self._entries.toArrow()["word"].to_pylist()) if fits else None
+        if characters <= max_shipped_characters:
+            trie = WordTrie(entries.toArrow()["word"].to_pylist())
+            self._trie_for = lambda texts: trie
+        else:
+            self._trie_for = _look_up_in_shared_copy(entries, lengths)
 
     def with_words(
         self,
@@ -41,13 +52,11 @@ class Lexicon:
         text: str = "chat_text",
     ) -> DataFrame:
         """Add ``words``: the pieces of the text that have ``min_length`` characters or more."""
-        trie = self._trie
-        if trie is None:
-            return self._with_words_by_join(rows, cutter, min_length, text)
+        trie_for = self._trie_for
 
         @F.arrow_udf("array<string>")
         def cut(texts: pa.Array) -> pa.Array:
-            return cut_texts(texts, cutter, trie, min_length)
+            return cut_texts(texts, cutter, trie_for(texts), min_length)
 
         return rows.withColumn("words", cut(text))
 
@@ -55,28 +64,20 @@ class Lexicon:
         """Add ``words``: those of ``chat_text`` that are long enough to count in rankings."""
         return self.with_words(rows, min_length=RANKED_WORD_LENGTH)
 
-    def _with_words_by_join(
-        self, rows: DataFrame, cutter: Cutter, min_length: int, text: str
-    ) -> DataFrame:
-        if rows.isStreaming:
-            raise ValueError("This lexicon is too large to ship; cut the stream batch by batch.")
-        rows = rows.withColumn("_digest", F.sha2(F.coalesce(text, F.lit("")), 256))
-        ahead = F.regexp_extract_all(text, F.lit(f"(?=({HAN}{{2,{self._longest}}}))"))
-        occurring = (
-            rows.select("_digest", F.explode(ahead).alias("ahead"))
-            .distinct()
-            .join(self._entries, F.expr("left(ahead, 2) = left(word, 2)"))
-            .where("startswith(ahead, word)")
-            .groupBy("_digest")
-            .agg(F.collect_set("word").alias("_occurring"))
-        )
 
-        @F.arrow_udf("array<string>")
-        def cut(texts: pa.Array, known: pa.Array) -> pa.Array:
-            return cut_texts(texts, cutter, WordTrie(known.flatten().to_pylist()), min_length)
-
-        return (
-            rows.join(occurring, "_digest", "left")
-            .withColumn("words", cut(text, "_occurring"))
-            .drop("_digest", "_occurring")
-        )
+def _look_up_in_shared_copy(
+    entries: DataFrame, lengths: list[int]
+) -> Callable[[pa.Array], WordTrie]:
+    spark = entries.sparkSession
+    uri = Location(spark, scratch_folder(spark, "lexicon")).uri
+    entries.distinct().write.parquet(uri)
+
+    def trie_for(texts: pa.Array) -> WordTrie:
+        runs = set(re.findall(f"{HAN}{{2,}}", "\n".join(texts.drop_null().to_pylist())))
+        pieces = {r[at : at + n] for r in runs for n in lengths for at in range(len(r) - n + 1)}
+        system, folder = file_system_of(uri)
+        occurs = ds.field("word").isin(pa.array(pieces, pa.string()))
+        found = ds.dataset(folder, filesystem=system).to_table(filter=occurs, use_threads=False)
+        return WordTrie(found["word"].to_pylist())
+
+    return trie_for

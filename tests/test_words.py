@@ -131,11 +131,11 @@ def test_smart_words_keep_numbers_with_units_and_addresses_whole(spark):
 
 
 @pytest.mark.parametrize("words_of", [chat_words, smart_chat_words])
-def test_a_lexicon_too_large_to_ship_is_joined_to_the_same_effect(spark, awkward_tables, words_of):
+def test_a_lexicon_too_large_to_ship_cuts_alike_without_a_shuffle(spark, awkward_tables, words_of):
     chats = frame(spark, awkward_tables["chat_history"], CHATS)
-    joined = words_of(chats, _lexicon(spark, max_shipped_characters=5))
-    assert "Join" in joined._jdf.queryExecution().optimizedPlan().toString()
-    assert rows_of(joined) == rows_of(words_of(chats, _lexicon(spark)))
+    looked_up = words_of(chats, _lexicon(spark, max_shipped_characters=5))
+    assert "Exchange" not in looked_up._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(looked_up) == rows_of(words_of(chats, _lexicon(spark)))
 
 
 def test_each_text_is_cut_once(spark, awkward_dir):
