@@ -5,21 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 
-# Hadoop's names of file systems that Arrow knows by another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-def _resolve(folder_uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, path = folder_uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + path.lstrip("/")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(path, '/:@')}")
+from roomtide.task_files import file_system_of
 
 
 @contextmanager
@@ -29,7 +19,7 @@ def new_file(folder_uri: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile]
     Tasks return these names in an index that Spark commits. So a file that a lost or repeated
     attempt leaves behind is in no index, and no reader meets it.
     """
-    system, folder = _resolve(folder_uri)
+    system, folder = file_system_of(folder_uri)
     name = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}{suffix}"
     system.create_dir(folder)
     with system.open_output_stream(f"{folder}/{name}.open", compression=None) as stream:
@@ -38,5 +28,5 @@ def new_file(folder_uri: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile]
 
 
 def open_file(folder_uri: str, name: str) -> pa.NativeFile:
-    system, folder = _resolve(folder_uri)
+    system, folder = file_system_of(folder_uri)
     return system.open_input_file(f"{folder}/{name}")
