@@ -12,7 +12,7 @@ ORDER = 4
 BREAK = " "
 WORD_START = BREAK * (ORDER - 1)
 # Stands for the spaces within a run of single characters, which is decoded as one word.
-GAP = "⁣"
+GAP = "\u2063"
 
 # Symbols of leetspeak, and the letters that each can stand for.
 LEET = {
@@ -37,7 +37,7 @@ LEET = {
     "*": "aeiou",
 }
 # What writers put between the letters of a word to hide it.
-SPACERS = GAP + ".-_*~/­​‌‍"
+SPACERS = GAP + ".-_*~/\u00ad\u200b\u200c\u200d"
 # What may stand ahead of and behind a word without hiding anything.
 OPENING, CLOSING = "\"'([{«“‘¿¡", "\"')]}»”’.,;:!?…"
 
