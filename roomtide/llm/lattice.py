@@ -52,6 +52,7 @@ _DOUBLED = 7.0
 _TRIPLE_MEANT = 2.0
 
 _BACKOFF = 0.1
+_REMEMBERED_STEPS = 100_000
 _BEAM = 12.0
 _MAX_PATHS = 16
 
@@ -70,9 +71,18 @@ class CharacterModel:
                 self._counts[gram[start:]] += count
                 self._contexts[gram[start:-1]] += count
         self._unseen = 1 / (1 + sum(len(gram) == 1 for gram in self._counts))
+        self._steps: dict[str, tuple[str, float]] = {}
 
     def step(self, context: str, character: str) -> tuple[str, float]:
         """The context after a character, and its cost. Anything but a letter ends the word."""
+        step = self._steps.get(context + character)
+        if step is None:
+            if len(self._steps) >= _REMEMBERED_STEPS:
+                self._steps.clear()
+            step = self._steps[context + character] = self._new_step(context, character)
+        return step
+
+    def _new_step(self, context: str, character: str) -> tuple[str, float]:
         if character.isalpha():
             return context[1:] + character, self._cost(context + character)
         return WORD_START, 0.0 if context == WORD_START else self._cost(context + BREAK)
@@ -146,8 +156,7 @@ def viterbi(lattice: list[list[tuple[str, float]]], model: CharacterModel) -> st
                     total += cost
                 if context not in extended or total < extended[context][0]:
                     extended[context] = total, (trail, text)
-        ranked = sorted(extended.items(), key=lambda path: path[1][0])[:_MAX_PATHS]
-        paths = {context: path for context, path in ranked if path[0] <= ranked[0][1][0] + _BEAM}
+        paths = extended if len(extended) == 1 else _within_beam(extended)
 
     _, trail = next(iter(paths.values()))
     pieces = []
@@ -155,3 +164,10 @@ def viterbi(lattice: list[list[tuple[str, float]]], model: CharacterModel) -> st
         trail, text = trail
         pieces.append(text)
     return "".join(reversed(pieces))
+
+
+def _within_beam(paths: dict[str, tuple[float, tuple]]) -> dict[str, tuple[float, tuple]]:
+    """The few paths that are close to the cheapest, which comes first."""
+    ranked = sorted(paths, key=lambda context: paths[context][0])[:_MAX_PATHS]
+    dearest = paths[ranked[0]][0] + _BEAM
+    return {context: paths[context] for context in ranked if paths[context][0] <= dearest}
