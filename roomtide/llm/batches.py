@@ -118,10 +118,13 @@ class Memo:
         if self._characters > self._max_characters:
             self._results, self._characters = {}, 0
         words = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._results]
-        self._results.update(zip(new, function(new), strict=True))
+        results = list(map(self._results.get, words))
+        places = [place for place, result in enumerate(results) if result is None]
+        new = [words[place] for place in places]
+        for place, word, result in zip(places, new, function(new), strict=True):
+            results[place] = self._results[word] = result
         self._characters += sum(map(len, new))
-        return list(map(self._results.__getitem__, words))
+        return results
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Encoding, Tokenizer
 
 from roomtide.llm.batches import Memo, Ragged, Words, bounds_of
 
 _REMEMBERED_CHARACTERS = 6_000_000
-_TEXTS_PER_CALL = 256
+_TEXTS_PER_CALL = 32
+_WORDS_PER_LINE = 32
+_SEPARATOR = " \x01 "
 
 # Steps of a tokenizer file that never look across white space.
 _WORD_NORMALIZERS = (
@@ -37,6 +41,10 @@ _WORD_SPLITTERS = (
     },
 )
 
+# Letters that no normal form changes, and punctuation that can close a word of them.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '.,;:!?")%&$#*'
+
 
 class TextEncoder:
     """Gives the library's own ids, without added special tokens, truncation or padding.
@@ -55,6 +63,7 @@ class TextEncoder:
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
         self.longest_added_token = max((len(token["content"]) for token in added), default=0)
         self.works_by_word = _works_by_word(settings)
+        self._works_by_stem = self.works_by_word and _works_by_stem(settings)
         self._memo = Memo(_REMEMBERED_CHARACTERS)
 
     @cached_property
@@ -71,13 +80,32 @@ class TextEncoder:
             packed = pa.array(self._packed_ids(texts.to_pylist()), pa.binary())
             return Ragged.from_binary(packed, self.dtype)
         words = Words(texts)
-        packed = pa.array(self._memo.apply(self._packed_ids, words.distinct), pa.binary())
+        parts = _stems_and_marks(words.distinct) if self._works_by_stem else [words.distinct]
+        packed = pc.binary_join_element_wise(*map(self._remembered_ids, parts), b"")
         return words.expand(packed, self.dtype)
 
     def with_offsets(self, text: str) -> Encoding:
         return self._library.encode(text, add_special_tokens=False)
 
-    def _packed_ids(self, texts: list[str]) -> Iterator[bytes]:
+    def _remembered_ids(self, words: pa.StringArray) -> pa.BinaryArray:
+        words = words.dictionary_encode()
+        packed = self._memo.apply(self._packed_word_ids, words.dictionary)
+        return pa.array(packed, pa.binary()).take(words.indices)
+
+    def _packed_word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """Encode several words as one text, and part them where only the separator can have been."""
+        mark = self.with_offsets(_SEPARATOR).ids
+        for some in batched(words, _WORDS_PER_LINE * _TEXTS_PER_CALL):
+            lines = [_SEPARATOR.join([*few, ""]) for few in batched(some, _WORDS_PER_LINE)]
+            ids = np.frombuffer(b"".join(self._packed_ids(lines)), self.dtype)
+            marks = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+            if len(marks) == len(some):
+                parted = Ragged(np.delete(ids, marks), np.append(0, marks - np.arange(len(some))))
+                yield from parted.to_binary().to_numpy(zero_copy_only=False)
+            else:
+                yield from self._packed_ids(some)
+
+    def _packed_ids(self, texts: Sequence[str]) -> Iterator[bytes]:
         for some in batched(texts, _TEXTS_PER_CALL):
             encodings = self._library.encode_batch_fast(some, add_special_tokens=False)
             ids = [encoding.ids for encoding in encodings]
@@ -86,10 +114,16 @@ class TextEncoder:
             yield from packed.to_numpy(zero_copy_only=False)
 
 
-def _works_by_word(settings: dict) -> bool:
+def _steps(settings: dict) -> tuple[list[dict], list[dict]]:
     normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"]
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    splitters = splitter.get("pretokenizers", [splitter]) if splitter else []
+    return (
+        normalizer.get("normalizers", [normalizer]) if normalizer else [],
+        splitter.get("pretokenizers", [splitter]) if splitter else [],
+    )
+
+
+def _works_by_word(settings: dict) -> bool:
+    normalizers, splitters = _steps(settings)
     return (
         all(step in _WORD_NORMALIZERS for step in normalizers)
         and any(step in _WORD_SPLITTERS for step in splitters[:1])
@@ -97,3 +131,23 @@ def _works_by_word(settings: dict) -> bool:
         and not any(char.isspace() for t in settings["added_tokens"] for char in t["content"])
         and not settings["model"].get("dropout")
     )
+
+
+def _works_by_stem(settings: dict) -> bool:
+    """Whether it also ignores case and cuts punctuation off a word, as it would a word apart."""
+    normalizers, splitters = _steps(settings)
+    return (
+        {"type": "Lowercase"} in normalizers
+        and {"type": "NFD"} not in normalizers
+        and splitters[0]["type"] != "WhitespaceSplit"
+        and all(set(t["content"]) - set(_LETTERS + _MARKS) for t in settings["added_tokens"])
+    )
+
+
+def _stems_and_marks(words: pa.StringArray) -> tuple[pa.StringArray, pa.StringArray]:
+    """Turn "Word," into "word" and ",", which halves the distinct words. Unusual ones stay whole."""
+    is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+    return (
+        pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _MARKS)), words),
+        pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), ""),
+    )
