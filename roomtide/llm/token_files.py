@@ -31,7 +31,7 @@ from roomtide.llm.frames import ship, texts_of
 from roomtide.llm.huffman import HuffmanCode, limited_code_lengths
 from roomtide.llm.tokenizer import TextEncoder
 from roomtide.operators.ordered import KeyOrder, running_sum
-from roomtide.operators.skew import spread_by
+from roomtide.operators.skew import shuffle_tasks, spread_by
 from roomtide.workspace import constant, materialize
 
 _MAGIC = b"HUFTOK01"
@@ -95,7 +95,7 @@ def write_token_files(
     code = ship(spark, HuffmanCode(lengths, block_size))
 
     coded_bytes = int(counts @ lengths) // 8
-    shards = max(spark.sparkContext.defaultParallelism, -(-coded_bytes // shard_bytes))
+    shards = max(shuffle_tasks(tokens), -(-coded_bytes // shard_bytes))
     coded = _encode(tokens, encoder.dtype, code, _shard_cuts(tokens, shards))
     ordered = coded.repartitionById(shards, "shard").sortWithinPartitions("doc_id", "codes")
     segments = materialize(_write_shards(ordered, f"{target.uri}/shards", code))
