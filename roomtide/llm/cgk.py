@@ -64,7 +64,9 @@ class WalkHasher:
             pointers += (copied * coins) >> 31
         return embedded
 
-    def signatures(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def signatures(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         """A row of signatures for each window. Windows of different lengths share none."""
         found = np.empty((len(starts), *self._sampled.shape[:2]), np.uint64)
         at_once = _COORDINATES_AT_ONCE // self._coins.size

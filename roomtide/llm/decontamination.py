@@ -150,7 +150,7 @@ class _Sieve:
         self._pairs_needed = {words: words - 1 - 2 * edits for words, edits in self.edits.items()}
         self._lengths_by_pair = _bit_table(parts.selectExpr("explode(pairs)", "item_words - 1"))
         signatures = parts.selectExpr("explode(signatures) AS signature")
-        self._signatures = _bit_table(signatures.selectExpr("*", "shiftrightunsigned(signature, 58)"))
+        self._signatures = _bit_table(signatures.selectExpr("signature", "signature >>> 58"))
 
     def windows(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The starts and lengths of the windows that hold enough word pairs, ordered by start."""

@@ -46,7 +46,8 @@ class Restorer:
         words = Words(pa.array(closed_up, pa.string()))
         restored = pa.array(self._memo.apply(self._restore_words, words.distinct), pa.string())
         bounds = pa.array(words.codes.bounds, pa.int32())
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, restored.take(words.codes.values)), " ")
+        by_text = pa.ListArray.from_arrays(bounds, restored.take(words.codes.values))
+        return pc.binary_join(by_text, " ")
 
     def _restore_words(self, words: list[str]) -> list[str]:
         return [restore_word(word, self._model) for word in words]
@@ -60,7 +61,8 @@ class Deobfuscator:
     """
 
     def __init__(self, documents: DataFrame, max_ngrams: int = 200_000):
-        counts = _count_ngrams(documents).orderBy(F.desc("uses"), "gram").limit(max_ngrams).toArrow()
+        commonest_first = _count_ngrams(documents).orderBy(F.desc("uses"), "gram")
+        counts = commonest_first.limit(max_ngrams).toArrow()
         packed = counts["gram"].to_numpy().astype(">i8").tobytes().decode("utf-16-be")
         grams = (packed[n : n + ORDER] for n in range(0, len(packed), ORDER))
         model = CharacterModel(dict(zip(grams, counts["uses"].to_pylist())))

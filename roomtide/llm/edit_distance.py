@@ -11,7 +11,7 @@ def edit_distance(left: Sequence[int], right: Sequence[int]) -> int:
 
 
 def best_occurrence(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int, int]:
-    """``(edits, start, end)`` of the closest stretch of the text; the first and shortest of ties."""
+    """``(edits, start, end)`` of the text's closest stretch; of ties, the first and shortest."""
     by_end = list(_distances(pattern, text, starts_anywhere=True))
     edits = min(by_end)
     end = by_end.index(edits)

@@ -140,7 +140,7 @@ def _shortened(run: str, cost: float) -> list[tuple[str, float]]:
         return [(run, cost)]
     if len(run) == 2:
         return [(run, cost), (run[0], cost + _DOUBLED)]
-    return [(run[:3], cost + _TRIPLE_MEANT), (run[:2], cost + _STRETCHED), (run[0], cost + _STRETCHED)]
+    return [(run[:3], cost + _TRIPLE_MEANT), *((run[:n], cost + _STRETCHED) for n in (2, 1))]
 
 
 def viterbi(lattice: list[list[tuple[str, float]]], model: CharacterModel) -> str:

@@ -60,7 +60,8 @@ class NeighbourIndex:
         hashes = min(math.ceil(math.log2(max(rows / _ROWS_PER_BUCKET, 2))), _MAX_HASHES)
         width = _WIDTH_PER_RADIUS * max(radius, 0.05)
         self._sample = ship(spark, sample)
-        self._tables = shipped = ship(spark, HashTables(self._dimension, tables, hashes, width, seed))
+        shipped = ship(spark, HashTables(self._dimension, tables, hashes, width, seed))
+        self._tables = shipped
         dimension = self._dimension
 
         @F.arrow_udf("array<bigint>")
@@ -101,7 +102,8 @@ class NeighbourIndex:
         return answered.unionByName(self._rerank(one_table, everywhere, k))
 
     def _comparable(self, vectors: DataFrame) -> DataFrame:
-        return one_per_id(vectors.where(F.size("embedding") == self._dimension), "vec_id", "embedding")
+        same_length = vectors.where(F.size("embedding") == self._dimension)
+        return one_per_id(same_length, "vec_id", "embedding")
 
     def _probe(self, queries: DataFrame, k: int, recall: float, max_probes: int) -> DataFrame:
         """``(vec_id, embedding, cell, buckets)``: a query once for each cell that it visits."""

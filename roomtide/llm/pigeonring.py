@@ -56,7 +56,7 @@ class Ring(NamedTuple):
         ]
 
     def chain_limits(self) -> list[tuple[np.ndarray, int]]:
-        """The longest chain of each budget short of the whole: its mask by start, and the budget."""
+        """For each budget short of the whole: its longest chain's mask by start, and the budget."""
         starts = range(self.segments)
         return [
             (np.array([self._chain(s, length) for s in starts], np.uint64), self.budget(length))

@@ -93,7 +93,7 @@ class TextEncoder:
         return pa.array(packed, pa.binary()).take(words.indices)
 
     def _packed_word_ids(self, words: list[str]) -> Iterator[bytes]:
-        """Encode several words as one text, and part them where only the separator can have been."""
+        """Encode several words as one text, and part them where only a separator can have been."""
         mark = self.with_offsets(_SEPARATOR).ids
         for some in batched(words, _WORDS_PER_LINE * _TEXTS_PER_CALL):
             lines = [_SEPARATOR.join([*few, ""]) for few in batched(some, _WORDS_PER_LINE)]
@@ -145,7 +145,7 @@ def _works_by_stem(settings: dict) -> bool:
 
 
 def _stems_and_marks(words: pa.StringArray) -> tuple[pa.StringArray, pa.StringArray]:
-    """Turn "Word," into "word" and ",", which halves the distinct words. Unusual ones stay whole."""
+    """Turn "Word," into "word" and ",", which halves the distinct words. Odd ones stay whole."""
     is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
     return (
         pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _MARKS)), words),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roomtide.llm.batches import Ragged, bounds_of, in_slices
 from roomtide.llm.deobfuscation import Deobfuscator
-from roomtide.llm.frames import bounded_sample, one_per_id, ship, texts_of
+from roomtide.llm.frames import bounded_sample, one_per_id, texts_of
 from roomtide.workspace import materialize
 
 THRESHOLD = 0.5
@@ -125,7 +125,10 @@ def _fragments_of(text: str) -> set[str]:
     """Each word, and its runs of a few characters, with a space marking a word's start and end."""
     words = {f" {word} " for word in _spaced(text).split(" ") if word}
     return words.union(
-        [word[at : at + n] for word in words for n in _FRAGMENT_LENGTHS for at in range(len(word) - n + 1)]
+        word[at : at + length]
+        for word in words
+        for length in _FRAGMENT_LENGTHS
+        for at in range(len(word) - length + 1)
     )
 
 

@@ -1,7 +1,5 @@
 """Benchmark matches against a full table of edit distances. Items and leaks are made up."""
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -73,10 +71,10 @@ def test_case_punctuation_unspaced_scripts_and_long_items(spark, monkeypatch, fi
 
 def test_odd_rows_and_odd_items(spark):
     last_words = " ".join(prose(30_000, 5).split()[-20:])
-    items = [(1, None), (2, ""), (3, "it's"), (None, prose(20, 2)), (4, last_words), (4, last_words)]
+    items = [(1, None), (2, ""), (3, "it's"), (None, prose(20, 2)), *[(4, last_words)] * 2]
     table = with_clashing_columns(documents(spark, odd_rows()))
     kept = drop_contaminated(table, with_clashing_columns(frame(spark, items, ITEMS)))
-    assert rows_of(kept) == Counter({r: n for r, n in rows_of(table).items() if r[0] not in (4, 5, -7)})
+    assert rows_of(kept) == rows_of(table.where("doc_id IS NULL OR doc_id NOT IN (4, 5, -7)"))
 
 
 def test_empty_tables(spark):

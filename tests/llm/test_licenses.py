@@ -30,7 +30,7 @@ CASES = {
         ["CC-BY-SA-3.0"],
         "copyleft",
     ),
-    "It is licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
+    "Licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
     GNU.format("", 2): (["GPL-2.0-or-later"], "copyleft"),
     GNU.format("Lesser ", 2.1): (["LGPL-2.1-or-later"], "copyleft"),
     "License: AGPLv3+": (["AGPL-3.0-or-later"], "copyleft"),

@@ -35,7 +35,11 @@ def test_probabilities_equal_the_textbook_method(corpus):
     cells = calibrate(corpus, TARGETS, fraction=0.2, tolerance=1e-9).collect()
     tokens = np.array([cell.tokens for cell in cells], float)
     fitted = tokens.copy()
-    shares = [{"a": 0.5, "b": 0.3, None: 0.2}, {"en": 0.5, "de": 0.5}, {"legal": 0.5, "general": 0.5}]
+    shares = [
+        {"a": 0.5, "b": 0.3, None: 0.2},
+        {"en": 0.5, "de": 0.5},
+        {"legal": 0.5, "general": 0.5},
+    ]
     for axis, by_value in list(enumerate(shares)) * 100:
         for value, share in by_value.items():
             members = np.array([cell.cell[axis] == value for cell in cells])
@@ -49,7 +53,8 @@ def test_the_sample_meets_all_targets_even_where_cells_are_used_up(corpus):
     assert not any(name in plan for name in ("Python", "Pandas", "InArrow"))
     rows, total = sample.collect(), corpus.agg(F.sum(mixing.word_count())).first()[0]
     assert max(row.p for row in rows) == 1
-    for column, value, share in [("source", None, 0.2), ("lang", "en", 0.5), ("topic", "legal", 0.5)]:
+    shares = [("source", None, 0.2), ("lang", "en", 0.5), ("topic", "legal", 0.5)]
+    for column, value, share in shares:
         held = sum(row.n for row in rows if row[column] == value)
         assert held / total == pytest.approx(0.45 * share, rel=0.04)
 

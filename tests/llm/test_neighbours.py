@@ -18,14 +18,14 @@ def units(rows):
 
 
 def recall_of(found, matrix, query_ids, k=5):
-    """The share of true neighbours found, after a check of scores and order. Ids are row numbers."""
+    """The share of true neighbours found, after checking scores and order. Ids are row numbers."""
     hits = 0
     for query in query_ids:
         cosines = units(matrix) @ units(matrix[query])
         cosines[query] = -np.inf
         rows = sorted((row for row in found if row.query_id == query), key=lambda row: row["rank"])
         assert [row["rank"] for row in rows] == list(range(1, k + 1))
-        assert [row.score for row in rows] == pytest.approx([cosines[r.vec_id] for r in rows], 1e-12)
+        assert all(row.score == pytest.approx(cosines[row.vec_id], 1e-12) for row in rows)
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
         hits += len({row.vec_id for row in rows} & set(np.argsort(-cosines)[:k]))
     return hits / (k * len(query_ids))
@@ -37,7 +37,8 @@ def test_probes_come_in_order_of_success_and_reach_the_recall():
     for seed in range(300):
         tables = HashTables(32, tables=4, hashes=6, width=1.5, seed=seed)
         probes = tables.probes(query, radius=0.5, recall=0.9, max_probes=512)
-        near, far = query + 0.5 * units(random.standard_normal(32)), units(random.standard_normal(32))
+        direction, far = units(random.standard_normal((2, 32)))
+        near = query + 0.5 * direction
         for point, outcomes in ((near, hits), (far, visited)):
             outcomes.append(any(b in p for b, p in zip(tables.buckets(point), probes)))
     assert np.mean(hits) > 0.85 and np.mean(visited) < 0.3
@@ -86,7 +87,8 @@ def test_queries_that_run_out_of_probes_are_answered_exactly(spark):
     matrix = np.random.default_rng(4).standard_normal((400, 16))
     table = frame(spark, list(enumerate(matrix.tolist())), VECTORS)
     index = NeighbourIndex(table, tables=1, block_bytes=100 * 16 * 8)
-    assert recall_of(index.search(table.where("vec_id < 9"), max_probes=1).collect(), matrix, range(9)) == 1
+    found = index.search(table.where("vec_id < 9"), max_probes=1).collect()
+    assert recall_of(found, matrix, range(9)) == 1
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])

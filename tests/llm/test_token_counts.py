@@ -14,7 +14,7 @@ from roomtide.llm.tokenizer import TextEncoder
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, odd_rows, prose, tokenizer_file, with_clashing_columns
 
-TRICKY = [*" \t\n\x01\x0b\x1c\x85\u00a0aAJ1'sΣİ漢.,!ÉßÞ×", "\u0301", "\u030c", "<|endoftext|>", "'ll", "🙂"]
+TRICKY = [*" \t\n\x01\x0b\x1c\x85\xa0aAJ1'sΣİ漢.,!ÉßÞ×🙂\u0301\u030c", "<|endoftext|>", "'ll"]
 
 
 def expected_counts(rows, name="word_bpe_49k.json"):
