@@ -12,8 +12,8 @@ SECOND_MICROS = 1_000_000
 DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_PATTERN = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
-# The first and last epoch millisecond of the years 1 to 9999, the range of a timestamp.
-MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+# A timestamp is 64 bits of microseconds, which reach some 292,000 years to either side of 1970.
+MAX_MILLIS = (2**63 - 1) // 1000
 
 
 def _floored_seconds(time: str, width: int, shift: int = 0) -> str:
@@ -44,8 +44,7 @@ def utc_hour(time: str) -> Column:
 
 def from_millis_sql(millis: str) -> str:
     """SQL for epoch milliseconds as a timestamp; null if no timestamp can hold them."""
-    lowest, highest = MILLIS_RANGE
-    return f"if({millis} BETWEEN {lowest} AND {highest}, timestamp_millis({millis}), NULL)"
+    return f"if({millis} BETWEEN -{MAX_MILLIS} AND {MAX_MILLIS}, timestamp_millis({millis}), NULL)"
 
 
 def from_millis(millis: str) -> Column:

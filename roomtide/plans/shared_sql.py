@@ -33,7 +33,7 @@ _ID = f"({_INTEGER})::BIGINT"
 _TEXT = "CASE WHEN left(@, 1) NOT IN ('{', '[') THEN json_extract_string(@, '$') END"
 _TIME = rf"""CASE
     WHEN regexp_full_match(@, '-?\d+')
-        AND try_cast(@ AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+        AND try_cast(@ AS BIGINT) BETWEEN -9223372036854775 AND 9223372036854775
         THEN epoch_ms(@::BIGINT)
     WHEN regexp_full_match(@, '"\d{{4}}-\d\d-\d\dT{_CLOCK}\.\d{{3}}Z"')
         THEN try_cast(trim(@, '"Z') AS TIMESTAMP)
@@ -129,6 +129,18 @@ def _payloads(topic: str) -> str:
     return f"(SELECT *, {leading_json('msg_value')} AS body FROM log WHERE topic = '{topic}')"
 
 
+def valid_readings(reports: str) -> str:
+    """The distinct good reports that name a vehicle, typed and with their period."""
+    return rf"""
+        SELECT DISTINCT reading_id, vehicle, try_cast(distance_text AS DOUBLE) AS distance_m,
+               try_cast(reached_text AS TIMESTAMP) AS reached_at,
+               (reached_at - INTERVAL '11 hours 32 minutes')::DATE AS period_date
+        FROM {reports}
+        WHERE vehicle IS NOT NULL AND regexp_full_match(distance_text, '-?\d+(\.\d+)?')
+          AND regexp_full_match(reached_text, '\d{{4}}-\d\d-\d\d {_CLOCK}')
+          AND reached_at IS NOT NULL"""
+
+
 def _or_zero(*columns: str) -> str:
     return ", ".join(f"coalesce({column}, 0) AS {column}" for column in columns)
 
@@ -161,15 +173,7 @@ SHARED = rf"""WITH RECURSIVE
         FROM (SELECT line_id, string_split(line_text, ',') AS fields FROM user_lines)
         WHERE len(fields) >= 3 AND regexp_full_match(fields[1], '[-+]?\d+') AND user_id IS NOT NULL
     ),
-    readings AS (
-        SELECT DISTINCT reading_id, vehicle, try_cast(distance_text AS DOUBLE) AS distance_m,
-               try_cast(reached_text AS TIMESTAMP) AS reached_at,
-               (reached_at - INTERVAL '11 hours 32 minutes')::DATE AS period_date
-        FROM station_readings
-        WHERE vehicle IS NOT NULL AND regexp_full_match(distance_text, '-?\d+(\.\d+)?')
-          AND regexp_full_match(reached_text, '\d{{4}}-\d\d-\d\d {_CLOCK}')
-          AND reached_at IS NOT NULL
-    )
+    readings AS ({valid_readings("station_readings")})
 """
 
 
