@@ -29,7 +29,9 @@ _FEATURES = (
 )
 
 
-def gifter_propensity(chats: DataFrame, gifts: DataFrame, cut: int) -> DataFrame:
+def gifter_propensity(
+    chats: DataFrame, gifts: DataFrame, cut: int, look_back_days: int = LOOK_BACK_DAYS
+) -> DataFrame:
     """``(uid, probability, gave)`` for each user who chatted before epoch second ``cut``.
 
     A logistic regression learns how users stood a week before the cut and whether they then gave,
@@ -37,7 +39,7 @@ def gifter_propensity(chats: DataFrame, gifts: DataFrame, cut: int) -> DataFrame
     ``gave`` says what happened in the week after the cut, for judging the model.
     """
     earlier_cut = cut - WEEK_SECONDS
-    standings = materialize(_standings(user_events(chats, gifts), earlier_cut, cut))
+    standings = materialize(_standings(user_events(chats, gifts), look_back_days, earlier_cut, cut))
     intercept, *weights = _fit(standings.where(f"cut = {earlier_cut}"))
     # Six decimals leave out the noise of summation order, so every run gives the same numbers.
     terms = [f"{weight:.6f}D * {feature}" for weight, feature in zip(weights, _FEATURES)]
@@ -61,7 +63,7 @@ def _fit(standings: DataFrame) -> list[float]:
     return [model.intercept, *model.coefficients]
 
 
-def _standings(events: DataFrame, *cuts: int) -> DataFrame:
+def _standings(events: DataFrame, look_back_days: int, *cuts: int) -> DataFrame:
     """Per cut and user who had chatted by then: their recent past, and whether they gave next."""
     days = (
         events.where("sent_at IS NOT NULL")
@@ -71,12 +73,12 @@ def _standings(events: DataFrame, *cuts: int) -> DataFrame:
         )
         .agg(F.expr("sum(chats) AS day_chats"), F.expr("sum(gifts) AS day_gifts"))
     )
-    recent = f"ago BETWEEN 1 AND {LOOK_BACK_DAYS}"
-    long_ago = LOOK_BACK_DAYS + 1
+    recent = f"ago BETWEEN 1 AND {look_back_days}"
+    long_ago = look_back_days + 1
     measures = [
         "bool_or(ago >= 1 AND day_chats > 0) AS had_chatted",
         "bool_or(ago BETWEEN -6 AND 0 AND day_gifts > 0) AS gave",
-        f"least(max(ago), {LOOK_BACK_DAYS}) AS days_known",
+        f"least(max(ago), {look_back_days}) AS days_known",
     ]
     for kind in ("chat", "gift"):
         active = f"{recent} AND day_{kind}s > 0"

@@ -16,10 +16,12 @@ NEIGHBOURS = 10
 POPULARITY_WEIGHT = 0.3
 
 
-def recommend_rooms(chats: DataFrame, cut: int, limit: int = 5) -> DataFrame:
+def recommend_rooms(
+    chats: DataFrame, cut: int, limit: int = 5, neighbours: int = NEIGHBOURS
+) -> DataFrame:
     """``(uid, rank, rid, score)``: new rooms for each user, from chats before epoch second ``cut``.
 
-    This is a nearest-neighbour model. Each of a user's rooms votes for its ``NEIGHBOURS`` most
+    This is a nearest-neighbour model. Each of a user's rooms votes for its ``neighbours`` most
     similar rooms with their similarity. A room's score is its mean vote plus a bonus for its share
     of all users, which also fills the list of a user whose rooms have few neighbours.
     """
@@ -28,8 +30,8 @@ def recommend_rooms(chats: DataFrame, cut: int, limit: int = 5) -> DataFrame:
     user_count = max(users.count(), 1)
     rooms = _by_popularity(visits)
 
-    neighbours = materialize(most_similar_rooms(visits, NEIGHBOURS, min_shared=1))
-    voted = look_up(visits, neighbours, "rid").selectExpr("uid", "other_rid AS rid", "similarity")
+    similar = materialize(most_similar_rooms(visits, neighbours, min_shared=1))
+    voted = look_up(visits, similar, "rid").selectExpr("uid", "other_rid AS rid", "similarity")
     # A room without votes can only win if fewer than `limit` new rooms are more popular.
     places = users.selectExpr("uid", f"explode(sequence(1, visited + {limit})) AS place")
     popular = look_up(places, rooms, "place").selectExpr("uid", "rid", "0D AS similarity")

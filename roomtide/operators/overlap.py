@@ -1,113 +1,163 @@
 """Each room's most similar rooms by shared audience (Jaccard), exactly.
 
-Only rooms that share a user are ever compared. The danger is the *roamer*, such as a bot that is in
-every room and so links them all. Roamers are not expanded into pairs of rooms: each becomes one bit
-in a mask per room, and the roamers that two rooms share are counted from their masks.
+Only rooms that share a user are ever compared. A *regular*, who visits few rooms, is expanded into
+the pairs of these. A *roamer*, such as a bot that is in every room, never is. Instead the rooms are
+dealt into blocks, each two blocks meet in a task that counts their shared roamers, and only each
+room's best few leave that task. So the rows shuffled grow with the rooms and not with their pairs.
 """
 
 from __future__ import annotations
 
+import math
+import sys
+from collections import defaultdict
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.operators.ranking import top_per_group
-from roomtide.operators.skew import spread_by
-from roomtide.workspace import constant
+from roomtide.operators.skew import broadcast_if_few, shuffle_tasks, spread_by
+from roomtide.workspace import materialize
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROOMS_PER_BLOCK = 128
-_MAX_ROAMERS = 62
-_ROAMER_SALTS = 16
+MAX_ROOMS_OF_REGULAR = 128
+_ROAMER_VISITS_PER_BLOCK = 1_000_000
+_TILE = ("block", "other_block")
 
 
 def most_similar_rooms(
-    visits: DataFrame, limit: int, min_shared: int = 2, rooms_per_block: int = ROOMS_PER_BLOCK
+    visits: DataFrame, limit: int, min_shared: int = 2, max_rooms: int = MAX_ROOMS_OF_REGULAR
 ) -> DataFrame:
     """From distinct ``(uid, rid)`` to ``(rid, rank, other_rid, shared_users, similarity)``.
 
-    ``visits`` is read several times, so pass it materialized.
+    ``visits`` is read several times, so pass it materialized. ``max_rooms`` tells regulars from
+    roamers, and has no effect on the result.
     """
-    reach = visits.groupBy("uid").agg(F.expr("count(*) AS rooms"))
-    wide = reach.where(f"rooms > {rooms_per_block}")
-    widest = [row.uid for row in wide.orderBy(F.desc("rooms"), "uid").take(_MAX_ROAMERS + 1)]
-    roamers = widest[:_MAX_ROAMERS]
+    roamers = visits.groupBy("uid").agg(F.expr("count(*) AS rooms")).where(f"rooms > {max_rooms}")
+    (roamer_visits,) = roamers.agg(F.sum("rooms")).first()
+    rooms = visits.groupBy("rid").agg(F.expr("count(*) AS audience"))
+    if not roamer_visits:
+        return _best(_scored(_shared_regulars(visits), rooms, min_shared), limit)
 
-    visits = visits.withColumn(
-        "bit", F.array_position(constant(roamers, "array<bigint>"), F.col("uid")).cast("int") - 1
+    roamers = broadcast_if_few(roamers.select("uid"))
+    pairs = materialize(_shared_regulars(visits.join(roamers, "uid", "left_anti")))
+    # Leaving out roamers can only lower a similarity, so a room's last one here is a floor.
+    by_regulars = materialize(_best(_scored(pairs, rooms, min_shared), limit))
+    floors = by_regulars.where(f"rank = {limit}").selectExpr("rid", "similarity AS floor")
+    roamed = (
+        visits.join(roamers, "uid", "left_semi")
+        .groupBy("rid")
+        .agg(F.expr("sort_array(collect_list(uid)) AS roamers"))
+        .join(rooms, "rid")
+        .join(floors, "rid", "left")
+        .fillna({"floor": 0.0})
     )
-    rooms = visits.groupBy("rid").agg(
-        F.expr("count(*) AS audience"), F.expr("bit_or(if(bit < 0, 0, 1L << bit)) AS roamers")
+    blocks = math.ceil(max(shuffle_tasks(visits) ** 0.5, roamer_visits / _ROAMER_VISITS_PER_BLOCK))
+    candidates = (
+        roamer_candidates(roamed, pairs, blocks, limit, min_shared)
+        .unionByName(by_regulars.drop("rank"))
+        .groupBy("rid", "other_rid")
+        .agg(F.expr("max(shared_users) AS shared_users"), F.expr("max(similarity) AS similarity"))
     )
-    regulars = visits.where("bit < 0")
-    if len(widest) > len(roamers):
-        blocks = _paired_blocks(regulars, wide, rooms_per_block)
-    else:
-        # No user who is left has more than rooms_per_block rooms.
-        whole = regulars.groupBy("uid").agg(F.collect_list("rid").alias("these"))
-        blocks = whole.selectExpr("these", "these AS those")
-    pairs = (
-        blocks.selectExpr("explode(these) AS rid", "those")
-        .selectExpr("rid", "explode(those) AS other_rid", "1 AS regulars")
+    return _best(candidates, limit)
+
+
+def _shared_regulars(visits: DataFrame) -> DataFrame:
+    """``(rid, other_rid, shared_users)``, each pair once."""
+    return (
+        visits.groupBy("uid")
+        .agg(F.collect_list("rid").alias("visited"))
+        .selectExpr("explode(visited) AS rid", "visited")
+        .selectExpr("rid", "explode(visited) AS other_rid")
         .where("rid < other_rid")
+        .groupBy("rid", "other_rid")
+        .agg(F.expr("count(*) AS shared_users"))
     )
-    if roamers:
-        pairs = pairs.unionByName(_roamer_candidates(rooms, limit, min_shared))
-    pairs = pairs.groupBy("rid", "other_rid").agg(F.sum("regulars").alias("regulars"))
 
-    others = rooms.toDF("other_rid", "other_audience", "other_roamers")
-    similar = (
-        pairs.where(f"regulars + {len(roamers)} >= {min_shared}")
-        .join(rooms, "rid")
-        .join(others, "other_rid")
-        .withColumn("shared_users", F.expr("regulars + bit_count(roamers & other_roamers)"))
-        .where(f"shared_users >= {min_shared}")
-        .selectExpr(
-            "stack(2, rid, other_rid, other_rid, rid) AS (rid, other_rid)",
-            "shared_users",
-            "shared_users / (audience + other_audience - shared_users) AS similarity",
-        )
-    )
-    return top_per_group(similar, ["rid"], ["similarity DESC", "other_rid"], limit).select(
-        "rid", "rank", "other_rid", "shared_users", "similarity"
-    )
+
+def _both_ways(pairs: DataFrame, *values: str) -> DataFrame:
+    return pairs.selectExpr("stack(2, rid, other_rid, other_rid, rid) AS (rid, other_rid)", *values)
 
 
-def _paired_blocks(visits: DataFrame, wide: DataFrame, rooms_per_block: int) -> DataFrame:
-    """Cut the room lists of wide users into blocks, and spread the pairs of blocks over tasks."""
-    block = f"pmod(xxhash64(rid), ceil(coalesce(rooms, 1) / {rooms_per_block})) AS block"
-    blocks = (
-        visits.join(wide, "uid", "left")
-        .groupBy("uid", F.expr(block))
-        .agg(F.collect_list("rid").alias("these"))
+def _scored(pairs: DataFrame, rooms: DataFrame, min_shared: int) -> DataFrame:
+    sized = (
+        pairs.where(f"shared_users >= {min_shared}")
+        .join(rooms, "rid")
+        .join(rooms.toDF("other_rid", "other_audience"), "other_rid")
     )
-    paired = blocks.join(blocks.toDF("uid", "other_block", "those"), "uid")
-    return spread_by(paired, "uid", "block", "other_block")
+    similarity = "shared_users / (audience + other_audience - shared_users) AS similarity"
+    return _both_ways(sized, "shared_users", similarity)
 
 
-def _roamer_candidates(rooms: DataFrame, limit: int, min_shared: int) -> DataFrame:
-    """The pairs that can reach a room's top ``limit`` on shared roamers alone.
+def _best(scored: DataFrame, limit: int) -> DataFrame:
+    ranked = top_per_group(scored, ["rid"], ["similarity DESC", "other_rid"], limit)
+    return ranked.select("rid", "rank", "other_rid", "shared_users", "similarity")
 
-    Take the highest bit that two rooms share. All rooms whose masks agree with the second room's up
-    to that bit share at least as many users with the first, so the ones with the smallest audiences
-    are the most similar. The first ``limit + 1`` of each such class therefore stand for all of it.
-    """
-    prefixes = (
-        rooms.where("roamers <> 0")
-        .selectExpr("*", f"explode(sequence(0, {_MAX_ROAMERS - 1})) AS bit")
-        .withColumn("prefix", F.expr("roamers & ((2L << bit) - 1)"))
-        .where(f"bit_get(roamers, bit) = 1 AND bit_count(prefix) >= {min_shared}")
+
+def roamer_candidates(
+    roamed: DataFrame, pairs: DataFrame, blocks: int, limit: int, min_shared: int
+) -> DataFrame:
+    """For each room with roamers, its best ``limit`` in each block, counting all shared users."""
+    own, each = f"pmod(hash(rid), {blocks})", f"explode(sequence(0, {blocks - 1})) AS met"
+    rooms = roamed.selectExpr("*", each).selectExpr(
+        *roamed.columns,
+        f"stack(2, {own}, met, true, met, {own}, false) AS (block, other_block, asks)",
     )
-    smallest = top_per_group(prefixes, ["prefix"], ["audience", "rid"], limit + 1).selectExpr(
-        "bit",
-        f"explode(sequence(0L, {_ROAMER_SALTS - 1})) AS salt",
-        "rid AS other_rid",
-        "roamers AS other_roamers",
+    pairs = _both_ways(pairs, "shared_users").selectExpr(
+        "*", f"{own} AS block", f"pmod(hash(other_rid), {blocks}) AS other_block"
     )
+
+    def best(rooms: pa.Table, pairs: pa.Table) -> pa.Table:
+        return _best_in_tile(rooms.to_pandas(), pairs.to_pandas(), limit, min_shared)
+
     return (
-        prefixes.withColumn("salt", F.expr(f"pmod(xxhash64(rid), {_ROAMER_SALTS})"))
-        .join(smallest, ["bit", "salt"])
-        .withColumn("shared", F.expr("roamers & other_roamers"))
-        .where(f"rid <> other_rid AND shared >> bit = 1 AND bit_count(shared) >= {min_shared}")
-        .selectExpr(
-            "least(rid, other_rid) AS rid", "greatest(rid, other_rid) AS other_rid", "0 AS regulars"
-        )
+        spread_by(rooms, *_TILE)
+        .groupBy(*_TILE)
+        .cogroup(spread_by(pairs, *_TILE).groupBy(*_TILE))
+        .applyInArrow(best, "rid bigint, other_rid bigint, shared_users bigint, similarity double")
     )
+
+
+def _best_in_tile(
+    rooms: pd.DataFrame, pairs: pd.DataFrame, limit: int, min_shared: int
+) -> pa.Table:
+    """Rooms with the same roamers form a *crowd*, and each two crowds are compared only once."""
+    rooms = rooms.assign(key=[roamers.tobytes() for roamers in rooms.roamers])
+    others = rooms[~rooms.asks].sort_values(["audience", "rid"])
+    other_ids, audiences = others.rid.to_numpy(), others.audience.to_numpy()
+    crowd_of, crowds = pd.factorize(others.key)
+    crowds_of_roamer = defaultdict(list)
+    for crowd, roamers in enumerate(others.drop_duplicates("key").roamers):
+        for roamer in roamers.tolist():
+            crowds_of_roamer[roamer].append(crowd)
+    crowds_of_roamer = {roamer: np.array(found) for roamer, found in crowds_of_roamer.items()}
+    # On roamers alone, a crowd's smallest rooms are the most similar. One may be the room itself.
+    smallest = np.flatnonzero(others.groupby("key").cumcount() <= limit)
+
+    pairs = pairs.assign(other=pd.Index(other_ids).get_indexer(pairs.other_rid)).query("other >= 0")
+    pairs_of_room, nothing = pairs.groupby("rid").indices, np.empty(0, np.int64)
+    partners, regulars = pairs.other.to_numpy(), pairs.shared_users.to_numpy()
+
+    found = [(nothing, nothing, nothing, np.empty(0))]
+    for _, crowd in rooms[rooms.asks].groupby("key"):
+        met = [crowds_of_roamer.get(roamer, nothing) for roamer in crowd.roamers.iat[0].tolist()]
+        in_common = np.bincount(np.concatenate(met), minlength=len(crowds))
+        linked = smallest[in_common[crowd_of[smallest]] >= min_shared]
+        for rid, audience, floor in zip(crowd.rid, crowd.audience, crowd["floor"]):
+            own = pairs_of_room.get(rid, nothing)
+            # No room is more similar on roamers alone than one with just these visitors.
+            hopeful = linked if len(met) / audience >= floor else nothing
+            rivals = np.concatenate([partners[own], np.setdiff1d(hopeful, partners[own], True)])
+            ids, shared = other_ids[rivals], in_common[crowd_of[rivals]]
+            shared[: len(own)] += regulars[own]
+            similarity = shared / (audience + audiences[rivals] - shared)
+            kept = np.flatnonzero((ids != rid) & (shared >= min_shared) & (similarity >= floor))
+            kept = kept[np.lexsort((ids[kept], -similarity[kept]))[:limit]]
+            found.append((np.full(len(kept), rid), ids[kept], shared[kept], similarity[kept]))
+    columns = list(map(np.concatenate, zip(*found)))
+    return pa.table(columns, names=["rid", "other_rid", "shared_users", "similarity"])

@@ -6,13 +6,14 @@ from itertools import pairwise, permutations
 
 import pytest
 
-from roomtide.operators.graph import connected_components
+from roomtide.operators import graph, overlap
+from roomtide.operators.graph import connected_components, salt_sources
 from roomtide.operators.ordered import KeyOrder, following, max_before, previous, running_sum
 from roomtide.operators.overlap import most_similar_rooms
 from roomtide.operators.ranking import running_top, sliding_top
 from roomtide.operators.skew import broadcast_if_few, join_hot_keys_apart, look_up
 from roomtide.plans.rooms import room_flow_rank
-from roomtide.workspace import default_settings
+from roomtide.workspace import default_settings, materialize
 from tests.comparison import rows_of
 from tests.made_up import at, frame, write_folder
 
@@ -125,11 +126,14 @@ def _visits(kind):
         visits |= {(-bot, room) for bot in (3, 4, 5) for room in rng.sample(range(40), 25)}
     if kind == "crowd":
         visits |= {(-user, room) for user in range(1, 90) for room in rng.sample(range(40), 9)}
+    if isinstance(kind, int):
+        visits |= {(-1 - user, room) for user in range(kind) for room in rng.sample(range(60), 30)}
     return visits
 
 
 @pytest.mark.parametrize(
-    ("kind", "min_shared"), [("sparse", 1), ("bots", 1), ("bots", 2), ("crowd", 2)]
+    ("kind", "min_shared"),
+    [("sparse", 1), ("bots", 1), ("bots", 2), ("crowd", 2), (62, 2), (200, 2)],
 )
 def test_most_similar_rooms(spark, kind, min_shared):
     audiences = defaultdict(set)
@@ -146,7 +150,7 @@ def test_most_similar_rooms(spark, kind, min_shared):
         for rank, entry in enumerate(sorted(entries, key=lambda e: (-e[2], e[0]))[:3], 1)
     )
     visits = frame(spark, list(_visits(kind)), "uid bigint, rid bigint")
-    assert rows_of(most_similar_rooms(visits, 3, min_shared, rooms_per_block=5)) == expected
+    assert rows_of(most_similar_rooms(visits, 3, min_shared, max_rooms=5)) == expected
 
 
 def test_bots_in_every_room_do_not_pair_all_rooms(spark):
@@ -156,6 +160,35 @@ def test_bots_in_every_room_do_not_pair_all_rooms(spark):
     assert rows_of(best) == Counter([(0, 2, 99_999), (1, 2, 1)])
 
 
+def test_rows_shuffled_for_roamers_grow_with_the_rooms_and_not_their_pairs(spark, monkeypatch):
+    candidates, counts = overlap.roamer_candidates, []
+
+    def counted(*arguments):
+        counts.append((found := materialize(candidates(*arguments))).count())
+        return found
+
+    monkeypatch.setattr(overlap, "roamer_candidates", counted)
+    for rooms in (500, 1000):
+        halves = spark.range(200 * rooms).selectExpr("id % 200 AS uid", "id DIV 200 AS rid")
+        most_similar_rooms(halves.where("hash(uid, rid) > 0"), limit=5)
+    # Each room's best five in each of two blocks.
+    assert counts == [500 * 5 * 2, 1000 * 5 * 2]
+
+
+def test_no_join_key_holds_all_edges_of_a_hub(spark):
+    edges = salt_sources(spark.range(1, 20_000).selectExpr("0L AS node", "id AS target"))
+    sizes = [row["count"] for row in edges.groupBy("node", "salt").count().collect()]
+    assert sum(sizes) == 19_999 and max(sizes) < 2 * graph.EDGES_PER_KEY
+
+
+def test_no_task_holds_a_giant_component(spark):
+    nodes = spark.range(2, 20_000, numPartitions=4)
+    star = materialize(nodes.selectExpr("id AS node", "1L AS root"))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tasks = rows_of(graph._large_star(star).selectExpr("spark_partition_id()"))
+    assert max(tasks.values()) <= 5000
+
+
 def test_components_of_long_chains_and_a_hub(spark):
     rng = random.Random(2)
     nodes = rng.sample(range(-200, 200), 300)
@@ -169,7 +202,8 @@ def test_components_of_long_chains_and_a_hub(spark):
     assert rows_of(members) == Counter(expected)
 
 
-def test_room_flow_rank(spark, awkward_dir, awkward_tables):
+def test_room_flow_rank(spark, awkward_dir, awkward_tables, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_KEY", 4)
     steps = sorted((u, t, r) for u, _, _, t, r in awkward_tables["chat_history"] if u and t and r)
     moves = [(a[2], b[2]) for a, b in pairwise(steps) if a[0] == b[0] and a[2] != b[2]]
     _assert_page_rank(room_flow_rank(spark, awkward_dir), {r for *_, r in steps}, moves)
