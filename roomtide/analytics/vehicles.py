@@ -15,32 +15,39 @@ RESET_TIME = time(11, 32)
 _TIME_ORDER = ["reached_at", "reading_id"]
 
 
-def valid_readings(reports: DataFrame, reset_at: time = RESET_TIME) -> DataFrame:
-    """Reports with a vehicle, a plain decimal distance and a real time, as typed rows.
+def with_reading(reports: DataFrame, reset_at: time = RESET_TIME) -> DataFrame:
+    """Add ``distance_m``, ``reached_at`` and ``period_date``, which is null just for bad reports.
 
-    ``period_date`` names the day that began at the last ``reset_at`` (UTC). Copies stay.
+    A good one has a plain decimal distance and a real time. Its period is the day that began at the
+    last ``reset_at`` (UTC).
     """
     reset_seconds = reset_at.hour * HOUR_SECONDS + reset_at.minute * 60 + reset_at.second
-    return (
-        reports.where(r"vehicle IS NOT NULL AND distance_text RLIKE r'^-?[0-9]+(\.[0-9]+)?\z'")
-        .select(
-            "reading_id",
-            "vehicle",
-            parse_utc_time("reached_text").alias("reached_at"),
-            F.expr("try_cast(distance_text AS double) AS distance_m"),
-        )
-        .where("reached_at IS NOT NULL")
-        .withColumn("period_date", utc_date("reached_at", reset_seconds))
-    )
+    is_decimal = F.col("distance_text").rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
+    return reports.select(
+        "*",
+        parse_utc_time("reached_text").alias("reached_at"),
+        F.expr("try_cast(distance_text AS double) AS distance_m"),
+    ).withColumn("period_date", F.when(is_decimal, utc_date("reached_at", reset_seconds)))
+
+
+def valid_readings(reports: DataFrame, reset_at: time = RESET_TIME) -> DataFrame:
+    """The good reports that name a vehicle, as typed rows. Copies stay."""
+    good = with_reading(reports, reset_at).where("vehicle IS NOT NULL AND period_date IS NOT NULL")
+    return good.select("reading_id", "vehicle", "reached_at", "distance_m", "period_date")
 
 
 def with_legs(order: KeyOrder, readings: DataFrame) -> DataFrame:
-    """Add the distance, time and speed since the previous reading in the given order.
+    """Add the leg since the previous reading in the given order. Copies become one."""
+    origin = previous("struct(distance_m, reached_at)")
+    return leg_from(order.scan(readings, drop_copies=True, origin=origin))
+
 
-    Speed is per whole hour, so it is null for a leg of less than one. Copies become one.
+def leg_from(readings: DataFrame) -> DataFrame:
+    """Replace the reading ``origin`` by the distance, time and speed since then.
+
+    Speed is per whole hour, so it is null for a leg of less than one.
     """
-    origin = previous("struct(distance_m, reached_at)")
-    return order.scan(readings, drop_copies=True, origin=origin).selectExpr(
+    return readings.selectExpr(
         "* EXCEPT (origin)",
         "distance_m - origin.distance_m AS delta_m",
         "unix_seconds(reached_at) - unix_seconds(origin.reached_at) AS gap_seconds",

@@ -44,6 +44,11 @@ class Location:
         listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
         return re.findall(rf"/({pattern})(?=,|}}$)", listing)
 
+    def has_data(self) -> bool:
+        """Whether there is anything here but hidden files, such as those of an unfinished write."""
+        entries = self._fs.listStatus(self._path) if self.exists() else ()
+        return any(entry.getPath().getName()[0] not in "._" for entry in entries)
+
     def holds(self, relative_path: str) -> bool:
         return self._fs.exists(self._path_type(self._path, relative_path))
 

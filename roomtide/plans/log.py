@@ -28,8 +28,8 @@ _LATEST_COMMITS = """
 
 
 def message_tail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow all topics on the console; returns every record with its position as text."""
-    job = consumers.MessageTail(spark, scratch_folder(spark, "tail"))
+    """Follow all topics; returns every record with its position as text, and prints a preview."""
+    job = consumers.MessageTail(spark, scratch_folder(spark, "tail"), shown=20)
     return job.drain(DataFolder(spark, data_dir).stream("messages"))
 
 

@@ -3,6 +3,7 @@
 CHAT_TOPIC = "chat"
 GIFT_TOPIC = "gift"
 BULK_TOPIC = "bulk"
+STATION_TOPIC = "station"
 
 MESSAGES = (
     "msg_offset bigint, topic string, partition_id bigint, ts timestamp, "

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.payloads import STRICT_JSON
+from roomtide.operators.skew import shuffle_tasks
 from roomtide.workspace import materialize
 
 CURRENT_EDITION = "gift_names"
@@ -13,6 +14,7 @@ NEXT_EDITION = "gift_names_next"
 # What dashboards show for a gift that the dictionary cannot name ("unknown").
 UNKNOWN_GIFT = "未知"
 MAX_BROADCAST_BYTES = 4 << 20
+_MAX_SALTS = 256
 
 
 def dictionary_rows(kv_store: DataFrame, edition: str = CURRENT_EDITION) -> DataFrame:
@@ -33,6 +35,7 @@ class GiftDictionary:
     """One edition, frozen as it is when the object is made.
 
     It is broadcast if its text is within ``max_broadcast_bytes``, else joined from a written copy.
+    That copy has every name several times, so that the gifts of a popular id spread over tasks.
     """
 
     def __init__(
@@ -46,16 +49,21 @@ class GiftDictionary:
         found = entry.select(F.when(fits, F.col("entry_value"))).first()
         text = "{}" if found is None else found[0]
         if text is None:
-            self._names = materialize(_members(entry))
+            self._salts = min(shuffle_tasks(entry), _MAX_SALTS)
+            salt = f"explode(sequence(0, {self._salts - 1})) AS gid_salt"
+            self._names = materialize(_members(entry)).selectExpr("*", salt)
         else:
+            self._salts = None
             one_row = kv_store.sparkSession.range(1, numPartitions=1)
             self._names = F.broadcast(_members(one_row.select(F.lit(text).alias("entry_value"))))
 
     def with_names(self, gifts: DataFrame, default: str | None = UNKNOWN_GIFT) -> DataFrame:
         """Set ``gift_name`` from ``gid``, replacing any name that the sender gave."""
+        gifts, same_id = gifts.drop("gift_name"), F.expr("string(gid) = gid_text")
+        if self._salts:
+            same_id &= F.pmod(F.hash(*gifts.columns), F.lit(self._salts)) == F.col("gid_salt")
         return (
-            gifts.drop("gift_name")
-            .join(self._names, F.expr("string(gid) = gid_text"), "left")
+            gifts.join(self._names, same_id, "left")
             .withColumn("gift_name", F.coalesce("gift_name", F.lit(default)))
-            .drop("gid_text")
+            .drop("gid_text", "gid_salt")
         )

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import json
+import operator
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.schemas import MESSAGES, column_names
+from roomtide.operators.ranges import nested_evenly
+from roomtide.schemas import MESSAGES, STATION_READINGS, column_names
 from roomtide.sources.tables import stream_parquet
-from roomtide.workspace import constant
+from roomtide.workspace import constant_rows
 
 KAFKA_SCHEME = "kafka://"
+# The connector's name for the first offset that a partition still holds.
+_EARLIEST = -2
+_BOUNDS = "topic string, partition_id bigint, from_offset bigint, until_offset bigint"
 
 Offsets = Mapping[str, Mapping[int, int]]
 """An offset per topic and partition."""
@@ -26,11 +33,18 @@ def subscribed(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
 
 def from_offsets(messages: DataFrame, start: Offsets) -> DataFrame:
     """Keep the messages at or above their partition's start. Partitions not named keep all."""
-    starts = constant(start, "map<string,map<string,bigint>>")
-    own_start = F.try_element_at(
-        F.try_element_at(starts, F.col("topic")), F.col("partition_id").cast("string")
-    )
-    return messages.where(F.coalesce(F.col("msg_offset") >= own_start, F.lit(True)))
+    # Plain comparisons, which Parquet scans take over. Partitions with one start share a test.
+    partitions_by_start = defaultdict(list)
+    for topic, offsets in start.items():
+        for partition, offset in offsets.items():
+            partitions_by_start[topic, offset].append(partition)
+    tests = [
+        (F.col("topic") != topic)
+        | ~F.col("partition_id").isin(partitions)
+        | (F.col("msg_offset") >= offset)
+        for (topic, offset), partitions in partitions_by_start.items()
+    ]
+    return messages.where(nested_evenly(tests, operator.and_)) if tests else messages
 
 
 @dataclass(frozen=True)
@@ -39,10 +53,11 @@ class FileLog:
 
     path: str
     files_per_batch: int | None = None
+    extra_options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         """The log as it is now. Without ``topics``, all of them."""
-        files = spark.read.schema(MESSAGES).parquet(self.path)
+        files = spark.read.schema(MESSAGES).options(**self.extra_options).parquet(self.path)
         return subscribed(files.selectExpr(*column_names(MESSAGES)), topics)
 
     def stream(
@@ -52,17 +67,32 @@ class FileLog:
         start: Offsets | None = None,
     ) -> DataFrame:
         """The log from its earliest messages, or from ``start``, and as it grows."""
-        files = stream_parquet(spark, self.path, MESSAGES, self.files_per_batch)
+        files = self._follow(spark, MESSAGES)
         messages = subscribed(files.selectExpr(*column_names(MESSAGES)), topics)
         return from_offsets(messages, start) if start else messages
 
+    def bounds(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """Each partition's first offset and the one after its last. No key or payload is read."""
+        partitions = self.read(spark, topics).groupBy("topic", "partition_id")
+        return partitions.agg(
+            F.expr("min(msg_offset) AS from_offset"), F.expr("max(msg_offset) + 1 AS until_offset")
+        )
+
+    def station_stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """A folder of station readings, standing in for the one partition of the first topic."""
+        readings = self._follow(spark, STATION_READINGS)
+        return readings.select(F.lit(topics[0]).alias("topic"), F.expr("0L AS partition_id"), "*")
+
+    def _follow(self, spark: SparkSession, schema: str) -> DataFrame:
+        return stream_parquet(spark, self.path, schema, self.files_per_batch, **self.extra_options)
+
 
 @dataclass(frozen=True)
 class KafkaLog:
     """Kafka topics, through the spark-sql-kafka connector, which must be on the class path."""
 
     brokers: str
-    extra_options: Mapping[str, str] = field(default_factory=dict)
+    extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def options(
         self, topics: Sequence[str] | None = None, start: Offsets | None = None
@@ -85,13 +115,38 @@ class KafkaLog:
         topics: Sequence[str] | None = None,
         start: Offsets | None = None,
     ) -> DataFrame:
-        """The log from its earliest messages, or from ``start``, and as it grows.
-
-        The connector wants ``start`` to name every partition; ``from_offsets`` takes fewer.
-        """
-        options = self.options(topics, start)
+        """The log from its earliest messages, or from ``start``, and as it grows."""
+        options = self.options(topics, start and self.complete_start(spark, topics, start))
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
+    def station_stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """Station readings, with their topic and partition."""
+        records = spark.readStream.load(format="kafka", includeHeaders=True, **self.options(topics))
+        return from_station_records(records)
+
+    def complete_start(self, spark: SparkSession, topics: Sequence[str], start: Offsets) -> Offsets:
+        """A start for every partition, as the connector demands; by default the earliest."""
+        complete: dict[str, dict[int, int]] = defaultdict(dict)
+        for topic, partition, first, _ in self.bounds(spark, topics).collect():
+            wanted = start.get(topic, {}).get(partition, _EARLIEST)
+            complete[topic][partition] = wanted if wanted >= first else _EARLIEST
+        return complete
+
+    def bounds(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """Each partition's first offset and the one after its last, as the brokers report them."""
+        jvm, kafka = spark._jvm, spark._jvm.org.apache.kafka
+        options = self.options(topics).items()
+        settings = {k.removeprefix("kafka."): v for k, v in options if k.startswith("kafka.")}
+        raw = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, raw, raw)) as consumer:
+            partitions = jvm.java.util.ArrayList()
+            for topic in topics or list(consumer.listTopics().keySet()):
+                for found in consumer.partitionsFor(topic):
+                    partitions.add(kafka.common.TopicPartition(topic, found.partition()))
+            firsts, ends = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
+            rows = [(p.topic(), p.partition(), firsts[p], ends[p]) for p in partitions]
+        return constant_rows(spark, [dict(zip(column_names(_BOUNDS), r)) for r in rows], _BOUNDS)
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The connector's binary records as messages. Bytes that are not UTF-8 become U+FFFD."""
@@ -105,12 +160,35 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def from_station_records(records: DataFrame) -> DataFrame:
+    """A station's record has the distance as key, the time as value and a header ``vehicle``."""
+    vehicle = "try_element_at(filter(headers, header -> header.key = 'vehicle'), -1).value"
+    return records.selectExpr(
+        "topic",
+        "bigint(`partition`) AS partition_id",
+        "`offset` AS reading_id",
+        f"make_valid_utf8(string({vehicle})) AS vehicle",
+        "make_valid_utf8(string(key)) AS distance_text",
+        "make_valid_utf8(string(value)) AS reached_text",
+    )
+
+
 MessageLog = FileLog | KafkaLog
 
 
-def open_log(address: str, batch_size: int | None = None) -> MessageLog:
-    """``kafka://host:port,...`` or a path. A batch takes ``batch_size`` records, or files."""
-    if address.startswith(KAFKA_SCHEME):
-        limit = {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
-        return KafkaLog(address.removeprefix(KAFKA_SCHEME), limit)
-    return FileLog(address, batch_size)
+def open_log(
+    address: str,
+    batch_size: int | None = None,
+    group: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> MessageLog:
+    """``kafka://host:port,...`` or a path. A batch takes ``batch_size`` records, or files.
+
+    ``options`` go to Spark's reader as they are, such as ``kafka.security.protocol``. A folder has
+    no use for a consumer ``group``.
+    """
+    if not address.startswith(KAFKA_SCHEME):
+        return FileLog(address, batch_size, dict(options or {}))
+    own = {"maxOffsetsPerTrigger": batch_size, "kafka.group.id": group}
+    given = {name: str(value) for name, value in own.items() if value}
+    return KafkaLog(address.removeprefix(KAFKA_SCHEME), given | dict(options or {}))

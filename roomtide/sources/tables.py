@@ -13,10 +13,10 @@ _MIN_SPLIT_BYTES = 4 << 20
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, **options: str
 ) -> DataFrame:
     """Follow a Parquet folder, oldest files first. A single file is a stream of one batch."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     location = Location(spark, path)

@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roomtide.operators.ordered import KeyOrder, running_sum
+from roomtide.operators.skew import look_up
+from roomtide.workspace import materialize
 
 USERS = "user_id bigint, username string, date_text string"
 
@@ -12,6 +17,33 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     return spark.read.schema("line_text string").text(folder, lineSep=line_end)
 
 
+def numbered_lines(spark: SparkSession, folder: str, skipped: DataFrame | None = None) -> DataFrame:
+    """``(line_id, file_name, line_text)``, numbered from 1 by file name and then down each file.
+
+    Files whose ``file_name`` is in ``skipped`` are not opened.
+    """
+    lines = read_lines(spark, folder)
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    if skipped is not None:
+        # No more names than the folder's listing, which Spark holds on the driver anyway.
+        listed = spark.read.format("binaryFile").load(folder).selectExpr(f"{name} AS file_name")
+        wanted = listed.join(skipped, "file_name", "left_anti").collect()
+        lines = lines.where(F.expr(name).isin([row.file_name for row in wanted]))
+    placed = materialize(
+        lines.selectExpr(
+            f"{name} AS file_name",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS place",
+            "line_text",
+        )
+    )
+    files = placed.select("file_name").distinct()
+    files = files.selectExpr("*", "row_number() OVER (ORDER BY file_name) AS file_number")
+    placed = look_up(placed, files, "file_name")
+    order = KeyOrder(placed, [], ["file_number", "block", "place"])
+    return order.scan(placed, line_id=running_sum("1")).select("line_id", "file_name", "line_text")
+
+
 def with_user_fields(lines: DataFrame) -> DataFrame:
     """Add ``user_id``, ``username`` and ``date_text``. The id is null exactly for bad lines.
 

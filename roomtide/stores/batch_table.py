@@ -8,12 +8,12 @@ from collections import deque
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.filesystem import Location
 from roomtide.schemas import column_names
-from roomtide.workspace import constant_rows
+from roomtide.workspace import TIMES_WITH_STATISTICS, constant_rows, default_settings
 
 FOLD_EVERY = 8
 # No batch rewrites more than this many others, so a fold cannot stall the stream for long.
@@ -36,9 +36,11 @@ class BatchTable:
     Every eighth batch folds the seven before it into its own folder, every 64th the 63 before it,
     and so on, which keeps folders few. ``merge`` reduces the rows of several batches on such folds
     and on reads, for instance by adding up counts; it must not depend on how batches are grouped.
+    Files are sorted by the ``order`` column, so that a filter on it skips their other pages.
 
     A table has one writer at a time. That writer removes the folders which it wrote itself
-    ``grace_seconds`` after it has superseded them, so a read may take that long.
+    ``grace_seconds`` after it has superseded them, so a read may take that long. It never removes
+    what an earlier run wrote; ``unused_folders`` lists those for whoever looks after the storage.
     """
 
     def __init__(
@@ -48,10 +50,11 @@ class BatchTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         grace_seconds: float = GRACE_SECONDS,
+        order: str | None = None,
     ):
         self._spark, self._schema, self._merge = spark, schema, merge or (lambda rows: rows)
         self._location = Location(spark, path)
-        self._grace_seconds = grace_seconds
+        self._grace_seconds, self._order = grace_seconds, order
         self._own_live: set[_Part] = set()
         self._own_superseded: deque[tuple[float, _Part]] = deque()
 
@@ -59,11 +62,16 @@ class BatchTable:
         """The highest batch id written, or -1."""
         return max((part.last for part in self._live_parts()), default=-1)
 
-    def read(self) -> DataFrame:
+    def read(self, where: Column | str = "true") -> DataFrame:
+        """The rows, or those that pass a test on the columns by which they are merged."""
         parts = self._live_parts()
-        rows = self._read(parts)
+        rows = self._read(parts).where(where)
         return self._merge(rows) if len(parts) > 1 else rows
 
+    def read_latest_folder(self) -> DataFrame:
+        """The rows of the last batch, and of any that it has folded in."""
+        return self._read(self._live_parts()[-1:])
+
     def add(self, batch_id: int, rows: DataFrame) -> bool:
         """Store a batch's rows, which are already merged among themselves. False if held before."""
         parts = self._live_parts()
@@ -85,12 +93,21 @@ class BatchTable:
         self._write(0, batch_id, rows)
         return True
 
-    def _live_parts(self) -> list[_Part]:
-        """The complete folders that no wider one covers, in order."""
+    def unused_folders(self) -> list[str]:
+        """The folders that no new read will use, because complete ones cover their batches."""
+        live = self._live_parts()
+        covered = [part for part in self._parts() if live and part.last <= live[-1].last]
+        return [f"{self._location.uri}/{part.name}" for part in covered if part not in live]
+
+    def _parts(self) -> list[_Part]:
         names = self._location.names(r"batches-\d+-\d+-\w+")
         parts = [_Part(*map(int, name.split("-")[1:3]), name) for name in names]
+        return sorted(parts, key=lambda part: (part.first, -part.last, part.name))
+
+    def _live_parts(self) -> list[_Part]:
+        """The complete folders that no wider one covers, in order."""
         live: list[_Part] = []
-        for part in sorted(parts, key=lambda part: (part.first, -part.last, part.name)):
+        for part in self._parts():
             if live and part.first <= live[-1].last:
                 continue
             if part in self._own_live or self._location.holds(f"{part.name}/_SUCCESS"):
@@ -105,11 +122,11 @@ class BatchTable:
 
     def _write(self, first: int, last: int, rows: DataFrame) -> None:
         part = _Part(first, last, f"batches-{first}-{last}-{uuid.uuid4().hex[:12]}")
-        (
-            rows.selectExpr(*column_names(self._schema))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self._location.uri}/{part.name}")
-        )
+        rows = rows.selectExpr(*column_names(self._schema))
+        writer = (rows.sortWithinPartitions(self._order) if self._order else rows).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        with default_settings(rows.sparkSession, TIMES_WITH_STATISTICS):
+            writer.parquet(f"{self._location.uri}/{part.name}")
         self._retire_own_parts(covered_by=part)
         self._own_live.add(part)
 
@@ -128,14 +145,21 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self._columns, self._keys = column_names(schema), list(keys)
-        self._versions = BatchTable(spark, path, f"{schema}, version bigint", self._newest)
+        schema = f"{schema}, version bigint"
+        self._versions = BatchTable(spark, path, schema, self._newest, order=keys[0])
 
     def is_empty(self) -> bool:
         """Whether nothing was ever written."""
         return self._versions.last_batch() < 0
 
-    def read(self) -> DataFrame:
-        return self._versions.read().selectExpr(*self._columns)
+    def read(self, where: Column | str = "true") -> DataFrame:
+        """The rows, or those whose keys pass a test. One on the first key skips most other data."""
+        return self._versions.read(where).selectExpr(*self._columns)
+
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows of the latest write, whose batch id this must be. Older folders are not read."""
+        rows = self._versions.read_latest_folder().where(F.col("version") == batch_id)
+        return rows.selectExpr(*self._columns)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> bool:
         """Write rows with distinct keys, all or none. False if ``batch_id`` was written before."""
@@ -149,3 +173,25 @@ class KeyedTable:
         return rows.groupBy(*self._keys).agg(
             *(F.expr(f"max_by({column}, version) AS {column}") for column in values)
         )
+
+
+class SlotTable(KeyedTable):
+    """A table in which a later write replaces all earlier rows of the slots that it has rows for.
+
+    A row whose ``is_empty`` is true stands for a slot that no longer has any.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, f"slot bigint, {schema}, is_empty boolean", keys=["slot"])
+
+    def read(self, where: Column | str = "true") -> DataFrame:
+        return super().read(where).where("is_empty IS NULL").drop("slot", "is_empty")
+
+    def replace_slots(self, slots: DataFrame, rows: DataFrame, batch_id: int) -> bool:
+        """Make ``rows``, each with a ``slot``, the only ones of their slots and of ``slots``."""
+        marks = slots.selectExpr("slot", "true AS is_empty")
+        return self.upsert(rows.unionByName(marks, allowMissingColumns=True), batch_id)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy("slot").agg(F.max("version").alias("version"))
+        return rows.join(versions, ["slot", "version"], "left_semi")

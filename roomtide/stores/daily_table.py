@@ -2,14 +2,39 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
+from roomtide.filesystem import Location
+from roomtide.workspace import materialize, settings
+
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 
-def replace_days(rows: DataFrame, path: str, day: str) -> DataFrame:
-    """Replace the partitions of the days that have rows here, and read the whole table back."""
+def replace_days(rows: DataFrame, path: str, day: str, days: Sequence[date] = ()) -> DataFrame:
+    """Replace the days that have rows here, empty the others of ``days``, and read all back."""
+    spark, rows = rows.sparkSession, materialize(rows) if days else rows
     (
         rows.hint("rebalance", day)
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(path, mode="overwrite", partitionBy=day)
     )
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    filled = {found for (found,) in rows.select(day).distinct().collect()} if days else set()
+    for emptied in set(days) - filled:
+        if Location(spark, path).holds(f"{day}={emptied}"):
+            view = f"daily_{uuid.uuid4().hex}"
+            spark.read.schema(rows.schema).parquet(path).createTempView(view)
+            empty_partition(rows.drop(day), view, day, str(emptied))
+            spark.catalog.dropTempView(view)
+    return spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+
+
+def empty_partition(like: DataFrame, table: str, column: str, value: str | None) -> None:
+    """Overwrite one partition with no rows. ``like`` has the table's other columns."""
+    statement = f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION ({column} = :value) TABLE {{none}}"
+    # A dynamic overwrite would leave a partition alone for which it has no rows.
+    with settings(like.sparkSession, {OVERWRITE_MODE: "static"}):
+        like.sparkSession.sql(statement, {"table": table, "value": value}, none=like.limit(0))

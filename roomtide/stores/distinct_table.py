@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Sequence
 from contextlib import nullcontext
 
@@ -10,15 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.filesystem import Location
-from roomtide.functions.clock import utc_date
+from roomtide.functions.clock import slot_number, utc_date
+from roomtide.operators.ranges import Ranges
+from roomtide.operators.skew import broadcast_if_few
 from roomtide.schemas import column_names
-from roomtide.workspace import cached, constant_rows, default_settings
+from roomtide.workspace import (
+    TIMES_WITH_STATISTICS,
+    appender,
+    cached,
+    constant_rows,
+    default_settings,
+)
 
-_MAX_LISTED_DAYS = 100
+_SLOT_SECONDS = 10
 # The name that Spark gives the folder of a null partition value.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-# Spark's default encoding of timestamps has no minimum and maximum by which to skip files.
-_TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class DistinctTable:
@@ -66,33 +71,27 @@ class DistinctTable:
             self._append(fresh.hint("rebalance", self._day) if many_days else fresh)
 
     def _append(self, rows: DataFrame) -> None:
-        # Under its own attempt id, a write cannot commit the task files of one that crashed.
-        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        with default_settings(rows.sparkSession, _TIMES_WITH_STATISTICS):
-            writer.parquet(self._location.uri, mode="append", partitionBy=self._day)
+        with default_settings(rows.sparkSession, TIMES_WITH_STATISTICS):
+            appender(rows).parquet(self._location.uri, partitionBy=self._day)
 
     def _held_around(self, records: DataFrame) -> DataFrame:
-        """The stored rows on the records' days, within each day's range of times.
+        """The stored rows that may be copies of the records.
 
-        The days' folders are named outright, so the rest of the table is not even listed.
+        Only the folders of the records' days are listed, only pages with their short slots of time
+        are read, and only rows with one of their digests go on to be shuffled.
         """
-        day, time = self._day, self._time
-        spans = (
-            records.groupBy(F.expr(f"'{day}=' || coalesce(string({day}), '{_NULL_DAY}')"))
-            .agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time)))
-            .take(_MAX_LISTED_DAYS + 1)
-        )
-        if len(spans) > _MAX_LISTED_DAYS:
-            return self.read()
-        root = self._location
-        folders = [f"{root.uri}/{folder}" for folder, _, _ in spans if root.holds(folder)]
-        if not folders:
+        root, time = self._location, self._time
+        name = f"'{self._day}=' || coalesce(string({self._day}), '{_NULL_DAY}') AS name"
+        stored = [{"name": folder} for folder in root.names(f"{self._day}=[^,/}}]+")]
+        folders = constant_rows(self._spark, stored, "name string")
+        wanted = records.selectExpr(name).distinct().join(folders, "name").collect()
+        if not wanted:
             return constant_rows(self._spark, [], self._schema)
-        in_spans = " OR ".join(
-            f"{time} IS NULL"
-            if first is None
-            else f"({time} >= timestamp_micros({first}) AND {time} <= timestamp_micros({last}))"
-            for _, first, last in spans
-        )
+
+        slots = Ranges.covering(records, slot_number(time, _SLOT_SECONDS))
         reader = self._spark.read.schema(self._schema).option("basePath", root.uri)
-        return reader.parquet(*folders).where(in_spans)
+        held = reader.parquet(*(f"{root.uri}/{folder}" for (folder,) in wanted))
+        held = held.where(f"{time} IS NULL OR {slots.meet(time, time, _SLOT_SECONDS)}")
+        digest = F.xxhash64(*self._identity)
+        digests = broadcast_if_few(records.select(digest.alias("digest")).distinct())
+        return held.join(digests, digest == F.col("digest"), "left_semi")

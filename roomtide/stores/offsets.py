@@ -38,6 +38,13 @@ class OffsetStore(KeyedTable):
             )
         )
 
+    def advance(self, handled: DataFrame) -> None:
+        """Commit each partition's highest ``until_offset``, unless it stands higher already."""
+        partition = ["topic", "partition_id"]
+        reached = handled.select(*partition, "until_offset")
+        reached = reached.union(self.read().select(*partition, "next_offset"))
+        self.commit(reached.groupBy(*partition).agg(F.max("until_offset").alias("until_offset")))
+
     def copy_from(self, positions: DataFrame) -> None:
         """Start an unused store from this group's rows among positions that are kept elsewhere."""
         if self.is_empty():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,5 +33,19 @@ class SnapshotStore(KeyedTable):
     def get(self, snapshot: str, group: str = "") -> str | None:
         """One document, or None if it was never published."""
         wanted = (F.col("snapshot") == snapshot) & (F.col("grp") == group)
-        found = self.read().where(wanted).first()
+        found = self.read(wanted).first()
         return found.payload if found else None
+
+    def export(self, folder: str, snapshots: Sequence[str] | None = None) -> DataFrame:
+        """Write all documents of the snapshots, by default of all, and read them back.
+
+        Each snapshot gets the subfolder ``snapshot=NAME``, whose text files hold a document per
+        line and replace those of its earlier export. No document passes through the driver.
+        """
+        wanted = F.lit(True) if snapshots is None else F.col("snapshot").isin(list(snapshots))
+        documents = self.read(wanted).select("snapshot", "payload")
+        writer = documents.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("snapshot").text(folder)
+        lines = documents.sparkSession.read.schema("payload string, snapshot string").text(folder)
+        group = "if(startswith(payload, '{'), from_json(payload, 'rid string').rid, '') AS grp"
+        return lines.where(wanted).selectExpr("snapshot", group, "payload")

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import SECOND_MICROS, slot_number, slot_start
+from roomtide.functions.clock import SECOND_MICROS, slot_number
 from roomtide.operators.decoding import valid_events
-from roomtide.operators.ordered import KeyOrder, number_runs, running_sum
-from roomtide.streaming.job import PartialsJob
+from roomtide.operators.ordered import KeyOrder, running_sum
+from roomtide.operators.ranges import Ranges
+from roomtide.operators.skew import broadcast_if_few
+from roomtide.schemas import column_names
+from roomtide.streaming.job import PartialsJob, PublishingJob
+from roomtide.workspace import cached
 
 BROADCAST_GIFT_TYPE = 1
 SESSION_GAP_SECONDS = 300
 REACTION_SECONDS = 30
 
+_VISITOR = ["uid", "rid"]
 _IS_BROADCAST = f"gift_type <=> {BROADCAST_GIFT_TYPE}"
 _ONE_OF_ITS_KIND = ("bigint(is_chat) AS chats", "bigint(NOT is_chat) AS gifts")
 
@@ -22,52 +27,56 @@ def _sums(*columns: str) -> list:
     return [F.expr(f"sum({column}) AS {column}") for column in columns]
 
 
-class RoomActivity(PartialsJob):
+class RoomActivity(PublishingJob):
     """Chats, chatters and gifts per room and minute.
 
     Partials are kept per chatter, which makes the distinct count exact across batches.
     """
 
     schema = (
-        "rid bigint, minute_start timestamp, chatter bigint, "
+        "rid bigint, slot bigint, chatter bigint, "
         "chats bigint, gifts bigint, broadcast_gifts bigint"
     )
+    result_schema = (
+        "rid bigint, minute_start timestamp, chats bigint, chatters bigint, "
+        "gifts bigint, broadcast_gifts bigint"
+    )
 
     def transform(self, records: DataFrame) -> DataFrame:
-        events = valid_events(records).withColumn("minute_start", slot_start("ts", 60))
+        events = valid_events(records).withColumn("slot", slot_number("ts", 60))
         return events.selectExpr(
             "rid",
-            "minute_start",
+            "slot",
             "if(is_chat AND uid <> 0, uid, NULL) AS chatter",
             *_ONE_OF_ITS_KIND,
             f"bigint({_IS_BROADCAST}) AS broadcast_gifts",
         )
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        return partials.groupBy("rid", "minute_start", "chatter").agg(
+        return partials.groupBy("rid", "slot", "chatter").agg(
             *_sums("chats", "gifts", "broadcast_gifts")
         )
 
-    def result(self) -> DataFrame:
-        minutes = self.partials.read().groupBy("rid", "minute_start")
-        return minutes.agg(
-            *_sums("chats"),
+    def finish(self, partials: DataFrame) -> DataFrame:
+        return partials.groupBy("rid", "slot").agg(
+            F.expr("timestamp_seconds(slot * 60) AS minute_start"),
             F.expr("count(chatter) AS chatters"),
-            *_sums("gifts", "broadcast_gifts"),
+            *_sums("chats", "gifts", "broadcast_gifts"),
         )
 
 
 class ViewerSessions(PartialsJob):
     """Each user's visits to a room: runs of chats and gifts with no pause longer than ``gap``.
 
-    Rows within one gap-long slot always share a visit, so only each slot's span is kept. A late
-    row widens a span or adds one, and may thereby join two visits.
+    The table holds the visits as they stand after each batch, open ones included. A batch takes up
+    only the visits of its own users and rooms that lie near its rows. It cancels them by writing
+    their counts negated, and writes what they have become. So a late row may join two visits.
     """
 
     schema = (
-        "uid bigint, rid bigint, slot bigint, "
-        "first_ts timestamp, last_ts timestamp, chats bigint, gifts bigint"
+        "uid bigint, rid bigint, first_ts timestamp, last_ts timestamp, chats bigint, gifts bigint"
     )
+    order = "last_ts"
 
     def __init__(self, spark: SparkSession, checkpoint: str, gap: int = SESSION_GAP_SECONDS):
         super().__init__(spark, checkpoint)
@@ -80,64 +89,81 @@ class ViewerSessions(PartialsJob):
         )
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        return self._spans(partials, "slot")
-
-    def result(self) -> DataFrame:
-        """``(uid, rid, first_ts, last_ts, chats, gifts)``, with the visits that are still open."""
-        slots = self.partials.read()
-        runs = number_runs(
-            KeyOrder(slots, ["uid", "rid"], ["slot"]),
-            slots,
-            start="unix_micros(first_ts)",
-            end="unix_micros(last_ts)",
-            gap=self._gap * SECOND_MICROS,
-        )
+        visits = partials.groupBy(*_VISITOR, "first_ts", "last_ts").agg(*_sums("chats", "gifts"))
+        return visits.where("chats <> 0 OR gifts <> 0")
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        # Rows within one gap-long slot always share a visit.
+        with cached(self._spans(batch, "slot")) as fresh:
+            slots = Ranges.covering(fresh, "slot").widened(1, 1)
+            nearby = self.partials.read(slots.meet("first_ts", "last_ts", self._gap))
+            reopened = nearby.join(fresh.select(*_VISITOR).distinct(), _VISITOR, "left_semi")
+            visits = self._visits(self.merge(fresh.drop("slot").unionByName(reopened)))
+            cancelled = reopened.withColumns({"chats": -F.col("chats"), "gifts": -F.col("gifts")})
+            self.partials.add(batch_id, self.merge(visits.unionByName(cancelled)))
+
+    def _visits(self, spans: DataFrame) -> DataFrame:
+        """Join spans that overlap or nearly do. A visitor has at most two of them for each slot."""
+        in_order = "PARTITION BY uid, rid ORDER BY first_ts, last_ts ROWS"
+        reached = f"max(last_ts) OVER ({in_order} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        pause = f"unix_micros(first_ts) - unix_micros({reached})"
+        runs = spans.selectExpr(
+            "*", f"if({pause} <= {self._gap * SECOND_MICROS}, 0, 1) AS opens"
+        ).selectExpr("*", f"sum(opens) OVER ({in_order} UNBOUNDED PRECEDING) AS run")
         return self._spans(runs, "run").drop("run")
 
     @staticmethod
     def _spans(spans: DataFrame, per: str) -> DataFrame:
-        return spans.groupBy("uid", "rid", per).agg(
+        return spans.groupBy(*_VISITOR, per).agg(
             F.expr("min(first_ts) AS first_ts"),
             F.expr("max(last_ts) AS last_ts"),
             *_sums("chats", "gifts"),
         )
 
 
-class GiftReactions(PartialsJob):
+class GiftReactions(PublishingJob):
     """For each site-wide broadcast gift, the room's chats just before and just after it."""
 
     schema = (
-        "is_chat boolean, partition_id bigint, msg_offset bigint, "
+        "slot bigint, is_chat boolean, partition_id bigint, msg_offset bigint, "
         "rid bigint, gid bigint, ts timestamp"
     )
+    result_schema = (
+        "partition_id bigint, msg_offset bigint, rid bigint, gid bigint, ts timestamp, "
+        "chats_before bigint, chats_after bigint"
+    )
+    slots_before = slots_after = 1
 
     def __init__(self, spark: SparkSession, checkpoint: str, seconds: int = REACTION_SECONDS):
         super().__init__(spark, checkpoint)
-        self._micros = seconds * SECOND_MICROS
+        self._seconds = seconds
 
     def transform(self, records: DataFrame) -> DataFrame:
         events = valid_events(records).where(f"is_chat OR {_IS_BROADCAST}")
-        return events.select("is_chat", "partition_id", "msg_offset", "rid", "gid", "ts")
+        slotted = events.withColumn("slot", slot_number("ts", self._seconds))
+        return slotted.select(*column_names(self.schema))
 
     def merge(self, partials: DataFrame) -> DataFrame:
         return partials.distinct()
 
-    def result(self) -> DataFrame:
-        """``(partition_id, msg_offset, rid, gid, ts, chats_before, chats_after)``.
+    def finish(self, partials: DataFrame) -> DataFrame:
+        """Only chats in a gift's room and in the slots next to it are sorted.
 
         Gifts are never paired with chats. Each gift reads the room's running chat count at three
         moments, ahead of any chats at just that moment, and takes the differences.
         """
+        gifts = partials.where("NOT is_chat")
+        watched = gifts.selectExpr("rid", "explode(sequence(slot - 1, slot + 1)) slot").distinct()
         moments = (
-            self.partials.read()
+            partials.join(broadcast_if_few(watched), ["rid", "slot"], "left_semi")
             .selectExpr("*", "explode(if(is_chat, array(0L), array(-1L, 0L, 1L))) AS side")
-            .selectExpr("*", f"unix_micros(ts) + side * {self._micros} AS moment")
+            .selectExpr("*", f"unix_micros(ts) + side * {self._seconds * SECOND_MICROS} AS moment")
         )
         order = KeyOrder(moments, ["rid"], ["moment", "is_chat", "partition_id", "msg_offset"])
         return (
             order.scan(moments, seen=running_sum("bigint(is_chat)"))
             .where("NOT is_chat")
-            .groupBy("partition_id", "msg_offset", "rid", "gid", "ts")
+            .groupBy("slot", "partition_id", "msg_offset", "rid", "gid", "ts")
             .agg(
                 F.expr("max(if(side = 0, seen, NULL)) - min(seen) AS chats_before"),
                 F.expr("max(seen) - max(if(side = 0, seen, NULL)) AS chats_after"),

@@ -30,14 +30,17 @@ _SHOWN_WIDTH = 120
 
 
 class MessageTail(StreamJob):
-    """Shows the head of each batch on the console, with positions as text.
+    """Prints every record uncut as a line of JSON, with its position as text.
 
-    With ``keep``, every record is also stored for ``result``.
+    Records reach the console one partition at a time. ``shown`` asks for only so many of each
+    batch. With ``keep``, every record is also stored for ``result``.
     """
 
     batch_interval = "2 seconds"
 
-    def __init__(self, spark: SparkSession, checkpoint: str, shown: int = 20, keep: bool = True):
+    def __init__(
+        self, spark: SparkSession, checkpoint: str, shown: int | None = None, keep: bool = True
+    ):
         super().__init__(spark, checkpoint)
         self._shown, self._keep = shown, keep
         self._records = self._table(
@@ -56,7 +59,9 @@ class MessageTail(StreamJob):
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch.show(self._shown, _SHOWN_WIDTH)
+        lines = batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+        for (line,) in lines.toLocalIterator() if self._shown is None else lines.take(self._shown):
+            print(line)
         if self._keep:
             self._records.add(batch_id, batch)
 
@@ -141,8 +146,9 @@ class ResumedConsumer(ProgressMonitor):
 
     def subscribe(self, source: MessageLog, topics: Sequence[str]) -> DataFrame:
         """The stream to run the job on. Its start is settled once, and kept for restarts."""
-        bounds = offset_ranges(source.read(self.spark, topics))
-        self._starts.add(0, start_positions(bounds, self._offsets.read()))
+        if self._starts.last_batch() < 0:
+            bounds = source.bounds(self.spark, topics)
+            self._starts.add(0, start_positions(bounds, self._offsets.read()))
         start: dict[str, dict[int, int]] = {}
         for partition in self._starts.read().collect():
             start.setdefault(partition.topic, {})[partition.partition_id] = partition.start_offset

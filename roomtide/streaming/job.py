@@ -1,10 +1,11 @@
-"""What all streaming jobs share, and the three ways in which they keep results.
+"""What all streaming jobs share, and the four ways in which they keep results.
 
 * ``AppendJob``: rows go to Spark's file sink, which takes each batch once.
 * ``StatefulJob``: counts per word, room, user or gift live in Spark's state store, and each batch
   hands on only those that changed.
 * ``PartialsJob``: keys include a time, and rows count however late they come. No watermark could
   ever clear such state, so each batch's partial aggregates go to Parquet and are merged there.
+* ``PublishingJob``: as the last, and each batch works out anew the results that it can change.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roomtide.filesystem import Location
+from roomtide.operators.ranges import Ranges
 from roomtide.schemas import column_names
-from roomtide.stores.batch_table import BatchTable
-from roomtide.workspace import constant_rows, default_settings, is_local
+from roomtide.stores.batch_table import BatchTable, SlotTable
+from roomtide.workspace import cached, constant_rows, default_settings, is_local
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 # State that outgrows the heap spills to RocksDB, and a batch uploads only its changes.
@@ -92,9 +94,13 @@ class StreamJob(ABC):
         return writer.foreachBatch(self.handle)
 
     def _table(
-        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        name: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        order: str | None = None,
     ) -> BatchTable:
-        return BatchTable(self.spark, f"{self.checkpoint}/{name}", schema, merge)
+        return BatchTable(self.spark, f"{self.checkpoint}/{name}", schema, merge, order=order)
 
 
 class AppendJob(StreamJob):
@@ -136,10 +142,11 @@ class PartialsJob(StreamJob):
     """Stores each batch's partial aggregates and merges them when they are read."""
 
     schema: str
+    order: str | None = None
 
     def __init__(self, spark: SparkSession, checkpoint: str):
         super().__init__(spark, checkpoint)
-        self.partials = self._table("partials", self.schema, self.merge)
+        self.partials = self._table("partials", self.schema, self.merge, self.order)
 
     def tally(self, batch: DataFrame) -> DataFrame:
         """The batch's rows in the shape of ``schema``, unless ``transform`` has seen to that."""
@@ -154,3 +161,38 @@ class PartialsJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.partials.read()
+
+
+class PublishingJob(PartialsJob):
+    """Keeps partials by ``slot`` of time, and finished rows in ``results`` after every batch.
+
+    The results of a slot depend on the partials from ``slots_before`` it to ``slots_after`` it. So
+    a batch, however late its rows are, reads and replaces only what lies around its own slots.
+    """
+
+    order = "slot"
+    result_schema: str
+    slots_before = 0
+    slots_after = 0
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        super().__init__(spark, checkpoint)
+        self.results = SlotTable(spark, f"{self.checkpoint}/results", self.result_schema)
+
+    @abstractmethod
+    def finish(self, partials: DataFrame) -> DataFrame:
+        """From merged partials to rows with ``slot`` and the columns of ``result_schema``."""
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        before, after = self.slots_before, self.slots_after
+        with cached(self.merge(self.tally(batch))) as fresh:
+            self.partials.add(batch_id, fresh)
+            changed = Ranges.covering(fresh, "slot").widened(after, before)
+            nearby = self.partials.read(changed.widened(before, after).hold("slot"))
+            reached = f"explode(sequence(slot - {after}, slot + {before})) AS slot"
+            slots = fresh.select("slot").distinct().selectExpr(reached).distinct()
+            rows = self.finish(nearby).where(changed.hold("slot"))
+            self.results.replace_slots(slots, rows, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.results.read()

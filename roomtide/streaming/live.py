@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.analytics.boards import (
@@ -18,6 +19,7 @@ from roomtide.analytics.boards import (
     from_documents,
     to_documents,
 )
+from roomtide.operators.ranges import Ranges
 from roomtide.operators.ranking import (
     SLIDE_SECONDS,
     WINDOW_SECONDS,
@@ -26,19 +28,24 @@ from roomtide.operators.ranking import (
     panes_per_window,
     top_counts,
 )
-from roomtide.schemas import CHAT_TOPIC, GIFT_TOPIC, MESSAGES, column_names
+from roomtide.schemas import CHAT_TOPIC, GIFT_TOPIC
 from roomtide.sources.gift_dictionary import GiftDictionary
 from roomtide.sources.lexicon import Lexicon
 from roomtide.sources.message_log import subscribed
-from roomtide.stores.batch_table import BatchTable
+from roomtide.stores.batch_table import BatchTable, KeyedTable
 from roomtide.stores.offsets import OffsetStore
-from roomtide.stores.snapshots import SnapshotStore
+from roomtide.stores.snapshots import DOCUMENTS, SnapshotStore
 from roomtide.streaming.job import StreamJob
 from roomtide.workspace import cached, side_by_side
 
 # Partitions are counted like a board, so that their highest offsets come out with the batch.
 _PARTITIONS = Board("partitions", "true", "array(string(partition_id))", None, group="topic")
-_TOTALS = f"{BOARD_COUNTS}, last_offset bigint"
+_PANE_COUNTS = f"{BOARD_COUNTS}, pane bigint"
+
+
+def _group_slot(board: str) -> Column:
+    """Leaders are stored in the order of this number, so a batch can skip those of other groups."""
+    return F.shiftrightunsigned(F.xxhash64(board, "grp"), 52)
 
 
 class LastMinute:
@@ -48,55 +55,57 @@ class LastMinute:
     window's worth of counts is kept.
     """
 
-    def __init__(self, spark: SparkSession, path: str, boards: Boards):
-        self._boards = replace(boards, members=CHAT_BOARDS)
-        self._panes = BatchTable(spark, path, f"{BOARD_COUNTS}, pane bigint")
+    def __init__(self, spark: SparkSession, path: str):
+        self._panes = BatchTable(spark, path, _PANE_COUNTS)
         self._reach = panes_per_window(WINDOW_SECONDS, SLIDE_SECONDS) - 1
 
-    def advance(self, chats: DataFrame, batch_id: int) -> None:
-        """Take in a batch of raw messages of the chat topic, which is read more than once.
+    def advance(self, counts: DataFrame, batch_id: int, clock: int | None = None) -> None:
+        """Take in a batch's ``(board, grp, item, cnt, pane)``, which is read twice.
 
-        Only its last minute is decoded, unless a board has nothing in that minute and so may have
-        its newest entries among the older messages. A row without a topic only moves time on.
+        Time moves on to the newest pane, or to the pane ``clock`` if that is later.
         """
-        chats = chats.withColumn("pane", pane_of("ts"))
-        oldest, newest = chats.selectExpr("min(pane)", "max(pane)").first()
-        if newest is None:
+        fresh = counts.where(F.col("board").isin([board.name for board in CHAT_BOARDS]))
+        fresh = fresh.selectExpr("board || 'Window' AS board", "grp", "item", "cnt", "pane")
+        panes = self._panes.read().unionByName(fresh)
+        last_panes = dict(panes.groupBy("board").agg(F.max("pane")).collect())
+        if not last_panes:
             return
-        recent = newest - self._reach
-        attempts = [chats] if oldest >= recent else [chats.where(f"pane >= {recent}"), chats]
-        for messages in attempts:
-            with cached(self._panes_with(messages)) as panes:
-                last_panes = dict(panes.groupBy("board").agg(F.max("pane")).collect())
-                up_to_date = sum(pane >= recent for pane in last_panes.values())
-                if up_to_date == len(CHAT_BOARDS) or messages is chats:
-                    self._panes.replace(batch_id, panes.where(self._in_windows(last_panes, newest)))
-                    return
+        first = max(p for p in (clock, *last_panes.values()) if p is not None) - self._reach
+        # A board's window stops where it would become empty.
+        tests = [f"(board = '{b}' AND pane >= {min(first, own)})" for b, own in last_panes.items()]
+        in_windows = panes.where(" OR ".join(tests))
+        self._panes.replace(batch_id, add_counts(in_windows, *BOARD_KEY, "pane"))
 
     def leaders(self) -> DataFrame:
         counts = add_counts(self._panes.read(), *BOARD_KEY)
         return top_counts(counts, ["board", "grp"], "item", TOP_ITEMS).drop("rank")
 
-    def _panes_with(self, messages: DataFrame) -> DataFrame:
-        entries = self._boards.log_entries(messages).select(
-            F.expr("board || 'Window' AS board"), "grp", "item", F.expr("1L AS cnt"), pane_of("ts")
-        )
-        return add_counts(self._panes.read().unionByName(entries), *BOARD_KEY, "pane")
 
-    def _in_windows(self, last_panes: dict[str, int], newest: int) -> str:
-        """SQL for the panes of each board's window, which stops where it would become empty."""
-        first = max([newest, *last_panes.values()]) - self._reach
-        tests = [f"(board = '{b}' AND pane >= {min(first, own)})" for b, own in last_panes.items()]
-        return " OR ".join(tests) or "false"
+def pane_counts(entries: DataFrame) -> DataFrame:
+    """``(board, grp, item, cnt, pane, last_offset)``, added up within each Arrow batch only.
+
+    Unlike an aggregation, this keeps no state in a stream, and still shrinks a hot key to a few
+    rows before any shuffle.
+    """
+    keys = [*BOARD_KEY, "pane"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(keys, use_threads=False)
+            counts = groups.aggregate([([], "count_all"), ("msg_offset", "max")])
+            yield from counts.rename_columns([*keys, "cnt", "last_offset"]).to_batches()
+
+    schema = "board string, grp string, item string, pane bigint, cnt bigint, last_offset bigint"
+    return entries.select(*BOARD_KEY, pane_of("ts"), "msg_offset").mapInArrow(count, schema)
 
 
 class LiveRankings(StreamJob):
-    """Publishes nine snapshots after every batch.
+    """Keeps nine snapshots published, and after every batch replaces those that it changed.
 
     They are words, rooms and users for all time and for the last minute, gifts per room, givers
-    per gift, and gift totals. All-time counts live in the state store, and only the leaders and the
-    counts that changed are ranked. Offsets are committed last, and every step before that may be
-    repeated, so a stop at any point loses and doubles nothing.
+    per gift, and gift totals. All-time counts live in the state store. A batch ranks only the
+    groups that it touches, from their leaders and the counts that changed. Offsets are committed
+    last, and every step before that may be repeated, so a stop loses and doubles nothing.
     """
 
     output_mode = "update"
@@ -115,55 +124,63 @@ class LiveRankings(StreamJob):
         super().__init__(spark, checkpoint)
         members = (*CHAT_BOARDS, *GIFT_BOARDS, _PARTITIONS)
         self._boards = Boards(members, lexicon, dictionary, chat_topic, gift_topic)
-        self._last_minute = LastMinute(spark, f"{self.checkpoint}/panes", self._boards)
-        self._leaders = self._table("leaders", _TOTALS)
+        self._last_minute = LastMinute(spark, f"{self.checkpoint}/panes")
+        self._leaders = KeyedTable(
+            spark,
+            f"{self.checkpoint}/group-leaders",
+            f"slot bigint, {DOCUMENTS}",
+            keys=["slot", "snapshot", "grp"],
+        )
         self._snapshots, self._offsets = snapshots, offsets
 
     def transform(self, records: DataFrame) -> DataFrame:
-        totals = (
-            self._boards.log_entries(records)
-            .groupBy(*BOARD_KEY)
-            .agg(F.expr("count(*) AS cnt"), F.expr("max(msg_offset) AS last_offset"))
+        # Both branches read this one shuffle, so a message is read, decoded and cut only once. For
+        # that they must use the same columns, which is why the totals keep their newest pane.
+        panes = pane_counts(self._boards.log_entries(records)).repartition(*BOARD_KEY)
+        totals = panes.groupBy(*BOARD_KEY).agg(
+            F.expr("max(pane) AS pane"),
+            F.expr("sum(cnt) AS cnt"),
+            F.expr("max(last_offset) AS last_offset"),
+        )
+        # Panes go around the state store, which could only forget old ones by dropping late rows.
+        return totals.withColumn("is_total", F.lit(True)).unionByName(
+            panes.withColumn("is_total", F.lit(False))
         )
-        # Chats also go around the state store, which could only forget old panes by dropping late
-        # rows. They are the rows without a board.
-        chats = subscribed(records, [self._boards.chat_topic])
-        return totals.unionByName(chats, allowMissingColumns=True)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        is_partition = F.col("board") == _PARTITIONS.name
         with cached(batch):
-            # Fill the cache first, so that the state store is updated once and not by both steps.
-            batch.count()
-            chats = batch.where("board IS NULL").selectExpr(*column_names(MESSAGES))
-            changes = batch.where("board IS NOT NULL").selectExpr(*column_names(_TOTALS))
+            totals = batch.where("is_total")
+            changes = totals.where(~is_partition).select(*BOARD_KEY, "cnt")
+            # This fills the cache, so that the state store is updated once and not by both steps.
+            slots = Ranges.covering(changes, _group_slot("board"))
             side_by_side(
                 self.spark,
-                lambda: self._last_minute.advance(chats, batch_id),
-                lambda: self._advance_leaders(changes, batch_id),
+                lambda: self._last_minute.advance(batch.where("NOT is_total"), batch_id),
+                lambda: self._advance_leaders(changes, slots, batch_id),
             )
-
-        stored = self._leaders.read()
-        is_partition = F.col("board") == _PARTITIONS.name
-        leaders = stored.where(~is_partition).drop("last_offset")
-        self._snapshots.upsert(to_documents(leaders.unionByName(self._last_minute.leaders())))
-        self._offsets.commit(
-            stored.where(is_partition).selectExpr(
-                "grp AS topic", "bigint(item) AS partition_id", "last_offset + 1 AS until_offset"
+            changed = self._leaders.written_by(batch_id).select("snapshot", "grp", "payload")
+            self._snapshots.upsert(changed.union(to_documents(self._last_minute.leaders())))
+            self._offsets.commit(
+                totals.where(is_partition).selectExpr(
+                    "grp AS topic",
+                    "bigint(item) AS partition_id",
+                    "last_offset + 1 AS until_offset",
+                )
             )
-        )
 
     def result(self) -> DataFrame:
         """``(snapshot, grp, rank, item, cnt)``, parsed back from the published documents."""
         return from_documents(self._snapshots.read())
 
-    def _advance_leaders(self, changes: DataFrame, batch_id: int) -> None:
-        contenders = (
-            self._leaders.read()
-            .unionByName(changes)
-            .groupBy(*BOARD_KEY)
-            .agg(F.expr("max(cnt) AS cnt"), F.expr("max(last_offset) AS last_offset"))
-        )
-        self._leaders.replace(batch_id, self._boards.leaders(contenders))
+    def _advance_leaders(self, changes: DataFrame, slots: Ranges, batch_id: int) -> None:
+        """Counts only grow, so a group's leaders are among its earlier ones and the changes."""
+        groups = changes.selectExpr("board AS snapshot", "grp").distinct()
+        stored = self._leaders.read(slots.hold("slot")).join(groups, groups.columns, "left_semi")
+        earlier = from_documents(stored).selectExpr("snapshot AS board", "grp", "item", "cnt")
+        contenders = earlier.union(changes).groupBy(*BOARD_KEY).agg(F.expr("max(cnt) AS cnt"))
+        documents = to_documents(self._boards.leaders(contenders))
+        self._leaders.upsert(documents.withColumn("slot", _group_slot("snapshot")), batch_id)
 
 
 class ArrivalRankings(StreamJob):
@@ -182,8 +199,8 @@ class ArrivalRankings(StreamJob):
         chat_topic: str = CHAT_TOPIC,
     ):
         super().__init__(spark, checkpoint)
-        boards = Boards(CHAT_BOARDS, lexicon, chat_topic=chat_topic)
-        self._last_minute = LastMinute(spark, f"{self.checkpoint}/panes", boards)
+        self._boards = Boards(CHAT_BOARDS, lexicon, chat_topic=chat_topic)
+        self._last_minute = LastMinute(spark, f"{self.checkpoint}/panes")
         self._snapshots, self._chat_topic = snapshots, chat_topic
 
     def transform(self, records: DataFrame) -> DataFrame:
@@ -193,7 +210,9 @@ class ArrivalRankings(StreamJob):
         return chats.withColumn("ts", F.current_timestamp())
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self._last_minute.advance(batch, batch_id)
+        (clock,) = batch.select(pane_of("ts")).first() or (None,)
+        with cached(pane_counts(self._boards.log_entries(batch))) as counts:
+            self._last_minute.advance(counts, batch_id, clock)
         self._snapshots.upsert(to_documents(self._last_minute.leaders()))
 
     def result(self) -> DataFrame:

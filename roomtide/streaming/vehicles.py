@@ -7,19 +7,42 @@ from datetime import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.analytics.vehicles import RESET_TIME, valid_readings, with_legs
+from roomtide.analytics.vehicles import (
+    RESET_TIME,
+    leg_from,
+    valid_readings,
+    with_legs,
+    with_reading,
+)
 from roomtide.operators.ordered import KeyOrder
-from roomtide.schemas import column_names
-from roomtide.stores.batch_table import KeyedTable
+from roomtide.operators.ranges import Ranges
+from roomtide.operators.ranking import top_per_group
+from roomtide.schemas import STATION_READINGS, column_names
+from roomtide.stores.batch_table import BatchTable, KeyedTable
+from roomtide.stores.offsets import OffsetStore
 from roomtide.streaming.job import StreamJob
 from roomtide.workspace import cached
 
-_TRIP = ["vehicle", "period_date"]
+# The period comes first, so that stored readings are ordered by it and other periods are skipped.
+_TRIP = ["period_date", "vehicle"]
 _READING = (
     "reading_id bigint, vehicle string, reached_at timestamp, period_date date, distance_m double"
 )
 _LEG = f"{_READING}, delta_m double, gap_hours bigint, speed_kmh double"
 
+DEFAULT_VEHICLE = "1"
+_POSITION = ["topic", "partition_id", "reading_id"]
+_STATUS = (
+    "vehicle string, readings bigint, rejected bigint, period_date date, reached_at timestamp, "
+    "distance_m double, delta_m double, speed_kmh double"
+)
+_BEFORE = "before_id bigint, before_at timestamp, before_m double"
+
+
+def _on_periods_of(readings: DataFrame) -> str:
+    periods = Ranges.covering(readings, F.unix_date("period_date"))
+    return periods.hold("period_date", "date_from_unix_date({})".format)
+
 
 class StationSpeeds(StreamJob):
     """Compares each reading with the one that arrived before it from the same vehicle.
@@ -67,14 +90,90 @@ class StationSpeeds(StreamJob):
         if self._last.is_empty():
             return readings
         firsts = batch.groupBy(*_TRIP).agg(F.expr("min(reading_id) AS first_id"))
-        known = self._last.read().join(firsts, _TRIP)
+        known = self._last.read(_on_periods_of(firsts)).join(firsts, _TRIP)
         carried = known.where("reading_id < first_id")
         readings = readings.unionByName(carried.selectExpr(*self._columns, "true AS is_carried"))
 
         reopened = known.where("reading_id >= first_id")
-        earliest, latest = reopened.agg(F.min("period_date"), F.max("period_date")).first()
-        if earliest is None:
-            return readings
-        stored = self._legs.read().where(F.col("period_date").between(earliest, latest))
-        again = stored.join(reopened, _TRIP, "left_semi")
+        again = self._legs.read(_on_periods_of(reopened)).join(reopened, _TRIP, "left_semi")
         return readings.unionByName(again.selectExpr(*self._columns, "false AS is_carried"))
+
+
+class VehicleTracker(StreamJob):
+    """Keeps each vehicle's current position and speed in a table, from a topic of raw readings.
+
+    The current reading is the valid one with the highest offset in the vehicle's latest period. A
+    message without a vehicle is ``DEFAULT_VEHICLE``'s. Invalid messages go unchanged to
+    ``quarantine``. An offset counts once, in whichever batches it is delivered.
+    """
+
+    batch_interval = "20 seconds"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        checkpoint: str,
+        offsets: OffsetStore,
+        quarantine: str | None = None,
+        reset_at: time = RESET_TIME,
+    ):
+        super().__init__(spark, checkpoint)
+        self._offsets, self._reset_at = offsets, reset_at
+        message = f"topic string, partition_id bigint, {STATION_READINGS}"
+        self.quarantine = BatchTable(spark, quarantine or f"{self.checkpoint}/quarantine", message)
+        self._seen = self._table(
+            "seen", "topic string, partition_id bigint, reading_id bigint", order="reading_id"
+        )
+        schema = f"slot bigint, {_STATUS}, reading_id bigint, {_BEFORE}"
+        path = f"{self.checkpoint}/vehicles"
+        self._vehicles = KeyedTable(spark, path, schema, keys=["slot", "vehicle"])
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            seen = self._seen.read(Ranges.covering(batch, "reading_id").hold("reading_id"))
+            fresh = batch.distinct().join(seen, _POSITION, "left_anti")
+            with cached(with_reading(fresh, self._reset_at)) as checked:
+                self.quarantine.add(batch_id, checked.where("period_date IS NULL"))
+                self._vehicles.upsert(self._updated(checked), batch_id)
+                # Last, so that a replay of an unfinished batch finds the same messages new.
+                self._seen.add(batch_id, checked)
+            self._offsets.advance(batch.withColumn("until_offset", F.col("reading_id") + 1))
+
+    def result(self) -> DataFrame:
+        return self._vehicles.read().select(*column_names(_STATUS))
+
+    def _updated(self, checked: DataFrame) -> DataFrame:
+        """The new rows of the batch's vehicles. Each keeps the reading before its current one."""
+        slot = F.shiftrightunsigned(F.xxhash64("vehicle"), 52).alias("slot")
+        arrived = checked.fillna({"vehicle": DEFAULT_VEHICLE}).selectExpr(
+            *column_names(_READING),
+            "bigint(period_date IS NOT NULL) AS readings",
+            "bigint(period_date IS NULL) AS rejected",
+        )
+        stored = self._vehicles.read(Ranges.covering(arrived, slot).hold("slot"))
+        stored = stored.join(arrived.select("vehicle").distinct(), "vehicle", "left_semi")
+        both = """stack(2, reading_id, reached_at, distance_m, readings, rejected,
+            before_id, before_at, before_m, 0L, 0L
+        ) AS (reading_id, reached_at, distance_m, readings, rejected)"""
+        rows = arrived.unionByName(stored.selectExpr("vehicle", "period_date", both))
+
+        valid = rows.where("period_date IS NOT NULL AND reading_id IS NOT NULL")
+        newest_first = ["period_date DESC", "reading_id DESC", "reached_at DESC"]
+        reading = "struct(period_date, reading_id, reached_at, distance_m)"
+        latest = (
+            top_per_group(valid, ["vehicle"], newest_first, 2)
+            .groupBy("vehicle")
+            .agg(*(F.expr(f"max(if(rank = {n}, {reading}, NULL)) AS top{n}") for n in (1, 2)))
+            .withColumn("origin", F.expr("if(top2.period_date = top1.period_date, top2, NULL)"))
+            .select("vehicle", "top1.*", "origin")
+        )
+        counts = rows.groupBy("vehicle").agg(
+            F.expr("sum(readings) AS readings"), F.expr("sum(rejected) AS rejected")
+        )
+        vehicles = counts.join(latest, "vehicle", "left").selectExpr(
+            "*",
+            "origin.reading_id AS before_id",
+            "origin.reached_at AS before_at",
+            "origin.distance_m AS before_m",
+        )
+        return leg_from(vehicles).select("*", slot)

@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomtide.analytics.boards import TOP_ITEMS, WORDS, Boards
+from roomtide.functions.clock import slot_number
 from roomtide.operators.ranking import (
     SLIDE_SECONDS,
     WINDOW_SECONDS,
     add_counts,
-    pane_of,
+    panes_per_window,
     sliding_top,
     top_counts,
 )
 from roomtide.sources.lexicon import Lexicon
-from roomtide.streaming.job import PartialsJob
+from roomtide.streaming.job import PublishingJob
 
 TREND_SECONDS = 600
 
 
-class PaneCounts(PartialsJob):
-    """Counts the items of one board per pane of ``pane_seconds``."""
+class PaneCounts(PublishingJob):
+    """Counts the items of one board per pane, a slot of ``pane_seconds``."""
 
-    schema = "pane bigint, item string, cnt bigint"
+    schema = "slot bigint, item string, cnt bigint"
 
     def __init__(self, spark: SparkSession, checkpoint: str, board: Boards, pane_seconds: int):
         if len(board.members) != 1:
@@ -36,16 +37,18 @@ class PaneCounts(PartialsJob):
 
     def tally(self, batch: DataFrame) -> DataFrame:
         return self._board.decoded_entries(batch).select(
-            pane_of("ts", self._pane_seconds), "item", F.expr("1L AS cnt")
+            slot_number("ts", self._pane_seconds).alias("slot"), "item", F.expr("1L AS cnt")
         )
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        return add_counts(partials, "pane", "item")
+        return add_counts(partials, "slot", "item")
 
 
 class SlidingRanking(PaneCounts):
     """The top items of one board in every window of ``size`` seconds, every ``slide`` seconds."""
 
+    result_schema = "window_end timestamp, rank int, item string, cnt bigint"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -56,31 +59,35 @@ class SlidingRanking(PaneCounts):
     ):
         super().__init__(spark, checkpoint, board, slide)
         self._size = size
+        self.slots_before = panes_per_window(size, slide) - 1
 
-    def result(self) -> DataFrame:
-        """``(window_end, rank, item, cnt)``."""
-        return sliding_top(self.partials.read(), TOP_ITEMS, self._size, self._pane_seconds)
+    def finish(self, partials: DataFrame) -> DataFrame:
+        panes = partials.withColumnRenamed("slot", "pane")
+        windows = sliding_top(panes, TOP_ITEMS, self._size, self._pane_seconds)
+        return windows.withColumn("slot", slot_number("window_end", self._pane_seconds) - 1)
 
 
 class TrendingWords(PaneCounts):
     """For every slot, the words whose use rose most against the slot just before."""
 
+    result_schema = "slot_start timestamp, rank int, word string, cnt bigint, prev_cnt bigint"
+    slots_before = 1
+
     def __init__(
         self, spark: SparkSession, checkpoint: str, lexicon: Lexicon, seconds: int = TREND_SECONDS
     ):
         super().__init__(spark, checkpoint, Boards([WORDS], lexicon), seconds)
 
-    def result(self) -> DataFrame:
-        """``(slot_start, rank, word, cnt, prev_cnt)``."""
-        slot_before = Window.partitionBy("item").orderBy("pane").rangeBetween(-1, -1)
+    def finish(self, partials: DataFrame) -> DataFrame:
+        slot_before = Window.partitionBy("item").orderBy("slot").rangeBetween(-1, -1)
         rises = (
-            self.partials.read()
-            .withColumn("prev_cnt", F.coalesce(F.sum("cnt").over(slot_before), F.lit(0)))
-            .selectExpr("pane", "item", "cnt - prev_cnt AS cnt", "prev_cnt")
+            partials.withColumn("prev_cnt", F.coalesce(F.sum("cnt").over(slot_before), F.lit(0)))
+            .selectExpr("slot", "item", "cnt - prev_cnt AS cnt", "prev_cnt")
             .where("cnt > 0")
         )
-        return top_counts(rises, ["pane"], "item", TOP_ITEMS).selectExpr(
-            f"timestamp_seconds(pane * {self._pane_seconds}) AS slot_start",
+        return top_counts(rises, ["slot"], "item", TOP_ITEMS).selectExpr(
+            "slot",
+            f"timestamp_seconds(slot * {self._pane_seconds}) AS slot_start",
             "rank",
             "item AS word",
             "cnt + prev_cnt AS cnt",

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import json
 import re
+import secrets
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Spark's default encoding of timestamps has no minimum and maximum by which to skip files, and
+# holds a narrower range of times.
+TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -60,6 +64,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends under its own attempt id, and so commits no files of a crashed one."""
+    attempt = secrets.randbits(31)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested Python value as one folded literal of the given SQL type."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
@@ -90,13 +100,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session leaves open."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager:
+    """Apply, for the length of a block, those settings that the session leaves open."""
+    return settings(spark, {k: v for k, v in values.items() if spark.conf.get(k, None) is None})

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 import random
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -73,6 +75,27 @@ def arrive(folder: Path, rows: list[tuple], schema: str = TABLES["messages"]) ->
     return str(folder)
 
 
+def forget_commit(work: Path, batch_id: int) -> None:
+    """Leave the checkpoint as a crash would after a batch's output but before Spark's commit."""
+    for file in (work / "stream/commits").iterdir():
+        if file.name.strip(".").split(".")[0] == str(batch_id):
+            file.unlink()
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Spoil the rows of Parquet files for a while, but not the footers by which scans skip them."""
+    originals = {file: file.read_bytes() for file in files}
+    assert originals
+    for file, data in originals.items():
+        footer = len(data) - 8 - int.from_bytes(data[-8:-4], "little")
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+        file.write_bytes(data[:4] + b"\xff" * (footer - 4) + data[footer:])
+    yield
+    for file, data in originals.items():
+        file.write_bytes(data)
+
+
 def compact(value: object) -> str:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 

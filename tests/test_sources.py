@@ -8,7 +8,14 @@ import pytest
 from roomtide.plans.payloads import chat_decode
 from roomtide.schemas import KEY_VALUE_ENTRIES, MESSAGES
 from roomtide.sources.gift_dictionary import UNKNOWN_GIFT, GiftDictionary, dictionary_rows
-from roomtide.sources.message_log import FileLog, from_kafka_records, from_offsets, open_log
+from roomtide.sources.message_log import (
+    FileLog,
+    KafkaLog,
+    from_kafka_records,
+    from_offsets,
+    from_station_records,
+    open_log,
+)
 from roomtide.stores.topics import producer_options
 from tests.comparison import rows_of
 from tests.made_up import START, frame, message, write_folder
@@ -46,6 +53,35 @@ def test_start_offsets_apply_only_to_the_partitions_they_name(spark):
     assert rows_of(from_offsets(messages, {"chat": {0: 3}})) == Counter(kept)
 
 
+def test_start_offsets_reach_the_scan_and_the_brokers(spark, awkward_dir, monkeypatch):
+    start = {"chat": {0: 3, 1: 3}, "other": {0: 1}}
+    messages = from_offsets(FileLog(f"{awkward_dir}/messages.parquet").read(spark), start)
+    plan = spark._jvm.PythonSQLUtils.explainString(messages._jdf.queryExecution(), "formatted")
+    assert "GreaterThanOrEqual(msg_offset,3)" in plan.partition("PushedFilters")[2]
+
+    held = [("chat", 0, 0, 9), ("chat", 1, 5, 9), ("gift", 0, 0, 9)]
+    schema = "topic string, partition_id bigint, from_offset bigint, until_offset bigint"
+    monkeypatch.setattr(KafkaLog, "bounds", lambda *_: frame(spark, held, schema))
+    complete = KafkaLog("one.example:9092").complete_start(spark, ["chat", "gift"], start)
+    assert complete == {"chat": {0: 3, 1: -2}, "gift": {0: -2}}
+
+
+def test_the_group_and_further_settings_reach_kafka():
+    log = open_log("kafka://one.example:9092", None, "tracker", {"kafka.security.protocol": "SSL"})
+    given = {"kafka.group.id": "tracker", "kafka.security.protocol": "SSL"}
+    assert given.items() <= log.options(["station"]).items() and "SSL" not in repr(log)
+
+
+def test_station_records_become_readings(spark):
+    records = spark.sql(
+        """SELECT 't' topic, 1 `partition`, id `offset`, binary('5') key, binary('noon') value,
+        if(id = 0, NULL, array(struct('vehicle' AS key, binary('bus') AS value))) headers
+        FROM range(2)"""
+    )
+    readings = from_station_records(records).collect()
+    assert readings == [("t", 1, 0, None, "5", "noon"), ("t", 1, 1, "bus", "5", "noon")]
+
+
 def test_decoding_pushes_the_topic_down_and_stays_in_the_jvm(spark, awkward_dir):
     plan = chat_decode(spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(topic,chat)" in plan

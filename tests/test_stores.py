@@ -69,6 +69,7 @@ def test_folding_keeps_the_total_and_removes_only_own_folders(spark, tmp_path):
     assert len(table.read().inputFiles()) == 4
     spans = {tuple(map(int, folder.name.split("-")[1:3])) for folder in tmp_path.iterdir()}
     assert {span for span in spans if span[1] < 8} == {(0, 0), (0, 7)}
+    assert [folder.split("-")[-3:-1] for folder in table.unused_folders()] == [["0", "0"]]
 
 
 def test_a_read_that_has_begun_outlives_later_writes(spark, tmp_path):

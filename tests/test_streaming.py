@@ -6,6 +6,7 @@ import time
 from collections import Counter
 from datetime import datetime
 from datetime import time as clock_time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,9 +22,9 @@ from roomtide.sources.tables import DataFolder, stream_parquet
 from roomtide.stores.offsets import OffsetStore
 from roomtide.stores.snapshots import SnapshotStore
 from roomtide.streaming import activity, archives, consumers, live, totals, windows
-from roomtide.streaming.vehicles import StationSpeeds
+from roomtide.streaming.vehicles import StationSpeeds, VehicleTracker
 from tests.comparison import as_tuples, assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.made_up import arrive, at, chat, frame, gift, message
+from tests.made_up import arrive, at, chat, forget_commit, frame, gift, message
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +90,9 @@ JOBS = {
         data.spark, work, OffsetStore(data.spark, f"{work}/offsets", "monitor")
     ),
     "station_speed_stream": _plain(StationSpeeds),
+    "station_topic_tracker": lambda data, work: VehicleTracker(
+        data.spark, work, OffsetStore(data.spark, f"{work}/offsets", "tracker")
+    ),
 }
 RESHAPED = {
     "word_rank_total": lambda rows: rows.select("rank", "item", "cnt"),
@@ -97,27 +101,22 @@ RESHAPED = {
 }
 
 
-def _forget_commit(work, batch_id):
-    """Leave the checkpoint as a crash would after a batch's output but before Spark's commit."""
-    for file in (work / "stream/commits").iterdir():
-        if file.name.strip(".").split(".")[0] == str(batch_id):
-            file.unlink()
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_a_crash_and_a_replay_leave_the_result_alone(
     data, awkward_dir, awkward_tables, tmp_path, name
 ):
-    table = "station_readings" if name == "station_speed_stream" else "messages"
+    table = "station_readings" if name.startswith("station") else "messages"
     rows, schema, work = awkward_tables[table], TABLES[table], tmp_path / "work"
 
     def run(*pieces):
         for piece in pieces:
             folder = arrive(tmp_path / "log", piece, schema)
-        return JOBS[name](data, str(work)).drain(stream_parquet(data.spark, folder, schema, 1))
+        log = FileLog(folder, files_per_batch=1)
+        follow = log.stream if table == "messages" else partial(log.station_stream, topics=["t"])
+        return JOBS[name](data, str(work)).drain(follow(data.spark))
 
     run(rows[0::3], rows[1::3])
-    _forget_commit(work, 1)
+    forget_commit(work, 1)
     result = RESHAPED.get(name, lambda rows: rows)(run(rows[2::3]))
     expected = run_sql(QUERIES[name].sql, awkward_dir)
     assert_same_rows(as_tuples(result.toArrow()), as_tuples(expected))
@@ -148,14 +147,14 @@ def test_offsets_are_committed_only_after_the_snapshots(spark, data, tmp_path):
 
 
 def test_a_quiet_board_keeps_its_last_window_and_still_takes_late_rows(spark, data, tmp_path):
-    window = live.LastMinute(spark, str(tmp_path), Boards(CHAT_BOARDS, data.lexicon()))
+    window, boards = live.LastMinute(spark, str(tmp_path)), Boards(CHAT_BOARDS, data.lexicon())
     batches = [
         [message(0, chat("early"), seconds=0), message(1, chat("later"), seconds=10)],
         [message(2, "not json", key="9", seconds=500)],
         [message(3, chat("tardy"), seconds=14), message(4, chat("stale"), seconds=9)],
     ]
     for batch_id, rows in enumerate(batches):
-        window.advance(frame(spark, rows, MESSAGES), batch_id)
+        window.advance(live.pane_counts(boards.log_entries(frame(spark, rows, MESSAGES))), batch_id)
     assert rows_of(window.leaders().drop("grp")) == Counter(
         [
             ("wordsWindow", "later", 1),
@@ -178,7 +177,7 @@ def test_arrivals_are_stamped_with_the_job_clock_also_in_a_replay(spark, data, t
     started = time.time()
     job.drain(log.stream(spark))
     assert started <= stamps[0].timestamp() <= time.time()
-    _forget_commit(work, 0)
+    forget_commit(work, 0)
     job.drain(log.stream(spark))
     assert stamps == [stamps[0]] * 2
 
