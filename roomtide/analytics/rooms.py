@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.analytics.boards import TOP_ITEMS
-from roomtide.functions.clock import utc_date
+from roomtide.analytics.viewers import user_events
+from roomtide.functions.clock import DAY_SECONDS, SECOND_MICROS, slot_number, utc_date
 from roomtide.operators.graph import connected_components, page_rank
-from roomtide.operators.ordered import KeyOrder, previous
+from roomtide.operators.ordered import KeyOrder, previous, running_sum
 from roomtide.operators.overlap import most_similar_rooms
 from roomtide.operators.ranking import add_counts, count_by, top_counts
 from roomtide.operators.skew import join_hot_keys_apart
 from roomtide.workspace import materialize
 
 UNKNOWN_ROOM = 0
+PRESENCE_SECONDS = 300
 # 2 ** 13 registers: at most about 8 KB per room and day, and a standard error near 1 %.
 _SKETCH_BITS = 13
 
@@ -67,6 +69,50 @@ def room_flow_rank(chats: DataFrame, iterations: int = 20) -> DataFrame:
     return rooms.join(scores, "node").withColumnRenamed("node", "rid")
 
 
+def peak_audience(chats: DataFrame, gifts: DataFrame, stay: int = PRESENCE_SECONDS) -> DataFrame:
+    """Per room and UTC day, the most users present at once, when that first was, and their time.
+
+    A chat or gift makes its user present for ``stay`` seconds, at most half a day. Each user's rows
+    become spans that don't overlap, and a running sum over their starts and ends is the audience.
+    """
+    day, stay_micros = DAY_SECONDS * SECOND_MICROS, stay * SECOND_MICROS
+    until = f"coalesce(try_add(last, {stay_micros}), {2**63 - 1})"
+    following = "lead(first) OVER (PARTITION BY uid, rid ORDER BY first)"
+    # A span that passes midnight starts again on the next day.
+    ends = f"""stack(4, day, since, 1L, day, least(until, {day}), -1L,
+        day + 1, 0L, bigint(until > {day}), day + 1, until - {day}, -bigint(until > {day})
+    ) AS (day, moment, change)"""
+    changes = materialize(
+        user_events(chats, gifts)
+        .where("rid <> 0 AND sent_at IS NOT NULL")
+        .groupBy("uid", "rid", slot_number("sent_at", stay))
+        .agg(F.expr("unix_micros(min(sent_at)) first"), F.expr("unix_micros(max(sent_at)) last"))
+        .selectExpr("rid", "first", f"least({until}, {following}) - first AS length")
+        .withColumn("day", F.unix_date(utc_date("timestamp_micros(first)")))
+        .selectExpr("rid", "day", f"pmod(first, {day}) AS since", "since + length AS until")
+        .selectExpr("rid", ends)
+        .where("change <> 0")
+        .groupBy("rid", "day", "moment")
+        .agg(F.sum("change").alias("change"))
+    )
+    order = KeyOrder(changes, ["rid", "day"], ["moment"])
+    return (
+        order.scan(changes, present=running_sum("change"))
+        .groupBy("rid", "day")
+        .agg(
+            F.expr("min(struct(-present AS minus_users, moment)) AS peak"),
+            F.expr(f"sum(-change * cast(moment AS decimal(12))) div {SECOND_MICROS} user_seconds"),
+        )
+        .selectExpr(
+            "rid",
+            "date_from_unix_date(day) AS audience_day",
+            "-peak.minus_users AS peak_users",
+            f"timestamp_micros(bigint(day * {day}BD + peak.moment)) AS peak_at",
+            "user_seconds",
+        )
+    )
+
+
 def province_top_rooms(
     chats: DataFrame, members: DataFrame, schools: DataFrame, limit: int = TOP_ITEMS
 ) -> DataFrame:

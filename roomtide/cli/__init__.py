@@ -15,6 +15,8 @@ from roomtide.cli import batches, streams
 from roomtide.cli.arguments import ARGUMENTS
 from roomtide.plans.catalog import QUERIES
 
+log = logging.getLogger(__name__)
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roomtide", description="Chat and gift analytics.")
@@ -30,9 +32,18 @@ def build_parser() -> argparse.ArgumentParser:
             elif not argument.startswith("--"):
                 options["metavar"] = argument
             command.add_argument(argument.rstrip("!"), **options)
+        if any(argument.endswith("_table") for argument in arguments):
+            command.add_argument("--hive", action="store_true", help="use the Hive metastore")
     return parser
 
 
+def _forgets_tables(spark: SparkSession) -> bool:
+    return (
+        spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        and spark.catalog.currentCatalog() == "spark_catalog"
+    )
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.command == "queries":
@@ -40,7 +51,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("roomtide").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"roomtide {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"roomtide {args.command}")
+    spark = (builder.enableHiveSupport() if getattr(args, "hive", False) else builder).getOrCreate()
+    if "hive" in args and _forgets_tables(spark):
+        log.warning("This catalog forgets its tables when the command ends; --hive keeps them.")
     result = args.run(spark, args)
     if result is not None:
         result.show(truncate=60)

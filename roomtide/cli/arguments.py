@@ -18,7 +18,7 @@ from roomtide.plans.catalog import QUERIES
 from roomtide.sources.database import Database
 from roomtide.sources.gift_dictionary import CURRENT_EDITION, NEXT_EDITION, GiftDictionary
 from roomtide.sources.lexicon import Lexicon
-from roomtide.sources.message_log import Offsets
+from roomtide.sources.message_log import MessageLog, Offsets, open_log
 from roomtide.stores.key_value import REDIS_SCHEMES, KeyValueServer
 from roomtide.stores.snapshots import SnapshotStore
 
@@ -67,7 +67,7 @@ ARGUMENTS = {
     "output": {"help": "folder for the result"},
     "quarantine": {"help": "folder for the rows that are set aside"},
     "target": {"help": "kafka://host:port,... or a folder"},
-    "topic": {"help": "topic to write to"},
+    "topic": {"help": "name of the topic"},
     "url": {"help": f"JDBC URL; the password is read from ${PASSWORD_VARIABLE}"},
     "table": {"help": "database table"},
     "member_table": {"help": "catalog table of members"},
@@ -90,6 +90,15 @@ ARGUMENTS = {
     "of": {"help": "the room or gift, for snapshots that have groups", "default": ""},
     "parameter": {"help": "value for a :NAME marker", **_SETTINGS},
     "property": {"help": "JDBC option, such as user=NAME", **_SETTINGS},
+    "source-option": {"help": "reader option, such as kafka.security.protocol=SSL", **_SETTINGS},
+    "name": {"help": "only this snapshot; may be repeated", "action": "append"},
+    "head": {"help": "show only so many records of each batch", "type": int},
+    "exports": {"help": "folder of user text files, in place of the data folder's user_lines"},
+    "members": {"help": "Parquet table of members"},
+    "report_table": {"help": "catalog table that lists the files loaded"},
+    "chat_table": {"help": "catalog table of archived chats"},
+    "gift_table": {"help": "catalog table of archived gifts"},
+    "users": {"help": "Parquet table with a column uid"},
     "replace": {"help": "replace the table if it exists", "action": "store_true"},
     "once": {"help": "take what is there now, show the result and stop", "action": "store_true"},
     "batch-size": {"help": "most records (Kafka) or files (folder) per batch", "type": int},
@@ -115,6 +124,11 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def log_of(args: Namespace) -> MessageLog:
+    group = getattr(args, "group", None)
+    return open_log(args.source, args.batch_size, group, dict(args.source_option))
+
+
 def lexicon_of(spark: SparkSession, args: Namespace) -> Lexicon:
     return Lexicon(read_table(spark, args.lexicon, schemas.LEXICON))
 

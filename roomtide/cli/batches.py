@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from argparse import Namespace
+
+from pyspark.sql import DataFrame
+
 from roomtide import schemas
 from roomtide.analytics import leaderboards
-from roomtide.cli.arguments import Commands, database_of, read_table, snapshot_store_at
+from roomtide.cli.arguments import BOARDS, Commands, database_of, read_table, snapshot_store_at
 from roomtide.operators.decoding import encode_chats
 from roomtide.plans.catalog import QUERIES
 from roomtide.sources.tables import DataFolder
+from roomtide.sources.user_exports import numbered_lines
 from roomtide.stores.daily_table import replace_days
 from roomtide.stores.snapshots import SnapshotStore
 from roomtide.stores.topics import publish
-from roomtide.warehouse import members, schools, user_schools
+from roomtide.warehouse import erasure, members, schools, user_schools
+from roomtide.warehouse.user_sync import UserSync
 
 COMMANDS = Commands()
 
 
+def _user_lines(data: DataFolder, args: Namespace) -> DataFrame:
+    return numbered_lines(data.spark, args.exports) if args.exports else data.read("user_lines")
+
+
 @COMMANDS.add("query", "query data --output")
 def _query(spark, args):
     """Run a ready-made query over a data folder; show the result, or write it as Parquet."""
@@ -26,12 +36,21 @@ def _query(spark, args):
 @COMMANDS.add("snapshot", "snapshots snapshot --of")
 def _snapshot(spark, args):
     """Print one JSON document from a snapshot store."""
+    if args.snapshot in BOARDS and BOARDS[args.snapshot].group and not args.of:
+        args.usage_error("name a room or gift with --of, or get all of them with export-snapshots")
     document = SnapshotStore(spark, args.snapshots).get(args.snapshot, args.of)
     if document is None:
         raise SystemExit(f"No such snapshot has been published in {args.snapshots}.")
     print(document)
 
 
+@COMMANDS.add("export-snapshots", "snapshots output --name")
+def _export_snapshots(spark, args):
+    """Write whole snapshots, with every room's and gift's document, to JSON text files."""
+    exported = SnapshotStore(spark, args.snapshots).export(args.output, args.name)
+    return exported.groupBy("snapshot").count()
+
+
 @COMMANDS.add("rebuild-snapshots", "data snapshots --publish-to --key-prefix")
 def _rebuild_snapshots(spark, args):
     """Refill a snapshot store with the all-time rankings of a stored log."""
@@ -49,7 +68,7 @@ def _backfill(spark, args):
     archives = data.read("chat_history"), data.read("gift_history")
     dictionaries = data.lexicon(), data.gift_dictionary()
     rankings = leaderboards.daily_rankings(*archives, *dictionaries, days=args.day)
-    return replace_days(rankings, args.output, "rank_day")
+    return replace_days(rankings, args.output, "rank_day", args.day or ())
 
 
 @COMMANDS.add("publish", "folder target topic")
@@ -64,23 +83,46 @@ def _load_users(spark, args):
     return members.load_user_files(spark, args.folder, args.output, args.quarantine)
 
 
-@COMMANDS.add("refill-members", "data target_table")
+@COMMANDS.add("refill-members", "data target_table --exports")
 def _refill_members(spark, args):
     """Overwrite the ORC user table with the members, then append the exported users."""
     data = DataFolder(spark, args.data)
-    known, exported = data.read("members"), data.read("user_lines")
+    known, exported = data.read("members"), _user_lines(data, args)
     return members.refill_member_table(args.target_table, known, exported)
 
 
-@COMMANDS.add("merge-users", "data output")
+@COMMANDS.add("merge-users", "data output --exports")
 def _merge_users(spark, args):
     """Merge members and exports into a stored table with one current name per user."""
     data, names = DataFolder(spark, args.data), members.CurrentNames(spark, args.output)
     names.add_members(data.read("members"))
-    names.merge_export(data.read("user_lines"))
+    names.merge_export(_user_lines(data, args))
     return names.read()
 
 
+@COMMANDS.add("sync-users", "folder members target_table report_table quarantine")
+def _sync_users(spark, args):
+    """Load the new user text files of a folder into a lasting table, and report on each."""
+    sync = UserSync(spark, args.target_table, args.report_table, args.quarantine)
+    lines = numbered_lines(spark, args.folder, skipped=sync.report())
+    return sync.load(lines, read_table(spark, args.members, schemas.MEMBERS))
+
+
+@COMMANDS.add("store-archives", "data chat_table gift_table")
+def _store_archives(spark, args):
+    """Store the chat and gift archives as new catalog tables, partitioned by day."""
+    data = DataFolder(spark, args.data)
+    erasure.DayArchive(spark, args.chat_table).create(data.read("chat_history"), erasure.chat_day())
+    erasure.DayArchive(spark, args.gift_table).create(data.read("gift_history"), erasure.gift_day())
+
+
+@COMMANDS.add("erase-users", "chat_table gift_table users")
+def _erase_users(spark, args):
+    """Remove every row of some users from the stored archives, and account for each day."""
+    archives = (erasure.DayArchive(spark, table) for table in (args.chat_table, args.gift_table))
+    return erasure.erase_users(*archives, read_table(spark, args.users, "uid bigint"))
+
+
 @COMMANDS.add("user-schools", "url table member_table target_table --replace --property")
 def _user_schools(spark, args):
     """Join members to a database's schools and store the result by province."""
@@ -97,12 +139,12 @@ def _export_user_schools(spark, args):
     return user_schools.publish_external(rows, args.target_table, args.output, args.external_table)
 
 
-@COMMANDS.add("refresh-province", "data target_table province")
+@COMMANDS.add("refresh-province", "data target_table province --exports")
 def _refresh_province(spark, args):
     """Rebuild one province of the user-school table from the exported users."""
     data = DataFolder(spark, args.data)
     user_schools.refresh_province(
-        args.target_table, args.province, data.read("schools"), data.read("user_lines")
+        args.target_table, args.province, data.read("schools"), _user_lines(data, args)
     )
 
 
@@ -116,7 +158,8 @@ def _bucket_schools(spark, args):
 @COMMANDS.add("preview-schools", "url table --statement --parameter --property")
 def _preview_schools(spark, args):
     """Answer a SQL statement on the view school; by default, show ten rows."""
-    rows = schools.read_schools(database_of(spark, args), args.table)
+    first = None if args.statement else schools.PREVIEW_ROWS
+    rows = schools.read_schools(database_of(spark, args), args.table, first)
     return schools.query_schools(rows, args.statement or schools.FIRST_SCHOOLS, args.parameter)
 
 

@@ -16,21 +16,20 @@ from roomtide.cli.arguments import (
     dictionary_of,
     kv_store_of,
     lexicon_of,
+    log_of,
     read_table,
     snapshot_store_at,
 )
-from roomtide.sources.message_log import from_offsets, open_log
-from roomtide.sources.tables import stream_parquet
 from roomtide.stores.offsets import OffsetStore
 from roomtide.stores.snapshots import SnapshotStore
 from roomtide.streaming import activity, archives, consumers, live, totals, windows
 from roomtide.streaming.job import StreamJob
-from roomtide.streaming.vehicles import StationSpeeds
-from roomtide.workspace import scratch_folder, shared_root
+from roomtide.streaming.vehicles import StationSpeeds, VehicleTracker
+from roomtide.workspace import SHARED_FOLDER_SETTING, scratch_folder
 
 COMMANDS = Commands()
 _LOG = "source topics checkpoint"
-_STREAM = "--once --batch-size"
+_STREAM = "--once --batch-size --source-option"
 
 
 def _board(spark: SparkSession, args: Namespace) -> Boards:
@@ -58,7 +57,7 @@ def _run(job: StreamJob, args: Namespace, records: DataFrame | None = None) -> D
     """Run a job, by default over the source's topics, until it is stopped or has taken all."""
     if records is None:
         topics = getattr(args, "topics", None)
-        records = open_log(args.source, args.batch_size).stream(job.spark, topics)
+        records = log_of(args).stream(job.spark, topics)
     if args.once:
         return job.drain(records)
     job.start(records).awaitTermination()
@@ -115,7 +114,7 @@ def _sliding(spark, args):
 def _seeded_rankings(spark, args):
     """Keep the word and user rankings, starting from the chat archive."""
     job = totals.SeededRankings(spark, args.checkpoint, lexicon_of(spark, args))
-    log = open_log(args.source).read(spark, args.topics)
+    log = log_of(args).read(spark, args.topics)
     job.seed(read_table(spark, args.history, schemas.CHATS), log)
     return _run(job, args)
 
@@ -170,17 +169,20 @@ _job("interval-counts", consumers.IntervalCounts, "", "Count records per topic a
 _job("key-registry", consumers.KeyRegistry, "", "Keep every message key with its first time.")
 
 
-@COMMANDS.add("tail", f"source topics {_STREAM}")
+@COMMANDS.add("tail", f"source topics --head {_STREAM}")
 def _tail(spark, args):
-    """Follow topics on the console."""
-    _run(consumers.MessageTail(spark, scratch_folder(spark, "tail"), keep=False), args)
+    """Print every record of some topics as a line of JSON."""
+    _run(consumers.MessageTail(spark, scratch_folder(spark, "tail"), args.head, keep=False), args)
 
 
 @COMMANDS.add("monitor", f"source topics group --checkpoint --offsets {_STREAM}")
 def _monitor(spark, args):
     """Log the offset ranges and row count of every batch, and commit progress."""
-    own_folder = f"{shared_root(spark)}/roomtide/monitor-of-{quote(args.group, safe='')}"
-    args.checkpoint = args.checkpoint or own_folder
+    if not args.checkpoint:
+        shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        if not shared:
+            args.usage_error(f"resuming needs --checkpoint or the setting {SHARED_FOLDER_SETTING}")
+        args.checkpoint = f"{shared}/roomtide/monitor-of-{quote(args.group, safe='')}"
     return _run(consumers.ProgressMonitor(spark, args.checkpoint, _offsets(spark, args)), args)
 
 
@@ -188,8 +190,7 @@ def _monitor(spark, args):
 def _replay(spark, args):
     """Replay topics from given offsets and deliver the chat records."""
     job = consumers.ChatReplay(spark, args.checkpoint, _offsets(spark, args), args.chat_topic)
-    messages = open_log(args.source, args.batch_size).stream(spark, args.topics)
-    return _run(job, args, from_offsets(messages, args.start))
+    return _run(job, args, log_of(args).stream(spark, args.topics, args.start))
 
 
 @COMMANDS.add("resume", f"source topics group checkpoint --offsets --commits {_STREAM}")
@@ -199,7 +200,7 @@ def _resume(spark, args):
     if args.commits:
         offsets.copy_from(latest_commits(read_table(spark, args.commits, schemas.OFFSET_COMMITS)))
     job = consumers.ResumedConsumer(spark, args.checkpoint, offsets)
-    return _run(job, args, job.subscribe(open_log(args.source, args.batch_size), args.topics))
+    return _run(job, args, job.subscribe(log_of(args), args.topics))
 
 
 @COMMANDS.add("stream-sql", f"{_LOG} statement --parameter --output {_STREAM}")
@@ -211,8 +212,18 @@ def _stream_sql(spark, args):
     return _run(job, args)
 
 
-@COMMANDS.add("station-speeds", f"folder checkpoint --reset-at {_STREAM}")
+@COMMANDS.add("station-speeds", f"source checkpoint --topic --reset-at {_STREAM}")
 def _station_speeds(spark, args):
     """Track each vehicle's distance, time and speed between arriving readings."""
-    readings = stream_parquet(spark, args.folder, schemas.STATION_READINGS, args.batch_size)
+    readings = log_of(args).station_stream(spark, [args.topic or schemas.STATION_TOPIC])
     return _run(StationSpeeds(spark, args.checkpoint, args.reset_at), args, readings)
+
+
+@COMMANDS.add(
+    "track-vehicles", f"source topics group checkpoint --offsets --quarantine --reset-at {_STREAM}"
+)
+def _track_vehicles(spark, args):
+    """Keep each vehicle's current position and speed from a topic, setting bad messages aside."""
+    offsets = _offsets(spark, args)
+    job = VehicleTracker(spark, args.checkpoint, offsets, args.quarantine, args.reset_at)
+    return _run(job, args, log_of(args).station_stream(spark, args.topics))

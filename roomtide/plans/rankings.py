@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.analytics import leaderboards
-from roomtide.analytics.boards import ROOMS, USERS, WORDS, Boards
+from roomtide.analytics.boards import ROOMS, USERS, WORDS, Boards, from_documents
 from roomtide.plans.shared_sql import SHARED, floored, ranked
 from roomtide.schemas import CHAT_TOPIC, GIFT_TOPIC
 from roomtide.sources.message_log import subscribed
@@ -30,18 +30,19 @@ def _ranked_windows(rows: str, item: str) -> str:
     return ranked(windows, item, 10, "window_end")
 
 
+def _published_snapshots(spark: SparkSession, data_dir: str) -> SnapshotStore:
+    data, work = DataFolder(spark, data_dir), scratch_folder(spark, "live")
+    store = SnapshotStore(spark, f"{work}/snapshots")
+    offsets = OffsetStore(spark, f"{work}/offsets", "rankings")
+    dictionaries = data.lexicon(), data.gift_dictionary()
+    job = LiveRankings(spark, f"{work}/checkpoint", *dictionaries, store, offsets)
+    job.drain(subscribed(data.stream("messages", spread=True), [CHAT_TOPIC, GIFT_TOPIC]))
+    return store
+
+
 def live_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job over the log, and list the entries of its nine final snapshots."""
-    data, work = DataFolder(spark, data_dir), scratch_folder(spark, "live")
-    job = LiveRankings(
-        spark,
-        f"{work}/checkpoint",
-        data.lexicon(),
-        data.gift_dictionary(),
-        SnapshotStore(spark, f"{work}/snapshots"),
-        OffsetStore(spark, f"{work}/offsets", "rankings"),
-    )
-    return job.drain(subscribed(data.stream("messages", spread=True), [CHAT_TOPIC, GIFT_TOPIC]))
+    return from_documents(_published_snapshots(spark, data_dir).read())
 
 
 def _chat_snapshots(name: str, rows: str, item: str) -> str:
@@ -72,13 +73,19 @@ def snapshot_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
-SNAPSHOT_REBUILD_SQL = f"""
+def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all documents that the main job publishes to JSON text files, and read them back."""
+    return _published_snapshots(spark, data_dir).export(scratch_folder(spark, "export"))
+
+
+SNAPSHOT_EXPORT_SQL = f"""
     SELECT snapshot, grp, if(
         starts_with(snapshot, 'giftBy'),
         to_json({{'rid': grp, 'gifts': list({{'giftName': item, 'number': cnt}} ORDER BY rank)}}),
         to_json(list({{'_1': item, '_2': cnt}} ORDER BY rank))
     )::VARCHAR AS payload
-    FROM ({LIVE_RANKINGS_SQL}) WHERE NOT ends_with(snapshot, 'Window') GROUP BY snapshot, grp"""
+    FROM ({LIVE_RANKINGS_SQL}) GROUP BY snapshot, grp"""
+SNAPSHOT_REBUILD_SQL = f"{SNAPSHOT_EXPORT_SQL} HAVING NOT ends_with(snapshot, 'Window')"
 
 
 def arrival_time_rankings(spark: SparkSession, data_dir: str) -> DataFrame:

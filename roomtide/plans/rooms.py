@@ -140,3 +140,38 @@ def room_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rooms sorted into eight topics by the words that their audiences use."""
     data = DataFolder(spark, data_dir)
     return room_topics(data.read("chat_history", spread=True), data.lexicon())
+
+
+def room_peak_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most users active at once in each room and day, when that was, and their time there."""
+    data = DataFolder(spark, data_dir)
+    return rooms.peak_audience(data.read("chat_history"), data.read("gift_history"))
+
+
+ROOM_PEAK_AUDIENCE_SQL = """WITH
+    seen AS (
+        SELECT uid, rid, epoch_us(sent_at) AS since FROM chat_history
+        UNION SELECT uid, rid, sent_ms * 1000 FROM gift_history
+    ),
+    stays AS (
+        SELECT *, least(since + 300e6::BIGINT, lead(since) OVER visitor) AS until
+        FROM seen WHERE uid <> 0 AND rid <> 0 AND since IS NOT NULL
+        WINDOW visitor AS (PARTITION BY uid, rid ORDER BY since)
+    ),
+    pieces AS (
+        SELECT uid, rid, audience_day, greatest(since, epoch_us(audience_day)) AS since,
+               least(until, epoch_us(audience_day + 1)) AS until
+        FROM stays, unnest(list_distinct(
+            [make_timestamp(since)::DATE, make_timestamp(until - 1)::DATE])) AS days(audience_day)
+    ),
+    audiences AS (
+        SELECT a.rid, a.audience_day, a.since, count(DISTINCT b.uid) AS peak_users
+        FROM pieces a JOIN pieces b ON a.rid = b.rid AND b.since <= a.since AND a.since < b.until
+        GROUP BY ALL
+    )
+    SELECT rid, audience_day, peak_users, make_timestamp(since) AS peak_at, user_seconds
+    FROM audiences JOIN (
+        SELECT rid, audience_day, (sum(until - since) // 1000000)::BIGINT AS user_seconds
+        FROM pieces GROUP BY ALL
+    ) USING (rid, audience_day)
+    QUALIFY rank() OVER (PARTITION BY rid, audience_day ORDER BY peak_users DESC, since) = 1"""

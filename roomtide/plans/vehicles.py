@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.analytics import vehicles
-from roomtide.plans.shared_sql import SHARED
+from roomtide.plans.shared_sql import SHARED, valid_readings
+from roomtide.schemas import STATION_TOPIC
+from roomtide.sources.message_log import FileLog
 from roomtide.sources.tables import DataFolder
-from roomtide.streaming.vehicles import StationSpeeds
+from roomtide.stores.offsets import OffsetStore
+from roomtide.streaming.vehicles import StationSpeeds, VehicleTracker
 from roomtide.workspace import scratch_folder
 
 
-def _legs(window: str) -> str:
+def _legs(window: str, readings: str = "readings") -> str:
     return f"""(
         SELECT *, distance_m - lag(distance_m) OVER trip AS delta_m,
                date_diff('second', lag(reached_at) OVER trip, reached_at) AS gap_seconds,
                gap_seconds // 3600 AS gap_hours,
                if(gap_hours > 0, delta_m / 1000 / gap_hours, NULL) AS speed_kmh
-        FROM readings WINDOW trip AS ({window}))"""
+        FROM {readings} WINDOW trip AS ({window}))"""
 
 
 def station_speed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +34,30 @@ STATION_SPEED_STREAM_SQL = f"""{SHARED}
     FROM {_legs("PARTITION BY vehicle, period_date ORDER BY reading_id")}"""
 
 
+def station_topic_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's current position and speed, and its good and bad messages, from a topic."""
+    work = scratch_folder(spark, "tracker")
+    job = VehicleTracker(spark, work, OffsetStore(spark, f"{work}/offsets", "tracker"))
+    log = FileLog(DataFolder(spark, data_dir).path("station_readings"))
+    return job.drain(log.station_stream(spark, [STATION_TOPIC]))
+
+
+STATION_TOPIC_TRACKER_SQL = f"""{SHARED},
+    reports AS (
+        SELECT DISTINCT * REPLACE (coalesce(vehicle, '1') AS vehicle) FROM station_readings
+    ),
+    good AS ({valid_readings("reports")}),
+    latest AS (
+        SELECT *, count(*) OVER (PARTITION BY vehicle) AS good_reports
+        FROM {_legs("PARTITION BY vehicle, period_date ORDER BY reading_id", "good")}
+        QUALIFY rank() OVER (PARTITION BY vehicle ORDER BY period_date DESC, reading_id DESC) = 1
+    )
+    SELECT vehicle, coalesce(good_reports, 0) AS readings, sent - readings AS rejected,
+           period_date, reached_at, distance_m, delta_m, speed_kmh
+    FROM (SELECT vehicle, count(*) AS sent FROM reports GROUP BY ALL)
+    LEFT JOIN latest USING (vehicle)"""
+
+
 def delta_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's legs in true time order."""
     return vehicles.legs_in_time_order(DataFolder(spark, data_dir).read("station_readings"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.filesystem import Location
 from roomtide.functions.clock import parse_date
 from roomtide.schemas import MEMBERS, column_names
 from roomtide.sources.user_exports import USERS, bad_lines, good_lines, read_lines
 from roomtide.stores.batch_table import BatchTable
+from roomtide.workspace import appender
 
 
 def load_user_files(
@@ -16,11 +18,20 @@ def load_user_files(
 ) -> DataFrame:
     """Store a folder's good lines as typed rows and its bad lines as text; read the rows back.
 
-    Neither ``output`` nor ``quarantine`` may exist yet.
+    Nothing is written if ``output`` holds data, or ``quarantine`` holds anything but these same bad
+    lines. So no earlier load is harmed, and one that stopped midway can be run again.
     """
     lines = read_lines(spark, folder, line_end)
-    bad_lines(lines).write.text(quarantine, lineSep=line_end)
-    good_lines(lines).select(*column_names(USERS)).write.parquet(output)
+    bad = bad_lines(lines)
+    if Location(spark, output).has_data():
+        raise FileExistsError(f"{output} holds data already.")
+    if Location(spark, quarantine).has_data():
+        held = read_lines(spark, quarantine, line_end)
+        if not held.exceptAll(bad).union(bad.exceptAll(held)).isEmpty():
+            raise FileExistsError(f"{quarantine} holds the lines of another load.")
+    else:
+        appender(bad).text(quarantine, lineSep=line_end)
+    appender(good_lines(lines).select(*column_names(USERS))).parquet(output)
     return spark.read.schema(USERS).parquet(output)
 
 

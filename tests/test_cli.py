@@ -1,13 +1,16 @@
 """The command line, run in the tests' session."""
 
+import json
+import re
 import shlex
 
 import pytest
 
-from roomtide.cli import main
+from roomtide.cli import main, streams
 from roomtide.sources.database import Database
 from roomtide.sources.tables import DataFolder
 from roomtide.workspace import scratch_database
+from tests.made_up import arrive, message
 
 LOG = "{data}/messages.parquet chat,gift"
 LEXICON = "--lexicon {data}/lexicon.parquet"
@@ -34,6 +37,8 @@ def run(spark, awkward_dir, tmp_path, capsys):
         "tail folder ,",
         f"""replay {LOG} group {{work}} '{{"chat": 5}}'""",
         "query no_such_query {data}",
+        "snapshot {work} giftByRoom",
+        "track-vehicles {data}/station_readings.parquet station group",
     ],
 )
 def test_missing_or_wrong_arguments_give_a_usage_error(run, capsys, line):
@@ -42,11 +47,32 @@ def test_missing_or_wrong_arguments_give_a_usage_error(run, capsys, line):
     assert stop.value.code == 2 and "usage: roomtide" in capsys.readouterr().err
 
 
-def test_live_rankings_publish_what_the_snapshot_command_prints(run):
+def test_live_rankings_publish_what_the_snapshot_command_prints(run, tmp_path):
     run(f"live-rankings {LOG} rankings {{work}} {LEXICON} {KV_STORE} --once")
     assert run("snapshot {work}/snapshots giftByRoom --of 1").startswith('{"rid":"1","gifts":[{')
     with pytest.raises(SystemExit, match="No such snapshot"):
         run("snapshot {work}/snapshots nothing")
+    for _ in range(2):
+        assert "giftByRoom" in run("export-snapshots {work}/snapshots {work}/out --name giftByRoom")
+    lines = [line for f in tmp_path.glob("out/*/*.txt") for line in f.read_text().splitlines()]
+    assert len({json.loads(line)["rid"] for line in lines}) == len(lines) > 20
+
+
+def test_tail_prints_every_record_uncut(run, tmp_path):
+    arrive(tmp_path / "log", [message(n, f"{n}" * 200) for n in range(21)])
+    arrive(tmp_path / "log", [message(21, "in a file that the option leaves out")])
+    shown = run("tail {work}/log chat --once --source-option pathGlobFilter=0.*").splitlines()
+    assert {json.loads(line)["msg_value"] for line in shown} == {f"{n}" * 200 for n in range(21)}
+    assert len(run("tail {work}/log chat --once --head 3").splitlines()) == 3
+
+
+def test_the_monitor_resumes_or_asks_for_a_lasting_folder(run, caplog, monkeypatch):
+    for _ in range(2):
+        run(f"monitor {LOG} twice --once")
+    assert len(re.findall(r"batch \d+: \d+ records", caplog.text)) == 1
+    monkeypatch.setattr(streams, "SHARED_FOLDER_SETTING", "a.setting.that.is.not.set")
+    with pytest.raises(SystemExit):
+        run(f"monitor {LOG} twice --once")
 
 
 @pytest.mark.parametrize(
@@ -67,6 +93,7 @@ def test_live_rankings_publish_what_the_snapshot_command_prints(run):
         (f"resume {LOG} rankings {{work}} --commits {{data}}/offset_commits.parquet", " stored|"),
         (f"stream-sql {LOG} {{work}} 'SELECT :a AS a FROM message_log' --parameter a=b=c", "b=c"),
         ("station-speeds {data}/station_readings.parquet {work} --reset-at 04:00", "speed_kmh"),
+        ("track-vehicles {data}/station_readings.parquet station group {work}", "rejected"),
     ],
     ids=lambda value: value.split()[0],
 )
@@ -97,6 +124,31 @@ def test_warehouse_commands(spark, run):
     assert "degree" in run(f"bucket-schools {{data}}/schools.parquet {catalog}.bucketed")
 
 
+def test_text_exports_feed_the_member_jobs(spark, run, tmp_path, caplog):
+    catalog, exports = scratch_database(spark), tmp_path / "exports"
+    sync = f"sync-users {exports} {{data}}/members.parquet {catalog}.u {catalog}.r {{work}}/bad"
+    exports.mkdir()
+    (exports / "users 1+.txt").write_text("-1,old,2025-02-15\n-1,new,2025-02-15\nbad\n")
+    run(sync)
+    (exports / "users 2.txt").write_text("-1,new,2025-02-15\n-2,Zed,2025-02-15\n")
+    run(sync)
+    assert [row[:-1] for row in spark.table(f"{catalog}.r").drop("run").sort(1).collect()] == [
+        ("users 1+.txt", 3, 1, 1, 1, 0, 0, 0),
+        ("users 2.txt", 2, 0, 0, 1, 0, 0, 1),
+    ]
+    run(f"refill-members {{data}} {catalog}.members --exports {exports}")
+    assert spark.table(f"{catalog}.members").where("member_id < 0").count() == 4
+    assert "forgets its tables" in caplog.text
+
+
+def test_erasure_commands(spark, run, tmp_path):
+    tables = "{0}.chats {0}.gifts".format(scratch_database(spark))
+    run(f"store-archives {{data}} {tables}")
+    arrive(tmp_path / "users", [(1,)], "uid bigint")
+    assert "rows_erased" in run(f"erase-users {tables} {{work}}/users")
+    assert all(spark.table(table).where("uid = 1").isEmpty() for table in tables.split())
+
+
 def test_rebuilding_commands(run, tmp_path):
     run("backfill {data} {work}/daily --day 2025-03-13 --day 2025-03-12")
     days = sorted(folder.name for folder in (tmp_path / "daily").glob("rank_day=*"))

@@ -27,6 +27,14 @@ DATA_DEPENDENT = [
     "room_communities",
     "station_speed_stream",
     "province_partition_refresh",
+    "room_rank_window",
+    "viewer_sessions",
+    "snapshot_export",
+    "station_topic_tracker",
+    "room_peak_audience",
+    "school_bucketed_table",
+    "user_export_sync",
+    "viewer_erasure",
 ]
 
 
@@ -69,9 +77,11 @@ def test_backfilling_a_day_replaces_only_that_day(spark, awkward_dir, tmp_path):
     without_gifts = daily_rankings(chats, gifts.limit(0), *dictionaries, days=[day])
     after = rows_of(replace_days(without_gifts, str(tmp_path), "rank_day"))
     assert after < before and {row[:2] for row in before - after} == {(day, "giftall")}
+    emptied = rows_of(replace_days(all_days.limit(0), str(tmp_path), "rank_day", [day, date.max]))
+    assert set(emptied) == {row for row in after if row[0] != day}
 
 
-@pytest.mark.parametrize("name", ["room_top_words", "room_top_fans", "user_rank_window"])
+@pytest.mark.parametrize("name", ["room_top_words", "room_top_fans", "leaderboard_changes"])
 def test_rankings_are_cut_short_before_their_shuffle(spark, awkward_dir, name):
     plan = QUERIES[name].run(spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"WindowGroupLimit .*, Partial", plan)

@@ -6,14 +6,14 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
-from roomtide.plans.warehouse import school_db_reload
-from roomtide.schemas import MEMBERS, SCHOOLS, USER_LINES
+from roomtide.plans.warehouse import USER_EXPORT_SYNC_SQL, school_db_reload
+from roomtide.schemas import CHATS, MEMBERS, SCHOOLS, USER_LINES
 from roomtide.sources.database import Database
 from roomtide.sources.tables import DataFolder
-from roomtide.warehouse import members, schools, user_schools
+from roomtide.warehouse import erasure, members, schools, user_schools, user_sync
 from roomtide.workspace import default_settings, scratch_database
 from tests.comparison import assert_matches_sql, rows_of
-from tests.made_up import frame
+from tests.made_up import at, frame
 
 
 @pytest.fixture(scope="module")
@@ -120,14 +120,38 @@ def test_bucketed_table_is_overwritten_and_totalled_without_a_shuffle(spark, dat
     assert layout == ["orc", "42", "[`headcount`]"]
 
 
-def test_buckets_written_in_several_files_are_not_read_by_one_task(spark, data, catalog):
-    whole = schools.store_bucketed(data.read("schools"), f"{catalog}.whole")
+def test_buckets_in_many_files_still_need_no_shuffle(spark, data, catalog):
     with default_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
-        split = schools.store_bucketed(data.read("schools"), f"{catalog}.split")
-    totals = schools.headcounts_by_name(split)
-    assert "Bucketed: false" in _plan(totals)
-    assert rows_of(totals) == rows_of(schools.headcounts_by_name(whole))
-    assert totals.dtypes == schools.headcounts_by_name(whole).dtypes
+        stored = schools.store_bucketed(data.read("schools"), f"{catalog}.split")
+    assert len(stored.inputFiles()) > schools.BUCKETS
+    assert "Exchange" not in _plan(schools.headcounts_by_name(stored))
+
+
+def test_only_a_hot_bucket_is_split_over_tasks(spark, catalog):
+    rows = spark.range(60_000).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 500)) AS province",
+        "'' AS school_name",
+        "bigint(hash(id)) AS headcount",
+    )
+    totals = schools.headcounts_by_name(schools.store_bucketed(rows, f"{catalog}.hot"))
+    assert "Bucketed: false" in _plan(totals) and "Bucketed: true" in _plan(totals)
+    plain = """SELECT province, school_name, count(*), sum(headcount), max(headcount)
+        FROM {rows} GROUP BY ALL"""
+    assert rows_of(totals) == rows_of(spark.sql(plain, rows=rows))
+
+
+def test_the_database_picks_the_rows_of_a_preview(database):
+    first = schools.read_schools(database, "schools", first=schools.PREVIEW_ROWS)
+    assert "FETCH FIRST 10 ROWS ONLY" in _plan(first)
+    assert [row.school_id for row in schools.query_schools(first).collect()] == list(range(10))
+
+
+def test_schools_are_fetched_once_even_with_a_hot_member(spark, database, monkeypatch):
+    hot = spark.range(3000).selectExpr("id % 2 * id AS member_id", "'' AS member_name")
+    hot.createOrReplaceTempView("hot")
+    monkeypatch.setattr(user_schools, "store_by_province", lambda rows, *_: rows)
+    joined = user_schools.build_user_school_table(database, "schools", "hot", "unused")
+    assert "Union" in _plan(joined) and "JDBC" not in _plan(joined)
 
 
 def test_external_table_needs_a_new_folder_and_outlives_a_drop(spark, joined, catalog, tmp_path):
@@ -137,6 +161,9 @@ def test_external_table_needs_a_new_folder_and_outlives_a_drop(spark, joined, ca
     assert rows_of(external) == rows_of(spark.table(managed)) == rows_of(joined)
     with pytest.raises(FileExistsError):
         user_schools.publish_external(joined, managed, folder, f"{catalog}.third")
+    with pytest.raises(FileExistsError):
+        user_schools.publish_external(joined, managed, str(tmp_path / "new"), f"{catalog}.second")
+    assert not (tmp_path / "new").exists()
     spark.sql(f"DROP TABLE {catalog}.second")
     assert spark.read.parquet(folder).count() == joined.count()
 
@@ -187,6 +214,70 @@ def test_user_files_split_into_typed_rows_and_unchanged_bad_lines(spark, tmp_pat
     assert rows_of(spark.read.text(str(tmp_path / "bad"))) == Counter((line,) for line in bad)
 
 
+def test_a_user_load_that_stopped_can_be_run_again_but_harms_no_other(spark, tmp_path, monkeypatch):
+    (tmp_path / "one.txt").write_text("7,amy,x\nbad\n")
+    (tmp_path / "two.txt").write_text("worse\n")
+
+    def load(*names):
+        return members.load_user_files(spark, *(str(tmp_path / name) for name in names)).count()
+
+    with monkeypatch.context() as stopped, pytest.raises(TypeError):
+        stopped.setattr(members, "good_lines", None)
+        load("one.txt", "out", "bad")
+    assert load("one.txt", "out", "bad") == spark.read.text(str(tmp_path / "bad")).count() == 1
+    for targets in (("out", "new"), ("new", "bad")):
+        with pytest.raises(FileExistsError):
+            load("two.txt", *targets)
+    assert not (tmp_path / "new").exists()
+
+
+def test_a_sync_in_two_runs_with_a_stop_reports_like_one(
+    spark, data, catalog, awkward_dir, tmp_path, monkeypatch
+):
+    def load(lines):
+        sync = user_sync.UserSync(spark, f"{catalog}.users", f"{catalog}.loads", str(tmp_path))
+        return sync.load(lines, data.read("members"))
+
+    lines = data.read("user_lines")
+    load(lines.where("file_name = 'users-0.txt'"))
+    with monkeypatch.context() as stopped, pytest.raises(TypeError):
+        stopped.setattr(user_sync, "_report_of", None)
+        load(lines)
+    load(lines)
+    report = load(lines)
+    assert_matches_sql(report, USER_EXPORT_SYNC_SQL, awkward_dir)
+    rejected, users = report.selectExpr("sum(rejected)", "max(members_after)").first()
+    quarantined = rows_of(spark.read.parquet(str(tmp_path)).select(*lines.columns))
+    assert quarantined <= rows_of(lines) and quarantined.total() == rejected
+    assert spark.table(f"{catalog}.users").count() == users
+
+
+def test_erasure_clears_files_spares_other_days_and_survives_a_stop(spark, catalog, monkeypatch):
+    table, day = f"{catalog}.chats", 86400
+    staying = [(2, None, "a", at(0), 1)] * 2 + [(2, None, "b", at(2 * day), 1)]
+    leaving = [(1, None, "c", sent, 1) for sent in (at(0), at(day), at(day), None)]
+    archive = erasure.DayArchive(spark, table)
+    users = frame(spark, [(1,), (1,), (None,)], "uid bigint")
+    archive.create(frame(spark, staying + leaving, CHATS), erasure.chat_day())
+    before = spark.table(table).inputFiles()
+
+    with monkeypatch.context() as stopped, pytest.raises(TypeError):
+        stopped.setattr(erasure, "empty_partition", None)
+        archive.erase(users)
+    # As if the stop had come between clearing a day and filling it again.
+    spark.sql(f"TRUNCATE TABLE {table} PARTITION (archive_day = '2025-03-14')")
+    assert {str(row[0]): row[1:] for row in archive.erase(users).collect()} == {
+        "2025-03-14": (1, 2, 1),
+        "2025-03-15": (2, 0, 0),
+        "2025-03-16": (0, 1, 1),
+        "None": (1, 0, 0),
+    }
+    all_files = spark.read.parquet(before[0].partition("/chats/")[0], recursiveFileLookup=True)
+    assert rows_of(all_files) == Counter(staying)
+    assert {f for f in before if "2025-03-16" in f} == set(before) & set(all_files.inputFiles())
+    assert archive.erase(users).where("rows_erased > 0").isEmpty()
+
+
 def test_refilling_the_member_table_twice_gives_the_same_rows(spark, catalog):
     known = frame(spark, [(1, "amy"), (None, None)], MEMBERS)
     for _ in range(2):
