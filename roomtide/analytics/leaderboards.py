@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from roomtide.operators.ranking import (
 )
 from roomtide.sources.gift_dictionary import GiftDictionary
 from roomtide.sources.lexicon import Lexicon
+from roomtide.workspace import materialize
 
 
 def all_time_documents(
@@ -77,6 +79,21 @@ def room_ranking_changes(messages: DataFrame, limit: int = TOP_ITEMS) -> DataFra
     )
 
 
+def rankings_by_arrival(received: DataFrame, lexicon: Lexicon, limit: int = TOP_ITEMS) -> DataFrame:
+    """``(board, window_end, rank, item, cnt)``: the last-minute rankings as a job saw them.
+
+    Records count by ``arrived_at``, each time they were delivered, so backlogs and outages show.
+    """
+    stamped = received.withColumn("ts", F.col("arrived_at"))
+    entries = Boards(CHAT_BOARDS, lexicon).log_entries(stamped)
+    panes = materialize(count_by(entries, "board", pane_of("ts"), "item"))
+    rankings = (
+        sliding_top(panes.where(F.col("board") == name), limit).selectExpr(f"'{name}' board", "*")
+        for name in (board.name for board in CHAT_BOARDS)
+    )
+    return reduce(DataFrame.union, rankings)
+
+
 def daily_rankings(
     chats: DataFrame,
     gifts: DataFrame,

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.analytics.boards import TOP_ITEMS
 from roomtide.functions.words import HAN, NUMBER, UNIT, best_reading, leftovers
-from roomtide.operators.ranking import count_by, top_counts
+from roomtide.operators.ranking import count_by, most_frequent, top_counts
 from roomtide.sources.lexicon import Lexicon
 
+MAX_UNITS = 10_000
+
 # Full-width forms lie at a fixed distance from the printable ASCII characters.
 _ASCII = "".join(map(chr, range(0x21, 0x7F)))
 _FULL_WIDTH = "".join(chr(ord(character) + 0xFEE0) for character in _ASCII)
@@ -20,17 +24,18 @@ def chat_words(chats: DataFrame, lexicon: Lexicon) -> DataFrame:
     return _one_row_per_word(lexicon.with_words(chats))
 
 
-def smart_chat_words(chats: DataFrame, lexicon: Lexicon) -> DataFrame:
+def smart_chat_words(chats: DataFrame, lexicon: Lexicon, unit: str = UNIT) -> DataFrame:
     """As ``chat_words``, but by the best reading, and with each word's ``kind``.
 
     Full-width letters and digits count as their ASCII forms. The kinds are 'number', 'quantity' (a
-    number with its unit), 'latin', 'dictionary' and 'character'.
+    number and what the pattern ``unit`` matches), 'latin', 'dictionary' and 'character'.
     """
     narrow = F.translate("chat_text", _FULL_WIDTH, _ASCII)
-    words = lexicon.with_words(chats.withColumn("chat_text", narrow), best_reading)
+    cutter = partial(best_reading, unit=unit)
+    words = lexicon.with_words(chats.withColumn("chat_text", narrow), cutter)
     kind = rf"""CASE
         WHEN word RLIKE r'^{NUMBER}\z' THEN 'number'
-        WHEN word RLIKE r'^{NUMBER}{UNIT}\z' THEN 'quantity'
+        WHEN word RLIKE r'^{NUMBER}{unit}\z' THEN 'quantity'
         WHEN word RLIKE r'^[a-z0-9]' THEN 'latin'
         WHEN word RLIKE r'^{HAN}{{2}}' THEN 'dictionary'
         ELSE 'character'
@@ -38,6 +43,30 @@ def smart_chat_words(chats: DataFrame, lexicon: Lexicon) -> DataFrame:
     return _one_row_per_word(words).selectExpr("*", kind)
 
 
+def unit_mentions(chats: DataFrame, lexicon: Lexicon, measure_words: DataFrame) -> DataFrame:
+    """Per unit: how often the smart cut finds it after a number, and its most frequent amount.
+
+    The units are the Han entries of ``measure_words``. One that the cut reads as the start of a
+    longer dictionary word is no mention.
+    """
+    entries = measure_words.where(F.col("word").rlike(rf"^{HAN}+\z")).select("word").distinct()
+    units = [word for (word,) in entries.orderBy(-F.length("word"), "word").take(MAX_UNITS + 1)]
+    if len(units) > MAX_UNITS:
+        raise ValueError(f"No language has over {MAX_UNITS} measure words; is this a lexicon?")
+    unit = f"(?:{'|'.join(units) or '(?!)'})"
+    parts = rf"^({NUMBER})({unit})\z"
+    mentions = count_by(
+        smart_chat_words(chats, lexicon, unit).where("kind = 'quantity'"),
+        F.regexp_extract("word", parts, 2).alias("unit"),
+        F.regexp_extract("word", parts, 1).alias("amount"),
+    )
+    return mentions.groupBy("unit").agg(
+        F.expr("sum(cnt) AS mentions"),
+        F.expr("count(*) AS amounts"),
+        most_frequent("amount").alias("top_amount"),
+    )
+
+
 def _one_row_per_word(chats: DataFrame) -> DataFrame:
     # Exploding a bare column would add a filter on its size, which cuts every text a second time.
     chat = ["uid", "rid", "sent_at"]

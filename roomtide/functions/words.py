@@ -32,8 +32,6 @@ NUMBER = f"(?:[0-9]+(?:[.,][0-9]+)*|[{HAN_NUMERALS}]+)"
 UNIT = f"(?:{'|'.join(sorted(UNITS, key=len, reverse=True))})"
 
 _COMPOUND = r"[a-z0-9]+(?:(?:[#&+.@_-]|(?<=[0-9]),(?=[0-9]))[a-z0-9]+)*[+#]*"
-# One scan finds all three, so that a quantity never starts inside a Latin word.
-_NUMBER_OR_LATIN = re.compile(f"({NUMBER}){UNIT}|({_COMPOUND})|({NUMBER})")
 _CHUNK_CHARACTERS = 1 << 20
 
 
@@ -98,14 +96,16 @@ def leftovers(codes: np.ndarray, trie: WordTrie) -> Spans:
     return _runs(is_single & _within(codes, HAN_RANGE))
 
 
-def best_reading(codes: np.ndarray, trie: WordTrie) -> Spans:
+def best_reading(codes: np.ndarray, trie: WordTrie, unit: str = UNIT) -> Spans:
     """The smart cut: weigh overlapping words against each other, and keep numbers with their units.
 
     Candidates are dictionary words, Latin words with inner connectors (``a.b@c``), numbers and
     quantities. Han, kana and Hangul characters that no chosen word covers stand alone.
     """
     text = codes.tobytes().decode("utf-32-le")
-    spans = [m.span(part) for m in _NUMBER_OR_LATIN.finditer(text) for part in (0, m.lastindex)]
+    # One scan finds all three, so that a quantity never starts inside a Latin word.
+    found = re.finditer(f"({NUMBER}){unit}|({_COMPOUND})|({NUMBER})", text)
+    spans = [m.span(part) for m in found for part in (0, m.lastindex)]
     starts, ends = np.hstack([np.array(spans, np.int64).reshape(-1, 2).T, *trie.matches(codes)])
     order = np.lexsort((-ends, starts))
     starts, ends = starts[order], ends[order]

@@ -96,6 +96,21 @@ def arrival_time_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.drain(data.stream("messages", spread=True))
 
 
+def arrival_window_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every last-minute ranking as a running job saw it, from recorded arrival times."""
+    data = DataFolder(spark, data_dir)
+    received = data.read("received_messages", spread=True)
+    return leaderboards.rankings_by_arrival(received, data.lexicon())
+
+
+ARRIVAL_WINDOW_RANKINGS_SQL = f"""
+    WITH messages AS (SELECT * REPLACE (arrived_at AS ts) FROM received_messages)
+    FROM ({SHARED}
+        SELECT 'words' AS board, * RENAME (word AS item) FROM ({_ranked_windows(_WORDS, "word")})
+        UNION ALL SELECT 'room', * FROM ({_ranked_windows(_ROOMS, "room")})
+        UNION ALL SELECT 'liveUser', * FROM ({_ranked_windows(_USERS, "snick")}))"""
+
+
 def _all_time(messages: DataFrame, board: Boards, item: str) -> DataFrame:
     spark = messages.sparkSession
     job = AllTimeRankings(spark, scratch_folder(spark, "all-time"), board)

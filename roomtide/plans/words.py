@@ -27,6 +27,13 @@ def smart_word_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.smart_chat_words(data.read("chat_history", spread=True), data.lexicon())
 
 
+def chat_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each measure word, how often chats give an amount in it, and the most frequent amount."""
+    data = DataFolder(spark, data_dir)
+    chats = data.read("quantity_chats", spread=True)
+    return vocabulary.unit_mentions(chats, data.lexicon(), data.read("measure_words"))
+
+
 def room_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used words of every room, for its word cloud."""
     data = DataFolder(spark, data_dir)

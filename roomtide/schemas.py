@@ -39,6 +39,9 @@ TABLES = {
     "members": MEMBERS,
     "user_lines": USER_LINES,
     "station_readings": STATION_READINGS,
+    "received_messages": f"{MESSAGES}, arrived_at timestamp",
+    "quantity_chats": CHATS,
+    "measure_words": "word string",
 }
 
 

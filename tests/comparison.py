@@ -11,20 +11,19 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from roomtide.schemas import TABLES
-
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 def run_sql(sql: str, folder: str):
     """The statement's result as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(folder) / f"{table}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 

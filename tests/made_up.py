@@ -129,6 +129,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "members": maker.with_copies(maker.members()),
         "user_lines": maker.user_lines(),
         "station_readings": maker.with_copies(maker.readings()),
+        "received_messages": [(*row, at(place // 3 * 2.5)) for place, row in enumerate(messages)],
     }
 
 

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roomtide.analytics.vocabulary import chat_words, smart_chat_words
+from roomtide.analytics.vocabulary import chat_words, smart_chat_words, unit_mentions
 from roomtide.functions.words import WordTrie, best_reading, cut_texts, leftovers, longest_match
 from roomtide.schemas import CHATS
 from roomtide.sources.lexicon import Lexicon
@@ -130,6 +130,17 @@ def test_smart_words_keep_numbers_with_units_and_addresses_whole(spark):
     ]
 
 
+def test_amounts_are_counted_by_the_units_of_a_table(spark):
+    texts = ["送3个火箭，再送３个", "十五分钟 1,200个 2.5分", "3 个 a3个 7只", "2火箭", None]
+    chats = frame(spark, [(1, None, text, START, 1) for text in texts], CHATS)
+    units = frame(spark, [(word,) for word in ("个", "个", "分", "分钟", "火", "只 ", "")], "word string")
+    assert sorted(unit_mentions(chats, _lexicon(spark), units).collect()) == [
+        ("个", 3, 2, "3"),
+        ("分", 1, 1, "2.5"),
+        ("分钟", 1, 1, "十五"),
+    ]
+
+
 @pytest.mark.parametrize("words_of", [chat_words, smart_chat_words])
 def test_a_lexicon_too_large_to_ship_cuts_alike_without_a_shuffle(spark, awkward_tables, words_of):
     chats = frame(spark, awkward_tables["chat_history"], CHATS)
