@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from roomtide.cli import batches, streams
 from roomtide.cli.arguments import ARGUMENTS
 from roomtide.plans.catalog import QUERIES
+from roomtide.workspace import releasing_materialized
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = (builder.enableHiveSupport() if getattr(args, "hive", False) else builder).getOrCreate()
     if "hive" in args and _forgets_tables(spark):
         log.warning("This catalog forgets its tables when the command ends; --hive keeps them.")
-    result = args.run(spark, args)
-    if result is not None:
-        result.show(truncate=60)
+    with releasing_materialized(spark):
+        result = args.run(spark, args)
+        if result is not None:
+            result.show(truncate=60)

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -22,6 +23,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # holds a narrower range of times.
 TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_MATERIALIZED: ContextVar[list[str]] = ContextVar("materialized")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's one JVM."""
@@ -60,10 +63,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size of the rows instead of an estimate.
     """
     path = scratch_folder(rows.sparkSession, "rows")
+    _MATERIALIZED.get([]).append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_materialized(spark: SparkSession) -> Iterator[None]:
+    """Remove, after the block, the tables that ``materialize`` has made within it in this thread.
+
+    So the block must write out whatever is to last.
+    """
+    made: list[str] = []
+    outer = _MATERIALIZED.set(made)
+    try:
+        yield
+    finally:
+        _MATERIALIZED.reset(outer)
+        for parent, _, name in (path.rpartition("/") for path in made):
+            Location(spark, parent).remove_subfolder(name)
+
+
 def appender(rows: DataFrame) -> DataFrameWriter:
     """A writer that appends under its own attempt id, and so commits no files of a crashed one."""
     attempt = secrets.randbits(31)

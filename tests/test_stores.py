@@ -7,13 +7,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
+from roomtide.filesystem import Location
 from roomtide.operators.ranking import add_counts
 from roomtide.stores.batch_table import BatchTable
 from roomtide.stores.distinct_table import DistinctTable
 from roomtide.stores.key_value import KeyValueServer
 from roomtide.stores.offsets import OffsetStore
 from roomtide.stores.snapshots import DOCUMENTS, SnapshotStore
-from roomtide.workspace import default_settings, materialize, shared_root
+from roomtide.workspace import default_settings, materialize, releasing_materialized, shared_root
 from tests.comparison import rows_of
 from tests.made_up import arrive, at, frame
 
@@ -155,6 +156,13 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_block_releases_only_the_tables_made_within_it(spark):
+    earlier = materialize(spark.range(3))
+    with releasing_materialized(spark):
+        files = materialize(spark.range(3)).inputFiles()
+    assert earlier.count() == 3 and not any(Location(spark, file).exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
