@@ -139,3 +139,14 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.records(archive.index()).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+WARC_ROUND_TRIP_SQL = """
+    SELECT page_id, payload_bytes, payload_digest,
+           if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+    FROM (
+        SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+               nullif(min(page_id) FILTER (strlen(payload) >= 100) OVER copies, page_id) refers_to
+        FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+        WINDOW copies AS (PARTITION BY payload)
+    )"""

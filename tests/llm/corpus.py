@@ -63,16 +63,6 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def plain_edit_distance(left: list, right: list, anywhere: bool = False) -> int:
-    """By the textbook table. With ``anywhere``, to the closest stretch of ``right``."""
-    row = [0 if anywhere else n for n in range(len(right) + 1)]
-    for done, symbol in enumerate(left, 1):
-        above, row = row, [done]
-        for n, other in enumerate(right):
-            row.append(min(above[n] + (symbol != other), above[n + 1] + 1, row[n] + 1))
-    return min(row) if anywhere else row[-1]
-
-
 def with_edits(text: str, edits: int, seed: int) -> str:
     """The text with so many of its words replaced, dropped or added to."""
     draw, words = random.Random(seed), text.split()

@@ -8,15 +8,8 @@ from roomtide.llm import decontamination
 from roomtide.llm.cgk import WalkHasher
 from roomtide.llm.decontamination import drop_contaminated, find_contamination
 from tests.comparison import rows_of
-from tests.llm.corpus import (
-    documents,
-    frame,
-    odd_rows,
-    plain_edit_distance,
-    prose,
-    with_clashing_columns,
-    with_edits,
-)
+from tests.llm.brute_force import plain_edit_distance
+from tests.llm.corpus import documents, frame, odd_rows, prose, with_clashing_columns, with_edits
 
 ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 

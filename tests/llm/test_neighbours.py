@@ -1,36 +1,17 @@
 """Nearest neighbours against brute force."""
 
-from itertools import product
-
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from roomtide.llm.multiprobe import HashTables
 from roomtide.llm.neighbours import NeighbourIndex
+from tests.llm.brute_force import recall_of, units
 from tests.llm.corpus import frame, with_clashing_columns
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 
 
-def units(rows):
-    return rows / np.linalg.norm(rows, axis=-1, keepdims=True)
-
-
-def recall_of(found, matrix, query_ids, k=5):
-    """The share of true neighbours found, after checking scores and order. Ids are row numbers."""
-    hits = 0
-    for query in query_ids:
-        cosines = units(matrix) @ units(matrix[query])
-        cosines[query] = -np.inf
-        rows = sorted((row for row in found if row.query_id == query), key=lambda row: row["rank"])
-        assert [row["rank"] for row in rows] == list(range(1, k + 1))
-        assert all(row.score == pytest.approx(cosines[row.vec_id], 1e-12) for row in rows)
-        assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
-        hits += len({row.vec_id for row in rows} & set(np.argsort(-cosines)[:k]))
-    return hits / (k * len(query_ids))
-
-
 def test_probes_come_in_order_of_success_and_reach_the_recall():
     random = np.random.default_rng(1)
     query, hits, visited = units(random.standard_normal(32)), [], []
@@ -44,7 +25,7 @@ def test_probes_come_in_order_of_success_and_reach_the_recall():
     assert np.mean(hits) > 0.85 and np.mean(visited) < 0.3
 
     _, some = tables._likeliest(query, 0.5, 20)
-    _, every = tables._likeliest(query, 0.5, len(list(product(range(3), repeat=6))))
+    _, every = tables._likeliest(query, 0.5, 3**6)
     assert some == pytest.approx(-np.sort(-every)[:, :20])
 
 

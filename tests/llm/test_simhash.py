@@ -5,7 +5,6 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
-import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,42 +12,10 @@ from roomtide.llm.pigeonring import Ring
 from roomtide.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 from roomtide.operators.graph import connected_components
 from tests.comparison import rows_of
+from tests.llm.brute_force import plain_components, plain_groups, signed
 from tests.llm.corpus import documents, frame, odd_rows, prose, with_clashing_columns, with_edits
 
 
-def signed(value):
-    return value - (value >> 63 << 64)
-
-
-def plain_fingerprint(text):
-    words = (text or "").encode().lower().split()
-    shingles = [words[n : n + 4] for n in range(max(len(words) - 3, 1))] if words else []
-    hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), seed=42) for shingle in shingles]
-    set_bits = (bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-    return signed(sum(1 << bit for bit in set_bits))
-
-
-def plain_groups(values):
-    """Each value's group, as a set of values."""
-    groups = {value: {value} for value in values}
-    for one in groups:
-        for other in groups:
-            if ((one ^ other) % 2**64).bit_count() <= 4 and other not in groups[one]:
-                merged = groups[one] | groups[other]
-                groups.update(dict.fromkeys(merged, merged))
-    return groups
-
-
-def plain_components(rows):
-    prints = [(row[0], plain_fingerprint(row[1])) for row in rows]
-    groups = plain_groups([value for _, value in prints])
-    known = [(doc_id, value) for doc_id, value in prints if doc_id is not None]
-    return Counter(
-        (doc_id, value, min((i for i, v in known if v in groups[value]), default=None))
-        for doc_id, value in prints
-    )
-
-
 @settings(max_examples=300, deadline=None)
 @given(st.sets(st.integers(0, 63), max_size=6), st.integers(0, 3), st.integers(2, 12))
 def test_every_layout_lets_every_close_pair_through(bits, slack, digits):
