@@ -11,6 +11,7 @@ as empty, a text of any length is read whole, and no rows give no rows.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ from roomtide.llm.mixing import Tempered, mix
 from roomtide.llm.simhash import drop_near_duplicates
 from roomtide.llm.topics import keyword_topic
 from roomtide.llm.toxicity import ToxicityModel
-from roomtide.workspace import materialize
+from roomtide.workspace import releasing_materialized, scratch_folder
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +56,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return plans.export_tokens(docs)
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("toxicity", remove_toxic),
     ("simhash_near_dedup", remove_near_duplicates),
     ("benchmark_decontamination", remove_benchmark_leaks),
@@ -62,18 +65,20 @@ STAGES = [
 ]
 
 
-def select_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What all stages but the last keep. Each result is written as Parquet and read again."""
+def _apply(spark: SparkSession, stages: list[tuple[str, Stage]], sf_dir: str) -> DataFrame:
+    """Write each stage's result as Parquet for the next, and release its intermediate tables."""
     docs = plans.read_documents(spark, sf_dir)
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in stages:
+        path = scratch_folder(spark, name)
+        with releasing_materialized(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, with the token files in the shared folder."""
-    _, last_stage = STAGES[-1]
-    return last_stage(spark, select_documents(spark, sf_dir), sf_dir)
+    return _apply(spark, STAGES, sf_dir)
 
 
 def main(arguments: list[str] | None = None) -> None:
@@ -82,8 +87,9 @@ def main(arguments: list[str] | None = None) -> None:
     parser.add_argument("output", help="new folder for the token files")
     given = parser.parse_args(arguments)
     spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
-    written = plans.export_tokens(select_documents(spark, given.data), given.output)
-    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+    with releasing_materialized(spark):
+        written = plans.export_tokens(_apply(spark, STAGES[:-1], given.data), given.output)
+        written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
 if __name__ == "__main__":
