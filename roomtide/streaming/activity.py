@@ -94,7 +94,11 @@ class ViewerSessions(PartialsJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         # Rows within one gap-long slot always share a visit.
-        with cached(self._spans(batch, "slot")) as fresh:
+        fresh = self._spans(batch, "slot")
+        if batch_id == 0:
+            self.partials.add(batch_id, self._visits(fresh))
+            return
+        with cached(fresh):
             slots = Ranges.covering(fresh, "slot").widened(1, 1)
             nearby = self.partials.read(slots.meet("first_ts", "last_ts", self._gap))
             reopened = nearby.join(fresh.select(*_VISITOR).distinct(), _VISITOR, "left_semi")

@@ -185,7 +185,13 @@ class PublishingJob(PartialsJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         before, after = self.slots_before, self.slots_after
-        with cached(self.merge(self.tally(batch))) as fresh:
+        fresh = self.merge(self.tally(batch))
+        if batch_id == 0:
+            # It may be a whole backlog, and is all there is: nothing need be cached or picked out.
+            self.partials.add(batch_id, fresh)
+            self.results.replace_slots(fresh.limit(0), self.finish(self.partials.read()), batch_id)
+            return
+        with cached(fresh):
             self.partials.add(batch_id, fresh)
             changed = Ranges.covering(fresh, "slot").widened(after, before)
             nearby = self.partials.read(changed.widened(before, after).hold("slot"))
