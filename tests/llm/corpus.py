@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import os
 import random
+import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.llm.files import new_file
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )
@@ -59,6 +67,15 @@ def odd_rows() -> list[tuple]:
     ]
 
 
+@contextmanager
+def new_file_of_a_lost_executor(*arguments: str) -> Iterator[tuple]:
+    """Stands in for ``new_file``: a task's first attempt finishes its file and then dies."""
+    with new_file(*arguments) as opened:
+        yield opened
+    if TaskContext.get().attemptNumber() == 0:
+        raise OSError("made-up loss of an executor")
+
+
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

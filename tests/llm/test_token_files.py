@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from roomtide.llm import token_files
 from roomtide.llm.batches import Ragged, bounds_of
 from roomtide.llm.huffman import HuffmanCode, limited_code_lengths
 from roomtide.llm.token_files import read_token_files, write_token_files
+from tests.llm import corpus
 from tests.llm.corpus import documents, odd_rows, prose, tokenizer_file, with_clashing_columns
 
 
@@ -92,12 +94,13 @@ def test_empty_table(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path)).collect() == []
 
 
-def test_one_symbol_stray_files_and_damage(spark, tmp_path):
+def test_one_symbol_a_lost_task_and_damage(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "new_file", corpus.new_file_of_a_lost_executor)
     write_token_files(documents(spark, [(3, None)]), str(tmp_path), tokenizer_file(), end_id=1)
-    (shard,) = tmp_path.glob("shards/*.tok")
-    shard.with_name("left-by-a-lost-task.tok").write_bytes(shard.read_bytes())
+    assert len(shards := list(tmp_path.glob("shards/*.tok"))) == 2
     assert read_token_files(spark, str(tmp_path)).collect() == [(3, 0, 1, b"\x01\0\0\0")]
     # The damage is made up for the test.
-    shard.write_bytes(shard.read_bytes()[:-1] + b"\xff")
+    for shard in shards:
+        shard.write_bytes(shard.read_bytes()[:-1] + b"\xff")
     with pytest.raises(PythonException, match="damaged"):
         read_token_files(spark, str(tmp_path)).collect()

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException, PythonException
 from roomtide.llm import warc
 from roomtide.llm.warc import WarcFolder, read_ranges
 from tests.comparison import rows_of
-from tests.llm.corpus import frame, prose, with_clashing_columns
+from tests.llm.corpus import frame, new_file_of_a_lost_executor, prose, with_clashing_columns
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 TRAP = "<p>é</p>\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" * 5
@@ -97,6 +97,15 @@ def test_too_many_originals_for_a_broadcast_give_the_same_records(spark, tmp_pat
     assert rows_of(archive.records(archive.index()).drop("url")) == expected(ROWS, False)
 
 
+def test_files_of_lost_tasks_are_in_no_index(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "new_file", new_file_of_a_lost_executor)
+    archive = WarcFolder(spark, str(tmp_path))
+    archive.write(frame(spark, ROWS, PAGES))
+    assert rows_of(archive.records(archive.index()).drop("url")) == expected(ROWS, False)
+    indexed = archive.index().select("file").distinct().count()
+    assert len(list(tmp_path.glob("archives/*.warc.gz"))) == 2 * indexed
+
+
 def test_close_ranges_share_one_read():
     class CountingFile:
         reads = []
