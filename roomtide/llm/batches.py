@@ -100,9 +100,12 @@ class Words:
 
     def hashes(self) -> Ragged:
         """Each text as a 32-bit hash per word."""
-        distinct = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh32_intdigest, distinct), np.uint32, len(distinct))
-        return Ragged(hashes[self.codes.values], self.codes.bounds)
+        return Ragged(word_hashes(self.distinct)[self.codes.values], self.codes.bounds)
+
+
+def word_hashes(words: pa.StringArray) -> np.ndarray:
+    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh32_intdigest, encoded), np.uint32, len(words))
 
 
 class Memo:
@@ -127,6 +130,14 @@ class Memo:
         return results
 
 
+def map_where(
+    chosen: pa.Array, function: Callable[[list], Iterable], values: pa.Array, others: pa.Array
+) -> pa.Array:
+    """``others``, but at the chosen places what ``function`` makes of the list of those values."""
+    results = function(values.filter(chosen).to_numpy(zero_copy_only=False).tolist())
+    return pc.replace_with_mask(others, chosen, pa.array(list(results), others.type))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Well-spread unsigned 64-bit hashes of integers."""
     mixed = values.astype(np.uint64) * np.uint64(_ODD_MULTIPLIER)

@@ -41,44 +41,49 @@ class WalkHasher:
         originals = random.integers(1, 1 << 32, size=(_TRIALS, 2 * MAX_WORDS), dtype=np.uint32)
         edits = int(MAX_WORDS * max_edit_rate)
         edited = np.array([_edit(row.tolist(), edits, random) for row in originals], np.uint32)
-        windows = np.arange(_TRIALS) * MAX_WORDS, np.full(_TRIALS, MAX_WORDS)
         walks = 2
         while walks <= _MAX_WALKS:
             hasher = cls(walks, seed=seed)
-            before = hasher.signatures(originals[:, :MAX_WORDS].ravel(), *windows)
-            if (before == hasher.signatures(edited.ravel(), *windows)).any(axis=1).mean() >= recall:
+            collide = hasher._sign(originals[:, :MAX_WORDS]) == hasher._sign(edited)
+            if collide.any(axis=1).mean() >= recall:
                 return hasher
             walks += (walks + 1) // 2
         raise ValueError(f"A recall of {recall} is out of reach at {max_edit_rate} edits per word.")
 
-    def embed(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The walks over windows of non-zero 32-bit ``symbols``, by step, window and walk."""
-        places = np.arange(lengths.max() + 1)
-        windows = symbols.take(starts[:, None] + places, mode="clip")
+    def embed(self, windows: np.ndarray) -> np.ndarray:
+        """The walks over rows of 32-bit symbols, by step, walk and row."""
+        count, length = windows.shape
         # The coin for this symbol never says to move on.
-        windows[places >= lengths[:, None]] = _PAST_THE_END
-        pointers = np.repeat(np.arange(len(starts))[:, None] * len(places), self.walks, axis=1)
-        embedded = np.empty((_STEPS_PER_WORD * lengths.max(), *pointers.shape), np.uint32)
+        padded = np.pad(windows, ((0, 0), (0, 1)), constant_values=_PAST_THE_END)
+        pointers = np.tile(np.arange(count) * (length + 1), (self.walks, 1))
+        embedded = np.empty((_STEPS_PER_WORD * length, self.walks, count), np.uint32)
         for copied, coins in zip(embedded, self._coins):
-            windows.take(pointers, out=copied, mode="clip")
-            pointers += (copied * coins) >> 31
+            padded.take(pointers, out=copied, mode="clip")
+            pointers += (copied * coins[:, None]) >> 31
         return embedded
 
     def signatures(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:
-        """A row of signatures for each window. Windows of different lengths share none."""
-        found = np.empty((len(starts), *self._sampled.shape[:2]), np.uint64)
-        at_once = _COORDINATES_AT_ONCE // self._coins.size
-        by_length, walks = np.argsort(lengths), np.arange(self.walks)[:, None, None]
-        for first in range(0, len(starts), at_once):
-            some = by_length[first : first + at_once]
-            embedded = self.embed(symbols, starts[some], lengths[some])
-            steps = np.multiply.outer(_STEPS_PER_WORD * lengths[some], self._sampled).astype(int)
-            sampled = embedded[steps, np.arange(len(some))[:, None, None, None], walks]
-            found[some] = ((sampled + np.uint64(1)) * self._weights).sum(axis=-1)
-        found += scramble(lengths)[:, None, None]
-        return scramble(found).reshape(len(starts), self._weights[..., 0].size)
+        """A row of signatures for each window. Equal windows, as in looping text, walk once."""
+        found = np.empty((len(starts), self._weights[..., 0].size), np.uint64)
+        for length in np.unique(lengths):
+            chosen = np.flatnonzero(lengths == length)
+            coordinates = len(chosen) * _STEPS_PER_WORD * length * self.walks
+            for some in np.array_split(chosen, 1 + coordinates // _COORDINATES_AT_ONCE):
+                windows = symbols.take(starts[some, None] + np.arange(length), mode="clip")
+                as_keys = windows.view(f"V{4 * length}").ravel()
+                _, firsts, copies = np.unique(as_keys, return_index=True, return_inverse=True)
+                found[some] = self._sign(windows[firsts])[copies]
+        return found
+
+    def _sign(self, windows: np.ndarray) -> np.ndarray:
+        """The length goes into each signature, so windows of different lengths share none."""
+        count, length = windows.shape
+        steps = (_STEPS_PER_WORD * length * self._sampled).astype(int)
+        sampled = self.embed(windows)[steps, np.arange(self.walks)[:, None, None]]
+        sums = ((sampled + np.uint64(length << 32)) * self._weights[..., None]).sum(axis=2)
+        return scramble(sums).reshape(-1, count).T
 
 
 def _edit(symbols: list[int], edits: int, random: np.random.Generator) -> list[int]:

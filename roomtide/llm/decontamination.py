@@ -8,26 +8,29 @@ the items of its length, and a signature must be one that some item may have.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roomtide.llm.batches import (
-    Memo,
     Ragged,
     Words,
     batch_of,
+    bounds_of,
+    byte_sizes,
     in_slices,
+    map_where,
     places_within,
     window_hashes,
+    word_hashes,
 )
 from roomtide.llm.cgk import MAX_WORDS, WalkHasher
 from roomtide.llm.edit_distance import best_occurrence
@@ -38,7 +41,6 @@ from roomtide.workspace import materialize
 # Runs of letters and digits. In scripts without spaces, each character is a word.
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
 _WORD = regex.compile(rf"(?V1)[{_UNSPACED}]|[[\p{{L}}\p{{M}}\p{{N}}]--[{_UNSPACED}]]+")
-_REMEMBERED_CHARACTERS = 4_000_000
 _MAX_FILTER_SLOTS = 1 << 22
 _WINDOWS_AT_ONCE = 4096
 
@@ -89,11 +91,10 @@ def find_contamination(
         raise ValueError("Allow at most one edit in three words, and ask for two words or more.")
     spark = documents.sparkSession
     hasher = WalkHasher.for_recall(recall, max_edit_rate, seed)
-    reader = ship(spark, _WordReader())
-    parts = _item_parts(benchmark, reader, hasher, min_words)
+    parts = _item_parts(benchmark, hasher, min_words)
     parts = materialize(parts.withColumn("part", F.monotonically_increasing_id()))
     sieve = ship(spark, _Sieve(parts, max_edit_rate))
-    stretches = _suspect_stretches(documents, reader, hasher, sieve)
+    stretches = _suspect_stretches(documents, hasher, sieve)
     stretches = materialize(stretches.withColumn("stretch", F.monotonically_increasing_id()))
 
     signature = F.explode("signatures").alias("signature")
@@ -123,21 +124,20 @@ def _allowed_edits(words: int, max_edit_rate: float) -> int:
     return int(words * max_edit_rate + 1e-9)
 
 
-class _WordReader:
-    """Turns texts into a 32-bit symbol per word."""
+def _symbols(texts: pa.Array) -> Ragged:
+    """Each text as a 32-bit symbol per word."""
 
-    def __init__(self) -> None:
-        self._memo = Memo(_REMEMBERED_CHARACTERS)
+    def words_within(tokens: list[str]) -> Iterator[str]:
+        return (" ".join(_WORD.findall(token)) for token in tokens)
 
-    def symbols(self, texts: pa.Array) -> Ragged:
-        words = Words(pc.ascii_lower(texts))
-        packed = self._memo.apply(lambda new: map(self._packed, new), words.distinct)
-        return words.expand(pa.array(packed, pa.binary()), np.uint32)
-
-    @staticmethod
-    def _packed(token: str) -> bytes:
-        words = [token] if token.isascii() and token.isalnum() else _WORD.findall(token.casefold())
-        return b"".join([xxhash.xxh32_digest(word.encode()) for word in words])
+    tokens = Words(texts)
+    trimmed = pc.utf8_lower(pc.ascii_trim(tokens.distinct, string.punctuation))
+    is_unusual = pc.match_substring_regex(trimmed, "[^0-9a-zß-öø-ÿ]")
+    words = pc.ascii_split_whitespace(map_where(is_unusual, words_within, trimmed, trimmed))
+    is_word = byte_sizes(words.flatten()) > 0
+    bounds = bounds_of(is_word)[words.offsets.to_numpy()]
+    by_token = Ragged(word_hashes(words.flatten())[is_word], bounds)
+    return tokens.expand(by_token.to_binary(), np.uint32)
 
 
 class _Sieve:
@@ -193,12 +193,10 @@ def _dense_starts(hits: np.ndarray, needed: int, width: int, places: int) -> np.
     return np.unique(np.repeat(earliest, choices) + places_within(choices))
 
 
-def _item_parts(
-    benchmark: DataFrame, reader: Broadcast, hasher: WalkHasher, min_words: int
-) -> DataFrame:
+def _item_parts(benchmark: DataFrame, hasher: WalkHasher, min_words: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, limit=1 << 18):
-            items = reader.value.symbols(batch["text"])
+            items = _symbols(batch["text"])
             parts = np.where(items.sizes >= min_words, -(-items.sizes // MAX_WORDS), 0)
             rows, numbers = np.repeat(np.arange(len(batch)), parts), places_within(parts)
             offsets, ends = ((numbers + n) * items.sizes[rows] // parts[rows] for n in (0, 1))
@@ -217,9 +215,7 @@ def _item_parts(
     return texts_of(benchmark, "item_id").mapInArrow(describe, from_arrow_schema(_PARTS))
 
 
-def _suspect_stretches(
-    documents: DataFrame, reader: Broadcast, hasher: WalkHasher, sieve: Broadcast
-) -> DataFrame:
+def _suspect_stretches(documents: DataFrame, hasher: WalkHasher, sieve: Broadcast) -> DataFrame:
     """Nearby windows as one row: the words around them, and their signatures that may match."""
 
     def stretches_of(texts: Ragged, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
@@ -236,7 +232,7 @@ def _suspect_stretches(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            texts, ids = reader.value.symbols(batch["text"]), batch["doc_id"].to_pylist()
+            texts, ids = _symbols(batch["text"]), batch["doc_id"].to_pylist()
             starts, lengths = sieve.value.windows(texts)
             for first in range(0, len(starts), _WINDOWS_AT_ONCE):
                 some = slice(first, first + _WINDOWS_AT_ONCE)

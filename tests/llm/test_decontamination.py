@@ -16,10 +16,9 @@ ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
 def test_one_inserted_word_moves_few_coordinates_of_a_walk():
     words = np.random.default_rng(1).integers(1, 1 << 32, 100, dtype=np.uint32)
-    symbols = np.concatenate([words[:40], np.insert(words[:39], 3, 7), words[60:]])
-    walks = WalkHasher(200).embed(symbols, np.array([0, 40, 80]), np.full(3, 40))
-    assert np.median((walks[:, 0] != walks[:, 1]).mean(axis=0)) < 0.15
-    assert np.median((walks[:, 0] != walks[:, 2]).mean(axis=0)) > 0.85
+    walks = WalkHasher(200).embed(np.array([words[:40], np.insert(words[:39], 3, 7), words[60:]]))
+    assert np.median((walks[..., 0] != walks[..., 1]).mean(axis=0)) < 0.15
+    assert np.median((walks[..., 0] != walks[..., 2]).mean(axis=0)) > 0.85
 
 
 def test_matches_equal_brute_force_up_to_the_recall(spark):
