@@ -111,23 +111,24 @@ def word_hashes(words: pa.StringArray) -> np.ndarray:
 class Memo:
     """Remembers a function's result per word, and starts afresh when it holds too much."""
 
-    def __init__(self, max_characters: int):
-        self._max_characters = max_characters
-        self._results: dict = {}
-        self._characters = 0
+    def __init__(self, result_type: pa.DataType, max_bytes: int = 48 << 20):
+        self._words, self._results = pa.array([], pa.string()), pa.array([], result_type)
+        self._max_bytes = max_bytes
 
-    def apply(self, function: Callable[[list[str]], Iterable], distinct: pa.StringArray) -> list:
+    def apply(self, function: Callable[[pa.Array], pa.Array], distinct: pa.Array) -> pa.Array:
         """The result for each word. ``function`` gets the new words and gives theirs in order."""
-        if self._characters > self._max_characters:
-            self._results, self._characters = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._results.get, words))
-        places = [place for place, result in enumerate(results) if result is None]
-        new = [words[place] for place in places]
-        for place, word, result in zip(places, new, function(new), strict=True):
-            results[place] = self._results[word] = result
-        self._characters += sum(map(len, new))
-        return results
+        if self._words.nbytes + self._results.nbytes > self._max_bytes:
+            self._words, self._results = self._words[:0], self._results[:0]
+        # Searching this way round builds the hash table over the smaller side.
+        asked_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked_at >= 0)
+        places = np.full(len(distinct), -1)
+        places[asked_at[known]] = known
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._results = pa.concat_arrays([self._results, function(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._results.take(places)
 
 
 def map_where(

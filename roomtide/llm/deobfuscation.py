@@ -24,7 +24,6 @@ from roomtide.llm.lattice import (
     restore_word,
 )
 
-_REMEMBERED_CHARACTERS = 3_000_000
 # Three or more single characters in a row. The search starts at the first space, which is fast.
 _SPACED_OUT = re.compile(r" (?=\S \S)(?<=\S )(?<!\w\S )(?:\S )+\S(?![^\W_])")
 
@@ -34,7 +33,7 @@ class Restorer:
 
     def __init__(self, model: CharacterModel):
         self._model = model
-        self._memo = Memo(_REMEMBERED_CHARACTERS)
+        self._memo = Memo(pa.string())
 
     def restore(self, texts: pa.StringArray) -> pa.StringArray:
         spans = spans_of(byte_sizes(texts), SLICE_BYTES)
@@ -44,13 +43,14 @@ class Restorer:
         lowered = pc.utf8_lower(texts).to_pylist()
         closed_up = [_SPACED_OUT.sub(lambda run: run[0].replace(" ", GAP), t) for t in lowered]
         words = Words(pa.array(closed_up, pa.string()))
-        restored = pa.array(self._memo.apply(self._restore_words, words.distinct), pa.string())
+        restored = self._memo.apply(self._restore_words, words.distinct)
         bounds = pa.array(words.codes.bounds, pa.int32())
         by_text = pa.ListArray.from_arrays(bounds, restored.take(words.codes.values))
         return pc.binary_join(by_text, " ")
 
-    def _restore_words(self, words: list[str]) -> list[str]:
-        return [restore_word(word, self._model) for word in words]
+    def _restore_words(self, words: pa.StringArray) -> pa.StringArray:
+        restored = [restore_word(word, self._model) for word in words.to_numpy(False)]
+        return pa.array(restored, pa.string())
 
 
 class Deobfuscator:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import os
 import string
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import batched, chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Encoding, Tokenizer
 
-from roomtide.llm.batches import Memo, Ragged, Words, bounds_of
+from roomtide.llm.batches import Memo, Ragged, Words, map_where
 
-_REMEMBERED_CHARACTERS = 6_000_000
-_TEXTS_PER_CALL = 32
-_WORDS_PER_LINE = 32
-_SEPARATOR = " \x01 "
+_TEXTS_PER_CALL = 64
 
 # Steps of a tokenizer file that never look across white space.
 _WORD_NORMALIZERS = (
@@ -60,11 +59,11 @@ class TextEncoder:
         vocabulary = settings["model"]["vocab"]
         ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
         self.vocabulary_size = 1 + max(chain(ids, (token["id"] for token in added)))
-        self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
+        self.dtype = np.dtype(np.uint16 if self.vocabulary_size <= 1 << 16 else np.uint32)
         self.longest_added_token = max((len(token["content"]) for token in added), default=0)
         self.works_by_word = _works_by_word(settings)
         self._works_by_stem = self.works_by_word and _works_by_stem(settings)
-        self._memo = Memo(_REMEMBERED_CHARACTERS)
+        self._memo = Memo(pa.binary())
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -77,8 +76,7 @@ class TextEncoder:
 
     def ids(self, texts: pa.StringArray) -> Ragged:
         if not self.works_by_word:
-            packed = pa.array(self._packed_ids(texts.to_pylist()), pa.binary())
-            return Ragged.from_binary(packed, self.dtype)
+            return Ragged.from_binary(self._new_ids(texts), self.dtype)
         words = Words(texts)
         parts = _stems_and_marks(words.distinct) if self._works_by_stem else [words.distinct]
         packed = pc.binary_join_element_wise(*map(self._remembered_ids, parts), b"")
@@ -89,29 +87,32 @@ class TextEncoder:
 
     def _remembered_ids(self, words: pa.StringArray) -> pa.BinaryArray:
         words = words.dictionary_encode()
-        packed = self._memo.apply(self._packed_word_ids, words.dictionary)
-        return pa.array(packed, pa.binary()).take(words.indices)
-
-    def _packed_word_ids(self, words: list[str]) -> Iterator[bytes]:
-        """Encode several words as one text, and part them where only a separator can have been."""
-        mark = self.with_offsets(_SEPARATOR).ids
-        for some in batched(words, _WORDS_PER_LINE * _TEXTS_PER_CALL):
-            lines = [_SEPARATOR.join([*few, ""]) for few in batched(some, _WORDS_PER_LINE)]
-            ids = np.frombuffer(b"".join(self._packed_ids(lines)), self.dtype)
-            marks = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
-            if len(marks) == len(some):
-                parted = Ragged(np.delete(ids, marks), np.append(0, marks - np.arange(len(some))))
-                yield from parted.to_binary().to_numpy(zero_copy_only=False)
-            else:
-                yield from self._packed_ids(some)
+        return self._memo.apply(self._new_ids, words.dictionary).take(words.indices)
+
+    def _new_ids(self, words: pa.StringArray) -> pa.BinaryArray:
+        if not self._works_by_stem:
+            return pa.array(self._packed_ids(words.to_pylist()), pa.binary())
+        is_stem = pc.match_substring_regex(words, f"^[{_LETTERS}]+$")
+        packed = map_where(is_stem, self._packed_stem_ids, words, pa.nulls(len(words), pa.binary()))
+        return map_where(pc.invert(is_stem), self._packed_ids, words, packed)
+
+    def _packed_stem_ids(self, stems: list[str]) -> Iterator[bytes]:
+        """A stem is one piece, so it can go straight to the library's model."""
+        tokenize, spellings, id_of = self._library.model.tokenize, self._spellings, attrgetter("id")
+        for stem in stems:
+            yield array(self.dtype.char, map(id_of, tokenize(stem.translate(spellings)))).tobytes()
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """What the library's normalizer and pre-tokenizer make of each letter."""
+        normalize = self._library.normalizer.normalize_str
+        pieces_of = self._library.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): pieces_of(normalize(letter))[0][0] for letter in _LETTERS}
 
     def _packed_ids(self, texts: Sequence[str]) -> Iterator[bytes]:
         for some in batched(texts, _TEXTS_PER_CALL):
             encodings = self._library.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            values = np.fromiter(chain.from_iterable(ids), self.dtype)
-            packed = Ragged(values, bounds_of(list(map(len, ids)))).to_binary()
-            yield from packed.to_numpy(zero_copy_only=False)
+            yield from (array(self.dtype.char, encoding.ids).tobytes() for encoding in encodings)
 
 
 def _steps(settings: dict) -> tuple[list[dict], list[dict]]:
@@ -134,12 +135,13 @@ def _works_by_word(settings: dict) -> bool:
 
 
 def _works_by_stem(settings: dict) -> bool:
-    """Whether it also ignores case and cuts punctuation off a word, as it would a word apart."""
+    """Whether it also ignores case, and makes one piece of a word's letters without its marks."""
     normalizers, splitters = _steps(settings)
     return (
         {"type": "Lowercase"} in normalizers
         and {"type": "NFD"} not in normalizers
         and splitters[0]["type"] != "WhitespaceSplit"
+        and not any(step.get("add_prefix_space") for step in splitters)
         and all(set(t["content"]) - set(_LETTERS + _MARKS) for t in settings["added_tokens"])
     )
 

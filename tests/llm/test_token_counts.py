@@ -1,6 +1,8 @@
 """Token counts against the tokenizer library on whole texts."""
 
+import json
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from roomtide.llm import token_counts
+from roomtide.llm.batches import Memo
 from roomtide.llm.token_counts import count_tokens
 from roomtide.llm.tokenizer import TextEncoder
 from tests.comparison import rows_of
@@ -26,10 +29,22 @@ def expected_counts(rows, name="word_bpe_49k.json"):
     )
 
 
-def test_encoding_by_word_gives_the_ids_of_whole_texts():
-    encoder, library = TextEncoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
-    assert encoder.works_by_word
-    assert not TextEncoder(tokenizer_file("byte_bpe_50k.json")).works_by_word
+@pytest.mark.parametrize(
+    ("changes", "by_word"),
+    [
+        ({}, True),
+        ({"normalizer": None}, True),
+        ({"pre_tokenizer": {"type": "Whitespace"}}, True),
+        ({"pre_tokenizer": {"type": "WhitespaceSplit"}}, True),
+        ({"pre_tokenizer": None}, False),
+    ],
+)
+def test_encoding_by_word_gives_the_ids_of_whole_texts(tmp_path, changes, by_word):
+    path = tmp_path / "tokenizer.json"
+    path.write_text(json.dumps(json.loads(Path(tokenizer_file()).read_text()) | changes))
+    encoder, library = TextEncoder(str(path)), Tokenizer.from_file(str(path))
+    encoder._memo = Memo(pa.binary(), max_bytes=2000)
+    assert encoder.works_by_word == by_word
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=20).map("".join), max_size=4))
