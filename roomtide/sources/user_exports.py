@@ -25,7 +25,7 @@ def numbered_lines(spark: SparkSession, folder: str, skipped: DataFrame | None =
     lines = read_lines(spark, folder)
     name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
     if skipped is not None:
-        # No more names than the folder's listing, which Spark holds on the driver anyway.
+        # No more names than the folder's listing, which Spark has to hold anyway.
         listed = spark.read.format("binaryFile").load(folder).selectExpr(f"{name} AS file_name")
         wanted = listed.join(skipped, "file_name", "left_anti").collect()
         lines = lines.where(F.expr(name).isin([row.file_name for row in wanted]))

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.filesystem import Location
 from roomtide.stores.batch_table import KeyedTable
 from roomtide.stores.key_value import KeyValueServer
+from roomtide.workspace import constant_rows
 
 DOCUMENTS = "snapshot string, grp string, payload string"
 
@@ -40,12 +42,15 @@ class SnapshotStore(KeyedTable):
         """Write all documents of the snapshots, by default of all, and read them back.
 
         Each snapshot gets the subfolder ``snapshot=NAME``, whose text files hold a document per
-        line and replace those of its earlier export. No document passes through the driver.
+        line and replace those of its earlier export. Tasks write them; none is collected.
         """
         wanted = F.lit(True) if snapshots is None else F.col("snapshot").isin(list(snapshots))
         documents = self.read(wanted).select("snapshot", "payload")
         writer = documents.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("snapshot").text(folder)
-        lines = documents.sparkSession.read.schema("payload string, snapshot string").text(folder)
+        spark = documents.sparkSession
+        if not Location(spark, folder).has_data():
+            return constant_rows(spark, [], DOCUMENTS)
+        lines = spark.read.schema("payload string, snapshot string").text(folder)
         group = "if(startswith(payload, '{'), from_json(payload, 'rid string').rid, '') AS grp"
         return lines.where(wanted).selectExpr("snapshot", group, "payload")
