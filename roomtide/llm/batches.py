@@ -34,6 +34,8 @@ def in_slices(
     for batch in batches:
         for span in spans_of(byte_sizes(batch[column]), limit):
             yield batch[span]
+    # A worker lives on to run other tasks, and Arrow's allocator would hold on to its peak.
+    pa.default_memory_pool().release_unused()
 
 
 def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -111,7 +113,7 @@ def word_hashes(words: pa.StringArray) -> np.ndarray:
 class Memo:
     """Remembers a function's result per word, and starts afresh when it holds too much."""
 
-    def __init__(self, result_type: pa.DataType, max_bytes: int = 48 << 20):
+    def __init__(self, result_type: pa.DataType, max_bytes: int = 32 << 20):
         self._words, self._results = pa.array([], pa.string()), pa.array([], result_type)
         self._max_bytes = max_bytes
 

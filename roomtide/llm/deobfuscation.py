@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.llm.batches import SLICE_BYTES, Memo, Words, byte_sizes, in_slices, spans_of
-from roomtide.llm.frames import ship, whole_text
+from roomtide.llm.frames import ship, texts_of
 from roomtide.llm.lattice import (
     BREAK,
     CLOSING,
@@ -91,7 +91,7 @@ def _count_ngrams(documents: DataFrame) -> DataFrame:
             if len(uses):
                 yield _ngrams_of(plain.filter(is_plain), uses)
 
-    partial = documents.select(whole_text().alias("text")).mapInArrow(count, "gram long, uses long")
+    partial = texts_of(documents).mapInArrow(count, "gram long, uses long")
     return partial.groupBy("gram").agg(F.sum("uses").alias("uses"))
 
 

@@ -8,9 +8,12 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.llm.batches import SLICE_BYTES
 from roomtide.operators.skew import broadcast_if_few
 from roomtide.workspace import materialize
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def ship(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size with its code. A worker keeps it from task to task."""
@@ -27,12 +30,23 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self._value),)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Cap the session's Arrow batches at a few megabytes, unless it has a cap of its own.
+
+    By default a batch holds ten thousand texts, and both the JVM and Python keep several copies of
+    it outside the heap. The setting stays, since a frame may run long after it is built.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES * 3 // 4))
+
+
 def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
 def texts_of(documents: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Just the id and the text, which is never null."""
+    """Just the id and the text, which is never null, ready to go to Python tasks."""
+    limit_arrow_batches(documents.sparkSession)
     return documents.select(F.col(key).cast("bigint"), whole_text().alias("text"))
 
 

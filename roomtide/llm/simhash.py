@@ -35,7 +35,8 @@ def near_duplicate_groups(
     prints = materialize(fingerprints(documents, shingle_words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     ring = Ring.cheapest(max_distance, distinct.count())
-    roots = connected_components(close_links(distinct, ring, block_size))
+    # Written out, so that no task runs two Python steps and doubles its executor's workers.
+    roots = connected_components(materialize(close_links(distinct, ring, block_size)))
     rooted = materialize(
         distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").selectExpr(
             "fingerprint", "first_id", "coalesce(root, fingerprint) AS root"

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from roomtide.filesystem import Location
 from roomtide.llm.batches import in_slices
 from roomtide.llm.files import new_file, open_file
-from roomtide.llm.frames import with_ids
+from roomtide.llm.frames import limit_arrow_batches, with_ids
 from roomtide.llm.warc_records import pack_info, pack_page, unpack_page
 from roomtide.operators.skew import join_hot_keys_apart, spread_by
 from roomtide.workspace import materialize
@@ -76,6 +76,7 @@ class WarcFolder:
                         if stream.tell() >= file_bytes:
                             break
 
+        limit_arrow_batches(self._spark)
         index = _plan_records(pages, min_revisit_bytes).mapInArrow(write, from_arrow_schema(_INDEX))
         index.write.parquet(f"{self._uri}/index")
 
