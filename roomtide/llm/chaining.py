@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,8 @@ from roomtide.llm.edit_distance import edit_distance
 GAP_COST = 0.1
 # An end of a passage is extended until it is this many edits behind its best score.
 _EDITS_BEHIND = 6
+# How far beyond an anchor its exact run is followed. Bridging and extending take it from there.
+_EXACT_REACH = 64
 
 
 class Match(NamedTuple):
@@ -49,16 +51,21 @@ class PrefixMaximum:
         return best
 
 
-def fuse(anchors: Iterable[Match], max_gap: int) -> list[Match]:
-    """Join anchors that follow closely on one diagonal, and order them by start."""
-    fused: list[Match] = []
-    for anchor in sorted(anchors, key=lambda anchor: (anchor.diagonal, anchor.start)):
-        last = fused[-1] if fused else None
-        if not last or last.diagonal != anchor.diagonal or anchor.start > last.end + max_gap:
-            fused.append(anchor)
-        elif anchor.end > last.end:
-            fused[-1] = Match(last.start, anchor.end, last.source_start, anchor.source_end)
-    return sorted(fused)
+def fuse(seeds: np.ndarray, max_gap: int) -> list[Match]:
+    """From rows of ``(start, source_start, length)`` to anchors, ordered by start.
+
+    Seeds that overlap or follow closely on one diagonal become one anchor.
+    """
+    starts, source_starts, lengths = seeds.astype(np.int64).T
+    diagonals = starts - source_starts
+    # With the diagonals laid end to end, far apart, one running maximum serves them all.
+    order = np.argsort(places := (diagonals << 32) + starts)
+    places, starts, diagonals = places[order], starts[order], diagonals[order]
+    reached = np.maximum.accumulate(places + lengths[order])
+    breaks = np.flatnonzero(places[1:] > reached[:-1] + max_gap)
+    firsts, lasts = np.append(0, breaks + 1), np.append(breaks, -1)
+    fused = np.column_stack([starts[firsts], diagonals[firsts], reached[lasts] - places[firsts]])
+    return sorted(Match(at, at + n, at - shift, at - shift + n) for at, shift, n in fused.tolist())
 
 
 def best_predecessors(anchors: list[Match]) -> tuple[list[float], list[int]]:
@@ -121,9 +128,10 @@ def align(
 
 
 def _exact_runs(words: np.ndarray, source: np.ndarray, anchor: Match) -> Iterator[Match]:
-    """The longest runs of equal words on the anchor's diagonal that overlap the anchor."""
+    """The runs of equal words on the anchor's diagonal that overlap the anchor."""
     shift = anchor.diagonal
-    low, high = max(0, shift), min(len(words), len(source) + shift)
+    low = max(0, shift, anchor.start - _EXACT_REACH)
+    high = min(len(words), len(source) + shift, anchor.end + _EXACT_REACH)
     equal = words[low:high] == source[low - shift : high - shift]
     edges = np.flatnonzero(np.diff(equal, prepend=False, append=False)) + low
     for start, end in edges.reshape(-1, 2).tolist():

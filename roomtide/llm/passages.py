@@ -81,9 +81,9 @@ def _chain(matches: DataFrame, seeding: Seeding) -> DataFrame:
     # Edits may have spoilt all seeds for some way beyond either end of a chain.
     margin = 3 * seeding.min_words
 
-    def chains_of(anchors: list[list[int]]) -> Iterator[tuple]:
-        matched = (Match(at, at + n, source_at, source_at + n) for at, source_at, n in anchors)
-        for chain in chains(fuse(matched, seeding.window), max_gap=2 * margin):
+    def chains_of(seeds: pa.ListScalar) -> Iterator[tuple]:
+        anchors = fuse(seeds.values.flatten().to_numpy().reshape(-1, 3), seeding.window)
+        for chain in chains(anchors, max_gap=2 * margin):
             first, last = chain[0], chain[-1]
             if last.end - first.start >= seeding.min_span:
                 at, source_at = max(first.start - margin, 0), max(first.source_start - margin, 0)
@@ -95,17 +95,17 @@ def _chain(matches: DataFrame, seeding: Seeding) -> DataFrame:
             pairs = zip(batch["doc_id"].to_pylist(), batch["source_doc_id"].to_pylist())
             rows = [
                 (*pair, *found)
-                for pair, anchors in zip(pairs, batch["anchors"])
-                for found in chains_of(anchors.as_py())
+                for pair, seeds in zip(pairs, batch["seeds"])
+                for found in chains_of(seeds)
             ]
             yield batch_of(rows, _CHAINS)
 
-    # A pair has at most two anchors for each word of its later document.
+    # A pair has at most two seeds for each word of its later document.
     return (
         spread_by(matches, *_PAIR)
         .groupBy(*_PAIR)
         .agg(
-            F.expr("collect_list(array(start, source_start, length)) AS anchors"),
+            F.expr("collect_list(array(start, source_start, length)) AS seeds"),
             F.expr("max(start + length) - min(start) AS span"),
         )
         .where(F.col("span") >= seeding.min_span)
