@@ -29,7 +29,7 @@ class HashTables:
     def probes(
         self, unit: np.ndarray, radius: float, recall: float, max_probes: int
     ) -> list[np.ndarray] | None:
-        """For each table, the buckets that a query must visit, the most promising first.
+        """For each table, the buckets that a query must visit: its own, then the next best.
 
         Together they hold a point at ``radius`` from it with probability ``recall``. None if
         ``max_probes`` buckets per table are too few for that.

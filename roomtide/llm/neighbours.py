@@ -12,11 +12,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from roomtide.llm.frames import bounded_sample, one_per_id, ship, without_ids
+from roomtide.llm.frames import bounded_sample, one_per_id, ship
 from roomtide.llm.multiprobe import HashTables
 from roomtide.operators.skew import look_up, spread_by
 from roomtide.workspace import materialize
@@ -24,7 +24,6 @@ from roomtide.workspace import materialize
 # Slots are this many times as wide as the typical distance to the last wanted neighbour.
 _WIDTH_PER_RADIUS = 2.5
 _ROWS_PER_BUCKET = 32
-_MAX_HASHES = 16
 _SCORES_AT_ONCE = 1 << 20
 _QUERIES_AT_ONCE = 256
 
@@ -36,7 +35,7 @@ class NeighbourIndex:
 
     A row takes no part if its id is null, or its vector is null, zero, of another length than most,
     or holds a null or non-finite number. Rows that share an id count once, with the greatest of
-    their vectors. A sample of ``sample_rows`` sets the slot width and how far queries probe.
+    their vectors. A sample of ``sample_rows`` sets the width of the slots.
     """
 
     def __init__(
@@ -50,87 +49,99 @@ class NeighbourIndex:
         spark, vectors = vectors.sparkSession, _usable(vectors)
         lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
         self._dimension, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors = self._comparable(vectors)
         self._block_rows = max(1, block_bytes // (8 * self._dimension))
-        self._cells = cells = max(1, math.ceil(2 * rows / self._block_rows))
+        self._cells = max(1, math.ceil(2 * rows / self._block_rows))
 
+        vectors = self._comparable(vectors)
         drawn = bounded_sample(vectors, "vec_id", sample_rows, seed).toArrow()
         sample = _units(_matrix(drawn["embedding"].combine_chunks(), self._dimension))
         radius = np.median(_radii(sample[:_QUERIES_AT_ONCE], sample, 5)) if rows else 1
-        hashes = min(math.ceil(math.log2(max(rows / _ROWS_PER_BUCKET, 2))), _MAX_HASHES)
+        hashes = math.ceil(math.log2(max(rows / _ROWS_PER_BUCKET, 2)))
         width = _WIDTH_PER_RADIUS * max(radius, 0.05)
         self._sample = ship(spark, sample)
-        shipped = ship(spark, HashTables(self._dimension, tables, hashes, width, seed))
-        self._tables = shipped
-        dimension = self._dimension
-
-        @F.arrow_udf("array<bigint>")
-        def buckets_of(embeddings: pa.Array) -> pa.Array:
-            buckets = shipped.value.buckets(_units(_matrix(embeddings, dimension)))
-            return pa.array(list(buckets), pa.list_(pa.int64()))
-
-        self._members = (
-            materialize(vectors.withColumn("buckets", buckets_of("embedding")))
-            .select("vec_id", "embedding", F.posexplode("buckets").alias("table", "bucket"))
-            .withColumn("cell", F.expr(f"`table` * {cells}L + pmod(bucket, {cells})"))
-        )
+        self._tables = ship(spark, HashTables(self._dimension, tables, hashes, width, seed))
+        self._members = self._hashed(vectors)
 
     def search(
-        self, queries: DataFrame, k: int = 5, recall: float = 0.97, max_probes: int = 2048
+        self, queries: DataFrame, k: int = 5, recall: float = 0.98, max_probes: int = 2048
     ) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: each query's ``k`` best, other than its own id.
 
         The score is the exact cosine in double precision, and ties go to the smaller id. Queries
-        have the columns of the indexed rows and the same rules for odd rows. The distance of a
-        query's ``k``-th neighbour in the sample bounds its true one, and the query probes until a
-        point at that distance is found with probability ``recall``. A query that would need more
-        than ``max_probes`` per table, or finds fewer than ``k``, visits all buckets of one table.
+        have the columns of the indexed rows and the same rules for odd rows.
+
+        A query first visits its own bucket in each table. Its ``k``-th neighbour there, or in the
+        sample, is at least as far as the true one. It then probes on until a point at that distance
+        is found with probability ``recall``. If that would take over ``max_probes`` per table, or
+        it finds fewer than ``k``, it visits all buckets of one table.
         """
-        queries = materialize(self._comparable(_usable(queries)))
-        probes = materialize(self._probe(queries, k, recall, max_probes))
-        found = materialize(self._rerank(self._members, probes, k))
-        unanswered = materialize(
-            without_ids(queries, found.where(f"rank = {k}").selectExpr("query_id vec_id"), "vec_id")
-        )
-        if unanswered.isEmpty():
+        hashed = self._hashed(self._comparable(_usable(queries)))
+        queries = hashed.where("`table` = 0").select("vec_id", "embedding")
+        at_home = hashed.selectExpr("vec_id", "embedding", "cell", "array(bucket) AS buckets")
+        found = materialize(_nearest(self._candidates(self._members, at_home, k), k))
+
+        floors = found.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS floor")
+        queries = queries.join(floors, "vec_id", "left")
+        planned = materialize(self._plan(queries, k, recall, max_probes))
+        probes = planned.select("vec_id", "embedding", F.inline("visits"))
+        further = self._candidates(self._members, probes, k)
+        found = materialize(_nearest(further.union(found.drop("rank")), k))
+
+        complete = found.where(f"rank = {k}").selectExpr("query_id AS vec_id", "rank")
+        unsure = planned.join(complete, "vec_id", "left").where("visits IS NULL OR rank IS NULL")
+        if unsure.isEmpty():
             return found
         one_table = self._members.where("`table` = 0").withColumn("bucket", F.expr("0L"))
-        everywhere = unanswered.selectExpr(
-            "*", f"explode(sequence(0L, {self._cells - 1})) AS cell", "array(0L) AS buckets"
-        )
-        answered = without_ids(found, unanswered.selectExpr("vec_id AS query_id"), "query_id")
-        return answered.unionByName(self._rerank(one_table, everywhere, k))
+        cells = f"explode(sequence(0L, {self._cells - 1})) AS cell"
+        everywhere = unsure.selectExpr("vec_id", "embedding", cells, "array(0L) AS buckets")
+        return _nearest(self._candidates(one_table, everywhere, k).union(found.drop("rank")), k)
 
     def _comparable(self, vectors: DataFrame) -> DataFrame:
         same_length = vectors.where(F.size("embedding") == self._dimension)
         return one_per_id(same_length, "vec_id", "embedding")
 
-    def _probe(self, queries: DataFrame, k: int, recall: float, max_probes: int) -> DataFrame:
-        """``(vec_id, embedding, cell, buckets)``: a query once for each cell that it visits."""
+    def _hashed(self, vectors: DataFrame) -> DataFrame:
+        """``(vec_id, embedding, table, bucket, cell)``: each vector once for each table."""
+        tables, dimension, cells = self._tables, self._dimension, self._cells
+
+        @F.arrow_udf("array<bigint>")
+        def buckets_of(embeddings: pa.Array) -> pa.Array:
+            buckets = tables.value.buckets(_units(_matrix(embeddings, dimension)))
+            return pa.array(list(buckets), pa.list_(pa.int64()))
+
+        return (
+            materialize(vectors.withColumn("buckets", buckets_of("embedding")))
+            .select("vec_id", "embedding", F.posexplode("buckets").alias("table", "bucket"))
+            .withColumn("cell", F.expr(f"`table` * {cells}L + pmod(bucket, {cells})"))
+        )
+
+    def _plan(self, queries: DataFrame, k: int, recall: float, max_probes: int) -> DataFrame:
+        """Add ``visits``: a query's further buckets by cell, or null if it would need too many."""
         tables, sample, cells, dimension = self._tables, self._sample, self._cells, self._dimension
 
-        def visits_of(unit: np.ndarray, radius: float) -> list[dict]:
-            by_table = tables.value.probes(unit, radius, recall, max_probes) or []
-            return [
-                {"cell": table * cells + cell, "buckets": buckets[buckets % cells == cell]}
-                for table, buckets in enumerate(by_table)
-                for cell in np.unique(buckets % cells)
+        def visits_of(unit: np.ndarray, radius: float) -> list[dict] | None:
+            by_table = tables.value.probes(unit, radius, recall, max_probes)
+            return by_table and [
+                {"cell": table * cells + cell, "buckets": further[further % cells == cell]}
+                for table, further in enumerate(buckets[1:] for buckets in by_table)
+                for cell in np.unique(further % cells)
             ]
 
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             visit = pa.struct({"cell": pa.int64(), "buckets": pa.list_(pa.int64())})
             for batch in batches:
                 for first in range(0, len(batch), _QUERIES_AT_ONCE):
                     some = batch.slice(first, _QUERIES_AT_ONCE)
                     units = _units(_matrix(some["embedding"], dimension))
-                    visits = map(visits_of, units, _radii(units, sample.value, k))
-                    yield some.append_column("visits", pa.array(visits, pa.list_(visit)))
+                    reached = _distances(some["floor"].fill_null(-1.0).to_numpy())
+                    radii = np.minimum(_radii(units, sample.value, k), reached)
+                    visits = pa.array(map(visits_of, units, radii), pa.list_(visit))
+                    yield some.append_column("visits", visits)
 
         schema = f"{queries.schema.toDDL()}, visits array<struct<cell long, buckets array<long>>>"
-        visits = spread_by(queries, "vec_id").mapInArrow(probe, schema)
-        return visits.select("vec_id", "embedding", F.inline("visits"))
+        return spread_by(queries, "vec_id").mapInArrow(plan, schema)
 
-    def _rerank(self, members: DataFrame, probes: DataFrame, k: int) -> DataFrame:
+    def _candidates(self, members: DataFrame, probes: DataFrame, k: int) -> DataFrame:
         """Score queries against the buckets they visit. Crowded cells are split on both sides."""
         blocks = F.ceil(F.count("*") / self._block_rows).cast("int")
         sizes = materialize(
@@ -140,28 +151,31 @@ class NeighbourIndex:
         )
         tile, dimension = ("cell", "member_block", "probe_block"), self._dimension
 
-        def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
             placed = look_up(rows, sizes, "cell").selectExpr(
                 *rows.columns,
                 f"pmod(hash(vec_id), {own}_blocks) AS {own}_block",
                 f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
             )
-            return spread_by(placed, *tile)
+            return spread_by(placed, *tile).groupBy(*tile)
 
         def score(members: pa.Table, probes: pa.Table) -> pa.Table:
             return _best_in_tile(members, probes, dimension, k)
 
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            tiled(members.drop("table"), "member", "probe")
-            .groupBy(*tile)
-            .cogroup(tiled(probes, "probe", "member").groupBy(*tile))
-            .applyInArrow(score, from_arrow_schema(_FOUND))
-            .groupBy("query_id", "vec_id")
-            .agg(F.max("score").alias("score"))
-            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
-        )
+        held = tiled(members.drop("table"), "member", "probe")
+        asking = tiled(probes, "probe", "member")
+        return held.cogroup(asking).applyInArrow(score, from_arrow_schema(_FOUND))
+
+
+def _nearest(candidates: DataFrame, k: int) -> DataFrame:
+    """Merge the candidates of all tables, and rank them."""
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        candidates.groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= k)
+    )
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -185,7 +199,10 @@ def _radii(units: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
     """A distance within which each vector has ``k`` neighbours other than itself."""
     if len(sample) <= k:
         return np.full(len(units), 2.0)
-    cosines = -np.partition(-(units @ sample.T), k, axis=1)[:, k]
+    return _distances(-np.partition(-(units @ sample.T), k, axis=1)[:, k])
+
+
+def _distances(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
