@@ -1,16 +1,20 @@
 """Exact token counts, with huge documents encoded as overlapping chunks in many tasks.
 
 A tokenizer scans a text from left to right into pieces, and encodes each piece on its own. A chunk
-may begin in the middle of a piece, and so start out of step with the scan of the whole text. But
-once it starts a piece where that scan does, the two stay in step. So two neighbouring chunks are
-spliced at a piece that both found with the same offsets and ids, clear of their cut edges. The
-first chunk is in step from its start, and each splice proves the same of the next one.
+may begin in the middle of a piece, and so start out of step with the chunk before it. But once two
+scans start a piece at the same place, they agree up to the end of the text. So neighbouring chunks
+are spliced at a piece that both found with the same offsets and ids, clear of their cut edges.
+
+The tokens ahead of that piece tell how many more the text has from the left chunk's start than from
+the right one's. These differences add up to the count of the whole text, and each seam is settled
+without regard to the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from functools import reduce
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roomtide.llm.batches import batch_of, byte_sizes, in_slices
-from roomtide.llm.frames import ship, texts_of, with_ids
+from roomtide.llm.frames import ship, texts_of
 from roomtide.llm.tokenizer import TextEncoder
 from roomtide.operators.skew import spread_by
 from roomtide.workspace import materialize
@@ -27,21 +31,28 @@ from roomtide.workspace import materialize
 _WIDENING = 8
 
 _COUNTS = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_tokens": pa.int64()})
+# ``origin`` and ``next_seam`` are places in the whole text, and ``n_chars`` is its length.
 _CHUNKS = pa.schema(
-    {"row": pa.int64(), "chunks": pa.int64(), "chunk": pa.int64(), "text": pa.string()}
+    {
+        "row": pa.int64(),
+        "n_chars": pa.int64(),
+        "origin": pa.int64(),
+        "starts_at_seam": pa.bool_(),
+        "next_seam": pa.int64(),
+        "text": pa.string(),
+    }
 )
 # A piece as one chunk sees it in the overlap of a seam. ``tokens`` counts the chunk's tokens ahead
 # of the piece: those of the left chunk are added, those of the right chunk taken away.
 _SIGHTINGS = pa.schema(
     {
         "row": pa.int64(),
-        "chunks": pa.int64(),
+        "origin": pa.int64(),
         "seam": pa.int64(),
         "start": pa.int64(),
         "end": pa.int64(),
         "ids": pa.list_(pa.int64()),
         "tokens": pa.int64(),
-        "from_left": pa.bool_(),
     }
 )
 
@@ -52,8 +63,8 @@ def count_tokens(
     """``(doc_id, n_bytes, n_tokens)`` for every row, also repeated ones and those without an id.
 
     Null and empty texts have no bytes and no tokens. Texts long enough for two chunks are cut up.
-    If some overlap of a text holds no common piece, as inside a very long word, that text is done
-    again with wider overlaps, and at worst as one chunk. Counts are exact either way.
+    If an overlap holds no common piece, as inside a very long word, only that seam is done again,
+    with an overlap that widens until it holds one or ends the text. Counts are exact either way.
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError("The overlap must be positive and no longer than a chunk.")
@@ -64,18 +75,12 @@ def count_tokens(
     counts = _count_whole(texts.where(~is_long), encoder)
 
     numbered = {"row": F.monotonically_increasing_id(), "n_bytes": n_bytes}
-    pending = materialize(texts.where(is_long).withColumns(numbered))
-    failed = pending
-    while not failed.isEmpty():
-        chunks = spread_by(_cut(pending, chunk_chars, overlap), "row", "chunk")
-        spliced = materialize(_splice(_sight_pieces(chunks, encoder, overlap)))
-        done = pending.join(spliced.where("n_tokens IS NOT NULL"), "row")
-        counts = counts.union(done.select(*_COUNTS.names))
-        failed = spliced.where("n_tokens IS NULL")
-        pending = with_ids(pending, failed, "row")
-        overlap *= _WIDENING
-        chunk_chars = max(chunk_chars, 2 * overlap)
-    return counts
+    long_texts = materialize(texts.where(is_long).withColumns(numbered))
+    if long_texts.isEmpty():
+        return counts
+    seams = reduce(DataFrame.union, _settle_seams(long_texts, encoder, chunk_chars, overlap))
+    totals = seams.groupBy("row").agg(F.sum("tokens").alias("n_tokens"))
+    return counts.union(long_texts.join(totals, "row").select(*_COUNTS.names))
 
 
 def _count_whole(texts: DataFrame, encoder: Broadcast) -> DataFrame:
@@ -87,41 +92,80 @@ def _count_whole(texts: DataFrame, encoder: Broadcast) -> DataFrame:
     return texts.mapInArrow(count, from_arrow_schema(_COUNTS))
 
 
+def _settle_seams(
+    texts: DataFrame, encoder: Broadcast, chunk_chars: int, overlap: int
+) -> Iterator[DataFrame]:
+    """For each width of the overlap in turn, the seams that it was the first to splice."""
+    pending = texts.withColumn("failed", F.lit(None).cast("array<array<bigint>>"))
+    while True:
+        chunks = spread_by(_cut(pending, chunk_chars, overlap), "row", "origin")
+        seams = materialize(_splice(_sight_pieces(chunks, encoder, overlap)))
+        yield seams.where("tokens IS NOT NULL")
+        failed = seams.where("tokens IS NULL")
+        if failed.isEmpty():
+            return
+        by_text = failed.groupBy("row").agg(F.expr("collect_list(array(origin, seam)) AS failed"))
+        pending, overlap = texts.join(by_text, "row"), overlap * _WIDENING
+
+
 def _cut(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
-    """Each chunk runs ``overlap`` characters into the next. The last one takes the remainder."""
+    """The chunks on both sides of each text's ``failed`` seams or, at first, of all its seams."""
+
+    def chunks_of(row: int, text: str, failed: list[list[int]] | None) -> Iterator[tuple]:
+        seam_after = _merged_seams(failed) if failed else _even_seams(len(text), chunk_chars)
+        seams = set(seam_after.values())
+        for origin in seams.union(seam_after):
+            end = seam_after.get(origin, origin) + overlap
+            yield row, len(text), origin, origin in seams, seam_after.get(origin), text[origin:end]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            rows = []
-            for row, text in zip(batch["row"].to_pylist(), batch["text"].to_pylist()):
-                chunks = max(1, len(text) // chunk_chars)
-                for chunk in range(chunks):
-                    end = (chunk + 1) * chunk_chars + overlap if chunk + 1 < chunks else None
-                    rows.append((row, chunks, chunk, text[chunk * chunk_chars : end]))
+            rows = [chunk for text in batch.to_pylist() for chunk in chunks_of(**text)]
             yield batch_of(rows, _CHUNKS)
 
-    return texts.select("row", "text").mapInArrow(cut, from_arrow_schema(_CHUNKS))
+    return texts.select("row", "text", "failed").mapInArrow(cut, from_arrow_schema(_CHUNKS))
+
+
+def _even_seams(n_chars: int, chunk_chars: int) -> dict[int, int]:
+    """The seam after each chunk's origin. The last chunk takes the remainder, up to the end."""
+    origins = range(0, max(1, n_chars - chunk_chars + 1), chunk_chars)
+    return dict(pairwise([*origins, n_chars]))
+
+
+def _merged_seams(failed: list[list[int]]) -> dict[int, int]:
+    """Of failed seams in a row only the last stays, or each would encode the same long word."""
+    origin_before: dict[int, int] = {}
+    for origin, seam in sorted(failed):
+        origin_before[seam] = origin_before.pop(origin, origin)
+    return {origin: seam for seam, origin in origin_before.items()}
 
 
 def _sight_pieces(chunks: DataFrame, encoder: Broadcast, overlap: int) -> DataFrame:
-    """Encode each chunk, and keep only what it saw in its two overlaps."""
+    """Encode each chunk, and keep only what it saw in its overlaps."""
 
-    def sightings(row: int, chunks: int, chunk: int, text: str) -> Iterator[tuple]:
+    def sightings(
+        row: int, n_chars: int, origin: int, starts_at_seam: bool, next_seam: int | None, text: str
+    ) -> Iterator[tuple]:
         encoding = encoder.value.with_offsets(text)
         ids, offsets = encoding.ids, encoding.offsets
+        pieces = [
+            (origin + offsets[first][0], origin + offsets[stop - 1][1], first, stop)
+            for first, stop in _inner_pieces(encoding.word_ids)
+        ]
         # A cut can break a special string into ordinary pieces as far as this from the edge.
         guard = encoder.value.longest_added_token
-        tail = len(text) - overlap
-        for first, stop in _inner_pieces(encoding.word_ids):
-            start, end = offsets[first][0], offsets[stop - 1][1]
-            if chunk > 0 and guard <= start and end <= overlap - guard:
-                yield row, chunks, chunk, start, end, ids[first:stop], -first, False
-            if chunk + 1 < chunks and tail + guard <= start and end <= len(text) - guard:
-                yield row, chunks, chunk + 1, start - tail, end - tail, ids[first:stop], first, True
-        if chunk + 1 == chunks:
-            # The end of the text is a seam on which both sides agree.
-            yield row, chunks, chunks, 0, 0, [], len(ids), True
-            yield row, chunks, chunks, 0, 0, [], 0, False
+        signs = {origin: -1} if starts_at_seam else {}
+        if next_seam is not None:
+            signs[next_seam] = 1
+            # This row matches no other. It makes a seam known even if no piece lies in its overlap.
+            yield row, origin, next_seam, None, None, None, None
+        for seam, sign in signs.items():
+            for start, end, first, stop in pieces:
+                if seam + guard <= start and end <= seam + overlap - guard:
+                    yield row, origin, seam, start, end, ids[first:stop], sign * first
+            if seam + overlap >= n_chars:
+                # All scans meet at the end of the text.
+                yield row, origin, seam, n_chars, n_chars, [], sign * len(ids)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -142,15 +186,13 @@ def _inner_pieces(piece_numbers: list[int]) -> Iterator[tuple[int, int]]:
 
 
 def _splice(sightings: DataFrame) -> DataFrame:
-    """``(row, n_tokens)``, spliced at each seam's first common piece; null if a seam has none."""
-    is_common = "count_if(from_left) = 1 AND count(*) = 2"
+    """``(row, seam, origin, tokens)``, spliced at the first common piece; null if there is none."""
+    is_common = "count(*) = 2 AND min(origin) < max(origin) AS is_common"
+    left_origin = F.min("origin").alias("origin")
     return (
         sightings.repartition("row", "seam")
-        .groupBy("row", "chunks", "seam", "start", "end", "ids")
-        .agg(F.expr("sum(tokens) AS tokens"), F.expr(f"{is_common} AS is_common"))
-        .groupBy("row", "chunks", "seam")
-        .agg(F.expr("min_by(tokens, start) FILTER (WHERE is_common) AS tokens"))
-        .groupBy("row", "chunks")
-        .agg(F.expr("if(count(tokens) = chunks, sum(tokens), NULL) AS n_tokens"))
-        .drop("chunks")
+        .groupBy("row", "seam", "start", "end", "ids")
+        .agg(left_origin, F.sum("tokens").alias("tokens"), F.expr(is_common))
+        .groupBy("row", "seam")
+        .agg(left_origin, F.expr("min_by(tokens, start) FILTER (WHERE is_common) AS tokens"))
     )

@@ -79,15 +79,30 @@ def test_cuts_in_every_kind_of_place_change_no_count(spark, name):
     assert rows_of(counts) == expected_counts(rows, name)
 
 
-def test_overlaps_widen_only_for_texts_that_fail_to_align(spark, monkeypatch):
-    rounds, cut = [], token_counts._cut
+@pytest.fixture
+def encoded(monkeypatch):
+    """For each width of the overlap, the number of characters that were encoded with it."""
+    sizes, sight_pieces = {}, token_counts._sight_pieces
 
-    def recorded(texts, chunk_chars, overlap):
-        rounds.append((overlap, sorted(row.doc_id for row in texts.collect())))
-        return cut(texts, chunk_chars, overlap)
+    def recorded(chunks, encoder, overlap):
+        sizes[overlap] = chunks.selectExpr("sum(length(text))").first()[0]
+        return sight_pieces(chunks, encoder, overlap)
 
-    monkeypatch.setattr(token_counts, "_cut", recorded)
-    rows = [(1, prose(900, 1)), (2, f"{prose(400, 2)} {'z' * 300} {prose(400, 3)}")]
+    monkeypatch.setattr(token_counts, "_sight_pieces", recorded)
+    return sizes
+
+
+def test_overlaps_widen_only_at_seams_that_fail_to_align(spark, encoded):
+    rows = [(1, prose(900, 1)), (2, f"{prose(3000, 2)} {'z' * 300} {prose(3000, 3)}")]
+    counts = count_tokens(documents(spark, rows), tokenizer_file(), chunk_chars=200, overlap=80)
+    assert rows_of(counts) == expected_counts(rows)
+    assert list(encoded) == [80, 640]
+    assert encoded[640] <= 2 * (200 + 640) < len(rows[1][1]) / 10
+
+
+def test_a_word_across_many_seams_is_encoded_once_per_widening(spark, encoded):
+    rows = [(1, f"{prose(200, 1)} {'z' * 20_000} {prose(200, 2)}"), (2, "y" * 20_000)]
     counts = count_tokens(documents(spark, rows), tokenizer_file(), chunk_chars=200, overlap=80)
     assert rows_of(counts) == expected_counts(rows)
-    assert rounds == [(80, [1, 2]), (640, [2])]
+    assert list(encoded) == [80, 640]
+    assert encoded[640] < sum(len(text) for _, text in rows)
