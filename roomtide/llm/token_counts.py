@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from roomtide.llm.batches import batch_of, byte_sizes, in_slices
 from roomtide.llm.frames import ship, texts_of
-from roomtide.llm.tokenizer import TextEncoder
+from roomtide.llm.tokenizer import load_encoder
 from roomtide.operators.skew import spread_by
 from roomtide.workspace import materialize
 
@@ -68,7 +68,7 @@ def count_tokens(
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError("The overlap must be positive and no longer than a chunk.")
-    encoder = ship(documents.sparkSession, TextEncoder(tokenizer_path))
+    encoder = ship(documents.sparkSession, load_encoder(tokenizer_path))
     texts = texts_of(documents)
     n_bytes = F.octet_length("text").cast("bigint")
     is_long = n_bytes >= 2 * chunk_chars
@@ -146,11 +146,10 @@ def _sight_pieces(chunks: DataFrame, encoder: Broadcast, overlap: int) -> DataFr
     def sightings(
         row: int, n_chars: int, origin: int, starts_at_seam: bool, next_seam: int | None, text: str
     ) -> Iterator[tuple]:
-        encoding = encoder.value.with_offsets(text)
-        ids, offsets = encoding.ids, encoding.offsets
+        ids, offsets, piece_numbers = encoder.value.scan(text)
         pieces = [
             (origin + offsets[first][0], origin + offsets[stop - 1][1], first, stop)
-            for first, stop in _inner_pieces(encoding.word_ids)
+            for first, stop in _inner_pieces(piece_numbers)
         ]
         # A cut can break a special string into ordinary pieces as far as this from the edge.
         guard = encoder.value.longest_added_token

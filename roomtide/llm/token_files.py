@@ -29,7 +29,7 @@ from roomtide.llm.batches import Ragged, batch_of, in_slices
 from roomtide.llm.files import new_file, open_file
 from roomtide.llm.frames import ship, texts_of
 from roomtide.llm.huffman import HuffmanCode, limited_code_lengths
-from roomtide.llm.tokenizer import TextEncoder
+from roomtide.llm.tokenizer import load_encoder
 from roomtide.operators.ordered import KeyOrder, running_sum
 from roomtide.operators.skew import shuffle_tasks, spread_by
 from roomtide.workspace import constant, materialize
@@ -85,7 +85,7 @@ def write_token_files(
     target = Location(spark, folder)
     if target.holds("index"):
         raise FileExistsError(f"{folder} already holds token files.")
-    encoder = TextEncoder(tokenizer_path)
+    encoder = load_encoder(tokenizer_path)
     if not 0 <= end_id < encoder.vocabulary_size:
         raise ValueError(f"The vocabulary has no id {end_id}.")
 

@@ -1,4 +1,4 @@
-"""A ``tokenizers`` JSON file as an object that can be broadcast and encodes batches of texts."""
+"""A tokenizer's file as an object that can be broadcast and encodes batches of texts."""
 
 from __future__ import annotations
 
@@ -8,14 +8,16 @@ import string
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import batched, chain
+from itertools import accumulate, batched, chain, pairwise
 from operator import attrgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Encoding, Tokenizer
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from roomtide.llm.batches import Memo, Ragged, Words, map_where
 
@@ -43,10 +45,52 @@ _WORD_SPLITTERS = (
 # Letters that no normal form changes, and punctuation that can close a word of them.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = '.,;:!?")%&$#*'
+# How SentencePiece writes a space.
+_SPACE = "\u2581"
+
+
+class Scan(NamedTuple):
+    """For each token of a text: its id, its characters, and the piece that it belongs to."""
+
+    ids: list[int]
+    offsets: list[tuple[int, int]]
+    piece_numbers: list[int]
+
+
+def load_encoder(path: str) -> TextEncoder | SentencePieceEncoder:
+    """The encoder of a SentencePiece ``.model`` file, or else of a ``tokenizers`` JSON file."""
+    return SentencePieceEncoder(path) if path.endswith(".model") else TextEncoder(path)
+
+
+class SentencePieceEncoder:
+    """Gives the ids of the ``sentencepiece`` library, without begin and end tokens."""
+
+    def __init__(self, path: str):
+        self._library = SentencePieceProcessor(model_proto=Path(path).read_bytes())
+        self.vocabulary_size = len(self._library)
+        self.dtype = _id_type(self.vocabulary_size)
+        spellings = self._library.id_to_piece(list(range(self.vocabulary_size)))
+        self.longest_added_token = max(map(len, spellings))
+        self._merges_across_words = any(_SPACE in token.lstrip(_SPACE) for token in spellings)
+
+    def ids(self, texts: pa.StringArray) -> Ragged:
+        encoded = (self._library.encode(text.as_py()) for text in texts)
+        packed = [array(self.dtype.char, ids).tobytes() for ids in encoded]
+        return Ragged.from_binary(pa.array(packed, pa.binary()), self.dtype)
+
+    def scan(self, text: str) -> Scan:
+        """A piece is a word with the spaces before it, unless some token could span two such."""
+        found = self._library.encode_as_offset_mapping(text)
+        starts_word = (
+            token.startswith(_SPACE) and not before.endswith(_SPACE)
+            for before, token in pairwise([_SPACE, *found["pieces"]])
+        )
+        starts_piece = (int(starts and not self._merges_across_words) for starts in starts_word)
+        return Scan(found["ids"], found["offsets"], list(accumulate(starts_piece)))
 
 
 class TextEncoder:
-    """Gives the library's own ids, without added special tokens, truncation or padding.
+    """Gives the ids of ``tokenizers``, without added special tokens, truncation or padding.
 
     Where the file shows that a text's ids are those of its words in turn, the library sees each
     distinct word once, which is several times faster. Other tokenizers get the whole texts.
@@ -59,7 +103,7 @@ class TextEncoder:
         vocabulary = settings["model"]["vocab"]
         ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
         self.vocabulary_size = 1 + max(chain(ids, (token["id"] for token in added)))
-        self.dtype = np.dtype(np.uint16 if self.vocabulary_size <= 1 << 16 else np.uint32)
+        self.dtype = _id_type(self.vocabulary_size)
         self.longest_added_token = max((len(token["content"]) for token in added), default=0)
         self.works_by_word = _works_by_word(settings)
         self._works_by_stem = self.works_by_word and _works_by_stem(settings)
@@ -82,8 +126,9 @@ class TextEncoder:
         packed = pc.binary_join_element_wise(*map(self._remembered_ids, parts), b"")
         return words.expand(packed, self.dtype)
 
-    def with_offsets(self, text: str) -> Encoding:
-        return self._library.encode(text, add_special_tokens=False)
+    def scan(self, text: str) -> Scan:
+        encoding = self._library.encode(text, add_special_tokens=False)
+        return Scan(encoding.ids, encoding.offsets, encoding.word_ids)
 
     def _remembered_ids(self, words: pa.StringArray) -> pa.BinaryArray:
         words = words.dictionary_encode()
@@ -115,6 +160,10 @@ class TextEncoder:
             yield from (array(self.dtype.char, encoding.ids).tobytes() for encoding in encodings)
 
 
+def _id_type(vocabulary_size: int) -> np.dtype:
+    return np.dtype(np.uint16 if vocabulary_size <= 1 << 16 else np.uint32)
+
+
 def _steps(settings: dict) -> tuple[list[dict], list[dict]]:
     normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"]
     return (

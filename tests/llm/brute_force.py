@@ -5,6 +5,16 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+
+
+def plain_encoder(path):
+    """A function from a whole text to the ids that the tokenizer's own library gives it."""
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode
+    library = Tokenizer.from_file(path)
+    return lambda text: library.encode(text, add_special_tokens=False).ids
 
 
 def plain_edit_distance(left: list, right: list, anywhere: bool = False) -> int:

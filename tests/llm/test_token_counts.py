@@ -15,18 +15,15 @@ from roomtide.llm.batches import Memo
 from roomtide.llm.token_counts import count_tokens
 from roomtide.llm.tokenizer import TextEncoder
 from tests.comparison import rows_of
+from tests.llm.brute_force import plain_encoder
 from tests.llm.corpus import documents, odd_rows, prose, tokenizer_file, with_clashing_columns
 
 TRICKY = [*" \t\n\x01\x0b\x1c\x85\xa0aAJ1'sΣİ漢.,!ÉßÞ×🙂\u0301\u030c", "<|endoftext|>", "'ll"]
 
 
 def expected_counts(rows, name="word_bpe_49k.json"):
-    library = Tokenizer.from_file(tokenizer_file(name))
-    texts = [(row[0], row[1] or "") for row in rows]
-    return Counter(
-        (doc_id, len(text.encode()), len(library.encode(text, add_special_tokens=False)))
-        for doc_id, text in texts
-    )
+    texts, encode = [(row[0], row[1] or "") for row in rows], plain_encoder(tokenizer_file(name))
+    return Counter((doc_id, len(text.encode()), len(encode(text))) for doc_id, text in texts)
 
 
 @pytest.mark.parametrize(
@@ -61,7 +58,7 @@ def test_odd_rows_and_empty_table(spark):
     assert count_tokens(documents(spark, []), tokenizer_file()).collect() == []
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_cuts_in_every_kind_of_place_change_no_count(spark, name):
     texts = [
         prose(400, 1),

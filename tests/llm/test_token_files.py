@@ -15,6 +15,7 @@ from roomtide.llm.batches import Ragged, bounds_of
 from roomtide.llm.huffman import HuffmanCode, limited_code_lengths
 from roomtide.llm.token_files import read_token_files, write_token_files
 from tests.llm import corpus
+from tests.llm.brute_force import plain_encoder
 from tests.llm.corpus import documents, odd_rows, prose, tokenizer_file, with_clashing_columns
 
 
@@ -104,3 +105,11 @@ def test_one_symbol_a_lost_task_and_damage(spark, tmp_path, monkeypatch):
         shard.write_bytes(shard.read_bytes()[:-1] + b"\xff")
     with pytest.raises(PythonException, match="damaged"):
         read_token_files(spark, str(tmp_path)).collect()
+
+
+def test_sentencepiece_ids_make_the_round_trip(spark, tmp_path):
+    path, folder = tokenizer_file("piece_bpe_32k.model"), str(tmp_path / "tokens")
+    write_token_files(documents(spark, odd_rows()), folder, path, end_id=2)
+    encode, stored = plain_encoder(path), read_token_files(spark, folder).collect()
+    expected = Counter((row[0], *encode(row[1] or ""), 2) for row in odd_rows())
+    assert Counter((row.doc_id, *np.frombuffer(row.ids, "<u4")) for row in stored) == expected
