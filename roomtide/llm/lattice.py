@@ -58,6 +58,7 @@ _MAX_PATHS = 16
 
 _DISGUISES = re.escape("".join(LEET) + SPACERS)
 _SUSPECT = re.compile(rf"[{_DISGUISES}]|([^\W\d_])\1\1")
+_DOUBLE = re.compile(r"([^\W\d_])\1")
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -100,14 +101,26 @@ class CharacterModel:
 def restore_word(word: str, model: CharacterModel) -> str:
     """The likeliest intended spelling of a word in lower case.
 
-    A word without a letter, or without a symbol or a tripled letter, has only its own reading.
+    A word has other readings only if it has letters, and either a symbol, a tripled letter or a
+    doubled one that the model does not expect.
     """
     core = word.lstrip(OPENING).rstrip(CLOSING)
-    if not _SUSPECT.search(core) or not _LETTER.search(core):
+    is_suspect = _SUSPECT.search(core) or _has_unlikely_double(core, model)
+    if not is_suspect or not _LETTER.search(core):
         return word.replace(GAP, " ")
     return viterbi([*readings(word), [(BREAK, 0.0)]], model)[:-1]
 
 
+def _has_unlikely_double(word: str, model: CharacterModel) -> bool:
+    """Whether some letter costs the model more to repeat than it costs the channel."""
+    padded = WORD_START + word
+    for double in _DOUBLE.finditer(padded):
+        second = double.end() - 1
+        if model.step(padded[second - ORDER + 1 : second], padded[second])[1] > _DOUBLED:
+            return True
+    return False
+
+
 def readings(word: str) -> Iterator[list[tuple[str, float]]]:
     """The lattice: for each run of one character, what may have been meant and the cost of that."""
     runs = ["".join(run) for _, run in groupby(word)]

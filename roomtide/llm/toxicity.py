@@ -1,7 +1,9 @@
 """Toxicity scores of restored texts, from word fragments learnt from labelled documents.
 
-The model is a noisy OR: each fragment that a text holds makes it toxic with a chance of its own.
-So an insult counts as much in a long text as in a short one, and harmless text cannot dilute it.
+The model is a noisy OR: each cue in a text makes it toxic with a chance of its own. So an insult
+counts as much in a long text as in a short one, and harmless text cannot dilute it. A fragment
+gives two cues: that it occurs, and that it soon occurs again. The second tells a rant from a text
+in which an ambiguous word turns up now and then.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from operator import itemgetter
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -27,7 +29,9 @@ THRESHOLD = 0.5
 
 _FRAGMENT_LENGTHS = (5, 6)
 _MIN_TOXIC_USES = 2
-# Every fragment is taken to have been seen in this many more harmless texts.
+# A fragment that recurs within so many characters, about a paragraph, counts as repeated.
+_REPEAT_REACH = 1000
+# Every cue is taken to have been seen in this many more harmless texts.
 _PRIOR_HARMLESS = 1.0
 _FITTING_ROUNDS = 200
 _NEGLIGIBLE = 1e-3
@@ -36,6 +40,13 @@ _NOT_LETTERS = (string.punctuation + string.digits).encode()
 _TO_SPACES = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
 
+class Chances(NamedTuple):
+    """How likely each of a fragment's two cues is to make a text toxic."""
+
+    occurring: float
+    repeated: float
+
+
 class ToxicityModel:
     """Fitted on ``documents`` and their ``labels (doc_id, toxic)``.
 
@@ -62,13 +73,13 @@ class ToxicityModel:
         total, toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
         candidates = _telling_fragments(examples, total, toxic).limit(max_fragments).toArrow()
         fragments = candidates["fragment"].to_pylist()
-        held = _fragments_held(examples.where("toxic"), fragments)
-        chances, self.base_chance = _fit_noisy_or(held, candidates["uses"].to_numpy(), total)
-        self.chances = {f: p for f, p in zip(fragments, chances.tolist()) if p > _NEGLIGIBLE}
+        chances, self.base_chance = _fit_noisy_or(*_cues_of(examples, fragments), total)
+        by_fragment = zip(fragments, map(Chances._make, chances.reshape(-1, 2).tolist()))
+        self.chances = {fragment: own for fragment, own in by_fragment if max(own) > _NEGLIGIBLE}
 
     def score(self, text: Column) -> Column:
         """The chance that the text is toxic. A null or empty one gets ``base_chance``."""
-        finder, harmless = _Finder(list(self.chances)), 1 - np.array(list(self.chances.values()))
+        finder, harmless = _Finder(list(self.chances)), 1 - np.ravel(list(self.chances.values()))
         base = 1 - self.base_chance
 
         @F.arrow_udf("double")
@@ -93,7 +104,7 @@ def _spaced(text: str) -> str:
 
 
 class _Finder:
-    """Finds which of some fragments a text holds, in one pass over it."""
+    """Finds a text's cues in one pass: ``2n`` if fragment ``n`` occurs, ``2n + 1`` if repeated."""
 
     def __init__(self, fragments: Sequence[str]):
         self._fragments = fragments
@@ -108,7 +119,11 @@ class _Finder:
 
     def find(self, text: str) -> list[int]:
         hits = self._automaton.iter(_spaced(text)) if self._fragments else ()
-        return sorted(set(map(itemgetter(1), hits)))
+        cues, repeats_until = set(), {}
+        for place, number in hits:
+            cues.add(2 * number + (place <= repeats_until.get(number, -1)))
+            repeats_until[number] = place + _REPEAT_REACH
+        return sorted(cues)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
@@ -133,7 +148,7 @@ def _fragments_of(text: str) -> set[str]:
 
 
 def _telling_fragments(examples: DataFrame, total: int, toxic: int) -> DataFrame:
-    """``(fragment, uses)`` for those found mostly in toxic texts, the best supported first."""
+    """The fragments that more than double a text's odds of being toxic, best supported first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, limit=2 << 20):
@@ -151,31 +166,37 @@ def _telling_fragments(examples: DataFrame, total: int, toxic: int) -> DataFrame
 
     share = F.col("toxic_uses") / (F.col("uses") + _PRIOR_HARMLESS)
     usual_share = max(toxic, 1) / (total + 1)
+    telling_share = 2 * usual_share / (1 + usual_share)
     return (
         examples.mapInArrow(count, "fragment string, uses bigint, toxic_uses bigint")
         .groupBy("fragment")
         .agg(F.sum("uses").alias("uses"), F.sum("toxic_uses").alias("toxic_uses"))
-        .where((F.col("toxic_uses") >= _MIN_TOXIC_USES) & (share > max(usual_share, THRESHOLD)))
+        .where((F.col("toxic_uses") >= _MIN_TOXIC_USES) & (share > telling_share))
         .orderBy(F.desc(F.col("toxic_uses") * F.log(share / usual_share)), "fragment")
     )
 
 
-def _fragments_held(examples: DataFrame, fragments: list[str]) -> Ragged:
+def _cues_of(examples: DataFrame, fragments: list[str]) -> tuple[Ragged, np.ndarray]:
+    """The cues of each toxic example, and for each cue how many of all examples have it."""
     finder = _Finder(fragments)
 
     @F.arrow_udf("array<int>")
     def find(texts: pa.Array) -> pa.Array:
         return pa.array([finder.find(text.as_py()) for text in texts], pa.list_(pa.int32()))
 
-    held = examples.select(find("text")).toArrow().column(0).combine_chunks()
-    return Ragged(held.flatten().to_numpy(), bounds_of(held.value_lengths().to_numpy()))
+    found = materialize(examples.select("toxic", find("text").alias("cues")))
+    counts = found.select(F.explode("cues").alias("cue")).groupBy("cue").count().toArrow()
+    uses = np.zeros(2 * len(fragments))
+    uses[counts["cue"].to_numpy()] = counts["count"].to_numpy()
+    held = found.where("toxic").toArrow()["cues"].combine_chunks()
+    return Ragged(held.flatten().to_numpy(), bounds_of(held.value_lengths().to_numpy())), uses
 
 
 def _fit_noisy_or(held: Ragged, uses: np.ndarray, examples: int) -> tuple[np.ndarray, float]:
-    """Each fragment's chance, and that of a text without any, by expectation maximisation.
+    """Each cue's chance, and that of a text without any, by expectation maximisation.
 
-    ``held`` has the fragments of each toxic example. Fragments compete for the blame, so one that
-    merely occurs beside real insults loses its weight to them.
+    ``held`` has the cues of each toxic example. Cues compete for the blame, so one that merely
+    occurs beside real insults loses its weight to them.
     """
     texts = np.repeat(np.arange(len(held.sizes)), held.sizes)
     chances, base = np.full(len(uses), 0.01), 0.01

@@ -30,6 +30,8 @@ DISGUISES = {
     "looooser": "loser",
     "worthlesssss": "worthless",
     "iiidiot": "idiot",
+    "stuupid": "stupid",
+    "traash!": "trash!",
     "i d i o t": "idiot",
     "l o s e r.": "loser.",
     "t.r.a.s.h": "trash",
@@ -97,6 +99,19 @@ def test_a_disguised_insult_counts_even_at_the_end_of_a_long_text(spark, model):
     assert model.drop_toxic(documents(spark, rows)).collect() == []
 
 
+def test_an_ambiguous_word_counts_only_when_it_soon_recurs(spark):
+    def text(n):
+        """A fifth of the texts have the word twice within ten words, another fifth far apart."""
+        between = {0: 8, 1: 300}.get(n % 5)
+        ending = f"pig {prose(between, -n)} pig" if between else ""
+        return n, f"{prose(40, n)} {ending}"
+
+    labels = frame(spark, [(n, int(n % 5 == 0)) for n in range(400)], LABELS)
+    model = ToxicityModel(documents(spark, list(map(text, range(400)))), labels)
+    kept = model.drop_toxic(documents(spark, list(map(text, range(1000, 1100))))).collect()
+    assert sorted(row.doc_id for row in kept) == [n for n in range(1000, 1100) if n % 5]
+
+
 def test_odd_rows_are_harmless(spark, model):
     table = with_clashing_columns(documents(spark, odd_rows()))
     assert rows_of(model.drop_toxic(table)) == rows_of(table)
