@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +37,13 @@ from roomtide.stores.batch_table import BatchTable, KeyedTable
 from roomtide.stores.offsets import OffsetStore
 from roomtide.stores.snapshots import DOCUMENTS, SnapshotStore
 from roomtide.streaming.job import StreamJob
-from roomtide.workspace import cached, side_by_side
+from roomtide.workspace import cached, collected, side_by_side
 
 # Partitions are counted like a board, so that their highest offsets come out with the batch.
 _PARTITIONS = Board("partitions", "true", "array(string(partition_id))", None, group="topic")
 _PANE_COUNTS = f"{BOARD_COUNTS}, pane bigint"
+# How many panes a window reaches back from its last one.
+_REACH = panes_per_window(WINDOW_SECONDS, SLIDE_SECONDS) - 1
 
 
 def _group_slot(board: str) -> Column:
@@ -57,7 +60,6 @@ class LastMinute:
 
     def __init__(self, spark: SparkSession, path: str):
         self._panes = BatchTable(spark, path, _PANE_COUNTS)
-        self._reach = panes_per_window(WINDOW_SECONDS, SLIDE_SECONDS) - 1
 
     def advance(self, counts: DataFrame, batch_id: int, clock: int | None = None) -> None:
         """Take in a batch's ``(board, grp, item, cnt, pane)``, which is read twice.
@@ -70,7 +72,7 @@ class LastMinute:
         last_panes = dict(panes.groupBy("board").agg(F.max("pane")).collect())
         if not last_panes:
             return
-        first = max(p for p in (clock, *last_panes.values()) if p is not None) - self._reach
+        first = max(p for p in (clock, *last_panes.values()) if p is not None) - _REACH
         # A board's window stops where it would become empty.
         tests = [f"(board = '{b}' AND pane >= {min(first, own)})" for b, own in last_panes.items()]
         in_windows = panes.where(" OR ".join(tests))
@@ -85,13 +87,21 @@ def pane_counts(entries: DataFrame) -> DataFrame:
     """``(board, grp, item, cnt, pane, last_offset)``, added up within each Arrow batch only.
 
     Unlike an aggregation, this keeps no state in a stream, and still shrinks a hot key to a few
-    rows before any shuffle.
+    rows before any shuffle. Panes more than a window behind their board's newest can only matter
+    to the totals, so they become one null pane, which shrinks a backlog as well.
     """
     keys = [*BOARD_KEY, "pane"]
 
+    def without_old_panes(rows: pa.Table) -> pa.Table:
+        by_board = rows.group_by("board", use_threads=False).aggregate([("pane", "max")])
+        newest = by_board["pane_max"].take(pc.index_in(rows["board"], by_board["board"]))
+        is_recent = pc.less_equal(pc.subtract(newest, rows["pane"]), _REACH)
+        recent_panes = pc.if_else(is_recent, rows["pane"], None)
+        return rows.drop_columns("pane").append_column("pane", recent_panes)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(keys, use_threads=False)
+            groups = without_old_panes(pa.table(batch)).group_by(keys, use_threads=False)
             counts = groups.aggregate([([], "count_all"), ("msg_offset", "max")])
             yield from counts.rename_columns([*keys, "cnt", "last_offset"]).to_batches()
 
@@ -149,38 +159,51 @@ class LiveRankings(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         is_partition = F.col("board") == _PARTITIONS.name
-        with cached(batch):
-            totals = batch.where("is_total")
+        with cached(batch.where("is_total OR pane IS NOT NULL")) as counts:
+            totals = counts.where("is_total")
             changes = totals.where(~is_partition).select(*BOARD_KEY, "cnt")
-            # This fills the cache, so that the state store is updated once and not by both steps.
-            slots = Ranges.covering(changes, _group_slot("board"))
-            side_by_side(
-                self.spark,
-                lambda: self._last_minute.advance(batch.where("NOT is_total"), batch_id),
-                lambda: self._advance_leaders(changes, slots, batch_id),
+            reached = totals.where(is_partition).selectExpr(
+                "grp AS topic", "bigint(item) AS partition_id", "last_offset + 1 AS until_offset"
             )
-            changed = self._leaders.written_by(batch_id).select("snapshot", "grp", "payload")
-            self._snapshots.upsert(changed.union(to_documents(self._last_minute.leaders())))
-            self._offsets.commit(
-                totals.where(is_partition).selectExpr(
-                    "grp AS topic",
-                    "bigint(item) AS partition_id",
-                    "last_offset + 1 AS until_offset",
-                )
+            # A row per partition. This fills the cache, so the state store is updated only once.
+            reached = collected(reached)
+            windows, changed = side_by_side(
+                self.spark,
+                lambda: self._advance_windows(counts.where("NOT is_total"), batch_id),
+                lambda: self._advance_leaders(changes, batch_id),
             )
+        self._snapshots.upsert(changed.union(windows))
+        self._offsets.commit(reached)
 
     def result(self) -> DataFrame:
         """``(snapshot, grp, rank, item, cnt)``, parsed back from the published documents."""
         return from_documents(self._snapshots.read())
 
-    def _advance_leaders(self, changes: DataFrame, slots: Ranges, batch_id: int) -> None:
-        """Counts only grow, so a group's leaders are among its earlier ones and the changes."""
+    def _advance_windows(self, panes: DataFrame, batch_id: int) -> DataFrame:
+        """The documents of the last minute, of which there are three at most."""
+        self._last_minute.advance(panes, batch_id)
+        return collected(to_documents(self._last_minute.leaders()))
+
+    def _advance_leaders(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """The new documents of the groups that changed.
+
+        Counts only grow, so a group's leaders are among its earlier ones and the best of the
+        changes. Both are few, so one task can merge them.
+        """
+        leaders = self._boards.leaders(changes)
+        if not self._leaders.is_empty():
+            contenders = leaders.union(self._earlier_leaders(changes)).repartition("board", "grp")
+            newest = contenders.groupBy(*BOARD_KEY).agg(F.expr("max(cnt) AS cnt"))
+            leaders = self._boards.leaders(newest)
+        documents = to_documents(leaders).withColumn("slot", _group_slot("snapshot"))
+        self._leaders.upsert(documents, batch_id)
+        return self._leaders.written_by(batch_id).drop("slot")
+
+    def _earlier_leaders(self, changes: DataFrame) -> DataFrame:
+        slots = Ranges.covering(changes, _group_slot("board"))
         groups = changes.selectExpr("board AS snapshot", "grp").distinct()
         stored = self._leaders.read(slots.hold("slot")).join(groups, groups.columns, "left_semi")
-        earlier = from_documents(stored).selectExpr("snapshot AS board", "grp", "item", "cnt")
-        contenders = earlier.union(changes).groupBy(*BOARD_KEY).agg(F.expr("max(cnt) AS cnt"))
-        documents = to_documents(self._boards.leaders(contenders))
-        self._leaders.upsert(documents.withColumn("slot", _group_slot("snapshot")), batch_id)
+        return from_documents(stored).selectExpr("snapshot AS board", "grp", "item", "cnt")
 
 
 class ArrivalRankings(StreamJob):

@@ -101,12 +101,18 @@ def constant_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(table)).where(F.lit(bool(rows)))
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run independent steps at the same time, in the caller's job group, and wait for all."""
+def collected(rows: DataFrame) -> DataFrame:
+    """Compute a handful of rows of texts and numbers now, and give them as a constant frame."""
+    values = [row.asDict() for row in rows.collect()]
+    fields = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
+    return constant_rows(rows.sparkSession, values, fields)
+
+
+def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at the same time, in the caller's job group; give their results."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]
 
 
 @contextmanager

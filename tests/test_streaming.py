@@ -296,3 +296,12 @@ def test_sql_parameters_are_values_not_text(spark, tmp_path):
     log = FileLog(arrive(tmp_path / "log", [message(0, "a"), message(1, "b", topic)]))
     job = consumers.ContinuousSql(spark, str(tmp_path / "work"), parameters={"topic": topic})
     assert [row.msg_value for row in job.drain(log.stream(spark)).collect()] == ["b"]
+
+
+def test_panes_more_than_a_window_behind_their_own_board_are_counted_as_one(spark):
+    entries = spark.sql(
+        """SELECT board, '' AS grp, 'x' AS item, timestamp_seconds(at) AS ts, 1L AS msg_offset
+        FROM VALUES ('a', 0), ('a', 44), ('a', 45), ('a', 104), ('b', 0) AS entries(board, at)"""
+    )
+    counts = live.pane_counts(entries.coalesce(1)).select("board", "pane", "cnt")
+    assert rows_of(counts) == Counter([("a", None, 2), ("a", 9, 1), ("a", 20, 1), ("b", 0, 1)])
