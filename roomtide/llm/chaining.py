@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -109,22 +110,43 @@ def _gap(earlier: Match, later: Match) -> int:
 
 
 def align(
+    words: np.ndarray, source: np.ndarray, chain: list[Match], min_words: int, max_edit_rate: float
+) -> Iterator[Match]:
+    """The passages along a chain: ``min_words`` or more, at most ``max_edit_rate`` edits a word."""
+    if not _shares_enough_words(words, source, min_words, max_edit_rate):
+        return
+    for core in _joined_runs(words, source, chain, max_edit_rate):
+        passage = _extend(words, source, core, max_edit_rate)
+        if passage.end - passage.start < min_words:
+            passage = _stretch(words, source, core, min_words, max_edit_rate)
+        if passage:
+            yield passage
+
+
+def _shares_enough_words(
+    words: np.ndarray, source: np.ndarray, min_words: int, max_edit_rate: float
+) -> bool:
+    """Whether any range can be a passage, given that each word which the source lacks is an edit."""
+    known = np.sort(source)
+    is_lacking = known.take(known.searchsorted(words), mode="clip") != words
+    spare = np.append(0, np.cumsum(max_edit_rate - is_lacking))
+    return bool((spare[min_words:] + 1e-3 >= np.minimum.accumulate(spare[:-min_words])).any())
+
+
+def _joined_runs(
     words: np.ndarray, source: np.ndarray, chain: list[Match], max_edit_rate: float
 ) -> Iterator[Match]:
-    """The passages along a chain, each with at most ``max_edit_rate`` edits per word.
-
-    Exact runs are joined for as long as the edit distances of the gaps between them allow it.
-    """
+    """Exact runs, joined for as long as the edit distances of the gaps between them allow it."""
     passage = None
     for run in (run for anchor in chain for run in _exact_runs(words, source, anchor)):
         if passage and passage.start <= run.start and run.end <= passage.end:
             continue
         joined = passage and _bridge(words, source, passage, run, max_edit_rate)
         if passage and not joined:
-            yield _extend(words, source, passage, max_edit_rate)
+            yield passage
         passage = joined or run
     if passage:
-        yield _extend(words, source, passage, max_edit_rate)
+        yield passage
 
 
 def _exact_runs(words: np.ndarray, source: np.ndarray, anchor: Match) -> Iterator[Match]:
@@ -185,3 +207,43 @@ def _reach(words: memoryview, source: memoryview, max_edit_rate: float) -> tuple
                 ahead[onto] = max(ahead.get(onto, 0), to)
         front, edits = ahead, edits + 1
     return best
+
+
+def _stretch(
+    words: np.ndarray, source: np.ndarray, core: Match, min_words: int, max_edit_rate: float
+) -> Match | None:
+    """The closest passage of ``min_words`` or more around a core whose best extension is shorter.
+
+    The edits that the core has to spare may pay for ends that are more heavily edited.
+    """
+    start, end, source_start, source_end, edits = core
+    most = int(2 * min_words * max_edit_rate) - edits
+    backs = _reaches(words[:start][::-1].data, source[:source_start][::-1].data, most)
+    ons = _reaches(words[end:].data, source[source_end:].data, most)
+    best, most_spare = None, 0.0
+    for back, on in product(backs, ons):
+        low, high, total = start - back[0], end + on[0], edits + back[2] + on[2]
+        spare = (high - low) * max_edit_rate - total
+        if high - low >= min_words and spare >= most_spare:
+            best = Match(low, high, source_start - back[1], source_end + on[1], total)
+            most_spare = spare
+    return best
+
+
+def _reaches(words: memoryview, source: memoryview, max_edits: int) -> list[tuple[int, int, int]]:
+    """``(words, source words, edits)`` of the longest prefix that ends in equal words, by edits."""
+    found, front = {0: (0, 0, 0)}, {0: 0}
+    for edits in range(max_edits + 1):
+        ahead: dict[int, int] = {}
+        for shift, entered in front.items():
+            at, limit = entered, min(len(words), len(source) + shift)
+            while at < limit and words[at] == source[at - shift]:
+                at += 1
+            if at > limit:
+                continue
+            if at > entered:
+                found[edits] = max(found.get(edits, ()), (at, at - shift, edits))
+            for onto, to in ((shift, at + 1), (shift + 1, at + 1), (shift - 1, at)):
+                ahead[onto] = max(ahead.get(onto, 0), to)
+        front = ahead
+    return list(found.values())

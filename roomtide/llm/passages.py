@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,6 +24,8 @@ from roomtide.workspace import materialize
 
 # How many chains fetch their words from one copy of a source document.
 _CHAINS_PER_COPY = 64
+# Matches on one diagonal with at most so many words between them make one anchor.
+_ANCHOR_GAP = 16
 
 _PAIR = {"doc_id": pa.int64(), "source_doc_id": pa.int64()}
 _RANGES = dict.fromkeys(("start", "end", "source_start", "source_end"), pa.int32())
@@ -40,14 +42,15 @@ def find_passages(
     smaller id, with at most ``max_edit_rate`` word edits per word. Words are split at ASCII white
     space, and A to Z match either case. Ranges of one document may overlap.
 
-    Every exact repeat of that length is covered. A fuzzy one is found if two of its seeds are
-    intact. Null, empty and short texts have no passages, and rows without an id take no part. Rows
-    that share an id count as one document, with the greatest of their texts.
+    A passage starts and ends with words that both ranges have. Every exact repeat is covered, and
+    the allowed edits always leave a fuzzy one enough seeds, though these may lead to other
+    documents that hold them too. Null, empty and short texts have no passages, and rows without an
+    id take no part. Rows that share an id count as one document, with the greatest of their texts.
     """
     texts = one_per_id(texts_of(documents).where("doc_id IS NOT NULL"), "doc_id", "text")
-    matches, words = seed_matches(texts, seeding)
+    matches, words = seed_matches(texts, seeding, max_edit_rate)
     chained = materialize(_chain(matches, seeding))
-    return _align(_with_excerpts(chained, words), seeding.min_words, max_edit_rate).distinct()
+    return _each_once(_align(_with_excerpts(chained, words), seeding.min_words, max_edit_rate))
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -82,13 +85,12 @@ def _chain(matches: DataFrame, seeding: Seeding) -> DataFrame:
     margin = 3 * seeding.min_words
 
     def chains_of(seeds: pa.ListScalar) -> Iterator[tuple]:
-        anchors = fuse(seeds.values.flatten().to_numpy().reshape(-1, 3), seeding.window)
+        anchors = fuse(seeds.values.flatten().to_numpy().reshape(-1, 3), _ANCHOR_GAP)
         for chain in chains(anchors, max_gap=2 * margin):
             first, last = chain[0], chain[-1]
-            if last.end - first.start >= seeding.min_span:
-                at, source_at = max(first.start - margin, 0), max(first.source_start - margin, 0)
-                moved = np.array(chain) - [at, at, source_at, source_at, 0]
-                yield at, last.end + margin, source_at, last.source_end + margin, moved.tolist()
+            at, source_at = max(first.start - margin, 0), max(first.source_start - margin, 0)
+            moved = np.array(chain) - [at, at, source_at, source_at, 0]
+            yield at, last.end + margin, source_at, last.source_end + margin, moved.tolist()
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,11 +106,7 @@ def _chain(matches: DataFrame, seeding: Seeding) -> DataFrame:
     return (
         spread_by(matches, *_PAIR)
         .groupBy(*_PAIR)
-        .agg(
-            F.expr("collect_list(array(start, source_start, length)) AS seeds"),
-            F.expr("max(start + length) - min(start) AS span"),
-        )
-        .where(F.col("span") >= seeding.min_span)
+        .agg(F.expr("collect_list(array(start, source_start, length)) AS seeds"))
         .mapInArrow(chain, from_arrow_schema(_CHAINS))
     )
 
@@ -136,9 +134,9 @@ def _align(excerpts: DataFrame, min_words: int, max_edit_rate: float) -> DataFra
     def passages_of(chain: dict) -> Iterator[tuple]:
         words, source = (np.frombuffer(chain[n], np.uint32) for n in ("excerpt", "source_excerpt"))
         origins = [chain["start"]] * 2 + [chain["source_start"]] * 2 + [0]
-        for found in align(words, source, [Match(*a) for a in chain["anchors"]], max_edit_rate):
-            if found.end - found.start >= min_words:
-                yield chain["doc_id"], chain["source_doc_id"], *map(sum, zip(found, origins))
+        anchors = [Match(*anchor) for anchor in chain["anchors"]]
+        for found in align(words, source, anchors, min_words, max_edit_rate):
+            yield chain["doc_id"], chain["source_doc_id"], *map(sum, zip(found, origins))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "excerpt"):
@@ -146,3 +144,11 @@ def _align(excerpts: DataFrame, min_words: int, max_edit_rate: float) -> DataFra
             yield batch_of(rows, _PASSAGES)
 
     return excerpts.mapInArrow(run, from_arrow_schema(_PASSAGES))
+
+
+def _each_once(passages: DataFrame) -> DataFrame:
+    """Several chains may lead to one passage. Drop a range within another of the same source."""
+    in_order = Window.partitionBy(*_PAIR).orderBy("start", F.desc("end"), "edits", *_RANGES)
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    widest = passages.withColumn("reached", reached).where("reached IS NULL OR reached < end")
+    return widest.drop("reached")
