@@ -43,9 +43,11 @@ def find_passages(
     space, and A to Z match either case. Ranges of one document may overlap.
 
     A passage starts and ends with words that both ranges have. Every exact repeat is covered, and
-    the allowed edits always leave a fuzzy one enough seeds, though these may lead to other
-    documents that hold them too. Null, empty and short texts have no passages, and rows without an
-    id take no part. Rows that share an id count as one document, with the greatest of their texts.
+    the allowed edits always leave a fuzzy one enough seeds. It can be missed if these also occur
+    both before and after its source, and no two intact ones span ``min_words``.
+
+    Null, empty and short texts have no passages, and rows without an id take no part. Rows that
+    share an id count as one document, with the greatest of their texts.
     """
     texts = one_per_id(texts_of(documents).where("doc_id IS NOT NULL"), "doc_id", "text")
     matches, words = seed_matches(texts, seeding, max_edit_rate)
@@ -102,7 +104,7 @@ def _chain(matches: DataFrame, seeding: Seeding) -> DataFrame:
             ]
             yield batch_of(rows, _CHAINS)
 
-    # A pair has at most two seeds for each word of its later document.
+    # A pair has at most a few matches for each word of its later document.
     return (
         spread_by(matches, *_PAIR)
         .groupBy(*_PAIR)
@@ -147,8 +149,16 @@ def _align(excerpts: DataFrame, min_words: int, max_edit_rate: float) -> DataFra
 
 
 def _each_once(passages: DataFrame) -> DataFrame:
-    """Several chains may lead to one passage. Drop a range within another of the same source."""
+    """Several chains may lead to one passage. Drop a range within another of the same source.
+
+    Of several sources for the very same range, the earliest stays.
+    """
     in_order = Window.partitionBy(*_PAIR).orderBy("start", F.desc("end"), "edits", *_RANGES)
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     widest = passages.withColumn("reached", reached).where("reached IS NULL OR reached < end")
-    return widest.drop("reached")
+    return (
+        widest.groupBy("doc_id", "start", "end")
+        .agg(F.min(F.struct("source_doc_id", "source_start", "source_end", "edits")).alias("first"))
+        .select("doc_id", "start", "end", "first.*")
+        .select(*_PASSAGES.names)
+    )
