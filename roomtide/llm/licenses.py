@@ -21,7 +21,12 @@ from roomtide.workspace import constant
 # A blank line, or closing punctuation and white space, except in "v. 2.0".
 _SENTENCE_END = r"(?<!\bv)[.!?]\s|\n[ \t\r]*\n"
 # In a sequence every identifier has a space on both sides, and a full stop ends each sentence.
-_REST_OF_SENTENCE = r"(?:(?!\. )\S+ ){0,30}"
+_REST_OF_SENTENCE = r"[^.]*"
+# A name that is said again, as in "General Public License 2 (GPLv2) or later", counts once.
+_RESTATEMENTS = [
+    (r"(?<= )((?:[^ .]+ ){1,4}?)\1++", "$1"),
+    (r"(?<= )(\S+ )(v\d\S* )\1(?=later )", "$1$2"),
+]
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
@@ -67,15 +72,16 @@ def _identifiers(sentence: Column) -> Column:
 
 
 def _in_order(text: Column, patterns: Mapping[str, str]) -> Column:
-    """The identifiers of those patterns that the text holds, by where each first stands."""
-    places = [
-        F.struct(
-            F.regexp_instr(text, F.lit(rf"\b(?:{pattern})\b")).alias("place"),
-            F.lit(identifier).alias("identifier"),
-        )
-        for identifier, pattern in patterns.items()
-    ]
-    return F.sort_array(F.filter(F.array(*places), lambda hit: hit["place"] > 0))["identifier"]
+    """An identifier for every occurrence of a pattern in a normalised text, in order.
+
+    Each place where some pattern starts gets a tag ``<identifier:match>`` for every pattern, and
+    the tags with a match are read off. Nothing is consumed, so occurrences may overlap.
+    """
+    identifiers = sorted(patterns)
+    some = rf"\b(?=(?:{'|'.join(patterns.values())})\b)"
+    each = "".join(rf"(?=({patterns[identifier]})\b|)" for identifier in identifiers)
+    tags = "".join(f"<{identifier}:${n}>" for n, identifier in enumerate(identifiers, 1))
+    return F.regexp_extract_all(F.regexp_replace(text, some + each, tags), F.lit("<([^:]+):[^>]"))
 
 
 def _rewrites() -> list[tuple[str, str]]:
@@ -85,15 +91,12 @@ def _rewrites() -> list[tuple[str, str]]:
         ("(?<= )" + r" (?:\. )?".join(rule.identifiers.split()) + " ", f"={rule.license} ")
         for rule in rules.TEXT_RULES
     ]
-    named = [
-        (rf"( (?:grant|offer) {_REST_OF_SENTENCE}?){rule.identifiers} ", f"$1={rule.license} ")
-        for rule in rules.NAME_RULES
-    ]
+    named = [(f"(?<= ){rule.identifiers} ", f"={rule.license} ") for rule in rules.NAME_RULES]
     last = [
         (rf"^(?=[^=]*+$).* {rule.identifiers} .*", f" ={rule.license} ")
         for rule in rules.LAST_RULES
     ]
-    return denied + spelt_out + named + last
+    return denied + _RESTATEMENTS + spelt_out + named + last
 
 
 def _match_rules(sentences: Column) -> Column:
@@ -103,7 +106,21 @@ def _match_rules(sentences: Column) -> Column:
         sequence,
         lambda so_far, rule: F.regexp_replace(so_far, rule[0], rule[1]),
     )
-    return F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"=(\S+)")))
+    by_sentence = F.transform(F.split(rewritten, r" \. "), _licenses_in)
+    return F.array_distinct(F.flatten(F.transform(by_sentence, _most_specific)))
+
+
+def _licenses_in(sentence: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(sentence, F.lit(r"=(\S+)")))
+
+
+def _most_specific(licenses: Column) -> Column:
+    """A bare name refers to the licence whose version the same sentence gives."""
+    restated = F.transform(
+        F.filter(licenses, lambda name: name.rlike(r"-\d")),
+        lambda name: F.regexp_replace(name, r"^(.+?)-\d.*", "LicenseRef-$1-Unversioned"),
+    )
+    return F.array_except(licenses, restated)
 
 
 def _strictest(licenses: Column) -> Column:

@@ -73,6 +73,22 @@ def test_notices(spark):
     assert len(found) == len(CASES)
 
 
+def test_every_licence_of_a_sentence_counts_and_a_restated_name_counts_once(spark):
+    cases = {
+        "SPDX-License-Identifier: GPL-2.0 OR Apache-2.0": ["GPL-2.0-only", "Apache-2.0"],
+        "Licensed under CC BY 4.0, images under CC BY-NC 4.0": ["CC-BY-4.0", "CC-BY-NC-4.0"],
+        "License: GPLv2 or GPLv3": ["GPL-2.0-only", "GPL-3.0-only"],
+        f"License: {'GPLv2+ or MIT or ' * 20}MPL 2.0": ["GPL-2.0-or-later", "MIT", "MPL-2.0"],
+        "Licensed under the General Public License (GPL), version 3": ["GPL-3.0-only"],
+        "Licensed under the General Public License 2 (GPLv2) or later": ["GPL-2.0-or-later"],
+        "Licensed under the General Public License 2 (GPL) or later": ["GPL-2.0-or-later"],
+        "Licensed under Creative Commons Attribution 4.0 (CC BY)": ["CC-BY-4.0"],
+    }
+    found = sorted(scan_licenses(documents(spark, list(enumerate(cases)))).collect())
+    assert [row.licenses for row in found] == list(cases.values())
+    assert found[1].category == "restricted"
+
+
 def test_evidence_lists_the_known_sentences_in_order(spark):
     scan = scan_licenses(documents(spark, [(1, f"Hello. {MIT}Not a legal word. {NOTICE}{AS_IS}")]))
     assert scan.first().sentences == ["mit-permission", "mit-notice", "as-is"]
