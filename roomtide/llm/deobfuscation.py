@@ -23,6 +23,7 @@ from roomtide.llm.lattice import (
     CharacterModel,
     restore_word,
 )
+from roomtide.llm.ngram_table import character_model
 
 # Three or more single characters in a row. The search starts at the first space, which is fast.
 _SPACED_OUT = re.compile(r" (?=\S \S)(?<=\S )(?<!\w\S )(?:\S )+\S(?![^\W_])")
@@ -56,16 +57,12 @@ class Restorer:
 class Deobfuscator:
     """A character model counted over all texts, and the decoding of texts under it.
 
-    The model keeps the ``max_ngrams`` most frequent n-grams, which bounds its broadcast, and backs
-    off to shorter ones for the others.
+    The model has all n-grams. At most ``max_ngrams`` of them are broadcast, and tasks look up the
+    others in the shared folder, to the same result.
     """
 
     def __init__(self, documents: DataFrame, max_ngrams: int = 200_000):
-        commonest_first = _count_ngrams(documents).orderBy(F.desc("uses"), "gram")
-        counts = commonest_first.limit(max_ngrams).toArrow()
-        packed = counts["gram"].to_numpy().astype(">i8").tobytes().decode("utf-16-be")
-        grams = (packed[n : n + ORDER] for n in range(0, len(packed), ORDER))
-        model = CharacterModel(dict(zip(grams, counts["uses"].to_pylist())))
+        model = character_model(_count_ngrams(documents), max_ngrams)
         self._restorer = ship(documents.sparkSession, Restorer(model))
 
     def restored(self, text: Column) -> Column:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import groupby
+from typing import Protocol
 
 ORDER = 4
 BREAK = " "
@@ -62,6 +63,10 @@ _DOUBLE = re.compile(r"([^\W\d_])\1")
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+class Totals(Protocol):
+    def get(self, letters: str, default: int = 0, /) -> int: ...
+
+
 class CharacterModel:
     """Letter n-grams within words, each order interpolated with the next lower one."""
 
@@ -74,6 +79,13 @@ class CharacterModel:
         self._unseen = 1 / (1 + sum(len(gram) == 1 for gram in self._counts))
         self._steps: dict[str, tuple[str, float]] = {}
 
+    @classmethod
+    def from_totals(cls, counts: Totals, contexts: Totals, alphabet: int) -> CharacterModel:
+        """From the uses of the n-grams of every order, and those of their contexts."""
+        model = cls({})
+        model._counts, model._contexts, model._unseen = counts, contexts, 1 / (1 + alphabet)
+        return model
+
     def step(self, context: str, character: str) -> tuple[str, float]:
         """The context after a character, and its cost. Anything but a letter ends the word."""
         step = self._steps.get(context + character)

@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from roomtide.llm.deobfuscation import _count_ngrams
+from roomtide.llm import ngram_table
+from roomtide.llm.deobfuscation import Deobfuscator, _count_ngrams
 from roomtide.llm.lattice import WORD_START, CharacterModel, readings, viterbi
 from roomtide.llm.toxicity import ToxicityModel
 from tests.comparison import rows_of
@@ -81,6 +82,21 @@ def test_ngrams_are_counted_over_all_plain_words(spark):
     assert found == plain_ngrams(["ab", "ab", "é", "ab", "abcde", "가"])
 
 
+def test_a_small_language_keeps_its_model_beyond_the_broadcast(spark):
+    corpus = documents(spark, [(1, prose(3000, 1)), (2, "дурак дурак")])
+    restored = Deobfuscator(corpus, max_ngrams=50).restored(F.lit("д у р а к дуурак"))
+    assert spark.range(1).select(restored).first()[0] == "дурак дурак"
+
+
+def test_ngrams_in_the_shared_folder_cost_the_same(spark, monkeypatch):
+    monkeypatch.setattr(ngram_table, "_KEYS_PER_FILE", 40)
+    words = [*INSULTS, "дурак", "가나다라마"]
+    counts = _count_ngrams(documents(spark, list(enumerate(words))))
+    shared, whole = ngram_table.character_model(counts, 5), CharacterModel(plain_ngrams(words))
+    for gram in plain_ngrams([*words, "idiom", "zzz", "라가나다", "a𐐨b"]):
+        assert shared.step(gram[:3], gram[3]) == whole.step(gram[:3], gram[3])
+
+
 def test_disguises_are_undone_and_honest_text_is_left_alone(spark, model):
     honest = ["", "kola, 2024! (1.5%)", "bako-rima", "1 2 3 4", "mone... tura!!!", "kola | bako"]
     cases = {f"kola {k} bako": f"kola {v} bako" for k, v in DISGUISES.items()} | DISGUISES
