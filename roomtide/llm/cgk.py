@@ -16,7 +16,9 @@ MAX_WORDS = 64
 _STEPS_PER_WORD = 2
 _PAST_THE_END = 0
 _TRIALS = 400
-_MAX_WALKS = 512
+_MAX_WALKS = 4096
+# Kinds of edits, as symbols removed and added: an even mix, and each kind alone.
+_EDIT_MIXES = ([(1, 1), (1, 0), (0, 1)], [(1, 0)], [(0, 1)], [(1, 1)])
 _COORDINATES_AT_ONCE = 1 << 21
 
 
@@ -33,19 +35,19 @@ class WalkHasher:
 
     @classmethod
     def for_recall(cls, recall: float, max_edit_rate: float, seed: int = 0) -> WalkHasher:
-        """A hasher with enough walks for the hardest case, by trial on strings with random edits.
+        """A hasher with enough walks for each kind of edit, by trial on strings with random edits.
 
-        That case is a string of the greatest length with all the edits that it may have.
+        The strings have the most edits that any may have, at the least and the greatest length that
+        allows so many. Deletions or insertions alone are harder than a mix, whose shifts cancel.
         """
         random = np.random.default_rng(seed)
-        originals = random.integers(1, 1 << 32, size=(_TRIALS, 2 * MAX_WORDS), dtype=np.uint32)
         edits = int(MAX_WORDS * max_edit_rate)
-        edited = np.array([_edit(row.tolist(), edits, random) for row in originals], np.uint32)
+        lengths = {MAX_WORDS, round(edits / max_edit_rate) if edits else MAX_WORDS}
+        trials = [_trials(n, edits, mix, random) for mix in _EDIT_MIXES for n in sorted(lengths)]
         walks = 2
         while walks <= _MAX_WALKS:
             hasher = cls(walks, seed=seed)
-            collide = hasher._sign(originals[:, :MAX_WORDS]) == hasher._sign(edited)
-            if collide.any(axis=1).mean() >= recall:
+            if all(hasher._share_found(*trial) >= recall for trial in trials):
                 return hasher
             walks += (walks + 1) // 2
         raise ValueError(f"A recall of {recall} is out of reach at {max_edit_rate} edits per word.")
@@ -77,6 +79,13 @@ class WalkHasher:
                 found[some] = self._sign(windows[firsts])[copies]
         return found
 
+    def _share_found(self, originals: np.ndarray, *windows: np.ndarray) -> float:
+        wanted, missed = self._sign(originals), np.arange(len(originals))
+        for some in windows:
+            if len(missed):
+                missed = missed[(self._sign(some[missed]) != wanted[missed]).all(axis=1)]
+        return 1 - len(missed) / len(originals)
+
     def _sign(self, windows: np.ndarray) -> np.ndarray:
         """The length goes into each signature, so windows of different lengths share none."""
         count, length = windows.shape
@@ -86,9 +95,16 @@ class WalkHasher:
         return scramble(sums).reshape(-1, count).T
 
 
-def _edit(symbols: list[int], edits: int, random: np.random.Generator) -> list[int]:
-    """The first ``MAX_WORDS`` symbols after so many of them are replaced, dropped or added to."""
-    for place in sorted(random.choice(MAX_WORDS, edits, replace=False), reverse=True):
-        removed, added = [(1, 1), (1, 0), (0, 1)][random.integers(3)]
-        symbols[place : place + removed] = random.integers(1, 1 << 32, added).tolist()
-    return symbols[:MAX_WORDS]
+def _trials(
+    length: int, edits: int, mix: list[tuple[int, int]], random: np.random.Generator
+) -> np.ndarray:
+    """Random strings, and the windows from that at an edited copy's start to that at its end."""
+    trials = []
+    for text in random.integers(1, 1 << 32, size=(_TRIALS, 3 * length)).tolist():
+        original = text[length : 2 * length]
+        for place in sorted(length + random.choice(length, edits, replace=False), reverse=True):
+            removed, added = mix[random.integers(len(mix))]
+            text[place : place + removed] = [random.integers(1, 1 << 32)] * added
+        starts = np.linspace(length, len(text) - 2 * length, edits + 1, dtype=int)
+        trials.append([original, *(text[start : start + length] for start in starts)])
+    return np.array(trials, np.uint32).swapaxes(0, 1)

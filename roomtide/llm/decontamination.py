@@ -43,6 +43,8 @@ _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
 _WORD = regex.compile(rf"(?V1)[{_UNSPACED}]|[[\p{{L}}\p{{M}}\p{{N}}]--[{_UNSPACED}]]+")
 _MAX_FILTER_SLOTS = 1 << 22
 _WINDOWS_AT_ONCE = 4096
+# Stands for no word. A walk passes over it as over any other symbol.
+_BLANK = 0x9E3779B9
 
 _PARTS = pa.schema(
     {
@@ -94,7 +96,7 @@ def find_contamination(
     parts = _item_parts(benchmark, hasher, min_words)
     parts = materialize(parts.withColumn("part", F.monotonically_increasing_id()))
     sieve = ship(spark, _Sieve(parts, max_edit_rate))
-    stretches = _suspect_stretches(documents, hasher, sieve)
+    stretches = _suspect_stretches(documents, hasher, sieve, max_edit_rate)
     stretches = materialize(stretches.withColumn("stretch", F.monotonically_increasing_id()))
 
     signature = F.explode("signatures").alias("signature")
@@ -140,6 +142,12 @@ def _symbols(texts: pa.Array) -> Ragged:
     return tokens.expand(by_token.to_binary(), np.uint32)
 
 
+def _with_blanks_ahead(texts: Ragged, blanks: int) -> Ragged:
+    """Room for the window of an item whose first words are missing at the start of a text."""
+    values = np.insert(texts.values, np.repeat(texts.bounds[:-1], blanks), _BLANK)
+    return Ragged(values, texts.bounds + blanks * np.arange(len(texts.bounds)))
+
+
 class _Sieve:
     """Two hash tables of bounded size over all items. A collision only lets more through."""
 
@@ -215,8 +223,11 @@ def _item_parts(benchmark: DataFrame, hasher: WalkHasher, min_words: int) -> Dat
     return texts_of(benchmark, "item_id").mapInArrow(describe, from_arrow_schema(_PARTS))
 
 
-def _suspect_stretches(documents: DataFrame, hasher: WalkHasher, sieve: Broadcast) -> DataFrame:
+def _suspect_stretches(
+    documents: DataFrame, hasher: WalkHasher, sieve: Broadcast, max_edit_rate: float
+) -> DataFrame:
     """Nearby windows as one row: the words around them, and their signatures that may match."""
+    blanks = _allowed_edits(MAX_WORDS, max_edit_rate)
 
     def stretches_of(texts: Ragged, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         signatures = hasher.signatures(texts.values, starts, lengths)
@@ -226,13 +237,15 @@ def _suspect_stretches(documents: DataFrame, hasher: WalkHasher, sieve: Broadcas
             kept = np.unique(signatures[nearby][may_match[nearby]])
             if len(kept):
                 row, first = rows[nearby[0]], firsts[nearby[0]]
-                low = max(first - MAX_WORDS, texts.bounds[row])
+                origin = texts.bounds[row] + blanks
+                low = max(first - MAX_WORDS, origin)
                 context = texts.values[low : min(first + 3 * MAX_WORDS, texts.bounds[row + 1])]
-                yield row, low - texts.bounds[row], context.tobytes(), kept.view(np.int64)
+                yield row, low - origin, context.tobytes(), kept.view(np.int64)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            texts, ids = _symbols(batch["text"]), batch["doc_id"].to_pylist()
+            texts = _with_blanks_ahead(_symbols(batch["text"]), blanks)
+            ids = batch["doc_id"].to_pylist()
             starts, lengths = sieve.value.windows(texts)
             for first in range(0, len(starts), _WINDOWS_AT_ONCE):
                 some = slice(first, first + _WINDOWS_AT_ONCE)

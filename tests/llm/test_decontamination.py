@@ -42,6 +42,19 @@ def test_matches_equal_brute_force_up_to_the_recall(spark):
         assert plain_edit_distance(items[row.item_id][1].split(), words) == row.edits
 
 
+def test_edits_of_one_kind_are_found_even_at_the_start_of_a_document(spark):
+    items, rows = [(n, prose(55, n)) for n in range(600)], []
+    for n, item in items:
+        words, places = item.split(), np.random.default_rng(n).choice(55, 11, replace=False)
+        shorter = [word for place, word in enumerate(words) if place not in places]
+        longer = [f"x{place} {w}" if place in places else w for place, w in enumerate(words)]
+        rows.append((n, " ".join([*[words[11:], shorter, longer][n % 3], prose(20, 1000 + n)])))
+    matches = find_contamination(documents(spark, rows), frame(spark, items, ITEMS)).collect()
+    found = np.bincount([row.doc_id % 3 for row in matches], minlength=3).tolist()
+    assert min(found) >= 0.98 * 200, found
+    assert all(row[1:] == (row.doc_id, 0, 55, 11, 0, 44) for row in matches if row.doc_id % 3 == 0)
+
+
 @pytest.mark.parametrize("filter_slots", [1 << 22, 1])
 def test_case_punctuation_unspaced_scripts_and_long_items(spark, monkeypatch, filter_slots):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_SLOTS", filter_slots)
