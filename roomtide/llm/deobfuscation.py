@@ -11,8 +11,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.batches import SLICE_BYTES, Memo, Words, byte_sizes, in_slices, spans_of
+from roomtide.llm.batches import (
+    SLICE_BYTES,
+    Memo,
+    Words,
+    bounds_of,
+    byte_sizes,
+    in_slices,
+    spans_of,
+)
 from roomtide.llm.frames import ship, texts_of
+from roomtide.llm.gaps import GapScreen
 from roomtide.llm.lattice import (
     BREAK,
     CLOSING,
@@ -21,6 +30,7 @@ from roomtide.llm.lattice import (
     ORDER,
     WORD_START,
     CharacterModel,
+    restore_pieces,
     restore_word,
 )
 from roomtide.llm.ngram_table import character_model
@@ -35,25 +45,42 @@ class Restorer:
     def __init__(self, model: CharacterModel):
         self._model = model
         self._memo = Memo(pa.string())
+        self._gaps = GapScreen(model)
 
     def restore(self, texts: pa.StringArray) -> pa.StringArray:
         spans = spans_of(byte_sizes(texts), SLICE_BYTES)
         return pa.concat_arrays([texts[:0], *(self._restore_slice(texts[span]) for span in spans)])
 
     def _restore_slice(self, texts: pa.StringArray) -> pa.StringArray:
-        lowered = pc.utf8_lower(texts).to_pylist()
+        lowered = pc.binary_join(pc.utf8_split_whitespace(pc.utf8_lower(texts)), " ").to_pylist()
         closed_up = [_SPACED_OUT.sub(lambda run: run[0].replace(" ", GAP), t) for t in lowered]
         words = Words(pa.array(closed_up, pa.string()))
         restored = self._memo.apply(self._restore_words, words.distinct)
-        bounds = pa.array(words.codes.bounds, pa.int32())
-        by_text = pa.ListArray.from_arrays(bounds, restored.take(words.codes.values))
-        return pc.binary_join(by_text, " ")
+
+        # Pieces with doubtful gaps between them form a run, which is decoded as a whole.
+        is_first = ~self._gaps.doubtful(restored, words.codes)
+        sizes = np.diff(np.flatnonzero(is_first), append=len(is_first))
+        pieces = words.distinct.take(words.codes.values[np.repeat(sizes > 1, sizes)])
+        runs = _with_spaces(pieces, bounds_of(sizes[sizes > 1])).dictionary_encode()
+        decoded = self._memo.apply(self._restore_runs, runs.dictionary)
+        codes = words.codes.values[is_first]
+        codes[sizes > 1] = len(restored) + runs.indices.to_numpy()
+        in_order = pa.concat_arrays([restored, decoded]).take(codes)
+        return _with_spaces(in_order, bounds_of(is_first)[words.codes.bounds])
+
+    def _restore_runs(self, runs: pa.StringArray) -> pa.StringArray:
+        restored = [restore_pieces(run.split(" "), self._model) for run in runs.to_numpy(False)]
+        return pa.array(restored, pa.string())
 
     def _restore_words(self, words: pa.StringArray) -> pa.StringArray:
         restored = [restore_word(word, self._model) for word in words.to_numpy(False)]
         return pa.array(restored, pa.string())
 
 
+def _with_spaces(words: pa.StringArray, bounds: np.ndarray) -> pa.StringArray:
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words), " ")
+
+
 class Deobfuscator:
     """A character model counted over all texts, and the decoding of texts under it.
 

@@ -14,6 +14,8 @@ BREAK = " "
 WORD_START = BREAK * (ORDER - 1)
 # Stands for the spaces within a run of single characters, which is decoded as one word.
 GAP = "\u2063"
+# What the channel charges for white space within a word, as a negative logarithm.
+JOIN_COST = 7.0
 
 # Symbols of leetspeak, and the letters that each can stand for.
 LEET = {
@@ -123,6 +125,13 @@ def restore_word(word: str, model: CharacterModel) -> str:
     return viterbi([*readings(word), [(BREAK, 0.0)]], model)[:-1]
 
 
+def restore_pieces(pieces: list[str], model: CharacterModel) -> str:
+    """The likeliest reading of neighbouring pieces, where each gap may lie within a word."""
+    gap = [(BREAK, 0.0), ("", JOIN_COST)]
+    lattice = [options for piece in pieces for options in (gap, *readings(piece))]
+    return viterbi([*lattice[1:], [(BREAK, 0.0)]], model)[:-1]
+
+
 def _has_unlikely_double(word: str, model: CharacterModel) -> bool:
     """Whether some letter costs the model more to repeat than it costs the channel."""
     padded = WORD_START + word

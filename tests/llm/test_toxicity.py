@@ -105,6 +105,23 @@ def test_disguises_are_undone_and_honest_text_is_left_alone(spark, model):
     assert dict(table.select("text", model.deobfuscator.restored(F.col("text"))).collect()) == cases
 
 
+def test_words_split_by_any_white_space_are_joined(spark, model):
+    # The splits are made up for the test.
+    splits = {
+        "i  d  i  o  t": "idiot",
+        "l\to\ts\te\tr": "loser",
+        "t\nr\r\na\u00a0s\nh": "trash",
+        "id iot": "idiot",
+        "st up id": "stupid",
+        "w0rth less!": "worthless!",
+        "stupid idiot": "stupid idiot",
+    }
+    cases = {f"kola {k} bako": f"kola {v} bako" for k, v in splits.items()} | splits
+    cases |= {text: text for text in ("id", "iot", prose(2000, 1))}
+    table = documents(spark, list(enumerate(cases))).coalesce(1)
+    assert dict(table.select("text", model.deobfuscator.restored(F.col("text"))).collect()) == cases
+
+
 def test_held_out_texts_are_told_apart(spark, model):
     scores = dict(model.scores(documents(spark, list(map(example, range(1000, 1300))))).collect())
     assert all((score >= 0.5) == (doc_id % 5 == 0) for doc_id, score in scores.items())
