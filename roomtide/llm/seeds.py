@@ -1,7 +1,8 @@
 """Seed matches between documents: shared runs of words, each linked to two earlier occurrences.
 
 Linking to the first and the preceding occurrence, and not to all, keeps the matches linear in the
-corpus however many documents share a passage.
+corpus however many documents share a passage. The other occurrences of a frequent seed can still
+find each other by its hub, a number for the stretch of text in which it first occurs.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from roomtide.workspace import materialize
 _SEEDS = pa.schema(dict.fromkeys(("seed", "doc_id", "start"), pa.int64()))
 _MATCHES = pa.schema(
     dict.fromkeys(("doc_id", "source_doc_id"), pa.int64())
-    | dict.fromkeys(("start", "source_start", "length"), pa.int32())
+    | dict.fromkeys(("start", "source_start", "length", "hub"), pa.int32())
 )
 _SEEDS_PER_BUCKET = 1 << 20
 _BYTES_PER_WORD = 6
@@ -67,8 +68,12 @@ class Seeding(NamedTuple):
 
 def seed_matches(
     texts: DataFrame, seeding: Seeding, max_edit_rate: float
-) -> tuple[DataFrame, DataFrame]:
-    """``(doc_id, source_doc_id, start, source_start, length)``, and these documents' word hashes.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Matches, the pieces of text that frequent seeds cover, and these documents' word hashes.
+
+    A match is ``(doc_id, source_doc_id, start, source_start, length)``, and a piece is
+    ``(doc_id, hub, start, length)``. A seed that a passage shares with its source either occurs
+    nowhere else, or lies in a piece of each, with the same hub.
 
     A seed that occurs three times or more may lead to documents that have little else of the
     passage around it. So among such seeds, whole runs of ``min_words`` serve as seeds too. Hence
@@ -80,7 +85,8 @@ def seed_matches(
     def matches_of(rows: DataFrame, seeder: Seeder, seeds: int, length: int) -> DataFrame:
         buckets = max(rows.sparkSession.sparkContext.defaultParallelism, seeds // _SEEDS_PER_BUCKET)
         blocks = _deal_seeds(rows, seeder, buckets)
-        links = map_buckets(blocks, buckets, 3, partial(_link, buckets=buckets), BLOCKS)
+        link = partial(_link, buckets=buckets, hub_words=seeding.min_words)
+        links = map_buckets(blocks, buckets, 3, link, BLOCKS)
         merge = partial(_merge, length=length, seeding=seeding, max_edit_rate=max_edit_rate)
         return map_buckets(links, buckets, 4, merge, _MATCHES)
 
@@ -89,12 +95,14 @@ def seed_matches(
     short = materialize(matches_of(texts, short_seeds, size // _BYTES_PER_WORD, seeding.seed_words))
     involved = short.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id").distinct()
     words = materialize(_word_hashes(with_ids(texts, materialize(involved))))
+    pieces = short.where("hub > 0").select("doc_id", "hub", "start", "length")
+    short = short.where("hub = 0")
 
     frequent = short.where("doc_id = source_doc_id")
     runs = frequent.selectExpr("coalesce(sum(length), 0)").first()[0] * (1 + len(_PAIR_SLACKS))
     contested = words.join(_contested_ranges(short, seeding), "doc_id")
     long = matches_of(contested, partial(_long_seeds, seeding=seeding), runs, seeding.min_words)
-    return short.union(long).where("doc_id > source_doc_id"), words
+    return short.union(long).where("doc_id > source_doc_id").drop("hub"), pieces, words
 
 
 def _hashed_words(texts: pa.Array) -> Ragged:
@@ -203,7 +211,8 @@ def _hot_seeds(rows: DataFrame, seeder: Seeder) -> np.ndarray:
 def _deal_seeds(rows: DataFrame, seeder: Seeder, buckets: int) -> DataFrame:
     """Blocks of occurrences by seed. A hot seed goes to all buckets, with its first occurrence.
 
-    Its preceding occurrence is then the one within the same bucket.
+    Its preceding occurrence is then the one within the same bucket. The first goes twice, which
+    shows it to be frequent even where a bucket gets few of the others.
     """
     firsts = _hot_seeds(rows, seeder)
 
@@ -213,7 +222,7 @@ def _deal_seeds(rows: DataFrame, seeder: Seeder, buckets: int) -> DataFrame:
             if len(hot := np.flatnonzero(np.isin(table[0], firsts[0]))):
                 hashes[hot] = (hashes[hot] + scramble(table[1, hot])) % np.uint64(buckets)
                 numbers = np.searchsorted(firsts[0], table[0, hot])
-                shares = np.unique(numbers * buckets + hashes[hot].astype(np.int64))
+                shares = np.unique(numbers * buckets + hashes[hot].astype(np.int64)).repeat(2)
                 table = np.hstack([table, firsts[:, shares // buckets]])
                 hashes = np.append(hashes, shares.astype(np.uint64))
             # The bucket already tells most seeds apart.
@@ -237,10 +246,11 @@ def _run_bounds(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(firsts, sizes), np.repeat(firsts + sizes - 1, sizes)
 
 
-def _link(table: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _link(table: np.ndarray, buckets: int, hub_words: int) -> pa.RecordBatch:
     """From all occurrences of some seeds to blocks of ``(doc_id, source_doc_id, diagonal, start)``.
 
-    An occurrence of a frequent seed is marked by a link to itself.
+    An occurrence of a frequent seed is marked by a link to itself, with its hub for a diagonal.
+    The first of just two is marked with hub 0.
     """
     order = np.argsort(table[0])
     first, last = _run_bounds(table[:1, order])
@@ -248,23 +258,61 @@ def _link(table: np.ndarray, buckets: int) -> pa.RecordBatch:
     table = table.take(np.lexsort(table[::-1]), axis=1)
     _, ids, starts = table
     first, last = _run_bounds(table[:1])
-    is_frequent = (ids[first] < ids[last]) & (last - first > 1)
+    is_hot = ~_is_new(table)[first + 1]
+    is_frequent = (ids[first] < ids[last]) & (last - first > 1) | is_hot
     preceding = np.maximum(_run_bounds(table[:2])[0] - 1, first)
     partners = [
         (first, ids[first] < ids),
         (preceding, ids[first] < ids[preceding]),
-        (np.arange(len(ids)), is_frequent),
     ]
     own = np.concatenate([np.flatnonzero(is_linked) for _, is_linked in partners])
     other = np.concatenate([partner[is_linked] for partner, is_linked in partners])
     links = np.array([ids[own], ids[other], starts[own] - starts[other], starts[own]])
+    marked = np.flatnonzero(is_frequent | (ids < ids[last]))
+    origins = first[marked]
+    hubs = scramble(scramble(ids[origins]).view(np.int64) + starts[origins] // hub_words) >> 33
+    hubs = np.maximum(hubs.view(np.int64), 1) * is_frequent[marked]
+    links = np.hstack([links, [ids[marked], ids[marked], hubs, starts[marked]]])
     return pack(links, scramble(links[0]), buckets)
 
 
+def _pieces(links: np.ndarray, seeding: Seeding, max_edit_rate: float) -> np.ndarray:
+    """Frequent seeds that can be a passage's, joined by hub, as matches to their own document."""
+    ids, source_ids, hubs, starts = links = links.take(np.lexsort(links[[3, 0]]), axis=1)
+    is_new = _is_new(links[[0, 3]])
+    places = (np.cumsum(_is_new(links[:1])) << 32) + starts
+    is_dense = _among_enough_seeds(places[is_new], seeding, max_edit_rate)[np.cumsum(is_new) - 1]
+    marks = links[[0, 2, 3]].compress(is_dense & (ids == source_ids) & (hubs > 0), axis=1)
+    marks = marks.take(np.lexsort(marks[::-1]), axis=1)
+    is_first = _is_new(marks[:2]) | (np.diff(marks[2], prepend=0) > seeding.min_words)
+    ids, hubs, starts = marks[:, is_first]
+    lengths = marks[2, np.roll(is_first, -1)] + seeding.seed_words - starts
+    return np.array([ids, ids, starts, starts, lengths, hubs])
+
+
+def _among_enough_seeds(places: np.ndarray, seeding: Seeding, max_edit_rate: float) -> np.ndarray:
+    """For each shared seed in order, whether it lies among as many, as closely, as edits leave."""
+    fewest, spoilt = seeding.intact_seeds(max_edit_rate), seeding.seed_words * max_edit_rate
+    if len(places) < fewest:
+        return np.zeros(len(places), bool)
+    gaps = np.diff(places, prepend=places[0])
+    owed = (1.0 - spoilt) * gaps
+    owed[gaps > 3 * seeding.min_words] = len(gaps) + seeding.seed_words
+    surplus = np.cumsum(1 - owed)
+    highest = np.maximum.accumulate(surplus[::-1])[::-1][fewest - 1 :]
+    lowest = np.minimum.accumulate(surplus)[: len(highest)]
+    # The tenth allows for rounding.
+    is_enough = highest - lowest + 0.1 >= -seeding.seed_words * spoilt
+    return np.convolve(is_enough, np.ones(fewest)) > 0
+
+
 def _merge(
     links: np.ndarray, length: int, seeding: Seeding, max_edit_rate: float
 ) -> pa.RecordBatch:
     """Links that touch become one match. It is kept if the seeds around it can be a passage's."""
+    pieces = [_pieces(links, seeding, max_edit_rate)] if length == seeding.seed_words else []
+    links = links.compress((links[0] != links[1]) | (links[2] > 0), axis=1)
+    links[2, links[0] == links[1]] = 0
     links = links.take(np.lexsort(links[::-1]), axis=1)
     is_first = _is_new(links[:3]) | (np.diff(links[3], prepend=0) > length)
     matches = links[:, is_first]
@@ -288,8 +336,8 @@ def _merge(
     lasts = len(loops) - 1 - np.unique(loops[::-1], return_index=True)[1]
     marks = np.flatnonzero(is_contested & (ids == source_ids))
     kept = np.append(kept[np.union1d(firsts, lasts)], marks)
-    columns = [ids, source_ids, starts, starts - diagonals, lengths]
-    return pa.record_batch([column[kept] for column in columns], schema=_MATCHES)
+    matches = np.array([ids, source_ids, starts, starts - diagonals, lengths, np.zeros_like(ids)])
+    return pa.record_batch(list(np.hstack([matches[:, kept], *pieces])), schema=_MATCHES)
 
 
 def _sums_nearby(

@@ -71,6 +71,21 @@ def repeated_words(rows, length=50):
     return found
 
 
+def holds_passage(words, source, min_words=50):
+    """Whether some range starts and ends like one of the source, with at most a fifth edited."""
+    equal, steps = np.array(words)[:, None] == np.array(source), np.arange(len(source))
+    # A line for each first word, and a column for each last word of the source.
+    edits = np.full((len(words), len(source)), np.inf)
+    for last, is_equal in enumerate(equal):
+        paired = np.pad(edits[:, :-1], ((0, 0), (1, 0)), constant_values=np.inf) + ~is_equal
+        paired[last] = np.where(is_equal, 0, np.inf)
+        lengths = last + 1 - np.arange(len(words))[:, None]
+        if (is_equal & (lengths >= min_words) & (5 * paired <= lengths)).any():
+            return True
+        edits = np.minimum.accumulate(np.minimum(paired, edits + 1) - steps, axis=1) + steps
+    return False
+
+
 def covered_words(passages):
     return {(row.doc_id, place) for row in passages for place in range(row.start, row.end)}
 

@@ -2,17 +2,18 @@
 
 import random
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roomtide.llm import seeds
+from roomtide.llm import hidden_sources, seeds
 from roomtide.llm.chaining import GAP_COST, Match, best_predecessors, chains
 from roomtide.llm.edit_distance import best_occurrence, edit_distance
 from roomtide.llm.passages import find_passages, remove_passages
 from tests.comparison import rows_of
-from tests.llm.brute_force import covered_words, plain_edit_distance, repeated_words
+from tests.llm.brute_force import covered_words, holds_passage, plain_edit_distance, repeated_words
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, with_edits
 
 SYMBOLS = st.lists(st.integers(0, 2), max_size=12)
@@ -114,6 +115,43 @@ def test_pieces_in_other_documents_do_not_hide_the_source_of_an_edited_copy(spar
     assert passages[0] == (4, 3, 0, 60, 0, 60, 1)
 
 
+def hidden_families(count):
+    """Made-up sources between pieces that hold all their seeds, each before an edited copy."""
+    for n in range(count):
+        draw, length = random.Random(n), (50, 60, 100)[n % 3]
+        copy = prose(length, n).split()
+        source = copy.copy()
+        places = [2, length - 3, *draw.sample(range(4, length - 4), length // 5 - 2)]
+        for place in sorted(places, reverse=True):
+            source[place : place + 1] = draw.choice([["x"], [], ["x", source[place]]])
+        pieces = [source[start : start + 24] for start in range(0, len(source), 20)]
+        yield from enumerate(map(" ".join, [*pieces, source, *pieces, copy]), 100 * n)
+
+
+@pytest.mark.parametrize("words_per_block", [1 << 22, 500])
+def test_no_passage_is_left_however_its_source_is_hidden(spark, monkeypatch, words_per_block):
+    monkeypatch.setattr(hidden_sources, "_WORDS_PER_BLOCK", words_per_block)
+    rows = list(hidden_families(30))
+    passages = find_passages(documents(spark, rows)).collect()
+    assert_true_repeats(passages, rows)
+    copies = {doc_id // 100: doc_id for doc_id, _ in rows}.values()
+    assert {row[:2] for row in passages} == {(n, n - n % 100 // 2 - 1) for n in copies}
+
+
+def test_nothing_outside_the_passages_of_an_edited_patchwork_is_a_passage(spark):
+    draw = random.Random(2)
+    patches = [prose(draw.randint(8, 30), n) for n in range(6)] + ["ha " * 25]
+    # Made-up edits, which leave few exact repeats.
+    rows = [(n, with_edits(" ".join(draw.choices(patches, k=5)), 7, n)) for n in range(60)]
+    passages = find_passages(documents(spark, rows)).collect()
+    assert_true_repeats(passages, rows)
+    covered = covered_words(passages)
+    for n, text in rows:
+        for is_covered, run in groupby(enumerate(text.split()), lambda at: (n, at[0]) in covered):
+            if len(words := [word for _, word in run]) >= 50 and not is_covered:
+                assert not any(holds_passage(words, source.split()) for _, source in rows[:n])
+
+
 def test_hot_seeds_spread_over_buckets_keep_their_first_occurrence(spark, monkeypatch):
     monkeypatch.setattr(seeds, "_HOT_OCCURRENCES", 100)
     rows = [(n, f"own{n} {prose(60, 0)} end{n}") for n in range(400)]
