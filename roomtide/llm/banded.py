@@ -1,11 +1,16 @@
-"""The best passage through a shared word, by exact alignment of many such anchors at once."""
+"""Exact alignment outwards from many anchors at once, each within a band of diagonals."""
 
 from __future__ import annotations
 
 import numpy as np
 
-_ANCHORS_AT_ONCE = 4096
+_ANCHORS_AT_ONCE = 2048
+_ANCHORS_WORTH_SIFTING = 512
+_SOURCES_WORTH_A_BAND = 64
 _ROUNDING = 1e-9
+# The edits and words for which an extension is followed. Any that goes further counts as possible.
+_BAND_SLACK = 4
+_EXTENSION_ROWS = 32
 
 
 def most_edits(min_words: int, max_edit_rate: float) -> int:
@@ -29,10 +34,7 @@ def passages_through(
         at, low, high = some.T.reshape(2, 3, -1).swapaxes(0, 1)
         back, back_shifts = _prefix_edits(words, at - 1, at - low, -1, rows, most)
         on, on_shifts = _prefix_edits(words, at, high - at, 1, rows, most)
-        back_spare, on_spare = (
-            np.where(edits > most, -np.inf, max_edit_rate * np.arange(len(edits))[:, None] - edits)
-            for edits in (back, on)
-        )
+        back_spare, on_spare = (_spare(edits, most, max_edit_rate) for edits in (back, on))
         needed = np.clip(min_words - np.arange(len(back)), 0, len(on) - 1)
         spare = back_spare + np.maximum.accumulate(on_spare[::-1])[::-1][needed]
         kept = np.flatnonzero(spare.max(axis=0) > -_ROUNDING)
@@ -47,6 +49,82 @@ def passages_through(
     return np.concatenate(found)
 
 
+def promising(words: np.ndarray, anchors: np.ndarray, min_words: int, rate: float) -> np.ndarray:
+    """Of the anchors of one range, those whose source may hold a passage of it.
+
+    Texts that loop meet on many diagonals. One local alignment per source covers them all: with 9
+    points for a word and 10 off for an edit, no passage scores less than the shortest, most edited.
+    """
+    _, firsts, sources = np.unique(anchors[:, 4], return_index=True, return_inverse=True)
+    if len(anchors) < max(_ANCHORS_WORTH_SIFTING, 4 * len(firsts)):
+        return anchors
+    (_, low, high), most = anchors[0, :3], most_edits(min_words, rate)
+    shifts = anchors[:, 3] - anchors[:, 0]
+    np.minimum.at(least := shifts[firsts], sources, shifts)
+    np.maximum.at(widths := np.zeros_like(least), sources, shifts - least[sources] + 2 * most)
+    own, width = words[low:high, None], int(widths.max())
+    if (is_narrow := 2 * widths < width).sum() >= _SOURCES_WORTH_A_BAND:
+        parts = anchors[is_narrow[sources]], anchors[~is_narrow[sources]]
+        return np.vstack([promising(words, part, min_words, rate) for part in parts])
+    size = len(own) + width
+    backwards = words.take(low + least - most + np.arange(size)[::-1, None], mode="clip")
+    # Scores on the last two antidiagonals, by own word counted from 1.
+    older, newer, best, zero = np.zeros((4, len(own) + 1, len(firsts)), np.int16)
+    for total in range(len(own) + size - 1):
+        first, stop = max((total - width + 1) // 2, 0), min(total // 2 + 1, len(own))
+        others = backwards[size - 1 - total + first : size - 1 - total + stop]
+        scores = (own[first:stop] == others) * np.int16(10) + older[first:stop]
+        np.maximum(scores, newer[first:stop], out=scores)
+        np.maximum(scores - 1, newer[first + 1 : stop + 1] - 10, out=scores)
+        np.maximum(scores, zero[first:stop], out=older[first + 1 : stop + 1])
+        np.maximum(scores, best[first:stop], out=best[first:stop])
+        older, newer = newer, older
+    enough = min((9 - 10 * rate) * min_words - _ROUNDING, np.iinfo(best.dtype).max // 2)
+    return anchors[(best.max(axis=0) >= enough)[sources]]
+
+
+def can_extend(
+    words: np.ndarray, at: np.ndarray, room: np.ndarray, step: int, behind: int, rate: float
+) -> np.ndarray:
+    """Whether a prefix may pay for its edits at ``rate`` without ever owing more than ``behind``.
+
+    That is, one does so within a narrow band, or gets far enough to leave the band.
+    """
+    most = behind + _BAND_SLACK
+    edits = _prefix_edits(words, at, room, step, _EXTENSION_ROWS, most)[0]
+    spare, lengths = _spare(edits, most, rate), np.arange(len(edits))[:, None]
+    leaves = rate * (lengths + most - edits) + _ROUNDING >= most - behind
+    leaves |= lengths + most >= _EXTENSION_ROWS
+    return (spare[1:] > -_ROUNDING).any(axis=0) | (leaves & (edits <= most)).any(axis=0)
+
+
+def can_stretch(
+    words: np.ndarray, cores: np.ndarray, limits: np.ndarray, min_words: int, rate: float
+) -> np.ndarray:
+    """Whether each core may lie in a passage with no more edits than twice ``min_words`` allow.
+
+    A core is ``(start, end, source_start, source_end, edits)``, and its limits are like that too.
+    """
+    most, rows = int(2 * min_words * rate), 3 * min_words
+    starts, ends = cores.T[0:4:2], cores.T[1:4:2]
+    back, on = (
+        _spare(_prefix_edits(words, at, room, step, rows, most)[0], most, rate)
+        for at, room, step in (
+            (starts - 1, starts - limits.T[0:4:2], -1),
+            (ends, limits.T[1:4:2] - ends, 1),
+        )
+    )
+    lengths = ends[0] - starts[0]
+    needed = np.clip(min_words - lengths - np.arange(len(back))[:, None], 0, len(on) - 1)
+    spare = back + np.take_along_axis(np.maximum.accumulate(on[::-1])[::-1], needed, axis=0)
+    goes_on = np.isfinite(np.vstack([back[rows - most :], on[rows - most :]])).any(axis=0)
+    return goes_on | (spare.max(axis=0) + rate * lengths - cores[:, 4] > -_ROUNDING)
+
+
+def _spare(edits: np.ndarray, most: int, rate: float) -> np.ndarray:
+    return np.where(edits > most, -np.inf, rate * np.arange(len(edits))[:, None] - edits)
+
+
 def _last_maximum(values: np.ndarray) -> np.ndarray:
     return len(values) - 1 - (values[::-1] > values.max(axis=0) - _ROUNDING).argmax(axis=0)
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
-from itertools import product
+from collections.abc import Iterator, Sequence
+from itertools import batched, product
 from typing import NamedTuple
 
 import numpy as np
 
+from roomtide.llm.banded import can_extend, can_stretch
+from roomtide.llm.batches import Ragged
 from roomtide.llm.edit_distance import edit_distance
 
 # What a skipped word of either text costs a chain, where a matched word earns 1.
@@ -17,6 +19,8 @@ GAP_COST = 0.1
 _EDITS_BEHIND = 6
 # How far beyond an anchor its exact run is followed. Bridging and extending take it from there.
 _EXACT_REACH = 64
+_CORES_AT_ONCE = 2048
+_CHAINS_AT_ONCE = 128
 
 
 class Match(NamedTuple):
@@ -52,21 +56,18 @@ class PrefixMaximum:
         return best
 
 
-def fuse(seeds: np.ndarray, max_gap: int) -> list[Match]:
+def fuse(seeds: list[list[int]], max_gap: int) -> list[Match]:
     """From rows of ``(start, source_start, length)`` to anchors, ordered by start.
 
     Seeds that overlap or follow closely on one diagonal become one anchor.
     """
-    starts, source_starts, lengths = seeds.astype(np.int64).T
-    diagonals = starts - source_starts
-    # With the diagonals laid end to end, far apart, one running maximum serves them all.
-    order = np.argsort(places := (diagonals << 32) + starts)
-    places, starts, diagonals = places[order], starts[order], diagonals[order]
-    reached = np.maximum.accumulate(places + lengths[order])
-    breaks = np.flatnonzero(places[1:] > reached[:-1] + max_gap)
-    firsts, lasts = np.append(0, breaks + 1), np.append(breaks, -1)
-    fused = np.column_stack([starts[firsts], diagonals[firsts], reached[lasts] - places[firsts]])
-    return sorted(Match(at, at + n, at - shift, at - shift + n) for at, shift, n in fused.tolist())
+    fused: list[list[int]] = []
+    for shift, start, end in sorted([(at - other, at, at + n) for at, other, n in seeds]):
+        if not fused or shift != fused[-1][0] or start > fused[-1][2] + max_gap:
+            fused.append([shift, start, end])
+        elif end > fused[-1][2]:
+            fused[-1][2] = end
+    return sorted([Match(start, end, start - shift, end - shift) for shift, start, end in fused])
 
 
 def best_predecessors(anchors: list[Match]) -> tuple[list[float], list[int]]:
@@ -93,6 +94,9 @@ def best_predecessors(anchors: list[Match]) -> tuple[list[float], list[int]]:
 
 def chains(anchors: list[Match], max_gap: int) -> Iterator[list[Match]]:
     """Share out all anchors among collinear chains, best first. A longer gap ends a chain."""
+    if len(anchors) == 1:
+        yield anchors
+        return
     scores, predecessors = best_predecessors(anchors)
     free = set(range(len(anchors)))
     for number in sorted(free, key=lambda n: -scores[n]):
@@ -110,27 +114,62 @@ def _gap(earlier: Match, later: Match) -> int:
 
 
 def align(
-    words: np.ndarray, source: np.ndarray, chain: list[Match], min_words: int, max_edit_rate: float
-) -> Iterator[Match]:
-    """The passages along a chain: ``min_words`` or more, at most ``max_edit_rate`` edits a word."""
-    if not _shares_enough_words(words, source, min_words, max_edit_rate):
-        return
-    for core in _joined_runs(words, source, chain, max_edit_rate):
-        passage = _extend(words, source, core, max_edit_rate)
-        if passage.end - passage.start < min_words:
-            passage = _stretch(words, source, core, min_words, max_edit_rate)
-        if passage:
-            yield passage
-
-
-def _shares_enough_words(
-    words: np.ndarray, source: np.ndarray, min_words: int, max_edit_rate: float
-) -> bool:
-    """Whether any range can be a passage, given that each word which the source lacks is an edit."""
-    known = np.sort(source)
-    is_lacking = known.take(known.searchsorted(words), mode="clip") != words
-    spare = np.append(0, np.cumsum(max_edit_rate - is_lacking))
-    return bool((spare[min_words:] + 1e-3 >= np.minimum.accumulate(spare[:-min_words])).any())
+    texts: Ragged,
+    sources: Ragged,
+    anchors: Sequence[list[list[int]]],
+    min_words: int,
+    max_edit_rate: float,
+) -> Iterator[tuple[int, Match]]:
+    """The passages along chains, by row: ``min_words`` or more, within ``max_edit_rate``.
+
+    Most ends lead nowhere. That is shown for many at once, and only the others are followed.
+    """
+    words = np.concatenate([texts.values, sources.values])
+    own, other = texts.bounds, len(texts.values) + sources.bounds
+    limits = np.column_stack([own[:-1], own[1:], other[:-1], other[1:]])
+    pairs = [(words[a:b], words[c:d]) for a, b, c, d in limits.tolist()]
+    cores = (
+        (row, core)
+        for row in _sharing_enough_words(texts, sources, min_words, max_edit_rate)
+        for core in _joined_runs(*pairs[row], [Match(*a) for a in anchors[row]], max_edit_rate)
+    )
+    for some in batched(cores, _CORES_AT_ONCE):
+        ranges = limits[[row for row, _ in some]]
+        placed = np.array([core for _, core in some])
+        placed[:, :4] += ranges[:, [0, 0, 2, 2]]
+        starts, ends = placed.T[0:4:2], placed.T[1:4:2]
+        sides = (starts - 1, starts - ranges.T[::2], -1), (ends, ranges.T[1::2] - ends, 1)
+        back, on = (can_extend(words, *side, _EDITS_BEHIND, max_edit_rate) for side in sides)
+        short = []
+        for n, (row, core) in enumerate(some):
+            passage = _extend(*pairs[row], core, back[n], on[n], max_edit_rate)
+            if passage.end - passage.start >= min_words:
+                yield row, passage
+            else:
+                short.append(n)
+        is_possible = can_stretch(words, placed[short], ranges[short], min_words, max_edit_rate)
+        for row, core in (some[n] for n, possible in zip(short, is_possible) if possible):
+            if passage := _stretch(*pairs[row], core, min_words, max_edit_rate):
+                yield row, passage
+
+
+def _sharing_enough_words(
+    texts: Ragged, sources: Ragged, min_words: int, max_edit_rate: float
+) -> Iterator[int]:
+    """The rows where a range can be a passage, given that each word the source lacks is an edit."""
+    for first in range(0, len(texts.sizes), _CHAINS_AT_ONCE):
+        own, other = (t.bounds[first : first + _CHAINS_AT_ONCE + 1] for t in (texts, sources))
+        rows, source_rows = (np.arange(len(b) - 1).repeat(np.diff(b)) for b in (own, other))
+        # Words that agree in their low bits only let more rows pass.
+        is_known = np.zeros(len(own) << 15, bool)
+        is_known[source_rows << 15 | sources.values[other[0] : other[-1]] & 0x7FFF] = True
+        is_lacking = ~is_known[rows << 15 | texts.values[own[0] : own[-1]] & 0x7FFF]
+        # Each row starts so much lower that no range gains by beginning in the one before.
+        after = np.cumsum(max_edit_rate - is_lacking) - rows * (2.0 * len(rows))
+        before = np.minimum.accumulate(after - max_edit_rate + is_lacking)
+        ends, end_rows = after[min_words - 1 :], rows[min_words - 1 :]
+        is_enough = (ends + 1e-3 >= before[: len(ends)]) & (end_rows == rows[: len(ends)])
+        yield from (first + np.flatnonzero(np.bincount(end_rows[is_enough]))).tolist()
 
 
 def _joined_runs(
@@ -154,11 +193,11 @@ def _exact_runs(words: np.ndarray, source: np.ndarray, anchor: Match) -> Iterato
     shift = anchor.diagonal
     low = max(0, shift, anchor.start - _EXACT_REACH)
     high = min(len(words), len(source) + shift, anchor.end + _EXACT_REACH)
-    equal = words[low:high] == source[low - shift : high - shift]
-    edges = np.flatnonzero(np.diff(equal, prepend=False, append=False)) + low
-    for start, end in edges.reshape(-1, 2).tolist():
-        if start < anchor.end and end > anchor.start:
-            yield Match(start, end, start - shift, end - shift)
+    equal = (words[low:high] == source[low - shift : high - shift]).tobytes() + b"\0"
+    end = equal.rfind(0, 0, anchor.start - low + 1) + 1
+    while (start := equal.find(1, end, anchor.end - low)) >= 0:
+        end = equal.find(0, start)
+        yield Match(low + start, low + end, low + start - shift, low + end - shift)
 
 
 def _bridge(
@@ -167,10 +206,10 @@ def _bridge(
     overlap = max(passage.end - run.start, passage.source_end - run.source_start, 0)
     if run.start < passage.start or overlap >= run.end - run.start:
         return None
-    gap_edits = edit_distance(
-        words[passage.end : run.start + overlap].tolist(),
-        source[passage.source_end : run.source_start + overlap].tolist(),
-    )
+    gap = words[passage.end : run.start + overlap].tolist()
+    source_gap = source[passage.source_end : run.source_start + overlap].tolist()
+    is_unrelated = set(gap).isdisjoint(source_gap)
+    gap_edits = max(len(gap), len(source_gap)) if is_unrelated else edit_distance(gap, source_gap)
     edits = passage.edits + gap_edits
     behind = gap_edits - max_edit_rate * (run.start + overlap - passage.end)
     if behind > 2 * _EDITS_BEHIND or edits > max_edit_rate * (run.end - passage.start):
@@ -178,10 +217,20 @@ def _bridge(
     return Match(passage.start, run.end, passage.source_start, run.source_end, edits)
 
 
-def _extend(words: np.ndarray, source: np.ndarray, passage: Match, max_edit_rate: float) -> Match:
+def _extend(
+    words: np.ndarray,
+    source: np.ndarray,
+    passage: Match,
+    backwards: bool,
+    onwards: bool,
+    max_edit_rate: float,
+) -> Match:
     start, end, source_start, source_end, edits = passage
-    back = _reach(words[:start][::-1].data, source[:source_start][::-1].data, max_edit_rate)
-    on = _reach(words[end:].data, source[source_end:].data, max_edit_rate)
+    back = on = (0, 0, 0)
+    if backwards:
+        back = _reach(words[:start][::-1].data, source[:source_start][::-1].data, max_edit_rate)
+    if onwards:
+        on = _reach(words[end:].data, source[source_end:].data, max_edit_rate)
     edits += back[2] + on[2]
     return Match(start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits)
 
@@ -190,12 +239,14 @@ def _reach(words: memoryview, source: memoryview, max_edit_rate: float) -> tuple
     """``(words, source words, edits)`` of the common prefix that leaves the most edits to spare.
 
     A front holds, per diagonal, how far one gets with so many edits (Landau and Vishkin, 1989).
+    It stops once even all the words that are left could not make up for the edits.
     """
     best, spare, front, edits = (0, 0, 0), 0.0, {0: 0}, 0
+    size, source_size = len(words), len(source)
     while front:
         ahead: dict[int, int] = {}
         for shift, at in front.items():
-            limit = min(len(words), len(source) + shift)
+            limit = size if size < source_size + shift else source_size + shift
             while at < limit and words[at] == source[at - shift]:
                 at += 1
             score = at * max_edit_rate - edits
@@ -203,12 +254,23 @@ def _reach(words: memoryview, source: memoryview, max_edit_rate: float) -> tuple
                 continue
             if score >= spare:
                 best, spare = (at, at - shift, edits), score
-            for onto, to in ((shift, at + 1), (shift + 1, at + 1), (shift - 1, at)):
-                ahead[onto] = max(ahead.get(onto, 0), to)
+            _edit_once(ahead, shift, at)
         front, edits = ahead, edits + 1
+        if min(size, source_size + edits) * max_edit_rate - edits < spare:
+            break
     return best
 
 
+def _edit_once(front: dict[int, int], shift: int, at: int) -> None:
+    """Advance a front to where a replaced, an added and a dropped word lead from a place."""
+    if front.get(shift, -1) <= at:
+        front[shift] = at + 1
+    if front.get(shift + 1, -1) <= at:
+        front[shift + 1] = at + 1
+    if front.get(shift - 1, -1) < at:
+        front[shift - 1] = at
+
+
 def _stretch(
     words: np.ndarray, source: np.ndarray, core: Match, min_words: int, max_edit_rate: float
 ) -> Match | None:
@@ -243,7 +305,6 @@ def _reaches(words: memoryview, source: memoryview, max_edits: int) -> list[tupl
                 continue
             if at > entered:
                 found[edits] = max(found.get(edits, ()), (at, at - shift, edits))
-            for onto, to in ((shift, at + 1), (shift + 1, at + 1), (shift - 1, at)):
-                ahead[onto] = max(ahead.get(onto, 0), to)
+            _edit_once(ahead, shift, at)
         front = ahead
     return list(found.values())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from roomtide.llm.banded import most_edits, passages_through
+from roomtide.llm.banded import most_edits, passages_through, promising
 from roomtide.llm.batches import Ragged, batch_of, places_within, scramble, spans_of
 from roomtide.llm.frames import with_ids
 from roomtide.llm.seeds import Seeding
@@ -27,8 +27,9 @@ from roomtide.workspace import materialize
 # A hub with more words is dealt into blocks, and each block of stretches meets each of sources.
 _WORDS_PER_BLOCK = 1 << 22
 _WORDS_HASHED_AT_ONCE = 1 << 16
-_SEARCHES_AT_ONCE = 256
-_SOURCES_AT_ONCE = 256
+_SEARCHES_AT_ONCE = 64
+_SOURCES_AT_ONCE = 512
+_ANCHORS_AT_ONCE = 1024
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -37,19 +38,20 @@ def hidden_passages(
 ) -> DataFrame:
     """More rows like ``found``, until no passage through a frequent seed lies outside them all.
 
-    ``pieces`` are the ranges of such seeds, as ``(doc_id, hub, start, length)``.
+    ``pieces`` are the ranges of such seeds, as ``(doc_id, hub, start, length, seeks)``.
     """
     seeding, schema = seeding.for_edit_rate(max_edit_rate), to_arrow_schema(found.schema)
     reach = 2 * seeding.min_words - seeding.seed_words
     margin = reach + most_edits(seeding.min_words, max_edit_rate)
     has_seed = f"least(s[1], start + length) - greatest(s[0], start) >= {seeding.seed_words}"
     near = f"array(greatest(s[0], start - {reach}), least(s[1], start + length + {reach}))"
+    sought = "if(seeks > 0 AND uncovered IS NOT NULL, uncovered, array())"
     holders = materialize(
         pieces.join(_uncovered(words, found, seeding.min_words), "doc_id", "left").selectExpr(
             *pieces.columns,
             f"greatest(start - {margin}, 0) AS origin",
             f"least(start, {margin}) + length + {margin} AS size",
-            f"transform(filter(nvl(uncovered, array()), s -> {has_seed}), s -> {near}) AS open",
+            f"transform(filter({sought}, s -> {has_seed}), s -> {near}) AS open",
         )
     )
 
@@ -158,24 +160,30 @@ class _Sources:
         The commonest runs are too few to make up that count, so their holders need not be listed.
         """
         earlier = int(self._numbers.searchsorted(before))
-        if not earlier:
-            return self._numbers[:0]
+        likely = self._numbers[:earlier]
         for width, fewest in self._fewest_shared.items():
+            if not len(likely):
+                break
             index, runs = self._index(width), self._numbered(_runs(words, width) & ~self._mask)
             starts = index.searchsorted(runs)
             sizes = index.searchsorted(runs | np.uint64(earlier)) - starts
             if np.count_nonzero(sizes) < fewest:
-                return self._numbers[:0]
-            common, rare = np.split(np.argsort(-sizes), [fewest * 7 // 8])
-            if sizes[rare].sum() < earlier:
-                break
-        hits = index[_places(starts[rare], sizes[rare])] & self._mask
-        ranks, counts = np.unique(hits, return_counts=True)
-        is_possible = counts + len(common) >= fewest
-        ranks, counts = ranks[is_possible], counts[is_possible]
-        keys = runs[common, None] | ranks
-        counts += (index.take(index.searchsorted(keys), mode="clip") == keys).sum(axis=0)
-        return self._numbers[ranks[counts >= fewest]]
+                return likely[:0]
+            order, skipped = (-sizes).argsort(), fewest * 7 // 8
+            common, rare = order[:skipped], order[skipped:]
+            if width > min(self._fewest_shared) and sizes[rare].sum() > max(earlier, 4096):
+                continue
+            hits = index[_places(starts[rare], sizes[rare])] & self._mask
+            ranks, counts = np.unique(hits, return_counts=True)
+            is_possible = counts + skipped >= fewest
+            if not is_possible.any():
+                return likely[:0]
+            ranks, counts = ranks[is_possible], counts[is_possible]
+            keys = runs[common, None] | ranks
+            counts += (index.take(index.searchsorted(keys), mode="clip") == keys).sum(axis=0)
+            enough = self._numbers[ranks[counts >= fewest]]
+            likely = enough[likely.take(likely.searchsorted(enough), mode="clip") == enough]
+        return likely
 
 
 class _Search(NamedTuple):
@@ -253,16 +261,17 @@ class _Holders:
         return np.fromiter(earliest.values(), np.int64)
 
     def passages(self, searches: Iterable[_Search]) -> Iterator[tuple]:
-        """The earliest source's longest passage in each stretch, and so on in what that leaves."""
-        values, min_words = self._excerpts.values, self._seeding.min_words
+        """A passage of the earliest source in each stretch, and so on in what that leaves."""
+        values, min_words, tried = self._excerpts.values, self._seeding.min_words, 1
         while searches := [s for s in searches if len(s.sources) and s.high - s.low >= min_words]:
-            anchors = [self._anchors(search) for search in searches]
+            tried = min(4 * tried, _SOURCES_AT_ONCE)
+            anchors = [self._leading(self._anchors(s, s.sources[:tried])) for s in searches]
             found = passages_through(values, np.vstack(anchors), min_words, self._max_edit_rate)
             cuts = found[:, 0].searchsorted(np.cumsum([len(some) for some in anchors]))
             remaining = []
             for search, rows in zip(searches, np.split(found[:, 1:], cuts)):
                 if not len(rows):
-                    remaining.append(search._replace(sources=search.sources[_SOURCES_AT_ONCE:]))
+                    remaining.append(search._replace(sources=search.sources[tried:]))
                     continue
                 sources = self._excerpts.rows_at(rows[:, 2])
                 best = np.lexsort([*rows.T, rows[:, 0] - rows[:, 1], sources])[0]
@@ -272,10 +281,19 @@ class _Holders:
                 remaining += [search._replace(high=start), search._replace(low=end)]
             searches = remaining
 
-    def _anchors(self, search: _Search) -> np.ndarray:
-        """The first seed of each run of seeds that a stretch shares with one of its next sources."""
+    def _leading(self, anchors: np.ndarray) -> np.ndarray:
+        """Many anchors are tried batch by batch, earliest source first, until some succeed."""
+        values, min_words = self._excerpts.values, self._seeding.min_words
+        anchors = anchors[np.argsort(anchors[:, 3], kind="stable")]
+        while len(anchors) > _ANCHORS_AT_ONCE:
+            some, anchors = np.split(anchors, [_ANCHORS_AT_ONCE])
+            if len(found := passages_through(values, some, min_words, self._max_edit_rate)):
+                return some[found[:, 0]]
+        return anchors.copy()
+
+    def _anchors(self, search: _Search, sources: np.ndarray) -> np.ndarray:
+        """The first seed of each run of seeds that a stretch shares with one of the sources."""
         (values, bounds), width = self._excerpts, self._seeding.seed_words
-        sources = search.sources[:_SOURCES_AT_ONCE]
         theirs = _places(self._first_seeds[sources], self._seed_counts[sources])
         sources = np.repeat(sources, self._seed_counts[sources])
         is_first, first_words = theirs == self._first_seeds[sources], values[theirs]
@@ -296,4 +314,4 @@ class _Holders:
                 own = np.array(places)[:, None], search.low, search.high
                 other = theirs[met], bounds[sources[met]], bounds[sources[met] + 1]
                 anchors.append(np.stack(np.broadcast_arrays(*own, *other), -1).reshape(-1, 6))
-        return np.vstack(anchors)
+        return promising(values, np.vstack(anchors), self._seeding.min_words, self._max_edit_rate)

@@ -26,7 +26,7 @@ from roomtide.workspace import materialize
 _SEEDS = pa.schema(dict.fromkeys(("seed", "doc_id", "start"), pa.int64()))
 _MATCHES = pa.schema(
     dict.fromkeys(("doc_id", "source_doc_id"), pa.int64())
-    | dict.fromkeys(("start", "source_start", "length", "hub"), pa.int32())
+    | dict.fromkeys(("start", "source_start", "length", "hub", "seeks"), pa.int32())
 )
 _SEEDS_PER_BUCKET = 1 << 20
 _BYTES_PER_WORD = 6
@@ -72,8 +72,8 @@ def seed_matches(
     """Matches, the pieces of text that frequent seeds cover, and these documents' word hashes.
 
     A match is ``(doc_id, source_doc_id, start, source_start, length)``, and a piece is
-    ``(doc_id, hub, start, length)``. A seed that a passage shares with its source either occurs
-    nowhere else, or lies in a piece of each, with the same hub.
+    ``(doc_id, hub, start, length, seeks)``. Either the seeds that a passage shares with its source
+    occur nowhere else, or one lies in a piece that seeks, and in one of the source with that hub.
 
     A seed that occurs three times or more may lead to documents that have little else of the
     passage around it. So among such seeds, whole runs of ``min_words`` serve as seeds too. Hence
@@ -85,7 +85,8 @@ def seed_matches(
     def matches_of(rows: DataFrame, seeder: Seeder, seeds: int, length: int) -> DataFrame:
         buckets = max(rows.sparkSession.sparkContext.defaultParallelism, seeds // _SEEDS_PER_BUCKET)
         blocks = _deal_seeds(rows, seeder, buckets)
-        link = partial(_link, buckets=buckets, hub_words=seeding.min_words)
+        hub_words = seeding.min_words if length == seeding.seed_words else None
+        link = partial(_link, buckets=buckets, hub_words=hub_words)
         links = map_buckets(blocks, buckets, 3, link, BLOCKS)
         merge = partial(_merge, length=length, seeding=seeding, max_edit_rate=max_edit_rate)
         return map_buckets(links, buckets, 4, merge, _MATCHES)
@@ -95,7 +96,7 @@ def seed_matches(
     short = materialize(matches_of(texts, short_seeds, size // _BYTES_PER_WORD, seeding.seed_words))
     involved = short.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id").distinct()
     words = materialize(_word_hashes(with_ids(texts, materialize(involved))))
-    pieces = short.where("hub > 0").select("doc_id", "hub", "start", "length")
+    pieces = short.where("hub > 0").select("doc_id", "hub", "start", "length", "seeks")
     short = short.where("hub = 0")
 
     frequent = short.where("doc_id = source_doc_id")
@@ -128,7 +129,7 @@ def _seed_table(
     batch: pa.RecordBatch, words: Ragged, hashes: np.ndarray, chosen: np.ndarray
 ) -> np.ndarray:
     places = np.flatnonzero(chosen)
-    rows = words.rows_at(places)
+    rows = np.repeat(np.arange(len(words.sizes)), np.diff(places.searchsorted(words.bounds)))
     ids = batch["doc_id"].to_numpy()
     return np.array([hashes[places].view(np.int64), ids[rows], places - words.bounds[rows]])
 
@@ -239,6 +240,24 @@ def _is_new(table: np.ndarray) -> np.ndarray:
     return is_new
 
 
+def _order(table: np.ndarray) -> np.ndarray:
+    """The order of the entries by all fields, packed into one key, which sorts far faster.
+
+    Where a field does not fit, ranks stand in for it and for the fields before it.
+    """
+    keys, count = np.zeros(table.shape[1], np.int64), 1
+    if not len(keys):
+        return keys
+    for field in table:
+        size = int(field.max()) - int(field.min()) + 1
+        if count * size >= 1 << 63:
+            keys, count = np.unique(keys, return_inverse=True)[1], len(keys)
+        if count * size >= 1 << 63:
+            field, size = np.unique(field, return_inverse=True)[1], len(field)
+        keys, count = keys * size + (field - field.min()), count * size
+    return np.argsort(keys)
+
+
 def _run_bounds(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each entry, the first and the last place of its run of equal ones."""
     firsts = np.flatnonzero(_is_new(table))
@@ -246,16 +265,16 @@ def _run_bounds(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(firsts, sizes), np.repeat(firsts + sizes - 1, sizes)
 
 
-def _link(table: np.ndarray, buckets: int, hub_words: int) -> pa.RecordBatch:
+def _link(table: np.ndarray, buckets: int, hub_words: int | None) -> pa.RecordBatch:
     """From all occurrences of some seeds to blocks of ``(doc_id, source_doc_id, diagonal, start)``.
 
     An occurrence of a frequent seed is marked by a link to itself, with its hub for a diagonal.
-    The first of just two is marked with hub 0.
+    The first of just two is marked with hub 0. Without ``hub_words``, there is only hub 1.
     """
     order = np.argsort(table[0])
-    first, last = _run_bounds(table[:1, order])
-    table = table.take(order[first < last], axis=1)
-    table = table.take(np.lexsort(table[::-1]), axis=1)
+    is_first = _is_new(table[:1].take(order, axis=1))
+    table = table.take(order[~(is_first & np.roll(is_first, -1))], axis=1)
+    table = table.take(_order(np.array([np.cumsum(_is_new(table[:1])), *table[1:]])), axis=1)
     _, ids, starts = table
     first, last = _run_bounds(table[:1])
     is_hot = ~_is_new(table)[first + 1]
@@ -268,26 +287,37 @@ def _link(table: np.ndarray, buckets: int, hub_words: int) -> pa.RecordBatch:
     own = np.concatenate([np.flatnonzero(is_linked) for _, is_linked in partners])
     other = np.concatenate([partner[is_linked] for partner, is_linked in partners])
     links = np.array([ids[own], ids[other], starts[own] - starts[other], starts[own]])
-    marked = np.flatnonzero(is_frequent | (ids < ids[last]))
-    origins = first[marked]
-    hubs = scramble(scramble(ids[origins]).view(np.int64) + starts[origins] // hub_words) >> 33
-    hubs = np.maximum(hubs.view(np.int64), 1) * is_frequent[marked]
+    marked = np.flatnonzero(is_frequent | (ids < ids[last]) if hub_words else is_frequent)
+    hubs, origins = is_frequent[marked].astype(np.int64), first[marked]
+    if hub_words:
+        stretches = scramble(scramble(ids[origins]).view(np.int64) + starts[origins] // hub_words)
+        hubs *= np.maximum(stretches >> 33, 1).view(np.int64)
     links = np.hstack([links, [ids[marked], ids[marked], hubs, starts[marked]]])
     return pack(links, scramble(links[0]), buckets)
 
 
 def _pieces(links: np.ndarray, seeding: Seeding, max_edit_rate: float) -> np.ndarray:
-    """Frequent seeds that can be a passage's, joined by hub, as matches to their own document."""
-    ids, source_ids, hubs, starts = links = links.take(np.lexsort(links[[3, 0]]), axis=1)
+    """Frequent seeds that can be a passage's, joined by hub, as matches to their own document.
+
+    A short piece need not seek its sources if each passage through it has a seed in a long one.
+    """
+    ids, source_ids, hubs, starts = links = links.take(_order(links[[0, 3]]), axis=1)
     is_new = _is_new(links[[0, 3]])
     places = (np.cumsum(_is_new(links[:1])) << 32) + starts
-    is_dense = _among_enough_seeds(places[is_new], seeding, max_edit_rate)[np.cumsum(is_new) - 1]
-    marks = links[[0, 2, 3]].compress(is_dense & (ids == source_ids) & (hubs > 0), axis=1)
-    marks = marks.take(np.lexsort(marks[::-1]), axis=1)
+    places, numbers = places[is_new], np.cumsum(is_new) - 1
+    is_dense = _among_enough_seeds(places, seeding, max_edit_rate)
+    marked = np.flatnonzero(is_dense[numbers] & (ids == source_ids) & (hubs > 0))
+    marks = np.array([field[marked] for field in (ids, hubs, starts, numbers)])
+    marks = marks.take(_order(marks[:3]), axis=1)
     is_first = _is_new(marks[:2]) | (np.diff(marks[2], prepend=0) > seeding.min_words)
-    ids, hubs, starts = marks[:, is_first]
+    ids, hubs, starts = marks[:3, is_first]
     lengths = marks[2, np.roll(is_first, -1)] + seeding.seed_words - starts
-    return np.array([ids, ids, starts, starts, lengths, hubs])
+
+    pieces, is_needed = np.cumsum(is_first) - 1, np.zeros(len(places), bool)
+    is_needed[marks[3]] = 2 * np.bincount(pieces)[pieces] > seeding.intact_seeds(max_edit_rate)
+    is_needed[~is_needed] = _among_enough_seeds(places[~is_needed], seeding, max_edit_rate)
+    seeks = np.bincount(pieces, is_needed[marks[3]]) > 0
+    return np.array([ids, ids, starts, starts, lengths, hubs, seeks])
 
 
 def _among_enough_seeds(places: np.ndarray, seeding: Seeding, max_edit_rate: float) -> np.ndarray:
@@ -313,7 +343,7 @@ def _merge(
     pieces = [_pieces(links, seeding, max_edit_rate)] if length == seeding.seed_words else []
     links = links.compress((links[0] != links[1]) | (links[2] > 0), axis=1)
     links[2, links[0] == links[1]] = 0
-    links = links.take(np.lexsort(links[::-1]), axis=1)
+    links = links.take(_order(links), axis=1)
     is_first = _is_new(links[:3]) | (np.diff(links[3], prepend=0) > length)
     matches = links[:, is_first]
     ids, source_ids, diagonals, starts = matches
@@ -336,8 +366,9 @@ def _merge(
     lasts = len(loops) - 1 - np.unique(loops[::-1], return_index=True)[1]
     marks = np.flatnonzero(is_contested & (ids == source_ids))
     kept = np.append(kept[np.union1d(firsts, lasts)], marks)
-    matches = np.array([ids, source_ids, starts, starts - diagonals, lengths, np.zeros_like(ids)])
-    return pa.record_batch(list(np.hstack([matches[:, kept], *pieces])), schema=_MATCHES)
+    columns = [ids, source_ids, starts, starts - diagonals, lengths]
+    matches = np.pad([column[kept] for column in columns], ((0, 2), (0, 0)))
+    return pa.record_batch(list(np.hstack([matches, *pieces])), schema=_MATCHES)
 
 
 def _sums_nearby(

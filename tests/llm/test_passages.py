@@ -4,11 +4,13 @@ import random
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roomtide.llm import hidden_sources, seeds
+from roomtide.llm import banded, chaining, hidden_sources, seeds
+from roomtide.llm.batches import Ragged, bounds_of
 from roomtide.llm.chaining import GAP_COST, Match, best_predecessors, chains
 from roomtide.llm.edit_distance import best_occurrence, edit_distance
 from roomtide.llm.passages import find_passages, remove_passages
@@ -55,6 +57,57 @@ def test_chain_scores_equal_the_quadratic_recurrence(drawn):
     assert sorted(anchor for chain in chains(anchors, 20) for anchor in chain) == anchors
 
 
+def aligned(pairs, anchor):
+    texts = (
+        Ragged(np.concatenate(side).astype(np.uint32), bounds_of([len(text) for text in side]))
+        for side in zip(*pairs)
+    )
+    return sorted(chaining.align(*texts, [[anchor]] * len(pairs), 50, 0.2))
+
+
+def test_ends_that_lead_nowhere_are_not_followed_one_by_one(monkeypatch):
+    monkeypatch.delattr(chaining, "_reach")
+    monkeypatch.delattr(chaining, "_stretch")
+    words = np.arange(200)
+    pairs = [(words, np.r_[words[:n], words[n:][::-1]]) for n in (20, 60)]
+    assert aligned(pairs, Match(0, 4, 0, 4)) == [(1, Match(0, 60, 0, 60))]
+
+
+def test_ruling_out_ends_changes_no_passage(monkeypatch):
+    draw, pairs = np.random.default_rng(0), []
+    for rate in np.linspace(0.05, 0.4, 600):
+        words = draw.integers(0, 30, 204)
+        copies = draw.choice(3, 204, p=[rate / 2, 1 - rate, rate / 2])
+        before = np.r_[np.full(100, 99), words[:100].repeat(copies[:100])][-100:]
+        pairs.append((words, np.r_[before, words[100:104], words[104:].repeat(copies[104:])]))
+    found = aligned(pairs, Match(100, 104, 100, 104))
+    for name in ("can_extend", "can_stretch"):
+        monkeypatch.setattr(chaining, name, lambda *_: np.ones(len(pairs), bool))
+    assert 0 < len(found) < len(pairs) and found == aligned(pairs, Match(100, 104, 100, 104))
+
+
+def test_sifting_the_anchors_of_loops_loses_no_passage():
+    draw, anchors = np.random.default_rng(0), []
+    words = draw.integers(1, 12, (200, 100)).astype(np.uint32)
+    words[0, 30:66] = 0
+    for n in range(1, 200):
+        words[n, 30 : 50 + n % 20] = 0
+        starts = [(30, 30 + k) for k in range(17 + n % 20)] + [(at, 30) for at in range(31, 63)]
+        anchors += [(at, 0, 100, 100 * n + other, 100 * n, 100 * n + 100) for at, other in starts]
+    sifted = banded.promising(words.ravel(), np.array(anchors), 50, 0.2)
+    found, expected = (
+        banded.passages_through(words.ravel(), np.array(some), 50, 0.2)[:, 1:].tolist()
+        for some in (sifted, anchors)
+    )
+    assert len(sifted) < len(anchors) and found == expected != []
+
+
+@given(st.lists(st.tuples(*[st.integers(0, 2) | st.integers(-(2**63), 2**63 - 1)] * 3)))
+def test_packed_keys_order_entries_of_any_size(entries):
+    table = np.array(entries, np.int64).reshape(-1, 3).T
+    assert [entries[n] for n in seeds._order(table)] == sorted(entries)
+
+
 def test_fifty_words_are_a_passage_and_fewer_are_not(spark):
     passage = prose(50, 1).split()
     rows = [
