@@ -24,14 +24,15 @@ def passages_through(
     """Rows of ``(anchor, start, end, source_start, source_end, edits)``, where there is a passage.
 
     An anchor is a row of places in ``words``: ``(at, low, high)`` for a word and the range that the
-    passage must keep to, and the same for its source. It lies at the start of an exact run shorter
-    than ``min_words``. Of its passages, the one with the most edits to spare is given.
+    passage must keep to, and the same for its source. It lies in an exact run shorter than
+    ``min_words``. Of the passages through that run's start, the one with most edits to spare wins.
     """
     found = [np.empty((0, 6), np.int64)]
     most, rows = most_edits(min_words, max_edit_rate), 3 * min_words
     for first in range(0, len(anchors), _ANCHORS_AT_ONCE):
         some = anchors[first : first + _ANCHORS_AT_ONCE]
         at, low, high = some.T.reshape(2, 3, -1).swapaxes(0, 1)
+        at = _run_starts(words, at, low)
         back, back_shifts = _prefix_edits(words, at - 1, at - low, -1, rows, most)
         on, on_shifts = _prefix_edits(words, at, high - at, 1, rows, most)
         back_spare, on_spare = (_spare(edits, most, max_edit_rate) for edits in (back, on))
@@ -49,6 +50,16 @@ def passages_through(
     return np.concatenate(found)
 
 
+def _run_starts(words: np.ndarray, at: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Where the exact runs begin, so that it does not matter which of a run's seeds led to it."""
+    starts, moving = at.copy(), np.arange(at.shape[1])
+    while len(moving):
+        before = starts[:, moving] - 1
+        moving = moving[(before >= low[:, moving]).all(axis=0) & np.equal(*words[before])]
+        starts[:, moving] -= 1
+    return starts
+
+
 def promising(words: np.ndarray, anchors: np.ndarray, min_words: int, rate: float) -> np.ndarray:
     """Of the anchors of one range, those whose source may hold a passage of it.
 
