@@ -22,11 +22,11 @@ def pack(table: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Deal the entries out by their hashes. Bytes of equal rank lie together, to compress well."""
     numbers = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     dealt = table.astype("<i8", copy=False).take(np.argsort(numbers, kind="stable"), axis=1)
-    planes = dealt.view(np.uint8).reshape(*dealt.shape, 8).transpose(0, 2, 1)
+    planes = dealt.view(np.uint8).reshape(*dealt.shape, 8).transpose(0, 2, 1).copy()
     rows, done, codec = [], 0, pa.Codec("zstd")
     for bucket, entries in enumerate(np.bincount(numbers).tolist()):
         if entries:
-            block = planes[..., done : done + entries].tobytes()
+            block = planes[..., done : done + entries].flatten()
             rows.append((bucket, entries, codec.compress(block, asbytes=True)))
             done += entries
     return batch_of(rows, BLOCKS)
@@ -47,7 +47,7 @@ def map_buckets(
             np.frombuffer(codec.decompress(block, 8 * fields * n), np.uint8).reshape(fields, 8, n)
             for n, block in zip(bucket["entries"].to_pylist(), bucket["block"].to_pylist())
         ]
-        table = np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view("<i8")[..., 0]
+        table = np.stack(np.concatenate(planes, axis=2).swapaxes(0, 1), axis=2).view("<i8")[..., 0]
         planes.clear()
         return pa.Table.from_batches([function(table)])
 

@@ -8,6 +8,7 @@ comes first, so that holders of a common line are not aligned pair by pair.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import batched, pairwise
 from typing import NamedTuple
 
@@ -19,7 +20,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from roomtide.llm.banded import most_edits, passages_through, promising
 from roomtide.llm.batches import Ragged, batch_of, places_within, scramble, spans_of
-from roomtide.llm.frames import with_ids
 from roomtide.llm.seeds import Seeding
 from roomtide.operators.skew import look_up
 from roomtide.workspace import materialize
@@ -30,6 +30,7 @@ _WORDS_HASHED_AT_ONCE = 1 << 16
 _SEARCHES_AT_ONCE = 64
 _SOURCES_AT_ONCE = 512
 _ANCHORS_AT_ONCE = 1024
+_ROUNDING = 1e-3
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -38,7 +39,7 @@ def hidden_passages(
 ) -> DataFrame:
     """More rows like ``found``, until no passage through a frequent seed lies outside them all.
 
-    ``pieces`` are the ranges of such seeds, as ``(doc_id, hub, start, length, seeks)``.
+    ``pieces`` are the ranges of such seeds, as ``(doc_id, hub, start, length, seeks, offers)``.
     """
     seeding, schema = seeding.for_edit_rate(max_edit_rate), to_arrow_schema(found.schema)
     reach = 2 * seeding.min_words - seeding.seed_words
@@ -46,24 +47,32 @@ def hidden_passages(
     has_seed = f"least(s[1], start + length) - greatest(s[0], start) >= {seeding.seed_words}"
     near = f"array(greatest(s[0], start - {reach}), least(s[1], start + length + {reach}))"
     sought = "if(seeks > 0 AND uncovered IS NOT NULL, uncovered, array())"
+    sizes = materialize(words.selectExpr("doc_id", "int(length(words) / 4) AS size"))
     holders = materialize(
-        pieces.join(_uncovered(words, found, seeding.min_words), "doc_id", "left").selectExpr(
+        pieces.join(_uncovered(sizes, found, seeding.min_words), "doc_id", "left")
+        .selectExpr(
             *pieces.columns,
             f"greatest(start - {margin}, 0) AS origin",
             f"least(start, {margin}) + length + {margin} AS size",
             f"transform(filter({sought}, s -> {has_seed}), s -> {near}) AS open",
         )
+        .where("offers > 0 OR size(open) > 0")
     )
 
     def search(bucket: pa.Table) -> pa.Table:
         return pa.Table.from_batches([batch_of(_search(bucket, seeding, max_edit_rate), schema)])
 
-    return _deal(holders, words).groupBy("bucket").applyInArrow(search, found.schema)
+    (all_words,) = sizes.selectExpr("coalesce(sum(size), 0)").first()
+    passes = (
+        materialize(dealt.groupBy("bucket").applyInArrow(search, found.schema))
+        for dealt in _deal(holders, words, words_per_pass=all_words)
+    )
+    return reduce(DataFrame.union, passes)
 
 
-def _uncovered(words: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
+def _uncovered(sizes: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
     """Per document, the stretches between its passages that have room for another."""
-    ends = words.selectExpr("doc_id", "int(length(words) / 4) AS start", "start AS end")
+    ends = sizes.selectExpr("doc_id", "size AS start", "size AS end")
     before = Window.partitionBy("doc_id").orderBy("start")
     reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -75,12 +84,15 @@ def _uncovered(words: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _deal(holders: DataFrame, words: DataFrame) -> DataFrame:
-    """Each hub as a grid of cells. A holder searches in its row and is a source in its column."""
+def _deal(holders: DataFrame, words: DataFrame, words_per_pass: int) -> Iterator[DataFrame]:
+    """Each hub as a grid of cells. A holder searches in its row and is a source in its column.
+
+    Excerpts overlap and may add up to many times the corpus, so the cells are shuffled in passes.
+    """
     hubs = materialize(
         holders.groupBy("hub")
         .agg(
-            F.expr("min(doc_id) AS first_id"),
+            F.expr("min(doc_id) FILTER (WHERE offers > 0) AS first_id"),
             F.expr("max(doc_id) FILTER (WHERE size(open) > 0) AS last_id"),
             F.expr(f"sum(size) FILTER (WHERE size(open) > 0) / {_WORDS_PER_BLOCK} AS searching"),
             F.expr(f"sum(size) / {_WORDS_PER_BLOCK} AS blocks"),
@@ -88,26 +100,33 @@ def _deal(holders: DataFrame, words: DataFrame) -> DataFrame:
         .where("first_id < last_id")
     )
     (blocks,) = hubs.selectExpr("coalesce(sum(ceil(searching) * blocks), 0)").first()
-    buckets = max(holders.sparkSession.sparkContext.defaultParallelism, int(2 * blocks))
+    cores = holders.sparkSession.sparkContext.defaultParallelism
+    passes = int(blocks / max(words_per_pass / _WORDS_PER_BLOCK, cores)) + 1
+    buckets = max(cores, int(2 * blocks / passes))
     needed = look_up(holders, hubs, "hub").where("doc_id <= last_id")
     as_source = "transform(sequence(0, ceil(searching) - 1), n -> array(n, own_column))"
     as_seeker = "transform(sequence(0, ceil(blocks) - 1), n -> array(own_row, n))"
-    return (
-        needed.join(with_ids(words, materialize(needed.select("doc_id").distinct())), "doc_id")
-        .withColumn("excerpt", F.expr("substring(words, 4 * origin + 1, 4 * size)"))
-        .withColumn("own_row", F.expr("pmod(hash(doc_id, start), ceil(searching))"))
+    placed = (
+        needed.withColumn("own_row", F.expr("pmod(hash(doc_id, start), ceil(searching))"))
         .withColumn("own_column", F.expr("pmod(hash(doc_id, start), ceil(blocks))"))
         .withColumn("cells", F.expr(f"if(size(open) > 0, {as_seeker}, array())"))
         .withColumn("cell", F.expr(f"explode(array_union(cells, {as_source}))"))
         .selectExpr(
-            *("doc_id", "origin", "start", "length", "excerpt"),
+            *("doc_id", "origin", "size", "start", "length"),
             "if(cell[0] = own_row, open, array()) AS open",
-            "cell[1] = own_column AS is_source",
+            "cell[1] = own_column AND offers > 0 AS is_source",
             "xxhash64(hub, cell) AS cell",
         )
-        .withColumn("bucket", F.expr(f"int(pmod(cell, {buckets}))"))
-        .repartitionById(buckets, F.col("bucket"))
+        .withColumn("bucket", F.expr(f"int(pmod(cell, {passes * buckets}))"))
     )
+    for number in range(passes):
+        yield (
+            placed.where(f"bucket div {buckets} = {number}")
+            .join(words, "doc_id")
+            .withColumn("excerpt", F.expr("substring(words, 4 * origin + 1, 4 * size)"))
+            .drop("words", "size")
+            .repartitionById(buckets, F.col("bucket"))
+        )
 
 
 def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -186,6 +205,38 @@ class _Sources:
         return likely
 
 
+def _lacking(words: np.ndarray, theirs: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+    """By run of ``words`` and by source, whether the source surely lacks that run."""
+    own, others = ((_runs(some, width) >> np.uint64(48)).view(np.int64) for some in (words, theirs))
+    codes = np.zeros(1 << 16, np.min_scalar_type(len(own)))
+    codes[own] = np.arange(1, len(own) + 1)
+    lacks = np.ones((len(own) + 1, len(sizes)), bool)
+    lacks[codes[others], np.arange(len(sizes)).repeat(sizes)[: len(others)]] = False
+    return lacks[codes[own]]
+
+
+def _lacking_few(
+    words: np.ndarray, excerpts: Ragged, sources: np.ndarray, min_words: int, max_edit_rate: float
+) -> np.ndarray:
+    """The sources with which a range of ``words`` can be a passage, by the edits it needs at least.
+
+    The source has both ends of a passage. Each word that it lacks is an edit, and any other edit
+    parts two pairs of neighbours at most. Texts that loop share many runs, but seldom pass this.
+    """
+    starts = excerpts.bounds[sources]
+    sizes, kept = excerpts.bounds[sources + 1] - starts, [sources[:0]]
+    for span in spans_of(sizes + len(words), _WORDS_HASHED_AT_ONCE):
+        theirs = excerpts.values[_places(starts[span], sizes[span])]
+        lacks, lacks_pair = (_lacking(words, theirs, sizes[span], width) for width in (1, 2))
+        spare = max_edit_rate - lacks.astype(float)
+        spare[1:] -= 0.5 * (lacks_pair & ~lacks[1:] & ~lacks[:-1])
+        spare = spare.cumsum(axis=0)
+        at_end = np.where(lacks, -np.inf, spare)[min_words - 1 :]
+        at_start = np.minimum.accumulate(np.where(lacks, np.inf, spare)[: len(at_end)])
+        kept.append(sources[span][(at_end - at_start + max_edit_rate > -_ROUNDING).any(axis=0)])
+    return np.concatenate(kept)
+
+
 class _Search(NamedTuple):
     """A stretch of a holder's excerpt, and the sources still to be tried, earliest first."""
 
@@ -221,6 +272,7 @@ class _Holders:
             width: self._seeding._replace(seed_words=width).intact_seeds(self._max_edit_rate)
             for width in widths
         }
+        limits = self._seeding.min_words, self._max_edit_rate
         cells = np.append(np.unique(self._cells, return_index=True)[1], len(self._ids))
         is_known = self._known_runs(cells, widths[0]) >= fewest_shared[widths[0]]
         stretches = [some if known else [] for some, known in zip(self._open, is_known)]
@@ -232,7 +284,9 @@ class _Holders:
             for holder, before in enumerate(first + ids.searchsorted(ids), first):
                 for stretch in stretches[holder]:
                     low, high = (self._offsets[holder] + place for place in stretch)
-                    likely = sources.sharing_enough(self._excerpts.values[low:high], before)
+                    words = self._excerpts.values[low:high]
+                    if len(likely := sources.sharing_enough(words, before)):
+                        likely = _lacking_few(words, self._excerpts, likely, *limits)
                     if len(likely):
                         yield _Search(holder, low, high, likely)
 

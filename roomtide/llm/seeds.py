@@ -8,7 +8,8 @@ find each other by its hub, a number for the stretch of text in which it first o
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from contextvars import copy_context
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +22,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from roomtide.llm.batches import Ragged, Words, bounds_of, in_slices, scramble, window_hashes
 from roomtide.llm.buckets import BLOCKS, map_buckets, pack
 from roomtide.llm.frames import uniform_draw, with_ids
-from roomtide.workspace import materialize
+from roomtide.workspace import materialize, materialize_by, releasing_materialized
 
 _SEEDS = pa.schema(dict.fromkeys(("seed", "doc_id", "start"), pa.int64()))
 _MATCHES = pa.schema(
     dict.fromkeys(("doc_id", "source_doc_id"), pa.int64())
-    | dict.fromkeys(("start", "source_start", "length", "hub", "seeks"), pa.int32())
+    | dict.fromkeys(("start", "source_start", "length", "hub", "seeks", "offers"), pa.int32())
 )
 _SEEDS_PER_BUCKET = 1 << 20
 _BYTES_PER_WORD = 6
@@ -72,8 +73,9 @@ def seed_matches(
     """Matches, the pieces of text that frequent seeds cover, and these documents' word hashes.
 
     A match is ``(doc_id, source_doc_id, start, source_start, length)``, and a piece is
-    ``(doc_id, hub, start, length, seeks)``. Either the seeds that a passage shares with its source
-    occur nowhere else, or one lies in a piece that seeks, and in one of the source with that hub.
+    ``(doc_id, hub, start, length, seeks, offers)``. Either the seeds that a passage shares with its
+    source occur nowhere else, or one lies in a piece that seeks, and in a piece of the source that
+    has the same hub and offers.
 
     A seed that occurs three times or more may lead to documents that have little else of the
     passage around it. So among such seeds, whole runs of ``min_words`` serve as seeds too. Hence
@@ -81,22 +83,26 @@ def seed_matches(
     repeats, so do pairs of seeds that span such a run: no shorter piece holds both of them.
     """
     seeding = seeding.for_edit_rate(max_edit_rate)
+    (size,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
+    cores, all_words = texts.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_WORD
+    # Seeds take more room than their text, so those of half the words are shuffled at a time.
+    per_pass = max(cores, all_words // _SEEDS_PER_BUCKET // 2 + 1)
 
     def matches_of(rows: DataFrame, seeder: Seeder, seeds: int, length: int) -> DataFrame:
-        buckets = max(rows.sparkSession.sparkContext.defaultParallelism, seeds // _SEEDS_PER_BUCKET)
-        blocks = _deal_seeds(rows, seeder, buckets)
-        hub_words = seeding.min_words if length == seeding.seed_words else None
-        link = partial(_link, buckets=buckets, hub_words=hub_words)
-        links = map_buckets(blocks, buckets, 3, link, BLOCKS)
+        buckets = max(cores, seeds // _SEEDS_PER_BUCKET)
+        link = partial(_link, buckets=buckets, with_firsts=length == seeding.seed_words)
         merge = partial(_merge, length=length, seeding=seeding, max_edit_rate=max_edit_rate)
-        return map_buckets(links, buckets, 4, merge, _MATCHES)
-
-    (size,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
-    short_seeds = partial(_short_seeds, seeding=seeding)
-    short = materialize(matches_of(texts, short_seeds, size // _BYTES_PER_WORD, seeding.seed_words))
+        passes = _deal_seeds(rows, seeder, buckets, per_pass)
+        parts = [map_buckets(blocks, share, 3, link, BLOCKS) for blocks, share in passes]
+        outside = copy_context()
+        with releasing_materialized(rows.sparkSession):
+            links = reduce(DataFrame.union, map(materialize, parts) if len(parts) > 1 else parts)
+            return outside.run(materialize, map_buckets(links, buckets, 5, merge, _MATCHES))
+
+    short = matches_of(texts, partial(_short_seeds, seeding=seeding), all_words, seeding.seed_words)
     involved = short.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id").distinct()
-    words = materialize(_word_hashes(with_ids(texts, materialize(involved))))
-    pieces = short.where("hub > 0").select("doc_id", "hub", "start", "length", "seeks")
+    words = materialize_by(_word_hashes(with_ids(texts, materialize(involved))), "doc_id")
+    pieces = short.where("hub > 0").select("doc_id", "hub", "start", "length", "seeks", "offers")
     short = short.where("hub = 0")
 
     frequent = short.where("doc_id = source_doc_id")
@@ -209,15 +215,18 @@ def _hot_seeds(rows: DataFrame, seeder: Seeder) -> np.ndarray:
     return np.array([column.to_numpy() for column in columns])
 
 
-def _deal_seeds(rows: DataFrame, seeder: Seeder, buckets: int) -> DataFrame:
-    """Blocks of occurrences by seed. A hot seed goes to all buckets, with its first occurrence.
+def _deal_seeds(
+    rows: DataFrame, seeder: Seeder, buckets: int, per_pass: int
+) -> Iterator[tuple[DataFrame, int]]:
+    """For each pass, blocks of occurrences by seed, and the number of buckets that they fill.
 
-    Its preceding occurrence is then the one within the same bucket. The first goes twice, which
-    shows it to be frequent even where a bucket gets few of the others.
+    A hot seed goes to all buckets, with its first occurrence. Its preceding occurrence is then the
+    one within the same bucket. The first goes twice, which shows it to be frequent even where a
+    bucket gets few of the others.
     """
     firsts = _hot_seeds(rows, seeder)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch], number: int) -> Iterator[pa.RecordBatch]:
         for table in seeder(batches):
             hashes = scramble(table[0])
             if len(hot := np.flatnonzero(np.isin(table[0], firsts[0]))):
@@ -228,9 +237,12 @@ def _deal_seeds(rows: DataFrame, seeder: Seeder, buckets: int) -> DataFrame:
                 hashes = np.append(hashes, shares.astype(np.uint64))
             # The bucket already tells most seeds apart.
             table[0] &= (1 << 48) - 1
-            yield pack(table, hashes, buckets)
+            due = np.flatnonzero(hashes % np.uint64(buckets) // np.uint64(per_pass) == number)
+            yield pack(table.take(due, axis=1), hashes[due], buckets)
 
-    return rows.mapInArrow(deal, from_arrow_schema(BLOCKS))
+    for number, done in enumerate(range(0, buckets, per_pass)):
+        blocks = rows.mapInArrow(partial(deal, number=number), from_arrow_schema(BLOCKS))
+        yield blocks, min(per_pass, buckets - done)
 
 
 def _is_new(table: np.ndarray) -> np.ndarray:
@@ -265,11 +277,12 @@ def _run_bounds(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(firsts, sizes), np.repeat(firsts + sizes - 1, sizes)
 
 
-def _link(table: np.ndarray, buckets: int, hub_words: int | None) -> pa.RecordBatch:
-    """From all occurrences of some seeds to blocks of ``(doc_id, source_doc_id, diagonal, start)``.
+def _link(table: np.ndarray, buckets: int, with_firsts: bool) -> pa.RecordBatch:
+    """From all occurrences of some seeds to blocks with one entry for each that is shared.
 
-    An occurrence of a frequent seed is marked by a link to itself, with its hub for a diagonal.
-    The first of just two is marked with hub 0. Without ``hub_words``, there is only hub 1.
+    An entry is a ``doc_id``, a start, the step from that id to the id of the first occurrence, the
+    step from there to the preceding one, and both their starts. The start is doubled, and odd for a
+    frequent seed. The first of just two occurrences has an entry only ``with_firsts``.
     """
     order = np.argsort(table[0])
     is_first = _is_new(table[:1].take(order, axis=1))
@@ -280,44 +293,49 @@ def _link(table: np.ndarray, buckets: int, hub_words: int | None) -> pa.RecordBa
     is_hot = ~_is_new(table)[first + 1]
     is_frequent = (ids[first] < ids[last]) & (last - first > 1) | is_hot
     preceding = np.maximum(_run_bounds(table[:2])[0] - 1, first)
-    partners = [
-        (first, ids[first] < ids),
-        (preceding, ids[first] < ids[preceding]),
+    is_kept = is_frequent | (ids[first] < (ids[last] if with_firsts else ids))
+    entries = [
+        ids,
+        starts << 1 | is_frequent,
+        ids - ids[first],
+        ids[preceding] - ids[first],
+        starts[first] | np.where(ids[first] < ids[preceding], starts[preceding] << 32, 0),
     ]
-    own = np.concatenate([np.flatnonzero(is_linked) for _, is_linked in partners])
-    other = np.concatenate([partner[is_linked] for partner, is_linked in partners])
-    links = np.array([ids[own], ids[other], starts[own] - starts[other], starts[own]])
-    marked = np.flatnonzero(is_frequent | (ids < ids[last]) if hub_words else is_frequent)
-    hubs, origins = is_frequent[marked].astype(np.int64), first[marked]
-    if hub_words:
-        stretches = scramble(scramble(ids[origins]).view(np.int64) + starts[origins] // hub_words)
-        hubs *= np.maximum(stretches >> 33, 1).view(np.int64)
-    links = np.hstack([links, [ids[marked], ids[marked], hubs, starts[marked]]])
-    return pack(links, scramble(links[0]), buckets)
-
-
-def _pieces(links: np.ndarray, seeding: Seeding, max_edit_rate: float) -> np.ndarray:
+    entries = np.compress(is_kept, entries, axis=1)
+    return pack(entries, scramble(entries[0]), buckets)
+
+
+def _pieces(entries: np.ndarray, seeding: Seeding, max_edit_rate: float) -> np.ndarray:
     """Frequent seeds that can be a passage's, joined by hub, as matches to their own document.
 
-    A short piece need not seek its sources if each passage through it has a seed in a long one.
+    A piece seeks sources only among enough seeds that earlier documents hold, and offers itself as
+    one only among enough that later ones may hold. A short piece need not seek if each passage
+    through it has a seed in a long one. The entries are ordered by document and start.
     """
-    ids, source_ids, hubs, starts = links = links.take(_order(links[[0, 3]]), axis=1)
-    is_new = _is_new(links[[0, 3]])
-    places = (np.cumsum(_is_new(links[:1])) << 32) + starts
-    places, numbers = places[is_new], np.cumsum(is_new) - 1
-    is_dense = _among_enough_seeds(places, seeding, max_edit_rate)
-    marked = np.flatnonzero(is_dense[numbers] & (ids == source_ids) & (hubs > 0))
-    marks = np.array([field[marked] for field in (ids, hubs, starts, numbers)])
+    entries = entries.compress(_is_new(entries[:2]), axis=1)
+    ids, starts, is_frequent = entries[0], entries[1] >> 1, entries[1] & 1 > 0
+    places, has_earlier = (np.cumsum(_is_new(entries[:1])) << 32) + starts, entries[2] != 0
+    marked = np.flatnonzero(_among_enough_seeds(places, seeding, max_edit_rate) & is_frequent)
+    first_ids, first_starts = ids[marked] - entries[2, marked], entries[4, marked] & 0xFFFFFFFF
+    stretches = scramble(scramble(first_ids).view(np.int64) + first_starts // seeding.min_words)
+    hubs = np.maximum(stretches >> 33, 1).view(np.int64)
+    marks = np.array([ids[marked], hubs, starts[marked], marked])
     marks = marks.take(_order(marks[:3]), axis=1)
     is_first = _is_new(marks[:2]) | (np.diff(marks[2], prepend=0) > seeding.min_words)
-    ids, hubs, starts = marks[:3, is_first]
-    lengths = marks[2, np.roll(is_first, -1)] + seeding.seed_words - starts
+    (ids, hubs, starts, firsts), lasts = marks[:, is_first], marks[3, np.roll(is_first, -1)]
+    lengths = places[lasts] - places[firsts] + seeding.seed_words
+
+    def among_enough(is_counted: np.ndarray) -> np.ndarray:
+        dense = np.flatnonzero(is_counted)
+        dense = dense[_among_enough_seeds(places[dense], seeding, max_edit_rate)]
+        return dense.searchsorted(firsts) < dense.searchsorted(lasts, side="right")
 
     pieces, is_needed = np.cumsum(is_first) - 1, np.zeros(len(places), bool)
     is_needed[marks[3]] = 2 * np.bincount(pieces)[pieces] > seeding.intact_seeds(max_edit_rate)
     is_needed[~is_needed] = _among_enough_seeds(places[~is_needed], seeding, max_edit_rate)
-    seeks = np.bincount(pieces, is_needed[marks[3]]) > 0
-    return np.array([ids, ids, starts, starts, lengths, hubs, seeks])
+    seeks = (np.bincount(pieces, is_needed[marks[3]]) > 0) & among_enough(has_earlier)
+    offers = among_enough(is_frequent | ~has_earlier)
+    return np.array([ids, ids, starts, starts, lengths, hubs, seeks, offers])[:, seeks | offers]
 
 
 def _among_enough_seeds(places: np.ndarray, seeding: Seeding, max_edit_rate: float) -> np.ndarray:
@@ -336,18 +354,36 @@ def _among_enough_seeds(places: np.ndarray, seeding: Seeding, max_edit_rate: flo
     return np.convolve(is_enough, np.ones(fewest)) > 0
 
 
+def _joined(links: np.ndarray) -> np.ndarray:
+    """Links ``(doc_id, source_doc_id, diagonal, start, end)``; neighbours that touch become one."""
+    offsets = np.cumsum(_is_new(links[:3])) << 32
+    reached = np.maximum.accumulate(offsets + links[4])
+    is_first = offsets + links[3] > np.append(0, reached[:-1])
+    return np.vstack([links[:4, is_first], (reached - offsets)[np.roll(is_first, -1)]])
+
+
+def _links(entries: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """Those to first occurrences, to preceding ones, and from frequent seeds to themselves."""
+    ids, starts, first_ids = entries[0], entries[1] >> 1, entries[0] - entries[2]
+    for is_linked, source_ids, source_starts in (
+        (entries[2] != 0, first_ids, entries[4] & 0xFFFFFFFF),
+        (entries[3] != 0, first_ids + entries[3], entries[4] >> 32),
+        (entries[1] & 1 > 0, ids, starts),
+    ):
+        at = starts[some := np.flatnonzero(is_linked)]
+        yield np.array([ids[some], source_ids[some], at - source_starts[some], at, at + length])
+
+
 def _merge(
-    links: np.ndarray, length: int, seeding: Seeding, max_edit_rate: float
+    entries: np.ndarray, length: int, seeding: Seeding, max_edit_rate: float
 ) -> pa.RecordBatch:
     """Links that touch become one match. It is kept if the seeds around it can be a passage's."""
-    pieces = [_pieces(links, seeding, max_edit_rate)] if length == seeding.seed_words else []
-    links = links.compress((links[0] != links[1]) | (links[2] > 0), axis=1)
-    links[2, links[0] == links[1]] = 0
-    links = links.take(_order(links), axis=1)
-    is_first = _is_new(links[:3]) | (np.diff(links[3], prepend=0) > length)
-    matches = links[:, is_first]
-    ids, source_ids, diagonals, starts = matches
-    lengths = links[3, np.roll(is_first, -1)] + length - starts
+    entries = entries.take(_order(entries[:2]), axis=1)
+    pieces = [_pieces(entries, seeding, max_edit_rate)] if length == seeding.seed_words else []
+    # Most links continue their neighbour in the text, which leaves few to be sorted by source.
+    links = np.hstack([_joined(some) for some in _links(entries, length)])
+    ids, source_ids, diagonals, starts, ends = matches = _joined(links[:, _order(links[:4])])
+    lengths = ends - starts
     pairs, reach = np.cumsum(_is_new(matches[:2])), 2 * seeding.min_words
 
     # The diagonals of a passage lie in one band of either of two staggered grids.
@@ -367,7 +403,7 @@ def _merge(
     marks = np.flatnonzero(is_contested & (ids == source_ids))
     kept = np.append(kept[np.union1d(firsts, lasts)], marks)
     columns = [ids, source_ids, starts, starts - diagonals, lengths]
-    matches = np.pad([column[kept] for column in columns], ((0, 2), (0, 0)))
+    matches = np.pad([column[kept] for column in columns], ((0, 3), (0, 0)))
     return pa.record_batch(list(np.hstack([matches, *pieces])), schema=_MATCHES)
 
 

@@ -14,6 +14,7 @@ from roomtide.llm.batches import Ragged, bounds_of
 from roomtide.llm.chaining import GAP_COST, Match, best_predecessors, chains
 from roomtide.llm.edit_distance import best_occurrence, edit_distance
 from roomtide.llm.passages import find_passages, remove_passages
+from roomtide.workspace import settings as session_settings
 from tests.comparison import rows_of
 from tests.llm.brute_force import covered_words, holds_passage, plain_edit_distance, repeated_words
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, with_edits
@@ -102,6 +103,38 @@ def test_sifting_the_anchors_of_loops_loses_no_passage():
     assert len(sifted) < len(anchors) and found == expected != []
 
 
+def test_a_stutter_too_short_for_a_passage_is_not_aligned(spark, monkeypatch):
+    monkeypatch.delattr(hidden_sources, "passages_through")
+    # Made-up texts that repeat one word 40 to 49 times.
+    rows = [(n, f"own{n} " * 20 + "ha " * (40 + n) + f"end{n} " * 20) for n in range(10)]
+    assert find_passages(documents(spark, rows)).collect() == []
+
+
+def test_ruling_out_sources_by_their_words_loses_no_passage():
+    draw = np.random.default_rng(0)
+    words = draw.integers(0, 99, 20).repeat(draw.integers(1, 7, 20)).astype(np.uint32)
+    sources = []
+    for edits in range(200):
+        source = words.tolist()
+        for place in sorted(draw.choice(len(words), edits // 5, replace=False), reverse=True):
+            source[place : place + 1] = [[99], [], [99, source[place]]][draw.integers(3)]
+        sources.append(source)
+    excerpts = Ragged(np.hstack(sources).astype(np.uint32), bounds_of(list(map(len, sources))))
+    kept = hidden_sources._lacking_few(words, excerpts, np.arange(200), 50, 0.2)
+    expected = {n for n, source in enumerate(sources) if holds_passage(words.tolist(), source)}
+    assert set() < expected <= set(kept.tolist()) < set(range(200))
+
+
+def test_an_original_seeks_no_source_and_its_words_join_without_a_shuffle(spark):
+    text = " ".join(f"word{n}" for n in range(80))
+    rows = [(1, "word30 word31 word32 word33"), (2, text), (3, text)]
+    _, pieces, words = seeds.seed_matches(documents(spark, rows), seeds.Seeding(), 0.2)
+    assert [row.doc_id for row in pieces.where("seeks > 0").collect()] == [3]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = pieces.join(words, "doc_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 @given(st.lists(st.tuples(*[st.integers(0, 2) | st.integers(-(2**63), 2**63 - 1)] * 3)))
 def test_packed_keys_order_entries_of_any_size(entries):
     table = np.array(entries, np.int64).reshape(-1, 3).T
@@ -191,6 +224,13 @@ def test_no_passage_is_left_however_its_source_is_hidden(spark, monkeypatch, wor
     assert {row[:2] for row in passages} == {(n, n - n % 100 // 2 - 1) for n in copies}
 
 
+def test_seeds_shuffled_in_several_passes_give_the_same_passages(spark, monkeypatch):
+    table = documents(spark, list(hidden_families(9)))
+    expected = rows_of(find_passages(table))
+    monkeypatch.setattr(seeds, "_SEEDS_PER_BUCKET", 400)
+    assert len(expected) >= 9 and rows_of(find_passages(table)) == expected
+
+
 def test_nothing_outside_the_passages_of_an_edited_patchwork_is_a_passage(spark):
     draw = random.Random(2)
     patches = [prose(draw.randint(8, 30), n) for n in range(6)] + ["ha " * 25]
