@@ -100,10 +100,6 @@ class Words:
         by_word = Ragged.from_binary(numbers.take(self.codes.values), dtype)
         return Ragged(by_word.values, by_word.bounds[self.codes.bounds])
 
-    def hashes(self) -> Ragged:
-        """Each text as a 32-bit hash per word."""
-        return Ragged(word_hashes(self.distinct)[self.codes.values], self.codes.bounds)
-
 
 def word_hashes(words: pa.StringArray) -> np.ndarray:
     encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)

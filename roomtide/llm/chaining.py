@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import batched, product
+from itertools import batched, compress, product
 from typing import NamedTuple
 
 import numpy as np
@@ -139,12 +139,16 @@ def align(
         placed[:, :4] += ranges[:, [0, 0, 2, 2]]
         starts, ends = placed.T[0:4:2], placed.T[1:4:2]
         sides = (starts - 1, starts - ranges.T[::2], -1), (ends, ranges.T[1::2] - ends, 1)
-        back, on = (can_extend(words, *side, _EDITS_BEHIND, max_edit_rate) for side in sides)
+        passages = np.array([core for _, core in some])
+        for side, (at, room, step) in enumerate(sides):
+            is_possible = can_extend(words, at, room, step, _EDITS_BEHIND, max_edit_rate)
+            if followed := list(compress(range(len(some)), is_possible)):
+                gained = _reach(words, at[:, followed], room[:, followed], step, max_edit_rate)
+                passages[np.ix_(followed, [side, side + 2, 4])] += gained * [step, step, 1]
         short = []
-        for n, (row, core) in enumerate(some):
-            passage = _extend(*pairs[row], core, back[n], on[n], max_edit_rate)
+        for n, passage in enumerate(map(Match._make, passages.tolist())):
             if passage.end - passage.start >= min_words:
-                yield row, passage
+                yield some[n][0], passage
             else:
                 short.append(n)
         is_possible = can_stretch(words, placed[short], ranges[short], min_words, max_edit_rate)
@@ -217,50 +221,58 @@ def _bridge(
     return Match(passage.start, run.end, passage.source_start, run.source_end, edits)
 
 
-def _extend(
-    words: np.ndarray,
-    source: np.ndarray,
-    passage: Match,
-    backwards: bool,
-    onwards: bool,
-    max_edit_rate: float,
-) -> Match:
-    start, end, source_start, source_end, edits = passage
-    back = on = (0, 0, 0)
-    if backwards:
-        back = _reach(words[:start][::-1].data, source[:source_start][::-1].data, max_edit_rate)
-    if onwards:
-        on = _reach(words[end:].data, source[source_end:].data, max_edit_rate)
-    edits += back[2] + on[2]
-    return Match(start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits)
-
-
-def _reach(words: memoryview, source: memoryview, max_edit_rate: float) -> tuple[int, int, int]:
-    """``(words, source words, edits)`` of the common prefix that leaves the most edits to spare.
+def _reach(
+    words: np.ndarray, origins: np.ndarray, room: np.ndarray, step: int, max_edit_rate: float
+) -> np.ndarray:
+    """Per end, ``(words, source words, edits)`` of the common prefix with the most edits to spare.
 
     A front holds, per diagonal, how far one gets with so many edits (Landau and Vishkin, 1989).
-    It stops once even all the words that are left could not make up for the edits.
+    Those of all ends advance together. One stops once even all the words that are left could not
+    make up for the edits. ``origins`` and ``room`` have a line for each text.
     """
-    best, spare, front, edits = (0, 0, 0), 0.0, {0: 0}, 0
-    size, source_size = len(words), len(source)
-    while front:
-        ahead: dict[int, int] = {}
-        for shift, at in front.items():
-            limit = size if size < source_size + shift else source_size + shift
-            while at < limit and words[at] == source[at - shift]:
-                at += 1
-            score = at * max_edit_rate - edits
-            if at > limit or score < spare - _EDITS_BEHIND:
-                continue
-            if score >= spare:
-                best, spare = (at, at - shift, edits), score
-            _edit_once(ahead, shift, at)
-        front, edits = ahead, edits + 1
-        if min(size, source_size + edits) * max_edit_rate - edits < spare:
-            break
+    ends, edits = np.arange(room.shape[1]), 0
+    best, spare = np.zeros((len(ends), 3), np.int64), np.zeros(len(ends))
+    shifts, at = np.zeros((2, len(ends)), np.int64)
+    while len(ends):
+        left = np.minimum(room[0, ends], room[1, ends] + shifts) - at
+        ends, shifts, at, left = (values[left >= 0] for values in (ends, shifts, at, left))
+        at += _equal_words(words, origins[:, ends] + step * np.array([at, at - shifts]), left, step)
+        scores, furthest = at * max_edit_rate - edits, np.maximum.accumulate(ends << 32 | at)
+        leading = np.maximum(spare[ends], (furthest & 0xFFFFFFFF) * max_edit_rate - edits)
+        won = np.flatnonzero(scores >= leading)
+        won = won[np.diff(ends[won], append=-1) != 0]
+        best[ends[won]] = np.column_stack([at[won], (at - shifts)[won], np.full_like(won, edits)])
+        spare[ends[won]], edits = scores[won], edits + 1
+        has_room = np.minimum(room[0], room[1] + edits) * max_edit_rate - edits >= spare
+        kept = np.flatnonzero((scores >= leading - _EDITS_BEHIND) & has_room[ends])
+        ends, shifts, at = _next_fronts(ends[kept], shifts[kept], at[kept])
     return best
 
 
+def _equal_words(words: np.ndarray, places: np.ndarray, most: np.ndarray, step: int) -> np.ndarray:
+    """For how many words each pair of places agrees. Most soon differ, so strides start small."""
+    counts, stride = np.zeros_like(most), 8
+    moving = np.flatnonzero(np.equal(*words.take(places, mode="clip")))
+    while len(moving):
+        ahead = step * (counts[moving, None] + np.arange(stride))
+        equal = np.equal(*words.take(places[:, moving, None] + ahead, mode="clip"))
+        goes_on = equal.all(axis=1)
+        counts[moving] += np.where(goes_on, stride, equal.argmin(axis=1))
+        moving = moving[goes_on & (counts[moving] < most[moving])]
+        stride = min(2 * stride, _EXACT_REACH)
+    return np.minimum(counts, most)
+
+
+def _next_fronts(ends: np.ndarray, shifts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where one more edit leads. Diagonals keep the order in which they are met, to settle ties."""
+    ends, shifts = ends.repeat(3), (shifts[:, None] + [0, 1, -1]).ravel()
+    _, firsts, diagonals = np.unique((ends << 32) + shifts, return_index=True, return_inverse=True)
+    furthest = np.zeros_like(ends)
+    np.maximum.at(furthest, firsts[diagonals], (at[:, None] + [1, 1, 0]).ravel())
+    firsts.sort()
+    return ends[firsts], shifts[firsts], furthest[firsts]
+
+
 def _edit_once(front: dict[int, int], shift: int, at: int) -> None:
     """Advance a front to where a replaced, an added and a dropped word lead from a place."""
     if front.get(shift, -1) <= at:

@@ -1,8 +1,9 @@
 """Passages whose source is neither the first nor the preceding holder of their seeds.
 
-All holders of a frequent seed meet at its hub, each with the words around it. There, each stretch
-that no passage covers yet is searched for in every earlier holder. A lossless count of shared words
-comes first, so that holders of a common line are not aligned pair by pair.
+The holders of a frequent seed meet at its hub, each with the words around it, unless the next few
+words show that they share it by chance. There, each stretch that no passage covers yet is searched
+for in every earlier holder. A lossless count of shared words comes first, so that holders of a
+common line are not aligned pair by pair.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from roomtide.llm.banded import most_edits, passages_through, promising
 from roomtide.llm.batches import Ragged, batch_of, places_within, scramble, spans_of
+from roomtide.llm.contexts import alike_pieces
 from roomtide.llm.seeds import Seeding
 from roomtide.operators.skew import look_up
 from roomtide.workspace import materialize
@@ -48,8 +50,11 @@ def hidden_passages(
     near = f"array(greatest(s[0], start - {reach}), least(s[1], start + length + {reach}))"
     sought = "if(seeks > 0 AND uncovered IS NOT NULL, uncovered, array())"
     sizes = materialize(words.selectExpr("doc_id", "int(length(words) / 4) AS size"))
+    uncovered = materialize(_uncovered(sizes, found, seeding.min_words))
+    if seeding.keeps_context(max_edit_rate):
+        pieces = alike_pieces(pieces, words, uncovered, seeding)
     holders = materialize(
-        pieces.join(_uncovered(sizes, found, seeding.min_words), "doc_id", "left")
+        pieces.join(uncovered, "doc_id", "left")
         .selectExpr(
             *pieces.columns,
             f"greatest(start - {margin}, 0) AS origin",
@@ -119,6 +124,8 @@ def _deal(holders: DataFrame, words: DataFrame, words_per_pass: int) -> Iterator
         )
         .withColumn("bucket", F.expr(f"int(pmod(cell, {passes * buckets}))"))
     )
+    if passes > 1:
+        placed = materialize(placed)
     for number in range(passes):
         yield (
             placed.where(f"bucket div {buckets} = {number}")

@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from roomtide.llm.batches import Ragged, Words, bounds_of, in_slices, scramble, window_hashes
+from roomtide.llm.batches import (
+    Ragged,
+    bounds_of,
+    in_slices,
+    places_within,
+    scramble,
+    window_hashes,
+)
 from roomtide.llm.buckets import BLOCKS, map_buckets, pack
 from roomtide.llm.frames import uniform_draw, with_ids
 from roomtide.workspace import materialize, materialize_by, releasing_materialized
@@ -59,6 +66,10 @@ class Seeding(NamedTuple):
             for words in range(self.min_words, 2 * self.min_words)
         )
 
+    def keeps_context(self, max_edit_rate: float) -> bool:
+        """Whether each passage has room for two more seeds, side by side, than it has edits."""
+        return self.intact_seeds(max_edit_rate) > self.seed_words
+
     def for_edit_rate(self, max_edit_rate: float) -> Seeding:
         """With seeds shortened, if need be, until no allowed edits can spoil them all."""
         for seed_words in range(self.seed_words, 0, -1):
@@ -74,8 +85,9 @@ def seed_matches(
 
     A match is ``(doc_id, source_doc_id, start, source_start, length)``, and a piece is
     ``(doc_id, hub, start, length, seeks, offers)``. Either the seeds that a passage shares with its
-    source occur nowhere else, or one lies in a piece that seeks, and in a piece of the source that
-    has the same hub and offers.
+    source occur nowhere else, or each frequent one lies in a piece that seeks, and in a piece of
+    the source that has the same hub and offers. Seeds with just two holders make pieces only near
+    frequent ones. These have a negative hub, and their ids tell which of the two is the source.
 
     A seed that occurs three times or more may lead to documents that have little else of the
     passage around it. So among such seeds, whole runs of ``min_words`` serve as seeds too. Hence
@@ -102,7 +114,7 @@ def seed_matches(
     short = matches_of(texts, partial(_short_seeds, seeding=seeding), all_words, seeding.seed_words)
     involved = short.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id").distinct()
     words = materialize_by(_word_hashes(with_ids(texts, materialize(involved))), "doc_id")
-    pieces = short.where("hub > 0").select("doc_id", "hub", "start", "length", "seeks", "offers")
+    pieces = short.where("hub != 0").select("doc_id", "hub", "start", "length", "seeks", "offers")
     short = short.where("hub = 0")
 
     frequent = short.where("doc_id = source_doc_id")
@@ -113,7 +125,23 @@ def seed_matches(
 
 
 def _hashed_words(texts: pa.Array) -> Ragged:
-    return Words(pc.ascii_lower(texts)).hashes()
+    """Each text as a 32-bit hash per word, made for all words at once, eight bytes at a time."""
+    spaced = pc.binary_join_element_wise(pc.ascii_lower(texts), "", " " * 8)
+    data, bounds = Ragged.from_binary(spaced, np.uint8)
+    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    edges = np.flatnonzero(np.diff(is_space, prepend=True))
+    starts, sizes = edges[::2].copy(), edges[1::2] - edges[::2]
+    eights = np.ndarray(len(data[7:]), "<u8", data, strides=(1,))
+
+    def hashed(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        beyond = 8 * np.maximum(8 - left, 0).view(np.uint64)
+        return scramble(scramble(eights[places] << beyond) + left.view(np.uint64))
+
+    hashes, long = hashed(starts, sizes), np.flatnonzero(sizes > 8)
+    counts = (sizes[long] - 1) // 8
+    words, done = long.repeat(counts), 8 * places_within(counts) + 8
+    np.add.at(hashes, words, hashed(starts[words] + done, sizes[words] - done))
+    return Ragged(hashes.astype(np.uint32), starts.searchsorted(bounds))
 
 
 def _word_hashes(texts: DataFrame) -> DataFrame:
@@ -306,19 +334,23 @@ def _link(table: np.ndarray, buckets: int, with_firsts: bool) -> pa.RecordBatch:
 
 
 def _pieces(entries: np.ndarray, seeding: Seeding, max_edit_rate: float) -> np.ndarray:
-    """Frequent seeds that can be a passage's, joined by hub, as matches to their own document.
+    """Seeds that can be a hidden passage's, joined by hub, as matches to their own document.
 
     A piece seeks sources only among enough seeds that earlier documents hold, and offers itself as
-    one only among enough that later ones may hold. A short piece need not seek if each passage
-    through it has a seed in a long one. The entries are ordered by document and start.
+    one only among enough that later ones may hold. The entries are ordered by document and start.
     """
     entries = entries.compress(_is_new(entries[:2]), axis=1)
     ids, starts, is_frequent = entries[0], entries[1] >> 1, entries[1] & 1 > 0
     places, has_earlier = (np.cumsum(_is_new(entries[:1])) << 32) + starts, entries[2] != 0
-    marked = np.flatnonzero(_among_enough_seeds(places, seeding, max_edit_rate) & is_frequent)
+    marked = np.flatnonzero(_among_enough_seeds(places, seeding, max_edit_rate))
+    reach = int(2 * seeding.min_words * (1 + max_edit_rate)) * seeding.keeps_context(max_edit_rate)
+    frequent = np.append(places[marked[is_frequent[marked]]], np.iinfo(np.int64).max)
+    nearest = frequent[frequent.searchsorted(places[marked] - reach)]
+    marked = marked[nearest <= places[marked] + reach]
     first_ids, first_starts = ids[marked] - entries[2, marked], entries[4, marked] & 0xFFFFFFFF
     stretches = scramble(scramble(first_ids).view(np.int64) + first_starts // seeding.min_words)
     hubs = np.maximum(stretches >> 33, 1).view(np.int64)
+    hubs[~is_frequent[marked]] *= -1
     marks = np.array([ids[marked], hubs, starts[marked], marked])
     marks = marks.take(_order(marks[:3]), axis=1)
     is_first = _is_new(marks[:2]) | (np.diff(marks[2], prepend=0) > seeding.min_words)
@@ -330,12 +362,9 @@ def _pieces(entries: np.ndarray, seeding: Seeding, max_edit_rate: float) -> np.n
         dense = dense[_among_enough_seeds(places[dense], seeding, max_edit_rate)]
         return dense.searchsorted(firsts) < dense.searchsorted(lasts, side="right")
 
-    pieces, is_needed = np.cumsum(is_first) - 1, np.zeros(len(places), bool)
-    is_needed[marks[3]] = 2 * np.bincount(pieces)[pieces] > seeding.intact_seeds(max_edit_rate)
-    is_needed[~is_needed] = _among_enough_seeds(places[~is_needed], seeding, max_edit_rate)
-    seeks = (np.bincount(pieces, is_needed[marks[3]]) > 0) & among_enough(has_earlier)
-    offers = among_enough(is_frequent | ~has_earlier)
-    return np.array([ids, ids, starts, starts, lengths, hubs, seeks, offers])[:, seeks | offers]
+    seeks, offers = among_enough(has_earlier), among_enough(is_frequent | ~has_earlier)
+    roles = seeks & (hubs > 0), offers & (hubs > 0)
+    return np.array([ids, ids, starts, starts, lengths, hubs, *roles])[:, seeks | offers]
 
 
 def _among_enough_seeds(places: np.ndarray, seeding: Seeding, max_edit_rate: float) -> np.ndarray:

@@ -5,11 +5,12 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roomtide.llm import banded, chaining, hidden_sources, seeds
+from roomtide.llm import banded, chaining, contexts, hidden_sources, seeds
 from roomtide.llm.batches import Ragged, bounds_of
 from roomtide.llm.chaining import GAP_COST, Match, best_predecessors, chains
 from roomtide.llm.edit_distance import best_occurrence, edit_distance
@@ -87,6 +88,18 @@ def test_ruling_out_ends_changes_no_passage(monkeypatch):
     assert 0 < len(found) < len(pairs) and found == aligned(pairs, Match(100, 104, 100, 104))
 
 
+def test_edited_ends_are_followed_together(monkeypatch):
+    monkeypatch.delattr(chaining, "_edit_once")
+    words, places = np.arange(200), np.r_[10:90:10, 120:200:10]
+    replaced = np.where(np.isin(words, places), 999, words)
+    dropped, added = np.delete(replaced, places[8:]), np.insert(words, places[8:], 999)
+    assert aligned([(words, s) for s in (replaced, dropped, added)], Match(100, 104, 100, 104)) == [
+        (0, Match(0, 200, 0, 200, 16)),
+        (1, Match(0, 200, 0, 192, 16)),
+        (2, Match(0, 200, 0, 208, 8)),
+    ]
+
+
 def test_sifting_the_anchors_of_loops_loses_no_passage():
     draw, anchors = np.random.default_rng(0), []
     words = draw.integers(1, 12, (200, 100)).astype(np.uint32)
@@ -141,6 +154,18 @@ def test_packed_keys_order_entries_of_any_size(entries):
     assert [entries[n] for n in seeds._order(table)] == sorted(entries)
 
 
+@pytest.mark.parametrize("count", [0, 1, 500])
+def test_words_have_equal_hashes_just_if_they_are_equal(count):
+    # Made-up texts with odd characters, and long words that differ only in order or length.
+    draw, parts = random.Random(5), [*"aAéÉ \t\n\r\0\x1c\xa0", "b" * 8, "c" * 8]
+    texts = ["".join(draw.choices(parts, k=n % 30)) for n in range(count)]
+    hashes = seeds._hashed_words(pa.array(["skipped", *texts], pa.string())[1:])
+    words = [text.encode().lower().split() for text in texts]
+    assert hashes.sizes.tolist() == list(map(len, words))
+    pairs = set(zip(sum(words, []), hashes.values.tolist()))
+    assert len(pairs) == len(dict(pairs)) == len(set(hashes.values.tolist()))
+
+
 def test_fifty_words_are_a_passage_and_fewer_are_not(spark):
     passage = prose(50, 1).split()
     rows = [
@@ -224,6 +249,55 @@ def test_no_passage_is_left_however_its_source_is_hidden(spark, monkeypatch, wor
     assert {row[:2] for row in passages} == {(n, n - n % 100 // 2 - 1) for n in copies}
 
 
+def test_holders_that_share_seeds_by_chance_do_not_meet(spark, monkeypatch):
+    draw, deal, dealt = random.Random(3), hidden_sources._deal, []
+
+    def counting_deal(holders, *others, **named):
+        dealt.append(holders.count())
+        return deal(holders, *others, **named)
+
+    monkeypatch.setattr(hidden_sources, "_deal", counting_deal)
+    # Made-up texts in which stock phrases of five words alternate with three words of their own.
+    phrases = [f"a{k} b{k} c{k} d{k} e{k} x# y# z#" for k in range(40)]
+    rows = [(n, " ".join(draw.sample(phrases, 12)).replace("#", str(n))) for n in range(60)]
+    assert find_passages(documents(spark, rows)).collect() == []
+    assert dealt == [0]
+
+
+def test_allowed_edits_leave_a_seed_that_goes_on_alike():
+    draw, pieces = random.Random(4), []
+    for hub in range(3000):
+        copy = list(range(1, 51 + hub % 11))
+        source, edits = copy.copy(), len(copy) // 5
+        # One edit in each of as many blocks as can be leaves the fewest words that go on alike.
+        for block in sorted(draw.sample(range(len(copy) // 4), edits), reverse=True):
+            at = 4 * block + (draw.randrange(4) if hub % 2 else hub // 2 % 4)
+            source[at : at + 1] = draw.choice([[99], [], [99, source[at]]])
+        for doc_id, words in enumerate([source, copy]):
+            place = {"start": 0, "length": len(words), "low": 0, "high": len(words)}
+            padded = np.array(words + [0] * 8, np.uint32).tobytes()
+            pieces.append({"doc_id": doc_id, "hub": hub, "offers": 1, "words": padded} | place)
+    kept = contexts._sift(pa.Table.from_pylist(pieces), 4).to_pydict()
+    assert kept["seeks"] == [0, 1] * 3000 and kept["offers"] == [1, 0] * 3000
+
+
+@pytest.mark.parametrize("words_per_bucket", [1 << 20, 30])
+def test_a_source_is_found_whichever_of_its_seeds_are_frequent(
+    spark, monkeypatch, words_per_bucket
+):
+    monkeypatch.setattr(contexts, "_WORDS_PER_BUCKET", words_per_bucket)
+    rows = []
+    # Made-up copies that keep seven seeds. Other documents hold one or more of these.
+    for choice in range(1, 128):
+        source = [f"word{choice}-{n}" for n in range(50)]
+        copy = [f"x{choice}" if n % 4 == 3 and n < 40 else word for n, word in enumerate(source)]
+        held = [source[40 + n : 44 + n] for n in range(7) if choice >> n & 1]
+        rows += enumerate(map(" ".join, [*held, source, *held, copy]), 100 * choice)
+    passages = find_passages(documents(spark, rows)).collect()
+    assert_true_repeats(passages, rows)
+    assert {row.doc_id // 100 for row in passages} == set(range(1, 128))
+
+
 def test_seeds_shuffled_in_several_passes_give_the_same_passages(spark, monkeypatch):
     table = documents(spark, list(hidden_families(9)))
     expected = rows_of(find_passages(table))
