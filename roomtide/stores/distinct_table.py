@@ -84,14 +84,21 @@ class DistinctTable:
         name = f"'{self._day}=' || coalesce(string({self._day}), '{_NULL_DAY}') AS name"
         stored = [{"name": folder} for folder in root.names(f"{self._day}=[^,/}}]+")]
         folders = constant_rows(self._spark, stored, "name string")
-        wanted = records.selectExpr(name).distinct().join(folders, "name").collect()
+        # Unlike the date, a day's hash is never null and fits Python whatever the year.
+        digest, day_hash = F.xxhash64(*self._identity), F.xxhash64(self._day)
+        # The pass that finds the days also estimates their digests, only to pick the kind of join.
+        days = records.groupBy(self._day).agg(
+            day_hash.alias("hash"), F.approx_count_distinct(digest).alias("digests")
+        )
+        wanted = days.selectExpr(name, "hash", "digests").join(folders, "name").collect()
         if not wanted:
             return constant_rows(self._spark, [], self._schema)
 
+        records = records.where(day_hash.isin([day.hash for day in wanted]))
         slots = Ranges.covering(records, slot_number(time, _SLOT_SECONDS))
         reader = self._spark.read.schema(self._schema).option("basePath", root.uri)
-        held = reader.parquet(*(f"{root.uri}/{folder}" for (folder,) in wanted))
+        held = reader.parquet(*(f"{root.uri}/{day.name}" for day in wanted))
         held = held.where(f"{time} IS NULL OR {slots.meet(time, time, _SLOT_SECONDS)}")
-        digest = F.xxhash64(*self._identity)
-        digests = broadcast_if_few(records.select(digest.alias("digest")).distinct())
+        digests = records.select(digest.alias("digest")).distinct()
+        digests = broadcast_if_few(digests, count=sum(day.digests for day in wanted))
         return held.join(digests, digest == F.col("digest"), "left_semi")

@@ -8,17 +8,20 @@ import pytest
 from roomtide.analytics.boards import ROOMS, WORDS, Boards
 from roomtide.operators import ranges
 from roomtide.operators.ranges import Ranges
+from roomtide.operators.skew import broadcast_if_few
 from roomtide.plans.catalog import QUERIES
 from roomtide.schemas import STATION_READINGS
 from roomtide.sources.lexicon import Lexicon
 from roomtide.sources.message_log import FileLog
 from roomtide.sources.tables import DataFolder
+from roomtide.stores import distinct_table
 from roomtide.stores.batch_table import SlotTable
 from roomtide.stores.distinct_table import DistinctTable
 from roomtide.stores.offsets import OffsetStore
 from roomtide.stores.snapshots import SnapshotStore
 from roomtide.streaming import activity, live, totals, windows
 from roomtide.streaming.vehicles import StationSpeeds, VehicleTracker
+from roomtide.workspace import settings
 from tests.comparison import as_tuples, rows_of, run_sql
 from tests.made_up import arrive, at, chat, forget_commit, frame, gift, message, unreadable
 
@@ -138,6 +141,28 @@ def test_an_insert_over_many_days_skips_other_days_and_other_times(spark, tmp_pa
     assert rows_of(table.read().drop("day")) == Counter(unrelated + rows)
 
 
+@pytest.mark.parametrize("max_rows", [0, 100], ids=["shuffled", "broadcast"])
+def test_an_insert_knows_the_digests_of_stored_days_without_counting_them(
+    spark, tmp_path, monkeypatch, max_rows
+):
+    schema, sizes = "name string, ts timestamp", []
+
+    def note_size(digests, count=None):
+        sizes.append((count, digests.count()))
+        return broadcast_if_few(digests, max_rows, count)
+
+    monkeypatch.setattr(distinct_table, "broadcast_if_few", note_size)
+    table = DistinctTable(spark, str(tmp_path / "table"), schema, "ts", "day", ["origin"])
+    held = [("a", at(0)), (None, at(0)), (None, None)]
+    new = [("", at(0)), ("", None), ("on a day that is not stored", at(86400))]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for origin, rows in {"first": held, "second": (held + new) * 50, "empty": []}.items():
+            table.insert(frame(spark, rows, schema), origin=origin)
+    assert sizes == [(5, 5)]
+    expected = [(*row, "first") for row in held] + [(*row, "second") for row in new]
+    assert rows_of(table.read().drop("day")) == Counter(expected)
+
+
 def test_a_redelivered_reading_opens_only_its_own_period(spark, tmp_path):
     old, new = (1, "bus", "0", "2025-03-01 12:00:00"), (2, "bus", "5", "2025-03-10 12:00:00")
     for reading in (old, new):

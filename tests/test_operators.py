@@ -238,3 +238,10 @@ def test_only_few_rows_are_marked_for_broadcast(spark):
 
     assert is_marked(broadcast_if_few(spark.range(5), max_rows=5))
     assert not is_marked(broadcast_if_few(spark.range(6), max_rows=5))
+
+
+def test_rows_whose_count_is_known_are_not_computed_for_it(spark):
+    rows = spark.range(5).where("raise_error('computed') IS NULL")
+    assert broadcast_if_few(rows, max_rows=5, count=5) is not rows
+    assert broadcast_if_few(rows, max_rows=5, count=0) is not rows
+    assert broadcast_if_few(rows, max_rows=5, count=6) is rows
