chat_bursts: find the bursts before counting texts

Symptom: chat_bursts shuffled 84 MB for 0.03 GB of chats to return 1,920 rows.
Evidence: All three shuffles (30, 32 and 22 MB) carried chat text, because a top text was worked out for each of 487,374 room minutes before the burst test dropped nearly all of them.
Fix: Find the bursts from counts alone, then join the chats to them and count only their texts. The bursts carry no broadcast hint, so Spark picks the join by their stored size, and crowded minutes go through the hot-key join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 197 -> 208 s, shuffle 0.84 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.27 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 168 -> 69 MB; at 6 GB of input CPU 487 -> 331 s, shuffle 5.02 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.63 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 369 -> 101 MB; with hot keys, at 1 GB of input CPU 191 -> 209 s, shuffle 0.79 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.27 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 168 -> 69 MB.

@@ -8,30 +8,49 @@ from pyspark.sql import functions as F
 from roomtide.functions.clock import SECOND_MICROS, slot_number
 from roomtide.operators.ordered import KeyOrder, running_sum
 from roomtide.operators.ranking import count_by, most_frequent
+from roomtide.operators.skew import join_hot_keys_apart
+from roomtide.workspace import default_settings, materialize
+
+# Fewer chats than this in one room and minute are no burden to a task that gets them all.
+_CROWDED_CHATS = 100_000
+# Counts take so few bytes in a shuffle that tasks merged by size would each hold too many rows.
+_UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def chat_bursts(
     chats: DataFrame, min_chats: int = 10, factor: int = 5, minutes_before: int = 10
 ) -> DataFrame:
-    """Minutes in which a room chats ``factor`` times as fast as before, with their top text."""
-    dated = chats.where("sent_at IS NOT NULL")
-    texts = count_by(dated, "rid", slot_number("sent_at", 60).alias("minute"), "chat_text")
-    minutes = texts.groupBy("rid", "minute").agg(
-        F.expr("sum(cnt) AS chats"), most_frequent("chat_text").alias("top_text")
-    )
+    """Minutes in which a room chats ``factor`` times as fast as before, with their top text.
+
+    A first pass, which runs at once and reads no text, finds the bursts. A second counts only their
+    texts. There can be any number of bursts, so the planner picks that join by their true size.
+    """
+    dated = chats.where("sent_at IS NOT NULL").withColumn("minute", slot_number("sent_at", 60))
+    room_minute = F.struct("rid", "minute").alias("room_minute")
     # However hot a room is, it has one row per minute here.
     before = Window.partitionBy("rid").orderBy("minute").rangeBetween(-minutes_before, -1)
-    return (
-        minutes.withColumn("chats_before", F.coalesce(F.sum("chats").over(before), F.lit(0)))
-        .where(f"chats >= {min_chats} AND chats * {minutes_before} >= chats_before * {factor}")
-        .selectExpr(
-            "rid",
-            "timestamp_seconds(minute * 60) AS minute_start",
-            "chats",
-            "chats_before",
-            "top_text",
-        )
+    minutes = (
+        count_by(dated, "rid", "minute")
+        .withColumn("chats_before", F.coalesce(F.sum("cnt").over(before), F.lit(0)))
+        .select(room_minute, F.col("cnt").alias("chats"), "chats_before")
+    )
+    is_burst = f"chats >= {min_chats} AND chats * {minutes_before} >= chats_before * {factor}"
+    is_crowded = f"chats >= {_CROWDED_CHATS}"
+    with default_settings(chats.sparkSession, _UNMERGED_TASKS):
+        busy = materialize(minutes.where(f"({is_burst}) OR {is_crowded}"))
+
+    texts, bursts = dated.select(room_minute, "chat_text"), busy.where(is_burst)
+    if busy.where(is_crowded).isEmpty():
+        texts = texts.join(bursts, "room_minute")
+    else:
+        # Copies of one text compress too well for adaptive execution to see that they are many.
+        texts = join_hot_keys_apart(texts, bursts, "room_minute", "inner")
+    texts = texts.selectExpr(
+        "*", "room_minute.rid", "timestamp_seconds(room_minute.minute * 60) AS minute_start"
     )
+    burst = ["rid", "minute_start", "chats", "chats_before"]
+    counts = count_by(texts, *burst, "chat_text")
+    return counts.groupBy(*burst).agg(most_frequent("chat_text").alias("top_text"))
 
 
 def flood_senders(chats: DataFrame, seconds: int = 60, min_load: int = 5) -> DataFrame:

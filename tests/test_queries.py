@@ -23,6 +23,7 @@ DATA_DEPENDENT = [
     "daily_rankings_backfill",
     "resume_from_commits",
     "chat_archive_merge",
+    "chat_bursts",
     "topic_archive",
     "room_communities",
     "station_speed_stream",
